@@ -25,7 +25,13 @@ from stockroom.schema import ACTIVITY_KINDS, IN_TRANSIT_STATUSES, ORDER_PENDING
 
 
 def on_hand(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Product_ID, Category_ID and On_Hand for every distinct product."""
+    """Product_ID, Category_ID and On_Hand for every distinct product.
+
+    When the mapping already holds ``_on_hand`` (written once by a job that
+    draws several figures), that table is used instead of recomputing it.
+    """
+    if "_on_hand" in t:
+        return t["_on_hand"]
     held = (
         t["stock"].dropDuplicates(["ID"])
         .groupBy("Product_ID")
@@ -68,6 +74,12 @@ SELECT CAST(COUNT(*) FILTER (WHERE On_Hand > 0 AND On_Hand < 10) AS BIGINT) AS L
 """
 
 
+def day_receipts(sale: DataFrame, day: dt.date | str) -> DataFrame:
+    """Distinct receipts (by ID) of one UTC day."""
+    d = as_date(day)
+    return _day_receipts(sale, d, d + dt.timedelta(days=1))
+
+
 def _day_receipts(sale: DataFrame, start: dt.date, end_exclusive: dt.date) -> DataFrame:
     """Distinct receipts (by ID) sold in ``[start, end_exclusive)``. The time
     filter comes first so it reaches the scan."""

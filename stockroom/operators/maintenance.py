@@ -268,3 +268,37 @@ def cascade_delete(t: Mapping[str, DataFrame], table: str, ids: DataFrame) -> tu
             )
     report = reduce(lambda a, b: a.unionByName(b), gone).distinct()
     return new, report
+
+
+_FEED_WINNERS_SQL = """
+WITH s AS (SELECT DISTINCT ON (ID) * FROM stock),
+c AS (
+  SELECT *, CAST(trim(Quantity) AS INTEGER) AS q FROM (SELECT DISTINCT ON (Seq) * FROM stock_change)
+  WHERE Quantity IS NULL OR regexp_full_match(trim(Quantity), '[0-9]{1,9}')),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY Seq DESC) AS rn FROM c) WHERE rn = 1),
+j AS (
+  SELECT COALESCE(s.ID, w.ID) AS ID, s.Quantity AS s_q, s.LastUpdated AS s_at, s.Product_ID AS s_p,
+         s.Supplier_ID AS s_s, w.q AS w_q, w.Product_ID AS w_p, w.Supplier_ID AS w_s, w.ChangedAt AS w_at,
+         w.ID IS NULL OR (s.ID IS NOT NULL AND s.Quantity IS NOT DISTINCT FROM w.q
+                          AND s.Product_ID IS NOT DISTINCT FROM w.Product_ID
+                          AND s.Supplier_ID IS NOT DISTINCT FROM w.Supplier_ID) AS keep
+  FROM s FULL JOIN w ON s.ID = w.ID)
+"""
+
+STOCK_CHANGE_UPSERT_SQL = _FEED_WINNERS_SQL + """
+SELECT ID, CASE WHEN keep THEN s_q ELSE w_q END AS Quantity,
+       CASE WHEN keep THEN s_at ELSE TIMESTAMP '2025-01-01 00:00:00' END AS LastUpdated,
+       CASE WHEN keep THEN s_p ELSE w_p END AS Product_ID,
+       CASE WHEN keep THEN s_s ELSE w_s END AS Supplier_ID
+FROM j
+"""
+
+STOCK_CHANGE_STREAM_SQL = _FEED_WINNERS_SQL + """
+SELECT ID, CASE WHEN keep THEN s_q ELSE w_q END AS Quantity,
+       CASE WHEN keep THEN s_at ELSE w_at END AS LastUpdated,
+       CASE WHEN keep THEN s_p ELSE w_p END AS Product_ID,
+       CASE WHEN keep THEN s_s ELSE w_s END AS Supplier_ID
+FROM j
+"""
+
+STOCK_ALERT_STREAM_SQL = "SELECT ID, Product_ID, Quantity, CASE WHEN Quantity = 0 THEN 'critical' ELSE 'warning' END AS Severity FROM (" + STOCK_CHANGE_STREAM_SQL + ") WHERE Quantity BETWEEN 0 AND 9"

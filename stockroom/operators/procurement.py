@@ -502,3 +502,11 @@ SELECT CAST(SoldAt AS DATE) AS Day, CAST(COUNT(*) AS BIGINT) AS Receipts,
 FROM (SELECT DISTINCT ON (ID) * FROM sale_receipt) GROUP BY 1
 """
 
+
+
+DUPLICATE_PRODUCT_NAMES_SQL = """
+WITH k AS (SELECT ID AS Product_ID, lower(strip_accents(trim(Name))) AS Name_Key, Name FROM product
+           WHERE Name IS NOT NULL)
+SELECT DISTINCT Product_ID, Name_Key, Name FROM k
+WHERE Name_Key IN (SELECT Name_Key FROM k GROUP BY Name_Key HAVING COUNT(DISTINCT Product_ID) > 1)
+"""

@@ -85,3 +85,16 @@ def purge_cancelled_orders_job(spark: SparkSession, root: str, out: str | None =
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+PURGE_CANCELLED_ORDERS_SQL = """
+SELECT 'purchase_order' AS Table_Name, CAST(COUNT(*) AS BIGINT) AS Rows_Before,
+       CAST(COUNT(*) FILTER (WHERE Status = 'Cancelled') AS BIGINT) AS Rows_Deleted,
+       CAST(COUNT(*) FILTER (WHERE Status IS DISTINCT FROM 'Cancelled') AS BIGINT) AS Rows_After
+FROM purchase_order
+UNION ALL
+SELECT 'purchase_order_item', COUNT(*),
+       COUNT(*) FILTER (WHERE PurchaseOrder_ID IN (SELECT ID FROM purchase_order WHERE Status = 'Cancelled')),
+       COUNT(*) FILTER (WHERE PurchaseOrder_ID NOT IN (SELECT ID FROM purchase_order WHERE Status = 'Cancelled'))
+FROM purchase_order_item
+"""

@@ -6,7 +6,10 @@ sketches (quantile summaries, HyperLogLog++) that Spark combines map side.
 * heavy products: exact counts per product (a partial aggregation whose
   state is one counter per product and task) filtered by their share; exact
   counts meet any error bound;
-* daily active accounts: HyperLogLog++ with a 1 % relative standard deviation.
+* daily active accounts: a DataSketches HLL sketch per day (lgK 14, about
+  0.8 % relative standard error). Unlike HyperLogLog++ it keeps small sets
+  in an exact sparse list, so a day with a handful of accounts is not
+  misjudged by a register collision.
 """
 
 from __future__ import annotations
@@ -46,8 +49,9 @@ GROUP BY Product_ID HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM purchase_ord
 """
 
 
-def approx_daily_users(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_users(activity: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per UTC day with activity: estimated number of distinct accounts."""
-    return activity.groupBy(F.col("OccurredAt").cast("date").alias("Day")).agg(
-        F.approx_count_distinct("User_ID", rsd).cast("bigint").alias("Users_Est")
+    sketches = activity.groupBy(F.col("OccurredAt").cast("date").alias("Day")).agg(
+        F.hll_sketch_agg("User_ID", lg_config_k).alias("sketch")
     )
+    return sketches.select("Day", F.hll_sketch_estimate("sketch").cast("bigint").alias("Users_Est"))

@@ -8,8 +8,8 @@
   trained with distributed aggregation) on settled orders — received or
   cancelled — and scores every open order's risk of being cancelled.
 * :func:`product_demand_forecast` forecasts next month's ordered units per
-  product from an exponentially weighted average of recent months, adjusted
-  by the trend of the product's sales in the transaction log.
+  product from an exponentially weighted average of the last six months,
+  nudged by the trend of the product's sales in the transaction log.
 
 Every function trains on all available history. The ``*_holdout`` helpers
 split settled history by a hash of the order or product ID and report the
@@ -123,20 +123,26 @@ def _order_features(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _rate(train: DataFrame, key: str, name: str, base: float, shrink: float = RATE_SHRINK) -> DataFrame:
-    return train.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k")).select(
-        key, ((F.col("k") + F.lit(shrink * base)) / (F.col("n") + F.lit(shrink))).alias(name)
-    )
+def _rate(train: DataFrame, key: str, name: str) -> DataFrame:
+    return train.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.sum("label").alias(f"{name}_k"))
 
 
-def _with_rates(rows: DataFrame, train: DataFrame, base: float) -> DataFrame:
-    s = _rate(train, "Supplier_ID", "supplier_rate", base)
-    u = _rate(train, "User_ID", "user_rate", base)
-    return rows.join(s, "Supplier_ID", "left").join(u, "User_ID", "left").select(
-        *[c for c in rows.columns],
-        F.coalesce(F.col("supplier_rate"), F.lit(base)).alias("supplier_rate"),
-        F.coalesce(F.col("user_rate"), F.lit(base)).alias("user_rate"),
-    )
+def _with_rates(rows: DataFrame, train: DataFrame, base: float, leave_one_out: bool = False,
+                shrink: float = RATE_SHRINK) -> DataFrame:
+    """Attach each row's supplier and account cancellation rates, shrunk
+    towards ``base``. For training rows (``leave_one_out``) the row's own
+    label is taken out of its groups, so the rates carry no trace of the
+    answer the model is fitted to."""
+    out = rows
+    for key, name in (("Supplier_ID", "supplier_rate"), ("User_ID", "user_rate")):
+        out = out.join(_rate(train, key, name), key, "left")
+        n = F.coalesce(F.col(f"{name}_n"), F.lit(0))
+        k = F.coalesce(F.col(f"{name}_k"), F.lit(0.0))
+        if leave_one_out:
+            n = n - 1
+            k = k - F.col("label")
+        out = out.withColumn(name, (k + F.lit(shrink * base)) / (n + F.lit(shrink))).drop(f"{name}_n", f"{name}_k")
+    return out
 
 
 def _settled(features: DataFrame) -> DataFrame:
@@ -148,7 +154,7 @@ def _settled(features: DataFrame) -> DataFrame:
 def _fit(train: DataFrame):
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50)
     return Pipeline(stages=[assembler, scaler, lr]).fit(train)
 
 
@@ -158,7 +164,7 @@ def order_cancellation_model(t: Mapping[str, DataFrame]) -> DataFrame:
     feats = _order_features(t)
     settled = _settled(feats)
     base = settled.agg(F.avg("label")).first()[0] or 0.0
-    train = _with_rates(settled, settled, base)
+    train = _with_rates(settled, settled, base, leave_one_out=True)
     model = _fit(train)
     open_orders = _with_rates(feats.where(F.col("Status").isin(*OPEN_ORDER_STATUSES)), settled, base)
     scored = model.transform(open_orders)
@@ -174,7 +180,7 @@ def cancellation_holdout(t: Mapping[str, DataFrame], pct: int = 20) -> DataFrame
     train_rows = settled.where(~_holdout("ID", pct))
     test_rows = settled.where(_holdout("ID", pct))
     base = train_rows.agg(F.avg("label")).first()[0] or 0.0
-    model = _fit(_with_rates(train_rows, train_rows, base))
+    model = _fit(_with_rates(train_rows, train_rows, base, leave_one_out=True))
     scored = model.transform(_with_rates(test_rows, train_rows, base))
     p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
     b = min(max(base, 1e-9), 1 - 1e-9)
@@ -191,7 +197,8 @@ def cancellation_holdout(t: Mapping[str, DataFrame], pct: int = 20) -> DataFrame
 # --- demand forecast ----------------------------------------------------------
 
 HISTORY_MONTHS = 6
-DECAY = 0.5
+DECAY = 0.85
+TREND_WEIGHT = 0.2
 SAFETY = 0.25
 
 
@@ -234,7 +241,10 @@ def _forecast(units: DataFrame, sales: DataFrame, last_month, products: DataFram
         ), F.lit(2.0)).alias("Sales_Trend"),
     )
     j = products.join(recent, "Product_ID", "left").join(trend, "Product_ID", "left")
-    forecast = F.coalesce(F.col("ewma"), F.lit(0.0)) * F.coalesce(F.col("Sales_Trend"), F.lit(1.0))
+    # The sales trend nudges the purchase average; measured on held-out
+    # months, a full-strength trend adds more noise than signal.
+    trend_factor = F.lit(1.0) + F.lit(TREND_WEIGHT) * (F.coalesce(F.col("Sales_Trend"), F.lit(1.0)) - F.lit(1.0))
+    forecast = F.coalesce(F.col("ewma"), F.lit(0.0)) * trend_factor
     return j.select(
         "Product_ID",
         F.add_months(F.lit(last_month), 1).alias("Forecast_Month"),
@@ -261,8 +271,9 @@ def product_demand_forecast(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def demand_backtest(t: Mapping[str, DataFrame]) -> DataFrame:
     """Forecast the latest month from the months before it and compare with
-    what was ordered: mean absolute error of the model, of repeating the
-    previous month, and of forecasting zero."""
+    what was ordered: root mean squared error of the model, of repeating the
+    previous month, and of forecasting zero. (Demand is intermittent, so
+    absolute error would favour forecasting zero; the forecast is a mean.)"""
     units = monthly_units(t)
     last_month = units.agg(F.max("Month")).first()[0]
     prev = (last_month.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
@@ -274,8 +285,12 @@ def demand_backtest(t: Mapping[str, DataFrame]) -> DataFrame:
     j = fc.join(actual, "Product_ID", "left").select(
         "Forecast_Units", "Last_Month_Units", F.coalesce(F.col("actual"), F.lit(0)).alias("actual")
     )
+    err = F.col("Forecast_Units") - F.col("actual")
+    naive = F.col("Last_Month_Units") - F.col("actual")
     return j.agg(
-        F.avg(F.abs(F.col("Forecast_Units") - F.col("actual"))).alias("Model_MAE"),
-        F.avg(F.abs(F.col("Last_Month_Units") - F.col("actual"))).alias("Naive_MAE"),
-        F.avg(F.col("actual").cast("double")).alias("Zero_MAE"),
+        F.sqrt(F.avg(err * err)).alias("Model_RMSE"),
+        F.sqrt(F.avg(naive * naive)).alias("Naive_RMSE"),
+        F.sqrt(F.avg(F.col("actual") * F.col("actual"))).alias("Zero_RMSE"),
+        F.sum("Forecast_Units").alias("Forecast_Total"),
+        F.sum("actual").alias("Actual_Total"),
     )

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_date, as_datetime, date_literal, line_value, ntz_literal, not_cancelled
+from stockroom.functions.stats import exact_median, exact_median_decimal
 from stockroom.functions.text import name_key
 from stockroom.operators.dashboard import ON_HAND_SQL, on_hand
 from stockroom.operators.reports import LOW_STOCK
@@ -376,14 +377,14 @@ GROUP BY CUBE (p.Category_ID, o.Supplier_ID, year(o.OrderDate))
 
 def category_price_stats(t: Mapping[str, DataFrame]) -> DataFrame:
     """List price statistics per category over products priced above zero."""
-    p = t["product"].where(F.col("Price") > 0)
-    return p.groupBy("Category_ID").agg(
+    p = t["product"].where(F.col("Price") > 0).select("Category_ID", "Price")
+    stats = p.groupBy("Category_ID").agg(
         F.count(F.lit(1)).cast("bigint").alias("Products"),
         F.min("Price").alias("Min_Price"),
         F.max("Price").alias("Max_Price"),
         (F.sum("Price").cast("double") / F.count(F.lit(1))).alias("Avg_Price"),
-        F.median("Price").cast("double").alias("Median_Price"),
     )
+    return stats.join(exact_median(p, "Category_ID", "Price", "Median_Price"), "Category_ID", "left")
 
 
 CATEGORY_PRICE_STATS_SQL = """
@@ -399,14 +400,14 @@ def unit_cost_anomalies(t: Mapping[str, DataFrame]) -> DataFrame:
     the median unit cost of their product.
 
     The median is exact (the mean of the two middle values for an even count)
-    and is computed per product with a partial aggregation, so a product on a
-    tenth of all lines does not overload one task. It has at most three
+    and is ranked over per-(product, cost) counts (see
+    :mod:`stockroom.functions.stats`), so a product on a tenth of all lines
+    costs one row per distinct cost, not per line. It has at most three
     decimal places, so the comparisons are made exactly in decimals.
     """
     li = t["purchase_order_item"]
-    med = li.groupBy("Product_ID").agg(F.median("UnitCost").alias("m")).select(
-        F.col("Product_ID").alias("m_product"), F.col("m").cast("double").alias("Median_Cost"),
-        F.round(F.col("m").cast("double"), 3).cast("decimal(14,3)").alias("m_exact"),
+    med = exact_median_decimal(li, "Product_ID", "UnitCost", "m_exact").select(
+        F.col("Product_ID").alias("m_product"), F.col("m_exact").cast("double").alias("Median_Cost"), "m_exact"
     )
     j = li.join(med, li.Product_ID == med.m_product, "inner")
     far = (F.col("UnitCost") > F.col("m_exact") * 3) | (F.col("UnitCost") * 3 < F.col("m_exact"))

@@ -121,15 +121,18 @@ def key_clashes(table: str, df: DataFrame) -> DataFrame:
     return counted.where(null_key | (F.col("n") > 1)).select(*key)
 
 
-def check_primary_keys(t: Mapping[str, DataFrame]) -> DataFrame:
-    """NULL keys (one row per table, Row_Key NULL) and keys held by several rows."""
-    parts = [
+def _primary_key_parts(t: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [
         key_clashes(tbl, t[tbl]).select(
             F.lit(tbl).alias("Table_Name"), F.lit("primary_key").alias("Rule"), row_key(tbl).alias("Row_Key")
         )
         for tbl in ENTITIES
     ]
-    return _union(parts).distinct()
+
+
+def check_primary_keys(t: Mapping[str, DataFrame]) -> DataFrame:
+    """NULL keys (one row per table, Row_Key NULL) and keys held by several rows."""
+    return _union(_primary_key_parts(t)).distinct()
 
 
 def unique_clashes(table: str, column: str, df: DataFrame) -> DataFrame:
@@ -145,16 +148,19 @@ def unique_clashes(table: str, column: str, df: DataFrame) -> DataFrame:
     return pairs.join(shared, "_v", "left_semi").select(*key)
 
 
-def check_unique(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Declared unique columns whose value another row repeats, ignoring case and accents."""
-    parts = [
+def _unique_parts(t: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [
         unique_clashes(tbl, col, t[tbl]).select(
             F.lit(tbl).alias("Table_Name"), F.lit(f"unique:{col}").alias("Rule"), row_key(tbl).alias("Row_Key")
         )
         for tbl, cols in UNIQUE.items()
         for col in cols
     ]
-    return _union(parts).distinct()
+
+
+def check_unique(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Declared unique columns whose value another row repeats, ignoring case and accents."""
+    return _union(_unique_parts(t)).distinct()
 
 
 def orphans(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
@@ -163,9 +169,8 @@ def orphans(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     return child.where(F.col(column).isNotNull()).join(pid, F.col(column) == F.col("_pid"), "left_anti")
 
 
-def check_foreign_keys(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-NULL references with no parent row, on all nine foreign keys."""
-    parts = [
+def _foreign_key_parts(t: Mapping[str, DataFrame]) -> list[DataFrame]:
+    return [
         orphans(t[fk.child], fk.column, t[fk.parent].select("ID")).select(
             F.lit(fk.child).alias("Table_Name"),
             F.lit(f"foreign_key:{fk.column}").alias("Rule"),
@@ -173,7 +178,11 @@ def check_foreign_keys(t: Mapping[str, DataFrame]) -> DataFrame:
         )
         for fk in FOREIGN_KEYS
     ]
-    return _union(parts).distinct()
+
+
+def check_foreign_keys(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-NULL references with no parent row, on all nine foreign keys."""
+    return _union(_foreign_key_parts(t)).distinct()
 
 
 def check_lengths(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -196,25 +205,25 @@ def check_types(t: Mapping[str, DataFrame], feed: DataFrame | None = None) -> Da
 
 
 def all_violations(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Every violation of every declared rule across the eight entity tables."""
-    return _union(
-        [
-            check_not_null(t),
-            check_primary_keys(t),
-            check_unique(t),
-            check_foreign_keys(t),
-            check_ranges(t),
-            check_enums(t),
-            check_lengths(t),
-        ]
-    ).distinct()
+    """Every violation of every declared rule across the eight entity tables.
+
+    All per-row rules of a table (NOT NULL, ranges, value lists, lengths) are
+    checked in one scan of it; keys, uniqueness and foreign keys add their
+    grouped checks; a single ``distinct`` ends the plan.
+    """
+
+    def row_rules(tbl: str) -> list[tuple[str, Column]]:
+        return not_null_rules(tbl) + range_rules(tbl) + enum_rules(tbl) + length_rules(tbl)
+
+    per_row = [_flag_rows(tbl, t[tbl], row_rules(tbl)) for tbl in ENTITIES]
+    return _union(per_row + _primary_key_parts(t) + _unique_parts(t) + _foreign_key_parts(t)).distinct()
 
 
 def violation_counts(details: DataFrame) -> DataFrame:
-    """Distinct offending keys per table and rule (a NULL key counts once)."""
-    return details.groupBy("Table_Name", "Rule").agg(
-        F.count_distinct(F.coalesce(F.col("Row_Key"), F.lit("\u0000null"))).cast("bigint").alias("Offending_Rows")
-    )
+    """Offending keys per table and rule. ``details`` holds distinct
+    (Table_Name, Rule, Row_Key) rows, so counting rows counts distinct keys,
+    a NULL key once."""
+    return details.groupBy("Table_Name", "Rule").agg(F.count(F.lit(1)).cast("bigint").alias("Offending_Rows"))
 
 
 # --- admitting a batch of new stock rows ----------------------------------

@@ -103,8 +103,8 @@ def merge_sessions(intervals: DataFrame) -> DataFrame:
 
     Intervals are sorted per account by their first event; a new session
     starts when an interval begins 30 minutes or more after the latest event
-    seen so far. The window runs per account over stored sessions plus new
-    events, which is far smaller than the account's raw history.
+    seen so far. The window runs per account over the stored sessions near a
+    micro-batch's events plus those events, never over the raw history.
     """
     w = Window.partitionBy("User_ID").orderBy("first", "last")
     seen = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -124,16 +124,26 @@ def _session_sink(table: VersionedTable):
         batch.persist()
         try:
             prev = table.read(spark, before=batch_id)
-            users = batch.select("User_ID").distinct()
-            affected = prev.join(users, "User_ID", "left_semi").select(
+            # Per account, the span of this batch's events widened by one
+            # gap: only stored sessions reaching into it can merge with them.
+            reach = batch.groupBy(F.col("User_ID").alias("_u")).agg(
+                (F.min("OccurredAt") - _gap()).alias("_from"), (F.max("OccurredAt") + _gap()).alias("_to")
+            )
+            near = (
+                (F.col("User_ID") == F.col("_u"))
+                & (F.col("Session_End") >= F.col("_from"))
+                & (F.col("Session_Start") <= F.col("_to"))
+            )
+            affected = prev.join(reach, near, "left_semi")
+            kept = prev.join(reach, near, "left_anti")
+            intervals = affected.select(
                 "User_ID", F.col("Session_Start").alias("first"), (F.col("Session_End") - _gap()).alias("last"),
                 F.col("Events").alias("n"),
+            ).unionByName(
+                batch.select("User_ID", F.col("OccurredAt").alias("first"), F.col("OccurredAt").alias("last"),
+                             F.lit(1).cast("bigint").alias("n"))
             )
-            arrived = batch.select("User_ID", F.col("OccurredAt").alias("first"), F.col("OccurredAt").alias("last"),
-                                   F.lit(1).cast("bigint").alias("n"))
-            merged = merge_sessions(affected.unionByName(arrived))
-            untouched = prev.join(users, "User_ID", "left_anti")
-            table.commit(spark, batch_id, untouched.unionByName(merged.select(*SESSION_SCHEMA.names)))
+            table.commit(spark, batch_id, kept.unionByName(merge_sessions(intervals).select(*SESSION_SCHEMA.names)))
         finally:
             batch.unpersist()
 
@@ -147,8 +157,9 @@ def start_sessions(spark: SparkSession, root: str, out: str, checkpoint: str, av
 
     The stream only removes repeated deliveries (a watermarked
     de-duplication, append mode). Each micro-batch's events are merged with
-    the stored sessions of the accounts they belong to, so a late event lands
-    in its session and can join two sessions into one.
+    the stored sessions of their accounts that come within one gap of them,
+    so a late event lands in its session and can join two sessions into one,
+    while an account's older history is left untouched.
     """
     s = _events(spark, root, "activity_log", "OccurredAt", max_files_per_trigger).select("User_ID", "OccurredAt")
     w = s.writeStream.outputMode("append").foreachBatch(_session_sink(VersionedTable(out, SESSION_SCHEMA)))

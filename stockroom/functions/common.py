@@ -65,12 +65,46 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def ntz_literal(value: str | dt.datetime | dt.date) -> Column:
-    """A ``timestamp_ntz`` literal (a date means its midnight)."""
+    """A ``timestamp_ntz`` literal (a date means its midnight).
+
+    Built from ISO text: a Python datetime literal would pass through the
+    session time zone and come out shifted in any zone but UTC.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_DAY_US = 86_400_000_000
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """The instant a UTC wall-clock ``timestamp_ntz`` denotes, exactly and
+    whatever the session time zone (no local-time conversion is involved)."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    secs = F.unix_timestamp(c)
+    frac = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint") % 1_000_000
+    # unix_timestamp truncates towards zero; before 1970 a fraction needs the second below.
+    whole = F.when((secs <= 0) & (frac > 0) & (c < ntz_literal("1970-01-01")), secs - 1).otherwise(secs)
+    return F.timestamp_micros(whole * 1_000_000 + frac)
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """UTC wall-clock ``timestamp_ntz`` of an instant, built from its epoch
+    microseconds so that no time zone rule can shift it."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(c)
+    days = F.floor(micros / F.lit(_DAY_US)).cast("int")
+    tod = micros - days.cast("bigint") * _DAY_US
+    d = F.date_add(F.lit(dt.date(1970, 1, 1)), days)
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(tod / F.lit(3_600_000_000)).cast("int"),
+        (F.floor(tod / F.lit(60_000_000)) % 60).cast("int"),
+        ((tod % 60_000_000) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )
 
 
 def date_literal(value: str | dt.date) -> Column:

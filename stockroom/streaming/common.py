@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockroom.functions.common import instant_to_ntz, ntz_to_instant
 from stockroom.schema import SCHEMAS
 from stockroom.session import local_path
 from stockroom.sources.tables import table_path
@@ -61,20 +62,14 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.load(path)
 
 
-def _zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def to_instant(spark: SparkSession, col: Column | str) -> Column:
     """A UTC wall-clock ``timestamp_ntz`` as the instant it denotes."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.to_utc_timestamp(c.cast("timestamp"), _zone(spark))
+    return ntz_to_instant(col)
 
 
 def to_wall_clock(spark: SparkSession, col: Column | str) -> Column:
     """An instant as UTC wall-clock ``timestamp_ntz``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.from_utc_timestamp(c, _zone(spark)).cast("timestamp_ntz")
+    return instant_to_ntz(col)
 
 
 COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])

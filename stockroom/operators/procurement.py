@@ -511,3 +511,99 @@ WITH k AS (SELECT ID AS Product_ID, lower(strip_accents(trim(Name))) AS Name_Key
 SELECT DISTINCT Product_ID, Name_Key, Name FROM k
 WHERE Name_Key IN (SELECT Name_Key FROM k GROUP BY Name_Key HAVING COUNT(DISTINCT Product_ID) > 1)
 """
+
+
+def supplier_concentration(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Sourcing risk per product: how its purchase spend (orders not
+    cancelled) spreads over suppliers.
+
+    Suppliers counts the suppliers it was bought from; Top_Supplier_ID and
+    Top_Share name the largest one (ties to the lower ID) and its share of
+    spend; HHI is the Herfindahl–Hirschman index, the sum of squared spend
+    shares (1.0 for a single source). Spend is summed per (product, supplier)
+    first, so one grouped aggregation per product finishes the job.
+    """
+    po = t["purchase_order"].where(not_cancelled()).select(F.col("ID").alias("o_id"), "Supplier_ID")
+    li = t["purchase_order_item"]
+    pair = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy("Product_ID", "Supplier_ID")
+        .agg(F.sum(line_value()).cast(MONEY_SUM).alias("s"))
+    )
+    per_product = pair.groupBy("Product_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Suppliers"),
+        F.sum("s").alias("total"),
+        F.sum(F.col("s").cast("double") * F.col("s").cast("double")).alias("sq"),
+        F.max(F.struct(F.col("s").alias("s"), (-F.col("Supplier_ID")).alias("neg"))).alias("top"),
+    )
+    total = F.col("total").cast("double")
+    return per_product.select(
+        "Product_ID", "Suppliers",
+        (-F.col("top.neg")).alias("Top_Supplier_ID"),
+        F.when(F.col("total") != 0, F.col("top.s").cast("double") / total).alias("Top_Share"),
+        F.when(F.col("total") != 0, F.col("sq") / (total * total)).alias("HHI"),
+    )
+
+
+SUPPLIER_CONCENTRATION_SQL = """
+WITH pair AS (
+  SELECT i.Product_ID, o.Supplier_ID, SUM(i.QuantityOrdered * i.UnitCost) AS s
+  FROM purchase_order_item i JOIN purchase_order o ON i.PurchaseOrder_ID = o.ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' GROUP BY 1, 2),
+top AS (
+  SELECT Product_ID, Supplier_ID, s FROM (
+    SELECT *, row_number() OVER (PARTITION BY Product_ID ORDER BY s DESC, Supplier_ID) AS rn FROM pair)
+  WHERE rn = 1),
+agg AS (
+  SELECT Product_ID, COUNT(*) AS n, SUM(s) AS total, SUM(CAST(s AS DOUBLE) * CAST(s AS DOUBLE)) AS sq
+  FROM pair GROUP BY 1)
+SELECT a.Product_ID, CAST(a.n AS BIGINT) AS Suppliers, t.Supplier_ID AS Top_Supplier_ID,
+       CASE WHEN a.total <> 0 THEN CAST(t.s AS DOUBLE) / CAST(a.total AS DOUBLE) END AS Top_Share,
+       CASE WHEN a.total <> 0 THEN a.sq / (CAST(a.total AS DOUBLE) * CAST(a.total AS DOUBLE)) END AS HHI
+FROM agg a JOIN top t ON t.Product_ID = a.Product_ID
+"""
+
+AGE_BUCKETS = ((0, 7, "0-7"), (8, 30, "8-30"), (31, 90, "31-90"), (91, None, "91+"))
+
+
+def open_order_aging(t: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
+    """Open purchase orders (Pending, Approved, Ordered) per supplier and age
+    band on ``as_of``: days since the order date in bands 0-7, 8-30, 31-90
+    and 91+ (orders dated after ``as_of`` or without a date are left out),
+    with their order count, units and value (exact)."""
+    day = as_date(as_of)
+    po = t["purchase_order"].where(
+        F.col("Status").isin(*OPEN_ORDER_STATUSES) & F.col("OrderDate").isNotNull()
+    ).select(
+        F.col("ID").alias("o_id"), "Supplier_ID",
+        F.datediff(date_literal(day), F.col("OrderDate").cast("date")).alias("age"),
+    ).where(F.col("age") >= 0)
+    band = None
+    for lo, hi, label in AGE_BUCKETS:
+        cond = (F.col("age") >= lo) if hi is None else F.col("age").between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    lines = t["purchase_order_item"].groupBy(F.col("PurchaseOrder_ID").alias("o_id")).agg(
+        F.sum("QuantityOrdered").alias("units"), F.sum(line_value()).alias("value")
+    )
+    j = po.join(lines, "o_id", "left")
+    return j.groupBy("Supplier_ID", band.alias("Age_Band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("Orders"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("Units"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY_SUM).alias("Value"),
+    )
+
+
+OPEN_ORDER_AGING_SQL = """
+WITH o AS (
+  SELECT ID, Supplier_ID, DATE '2024-12-31' - CAST(OrderDate AS DATE) AS age
+  FROM purchase_order
+  WHERE Status IN ('Pending', 'Approved', 'Ordered') AND OrderDate IS NOT NULL
+    AND DATE '2024-12-31' - CAST(OrderDate AS DATE) >= 0),
+l AS (SELECT PurchaseOrder_ID, SUM(QuantityOrdered) AS units, SUM(QuantityOrdered * UnitCost) AS value
+      FROM purchase_order_item GROUP BY 1)
+SELECT Supplier_ID,
+       CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END AS Age_Band,
+       CAST(COUNT(*) AS BIGINT) AS Orders, CAST(COALESCE(SUM(units), 0) AS BIGINT) AS Units,
+       CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS Value
+FROM o LEFT JOIN l ON l.PurchaseOrder_ID = o.ID GROUP BY 1, 2
+"""

@@ -139,3 +139,11 @@ def order_cancellation_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def product_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return models.product_demand_forecast(load_entities(spark, root))
+
+
+def supplier_concentration_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.supplier_concentration(load_entities(spark, root))
+
+
+def open_order_aging_job(spark: SparkSession, root: str, as_of: str = YEAR_END) -> DataFrame:
+    return procurement.open_order_aging(load_entities(spark, root), as_of)

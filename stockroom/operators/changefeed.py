@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_datetime, ntz_literal
+from stockroom.functions.sequence import lead_along
 from stockroom.operators.maintenance import valid_changes
 
 
@@ -22,15 +23,13 @@ def stock_quantity_history(feed: DataFrame) -> DataFrame:
     stock ID in Seq order (NULL for the last). Late rows can give a
     ``Valid_To`` before ``Valid_From``; they are kept as they are.
 
-    The window is partitioned by stock ID; a stock record's changes are a
-    small, bounded history, unlike products or suppliers.
+    Seq is unique after de-duplication, so the next change is found per
+    chunk of consecutive Seq values (:func:`lead_along`): a stock record
+    with a third of all changes is spread over many tasks.
     """
-    c = valid_changes(feed)
-    w = Window.partitionBy("ID").orderBy("Seq")
-    return c.select(
-        "ID", "Seq", "Quantity",
-        F.col("ChangedAt").alias("Valid_From"),
-        F.lead("ChangedAt").over(w).alias("Valid_To"),
+    c = valid_changes(feed).select("ID", "Seq", "Quantity", F.col("ChangedAt").alias("Valid_From"))
+    return lead_along(c, "ID", "Seq", "Valid_From", "Valid_To").select(
+        "ID", "Seq", "Quantity", "Valid_From", "Valid_To"
     )
 
 

@@ -118,6 +118,21 @@ def merge_sessions(intervals: DataFrame) -> DataFrame:
     ).drop("_sid")
 
 
+def half_hour_intervals(events: DataFrame) -> DataFrame:
+    """Events collapsed to one (User_ID, first, last, n) interval per account
+    and wall-clock half hour.
+
+    Two events in the same half hour are less than one gap apart, so they
+    always share a session. Collapsing them first (a map-side-combined
+    aggregation) bounds an account's rows in the session window by the time
+    its events span, at most 48 a day, however many events it has.
+    """
+    half = [F.date_trunc("hour", "OccurredAt").alias("_h"), (F.minute("OccurredAt") >= 30).alias("_half")]
+    return events.groupBy("User_ID", *half).agg(
+        F.min("OccurredAt").alias("first"), F.max("OccurredAt").alias("last"), F.count(F.lit(1)).alias("n")
+    ).drop("_h", "_half")
+
+
 def _session_sink(table: VersionedTable):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -139,10 +154,7 @@ def _session_sink(table: VersionedTable):
             intervals = affected.select(
                 "User_ID", F.col("Session_Start").alias("first"), (F.col("Session_End") - _gap()).alias("last"),
                 F.col("Events").alias("n"),
-            ).unionByName(
-                batch.select("User_ID", F.col("OccurredAt").alias("first"), F.col("OccurredAt").alias("last"),
-                             F.lit(1).cast("bigint").alias("n"))
-            )
+            ).unionByName(half_hour_intervals(batch))
             table.commit(spark, batch_id, kept.unionByName(merge_sessions(intervals).select(*SESSION_SCHEMA.names)))
         finally:
             batch.unpersist()

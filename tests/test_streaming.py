@@ -144,3 +144,25 @@ def test_sliding_counts(spark, tmp_path):
             expected[(kind, q - dt.timedelta(minutes=15 * k))] += 1
     got = {(r.Kind, r.Window_Start): r.Events for r in events.current(spark, out, events.SLIDING_SCHEMA).collect()}
     assert got == dict(expected)
+
+
+def test_half_hour_collapse_keeps_sessions(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2024, 3, 1, 9, 0)
+    rows = []
+    for i in range(400):
+        # Account 1 is hot; offsets land on and around half-hour edges.
+        user = 1 if rnd.random() < 0.7 else rnd.randint(2, 5)
+        at = base + dt.timedelta(minutes=rnd.choice([0, 29, 30, 31, 59, 60, 95]) + rnd.randint(0, 400) * 7,
+                                 seconds=rnd.choice([0, 59]))
+        rows.append((i, at, user))
+    df = spark.createDataFrame(rows, "ID long, OccurredAt timestamp_ntz, User_ID long")
+    collapsed = events.half_hour_intervals(df)
+    assert collapsed.groupBy("User_ID").count().where("User_ID = 1").first()[1] < 280
+    got = {
+        (r.User_ID, r.Session_Start, r.Session_End, r.Events)
+        for r in events.merge_sessions(collapsed).collect()
+    }
+    assert got == _sessions(rows)

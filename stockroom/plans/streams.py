@@ -42,19 +42,19 @@ def stock_alert_stream_job(spark: SparkSession, root: str, out: str | None = Non
 def sales_hourly_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "sales_hourly_stream")).rstrip("/")
     _await([events.start_hourly_sales(spark, root, f"{target}/hourly", f"{target}/checkpoint")])
-    return events.current(spark, f"{target}/hourly", events.HOURLY_SALES_SCHEMA)
+    return events.current(spark, events.hourly_sales_table(f"{target}/hourly"))
 
 
 def activity_session_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "activity_session_stream")).rstrip("/")
     _await([events.start_sessions(spark, root, f"{target}/sessions", f"{target}/checkpoint")])
-    return events.current(spark, f"{target}/sessions", events.SESSION_SCHEMA)
+    return events.current(spark, events.sessions_table(f"{target}/sessions"))
 
 
 def activity_sliding_counts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "activity_sliding_counts")).rstrip("/")
     _await([events.start_sliding_counts(spark, root, f"{target}/counts", f"{target}/checkpoint")])
-    return events.current(spark, f"{target}/counts", events.SLIDING_SCHEMA)
+    return events.current(spark, events.sliding_counts_table(f"{target}/counts"))
 
 
 def access_role_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -46,6 +46,18 @@ SLIDING_SCHEMA = T.StructType([
 ])
 
 
+def hourly_sales_table(out: str) -> VersionedTable:
+    return VersionedTable(out, HOURLY_SALES_SCHEMA, ["Window_Start"])
+
+
+def sliding_counts_table(out: str) -> VersionedTable:
+    return VersionedTable(out, SLIDING_SCHEMA, ["Kind", "Window_Start"])
+
+
+def sessions_table(out: str) -> VersionedTable:
+    return VersionedTable(out, SESSION_SCHEMA, ["User_ID"])
+
+
 def _events(spark: SparkSession, root: str, table: str, time_col: str, max_files: int | None) -> DataFrame:
     s = table_stream(spark, root, table, max_files)
     return (
@@ -74,8 +86,7 @@ def start_hourly_sales(spark: SparkSession, root: str, out: str, checkpoint: str
         F.col("Receipts").cast("bigint"),
         F.col("Sales").cast("decimal(20,2)"),
     )
-    table = VersionedTable(out, HOURLY_SALES_SCHEMA)
-    return _start(agg, upsert_batch(table, ["Window_Start"]), checkpoint, available_now)
+    return _start(agg, upsert_batch(hourly_sales_table(out)), checkpoint, available_now)
 
 
 def start_sliding_counts(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
@@ -90,8 +101,7 @@ def start_sliding_counts(spark: SparkSession, root: str, out: str, checkpoint: s
         to_wall_clock(spark, "w.end").alias("Window_End"),
         F.col("Events").cast("bigint"),
     )
-    table = VersionedTable(out, SLIDING_SCHEMA)
-    return _start(agg, upsert_batch(table, ["Kind", "Window_Start"]), checkpoint, available_now)
+    return _start(agg, upsert_batch(sliding_counts_table(out)), checkpoint, available_now)
 
 
 def _gap():
@@ -138,7 +148,12 @@ def _session_sink(table: VersionedTable):
         spark = batch.sparkSession
         batch.persist()
         try:
-            prev = table.read(spark, before=batch_id)
+            # Sessions are bucketed by account: only the buckets of this
+            # batch's accounts are read and rewritten.
+            touched = table.buckets_of(batch)
+            if not touched:
+                return
+            prev = table.read(spark, before=batch_id, only=touched)
             # Per account, the span of this batch's events widened by one
             # gap: only stored sessions reaching into it can merge with them.
             reach = batch.groupBy(F.col("User_ID").alias("_u")).agg(
@@ -155,7 +170,9 @@ def _session_sink(table: VersionedTable):
                 "User_ID", F.col("Session_Start").alias("first"), (F.col("Session_End") - _gap()).alias("last"),
                 F.col("Events").alias("n"),
             ).unionByName(half_hour_intervals(batch))
-            table.commit(spark, batch_id, kept.unionByName(merge_sessions(intervals).select(*SESSION_SCHEMA.names)))
+            table.commit(
+                spark, batch_id, kept.unionByName(merge_sessions(intervals).select(*SESSION_SCHEMA.names)), touched
+            )
         finally:
             batch.unpersist()
 
@@ -174,15 +191,15 @@ def start_sessions(spark: SparkSession, root: str, out: str, checkpoint: str, av
     while an account's older history is left untouched.
     """
     s = _events(spark, root, "activity_log", "OccurredAt", max_files_per_trigger).select("User_ID", "OccurredAt")
-    w = s.writeStream.outputMode("append").foreachBatch(_session_sink(VersionedTable(out, SESSION_SCHEMA)))
+    w = s.writeStream.outputMode("append").foreachBatch(_session_sink(sessions_table(out)))
     w = w.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
-def current(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    return VersionedTable(out, schema).read(spark)
+def current(spark: SparkSession, table: VersionedTable) -> DataFrame:
+    return table.read(spark)
 
 
 HOURLY_SALES_SQL = """

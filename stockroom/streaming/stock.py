@@ -82,14 +82,19 @@ def _sink(stock_table: VersionedTable | None, alert_table: VersionedTable | None
             merged = merge_stock(start(spark).join(touched(), "ID", "left_semi"), winners(), F.col("ChangedAt"))
             return merged.select(*STOCK_SCHEMA.names)
 
-        if stock_table is not None:
-            prev = stock_table.read(spark, before=batch_id, initial=start(spark))
-            stock_table.commit(spark, batch_id, prev.join(touched(), "ID", "left_anti").unionByName(rows()))
-        if alert_table is not None:
-            prev = alert_table.read(spark, before=batch_id, initial=stock_alerts_of(start(spark)))
-            alert_table.commit(
-                spark, batch_id, prev.join(touched(), "ID", "left_anti").unionByName(stock_alerts_of(rows()))
-            )
+        # Both tables are bucketed by stock ID the same way: only the buckets
+        # of the touched IDs are read and rewritten.
+        for table, initial_rows, new_rows in (
+            (stock_table, start, rows),
+            (alert_table, lambda s: stock_alerts_of(start(s)), lambda: stock_alerts_of(rows())),
+        ):
+            if table is None:
+                continue
+            buckets = table.buckets_of(touched())
+            if not buckets:
+                continue
+            prev = table.read(spark, before=batch_id, initial=initial_rows(spark), only=buckets)
+            table.commit(spark, batch_id, prev.join(touched(), "ID", "left_anti").unionByName(new_rows()), buckets)
 
     return apply
 
@@ -105,8 +110,8 @@ def start_stock_streams(spark: SparkSession, root: str, initial_stock: InitialSt
     """
     out = out.rstrip("/")
     feed = table_stream(spark, root, "stock_change", max_files_per_trigger)
-    stock_table = VersionedTable(f"{out}/stock", STOCK_SCHEMA) if keep_stock else None
-    alert_table = VersionedTable(f"{out}/alerts", ALERT_SCHEMA) if keep_alerts else None
+    stock_table = stock_table_at(out) if keep_stock else None
+    alert_table = alert_table_at(out) if keep_alerts else None
     writer = (
         _winners(feed).writeStream.outputMode("update")
         .foreachBatch(_sink(stock_table, alert_table, initial_stock, f"{out}/_staged_changes"))
@@ -128,12 +133,20 @@ def start_stock_streams(spark: SparkSession, root: str, initial_stock: InitialSt
     return [writer.start(), bad.start()]
 
 
+def stock_table_at(out: str) -> VersionedTable:
+    return VersionedTable(f"{out.rstrip('/')}/stock", STOCK_SCHEMA, ["ID"])
+
+
+def alert_table_at(out: str) -> VersionedTable:
+    return VersionedTable(f"{out.rstrip('/')}/alerts", ALERT_SCHEMA, ["ID"])
+
+
 def current_stock(spark: SparkSession, out: str, initial_stock: InitialStock | None = None) -> DataFrame:
-    return VersionedTable(f"{out.rstrip('/')}/stock", STOCK_SCHEMA).read(
+    return stock_table_at(out).read(
         spark, initial=None if initial_stock is None else initial_stock(spark).dropDuplicates(["ID"])
     )
 
 
 def current_alerts(spark: SparkSession, out: str, initial_stock: InitialStock | None = None) -> DataFrame:
     initial = None if initial_stock is None else stock_alerts_of(initial_stock(spark).dropDuplicates(["ID"]))
-    return VersionedTable(f"{out.rstrip('/')}/alerts", ALERT_SCHEMA).read(spark, initial=initial)
+    return alert_table_at(out).read(spark, initial=initial)

@@ -50,8 +50,8 @@ def test_stock_stream_survives_restarts(spark, tmp_path):
 
 
 def test_replayed_batch_rebuilds_the_same_version(spark, tmp_path):
-    table = VersionedTable(str(tmp_path / "t"), events.HOURLY_SALES_SCHEMA)
-    sink = upsert_batch(table, ["Window_Start"])
+    table = VersionedTable(str(tmp_path / "t"), events.HOURLY_SALES_SCHEMA, ["Window_Start"])
+    sink = upsert_batch(table)
     first = spark.createDataFrame([(ts("2024-01-01 00:00:00"), ts("2024-01-01 01:00:00"), 2, Decimal("5.00"))],
                                   events.HOURLY_SALES_SCHEMA)
     second = spark.createDataFrame([(ts("2024-01-01 00:00:00"), ts("2024-01-01 01:00:00"), 3, Decimal("7.00"))],
@@ -84,7 +84,7 @@ def test_hourly_sales_count_late_and_repeated_receipts(spark, tmp_path):
         h: (len(a), sum(x for x in a if x is not None) if any(x is not None for x in a) else None)
         for h, a in hours.items()
     }
-    got = {r.Window_Start: (r.Receipts, r.Sales) for r in events.current(spark, out, events.HOURLY_SALES_SCHEMA).collect()}
+    got = {r.Window_Start: (r.Receipts, r.Sales) for r in events.current(spark, events.hourly_sales_table(out)).collect()}
     assert got == expected
 
 
@@ -124,7 +124,7 @@ def test_sessions_merge_when_a_late_event_bridges_them(spark, tmp_path):
         drop(spark, root, "activity_log", rows)
         run(events.start_sessions(spark, root, out, cp))
     expected = _sessions([r for rows in drops for r in rows])
-    got = {tuple(r) for r in events.current(spark, out, events.SESSION_SCHEMA).collect()}
+    got = {tuple(r) for r in events.current(spark, events.sessions_table(out)).collect()}
     assert got == expected
     assert (7, t0, t0 + 70 * minutes, 3) in got
 
@@ -142,7 +142,7 @@ def test_sliding_counts(spark, tmp_path):
         q = at.replace(minute=at.minute - at.minute % 15, second=0, microsecond=0)
         for k in range(4):
             expected[(kind, q - dt.timedelta(minutes=15 * k))] += 1
-    got = {(r.Kind, r.Window_Start): r.Events for r in events.current(spark, out, events.SLIDING_SCHEMA).collect()}
+    got = {(r.Kind, r.Window_Start): r.Events for r in events.current(spark, events.sliding_counts_table(out)).collect()}
     assert got == dict(expected)
 
 
@@ -166,3 +166,24 @@ def test_half_hour_collapse_keeps_sessions(spark):
         for r in events.merge_sessions(collapsed).collect()
     }
     assert got == _sessions(rows)
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
+    import os
+
+    schema = SCHEMAS["stock"]
+    table = VersionedTable(str(tmp_path / "t"), schema, ["ID"], buckets=8)
+    start = spark.createDataFrame([(i, i, ts("2024-01-01 00:00:00"), 1, 1) for i in range(1, 41)], schema)
+    sink = upsert_batch(table, initial=lambda s: start)
+    change = spark.createDataFrame([(7, 99, ts("2024-02-01 00:00:00"), 1, 1)], schema)
+    sink(change, 0)
+    written = [d for d in os.listdir(tmp_path / "t" / "v000000000000") if d.startswith("_b=")]
+    assert len(written) == 1
+    emptied = spark.createDataFrame([], schema)
+    sink(emptied, 1)  # an empty batch commits nothing
+    got = {r.ID: r.Quantity for r in table.read(spark, initial=start).collect()}
+    assert got == {i: (99 if i == 7 else i) for i in range(1, 41)}
+    # A bucket that ends up with no rows reads as empty, not as the snapshot.
+    lone = VersionedTable(str(tmp_path / "u"), schema, ["ID"], buckets=1)
+    lone.commit(spark, 0, emptied, [0])
+    assert lone.read(spark, initial=start).count() == 0

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_date, as_datetime, date_literal, line_value, ntz_literal, not_cancelled
@@ -607,3 +607,90 @@ SELECT Supplier_ID,
        CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS Value
 FROM o LEFT JOIN l ON l.PurchaseOrder_ID = o.ID GROUP BY 1, 2
 """
+
+
+def supplier_price_trend(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Monthly prices per supplier and category, against the list price.
+
+    For each supplier, product category and month of order (orders not
+    cancelled and dated): order lines, units, exact spend, the unit-weighted
+    average cost paid and the unit-weighted average list price of what was
+    bought. Against the same supplier and category's previous month with
+    purchases, Cost_Change_Pct and List_Change_Pct give the percentage
+    change of each average; a cost rising faster than the list price shows
+    a supplier raising its prices.
+
+    Lines are summed per (product, supplier, month) before meeting the
+    catalog, so a best-selling product joins as a handful of rows; the
+    change window holds one row per month of a (supplier, category).
+    """
+    po = t["purchase_order"].where(not_cancelled() & F.col("OrderDate").isNotNull()).select(
+        F.col("ID").alias("o_id"), "Supplier_ID", F.trunc(F.col("OrderDate").cast("date"), "month").alias("Month")
+    )
+    li = t["purchase_order_item"]
+    per_product = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy("Product_ID", "Supplier_ID", "Month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("QuantityOrdered").alias("units"),
+            F.sum(line_value()).alias("paid"),
+        )
+    )
+    p = t["product"].select(F.col("ID").alias("p_id"), "Category_ID", "Price")
+    monthly = (
+        per_product.join(p, per_product.Product_ID == p.p_id, "inner")
+        .groupBy("Supplier_ID", "Category_ID", "Month")
+        .agg(
+            F.sum("lines").cast("bigint").alias("Lines"),
+            F.sum("units").cast("bigint").alias("Units"),
+            F.sum("paid").cast(MONEY_SUM).alias("Paid"),
+            F.sum(F.col("units").cast("decimal(20,0)") * F.col("Price")).alias("list_value"),
+        )
+    )
+    units = F.col("Units").cast("double")
+    avg_cost = F.when(F.col("Units") != 0, F.col("Paid").cast("double") / units)
+    avg_list = F.when(F.col("Units") != 0, F.col("list_value").cast("double") / units)
+    w = Window.partitionBy("Supplier_ID", "Category_ID").orderBy("Month")
+
+    def change(c: str) -> Column:
+        prev = F.lag(c).over(w)
+        return F.when(prev > 0, F.lit(100.0) * (F.col(c) / prev - F.lit(1.0)))
+
+    averaged = monthly.select(
+        "Supplier_ID", "Category_ID", "Month", "Lines", "Units", "Paid",
+        avg_cost.alias("Avg_Unit_Cost"), avg_list.alias("Avg_List_Price"),
+    )
+    return averaged.select(
+        "*",
+        F.lag("Month").over(w).alias("Prev_Month"),
+        change("Avg_Unit_Cost").alias("Cost_Change_Pct"),
+        change("Avg_List_Price").alias("List_Change_Pct"),
+    )
+
+
+SUPPLIER_PRICE_TREND_SQL = """
+WITH m AS (
+  SELECT o.Supplier_ID, p.Category_ID, CAST(date_trunc('month', o.OrderDate) AS DATE) AS Month,
+         COUNT(*) AS Lines, SUM(i.QuantityOrdered) AS Units, SUM(i.QuantityOrdered * i.UnitCost) AS Paid,
+         SUM(i.QuantityOrdered * p.Price) AS List_Value
+  FROM purchase_order_item i
+  JOIN purchase_order o ON i.PurchaseOrder_ID = o.ID
+  JOIN product p ON p.ID = i.Product_ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' AND o.OrderDate IS NOT NULL
+  GROUP BY 1, 2, 3),
+a AS (
+  SELECT Supplier_ID, Category_ID, Month, CAST(Lines AS BIGINT) AS Lines, CAST(Units AS BIGINT) AS Units,
+         CAST(Paid AS DECIMAL(38,2)) AS Paid,
+         CASE WHEN Units <> 0 THEN CAST(Paid AS DOUBLE) / Units END AS Avg_Unit_Cost,
+         CASE WHEN Units <> 0 THEN CAST(List_Value AS DOUBLE) / Units END AS Avg_List_Price
+  FROM m)
+SELECT *,
+       lag(Month) OVER w AS Prev_Month,
+       CASE WHEN lag(Avg_Unit_Cost) OVER w > 0
+            THEN 100.0 * (Avg_Unit_Cost / lag(Avg_Unit_Cost) OVER w - 1.0) END AS Cost_Change_Pct,
+       CASE WHEN lag(Avg_List_Price) OVER w > 0
+            THEN 100.0 * (Avg_List_Price / lag(Avg_List_Price) OVER w - 1.0) END AS List_Change_Pct
+FROM a
+WINDOW w AS (PARTITION BY Supplier_ID, Category_ID ORDER BY Month)
+"""

@@ -147,3 +147,7 @@ def supplier_concentration_job(spark: SparkSession, root: str) -> DataFrame:
 
 def open_order_aging_job(spark: SparkSession, root: str, as_of: str = YEAR_END) -> DataFrame:
     return procurement.open_order_aging(load_entities(spark, root), as_of)
+
+
+def supplier_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.supplier_price_trend(load_entities(spark, root))

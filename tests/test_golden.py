@@ -171,3 +171,38 @@ def test_recent_transactions_wording(spark):
     assert got == {3: "User processed order #2031", 2: "User sold Gaming Mouse"}
     all_rows = {r.ID: r.Message for r in dashboard.recent_transactions(t, n=10).collect()}
     assert all_rows[1] == "Admin added new 512GB NVMe SSD stock"
+
+
+def test_supplier_price_trend_compares_with_the_previous_month(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [
+        (1, ts("2024-01-10 23:59:59"), None, "Received", 1, 1),
+        (2, ts("2024-01-31 10:00:00"), None, "Cancelled", 1, 1),   # left out
+        (3, ts("2024-03-01 00:00:00"), None, "Pending", 1, 1),
+        (4, None, None, "Ordered", 1, 1),                          # undated: left out
+        (5, ts("2024-04-02 00:00:00"), None, None, 1, 1),          # NULL status counts
+    ]
+    lines = [
+        (1, 2, Decimal("100.00"), 600, 1),
+        (2, 2, Decimal("200.00"), 601, 1),
+        (3, 5, Decimal("1.00"), 600, 2),
+        (4, 4, Decimal("150.00"), 600, 3),
+        (5, 1, Decimal("99.00"), 600, 4),
+        (6, 0, Decimal("10.00"), 600, 5),
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines)
+    got = {r.Month: r for r in procurement.supplier_price_trend(t).collect()}
+    assert sorted(got) == [day("2024-01-01"), day("2024-03-01"), day("2024-04-01")]
+    jan, mar, apr = got[day("2024-01-01")], got[day("2024-03-01")], got[day("2024-04-01")]
+    # January: 2 mice at 100 and 2 cables at 200; list values 2*900 + 2*150.
+    assert (jan.Category_ID, jan.Lines, jan.Units, jan.Paid) == (4, 2, 4, Decimal("600.00"))
+    assert jan.Avg_Unit_Cost == 150.0 and jan.Avg_List_Price == 525.0
+    assert jan.Prev_Month is None and jan.Cost_Change_Pct is None
+    assert mar.Avg_Unit_Cost == 150.0 and mar.Avg_List_Price == 900.0
+    assert mar.Prev_Month == day("2024-01-01")
+    assert mar.Cost_Change_Pct == 0.0 and abs(mar.List_Change_Pct - 100.0 * (900 / 525 - 1)) < 1e-9
+    # April holds only a zero-quantity line: no averages, so no change either.
+    assert (apr.Units, apr.Avg_Unit_Cost, apr.Cost_Change_Pct) == (0, None, None)

@@ -9,7 +9,7 @@ report DataFrame.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from stockroom.operators import dashboard, quality
 from stockroom.operators.reports import LOW_STOCK, VIEWS
 from stockroom.plans.dashboard import EXAMPLE_DAY
 from stockroom.schema import LOAD_LEVELS, ORDER_PENDING, SCHEMAS
-from stockroom.session import run_dir
+from stockroom.session import run_concurrently, run_dir
 from stockroom.sources.catalog import ensure_database, publish_tables, register_views
 from stockroom.sources.layout import write_index_layouts
 from stockroom.sources.tables import load_entities, read_table, tables_from
@@ -38,22 +38,28 @@ def load_entity_snapshot_job(spark: SparkSession, root: str, out: str | None = N
     accepted_ids: dict[str, DataFrame] = {}
     snapshots: dict[str, DataFrame] = {}
     reports = []
+
+    def load(table: str) -> tuple[str, DataFrame, DataFrame]:
+        cols = SCHEMAS[table].names
+        extract = read_table(spark, root, table)
+        judged_path = f"{target}/judged/{table}"
+        quality.judge_table(table, extract, accepted_ids).write.mode("errorifexists").parquet(judged_path)
+        judged = spark.read.parquet(judged_path)
+        judged.where("Accepted").select(*cols).write.mode("errorifexists").parquet(f"{target}/snapshot/{table}")
+        judged.where(~F.col("Accepted")).select(
+            "Row_Key", "Violations", F.to_json(F.struct(*cols)).alias("Row")
+        ).write.mode("errorifexists").parquet(f"{target}/quarantine/Table_Name={table}")
+        snap = spark.read.schema(SCHEMAS[table]).parquet(f"{target}/snapshot/{table}")
+        return table, snap, judged.select(F.lit(table).alias("Table_Name"), "Row_Key", "Accepted", "Violations")
+
+    # Tables of one level only reference parents of earlier levels, so a
+    # level's tables are judged and written side by side.
     for level in LOAD_LEVELS:
-        for table in level:
-            cols = SCHEMAS[table].names
-            extract = read_table(spark, root, table)
-            judged_path = f"{target}/judged/{table}"
-            quality.judge_table(table, extract, accepted_ids).write.mode("errorifexists").parquet(judged_path)
-            judged = spark.read.parquet(judged_path)
-            judged.where("Accepted").select(*cols).write.mode("errorifexists").parquet(f"{target}/snapshot/{table}")
-            judged.where(~F.col("Accepted")).select(
-                "Row_Key", "Violations", F.to_json(F.struct(*cols)).alias("Row")
-            ).write.mode("errorifexists").parquet(f"{target}/quarantine/Table_Name={table}")
-            snap = spark.read.schema(SCHEMAS[table]).parquet(f"{target}/snapshot/{table}")
+        for table, snap, report in run_concurrently([partial(load, table) for table in level]):
             snapshots[table] = snap
-            if "ID" in cols:
+            if "ID" in SCHEMAS[table].names:
                 accepted_ids[table] = snap.select("ID")
-            reports.append(judged.select(F.lit(table).alias("Table_Name"), "Row_Key", "Accepted", "Violations"))
+            reports.append(report)
     register_views(tables_from(spark, **snapshots))
     return reduce(lambda a, b: a.unionByName(b), reports)
 
@@ -100,8 +106,9 @@ def refresh_dashboard_job(spark: SparkSession, root: str, as_of: str = EXAMPLE_D
         "category_breakdown": dashboard.category_breakdown(t),
         "recent_transactions": dashboard.recent_transactions(t),
     }
-    for name, df in side.items():
-        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+    run_concurrently([
+        partial(df.write.mode("errorifexists").parquet, f"{target}/{name}") for name, df in side.items()
+    ])
     # The four cards come from one aggregation over a tagged union, so no
     # single-row results have to be joined together.
     oh = t["_on_hand"].select(F.lit("sku").alias("k"), F.col("On_Hand").alias("q"),

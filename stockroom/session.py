@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings that the library's jobs are written for. AQE re-plans joins at run
 # time (broadcast when a side proves small, split skewed partitions) and
 # coalesces the many small shuffle partitions of small inputs.
@@ -81,3 +86,19 @@ def local_path(path: str) -> str:
 
 def is_local_dir(path: str) -> bool:
     return os.path.isdir(local_path(path))
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int | None = None) -> list[T]:
+    """Run independent driver-side steps (each submitting its own Spark jobs)
+    from a thread pool and return their results in order.
+
+    Spark schedules jobs from different threads side by side, so several
+    small writes fill the cluster together instead of one after another.
+    The first failure is raised once every step has finished.
+    """
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        wait(futures)
+        return [f.result() for f in futures]

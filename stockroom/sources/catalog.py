@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators.reports import VIEWS
+from stockroom.session import run_concurrently
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -46,11 +48,11 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], databas
     the qualified table names.
     """
     ensure_database(spark, database, location)
-    names = []
-    for name, df in tables.items():
-        qualified = f"{_checked(database)}.{_checked(name)}"
-        df.write.mode("overwrite").saveAsTable(qualified)
-        names.append(qualified)
+    names = [f"{_checked(database)}.{_checked(name)}" for name in tables]
+    # The tables are independent: their writes run side by side.
+    run_concurrently([
+        partial(df.write.mode("overwrite").saveAsTable, qualified) for qualified, df in zip(names, tables.values())
+    ])
     return names
 
 

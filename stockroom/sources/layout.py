@@ -10,9 +10,12 @@ order needs a second copy.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stockroom.session import run_concurrently
+
 # The five index key lists of the source, and the lookups each one serves:
 # supplier links by product; products by category and brand; products by
 # name; stock by product, supplier and quantity ("smart fill"); supplier
@@ -44,9 +47,9 @@ def clustered_write(df: DataFrame, path: str, keys: tuple[str, ...] | list[str],
 
 def write_index_layouts(tables: Mapping[str, DataFrame], out: str, partitions: int | None = None) -> dict[str, str]:
     """Write the five index-ordered copies under ``out``; returns name → path."""
-    paths = {}
-    for name, table, keys in INDEX_LAYOUTS:
-        path = f"{out.rstrip('/')}/{name}"
-        clustered_write(tables[table], path, keys, partitions)
-        paths[name] = path
+    paths = {name: f"{out.rstrip('/')}/{name}" for name, _, _ in INDEX_LAYOUTS}
+    # The copies are independent: their writes run side by side.
+    run_concurrently([
+        partial(clustered_write, tables[table], paths[name], keys, partitions) for name, table, keys in INDEX_LAYOUTS
+    ])
     return paths

@@ -1,4 +1,4 @@
-"""Next-row lookups along a sequence number, safe for hot keys.
+"""Next-row lookups and running totals along an order, safe at scale.
 
 ``lead(x) OVER (PARTITION BY key ORDER BY seq)`` sends every row of a key to
 one task, so a key holding a third of the table means one task sorting a
@@ -18,9 +18,11 @@ by its sequence range divided by ``chunk``, not by its row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import ensure_checkpoint_dir
+
 SEQ_CHUNK = 65536
 
 
@@ -46,3 +48,51 @@ def lead_along(df: DataFrame, key: str, seq: str, value: str, alias: str, chunk:
     joined = local.join(following, [key, "_chunk"], "left")
     out = F.when(F.col("_next").isNull(), F.col("_after")).otherwise(F.col("_next").getField("v"))
     return joined.withColumn(alias, out).drop("_chunk", "_next", "_after")
+
+
+def running_sum(df: DataFrame, order_by: list[Column], value: str, sum_alias: str, rank_alias: str,
+                partitions: int | None = None) -> DataFrame:
+    """``df`` plus the running total of ``value`` and the 1-based position
+    of each row in ``order_by`` order, over the whole table.
+
+    ``SUM(value) OVER (ORDER BY ...)`` without a partition key runs in one
+    task. Here the rows are range-partitioned on ``order_by`` and checkpointed
+    (so the sampled boundaries cannot change between passes); each partition
+    takes its own running total, and a table with one row per partition
+    supplies the total of all earlier partitions. ``order_by`` must be a
+    total order for the result to be deterministic.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ordered = (
+        df.repartitionByRange(parts, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    # monotonically_increasing_id puts the partition index in the upper 31 bits.
+    numbered = ordered.withColumn("_part", F.shiftright(F.col("_pos"), 33))
+    within = Window.partitionBy("_part").orderBy("_pos")
+    local = numbered.select(
+        "*",
+        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.row_number().over(within).alias("_rank"),
+    )
+    per_part = numbered.groupBy("_part").agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part",
+        F.sum("_s").over(earlier).alias("_s_before"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+    )
+    # One row per partition: bounded by the partition count, whatever the data size.
+    joined = local.join(F.broadcast(offsets), "_part", "inner")
+    run = F.when(F.col("_s_before").isNull(), F.col("_run")).otherwise(
+        F.coalesce(F.col("_s_before") + F.col("_run"), F.col("_s_before"))
+    )
+    return joined.select(
+        *df.columns,
+        run.alias(sum_alias),
+        (F.col("_n_before") + F.col("_rank")).cast("bigint").alias(rank_alias),
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_date, as_datetime, date_literal, line_value, ntz_literal, not_cancelled
+from stockroom.functions.sequence import running_sum
 from stockroom.functions.stats import exact_median, exact_median_decimal
 from stockroom.functions.text import name_key
 from stockroom.operators.dashboard import ON_HAND_SQL, on_hand
@@ -694,3 +695,69 @@ SELECT *,
 FROM a
 WINDOW w AS (PARTITION BY Supplier_ID, Category_ID ORDER BY Month)
 """
+
+
+def abc_classification(t: Mapping[str, DataFrame], a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """ABC analysis of the catalog by purchase spend (orders not cancelled).
+
+    Products are ranked by spend, highest first (ties to the lower ID);
+    Cum_Share is the running spend through a product as a share of all
+    spend. A product is class A when the products ranked above it hold less
+    than ``a_pct`` percent of spend, B when they hold less than ``b_pct``
+    percent, else C, so the product that crosses each line still belongs
+    to the higher class. Products never bought have spend 0; with no spend
+    at all every product is C and Cum_Share is NULL. The comparisons are
+    exact decimal arithmetic.
+
+    Spend is summed per product before meeting the catalog, and the running
+    total is distributed (:func:`running_sum`), never a single-task window.
+    """
+    po = t["purchase_order"].where(not_cancelled()).select(F.col("ID").alias("o_id"))
+    li = t["purchase_order_item"]
+    spent = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "left_semi")
+        .groupBy(F.col("Product_ID").alias("p_id"))
+        .agg(F.sum(line_value()).alias("s"))
+    )
+    p = t["product"].select(F.col("ID").alias("Product_ID"))
+    per_product = p.join(spent, p.Product_ID == spent.p_id, "left").select(
+        "Product_ID", F.coalesce(F.col("s"), F.lit(0)).cast(MONEY_SUM).alias("Spend")
+    )
+    ranked = running_sum(per_product, [F.col("Spend").desc(), F.col("Product_ID").asc()], "Spend", "_run", "Rank")
+    # The total is one number, read once on the driver.
+    total = per_product.agg(F.sum("Spend")).first()[0] or 0
+    total_lit = F.lit(total).cast(MONEY_SUM)
+    before = F.col("_run") - F.col("Spend")
+    positive = total_lit > 0
+    cls = (
+        F.when(positive & (before * 100 < total_lit * a_pct), F.lit("A"))
+        .when(positive & (before * 100 < total_lit * b_pct), F.lit("B"))
+        .otherwise(F.lit("C"))
+    )
+    return ranked.select(
+        "Product_ID", "Spend", "Rank",
+        F.when(positive, F.col("_run").cast("double") / total_lit.cast("double")).alias("Cum_Share"),
+        cls.alias("Class"),
+    )
+
+
+ABC_CLASSIFICATION_SQL = """
+WITH s AS (
+  SELECT i.Product_ID, SUM(i.QuantityOrdered * i.UnitCost) AS s
+  FROM purchase_order_item i
+  WHERE i.PurchaseOrder_ID IN (SELECT ID FROM purchase_order WHERE Status IS DISTINCT FROM 'Cancelled')
+  GROUP BY 1),
+p AS (
+  SELECT p.ID AS Product_ID, CAST(COALESCE(s.s, 0) AS DECIMAL(38,2)) AS Spend
+  FROM product p LEFT JOIN s ON s.Product_ID = p.ID),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY Spend DESC, Product_ID) AS Rank,
+         SUM(Spend) OVER (ORDER BY Spend DESC, Product_ID ROWS UNBOUNDED PRECEDING) AS run,
+         SUM(Spend) OVER () AS total
+  FROM p)
+SELECT Product_ID, Spend, CAST(Rank AS BIGINT) AS Rank,
+       CASE WHEN total > 0 THEN CAST(run AS DOUBLE) / CAST(total AS DOUBLE) END AS Cum_Share,
+       CASE WHEN total > 0 AND (run - Spend) * 100 < total * 80 THEN 'A'
+            WHEN total > 0 AND (run - Spend) * 100 < total * 95 THEN 'B' ELSE 'C' END AS Class
+FROM r
+"""

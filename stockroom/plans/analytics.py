@@ -151,3 +151,7 @@ def open_order_aging_job(spark: SparkSession, root: str, as_of: str = YEAR_END)
 
 def supplier_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement.supplier_price_trend(load_entities(spark, root))
+
+
+def abc_classification_job(spark: SparkSession, root: str, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    return procurement.abc_classification(load_entities(spark, root), a_pct, b_pct)

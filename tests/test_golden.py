@@ -206,3 +206,26 @@ def test_supplier_price_trend_compares_with_the_previous_month(spark):
     assert mar.Cost_Change_Pct == 0.0 and abs(mar.List_Change_Pct - 100.0 * (900 / 525 - 1)) < 1e-9
     # April holds only a zero-quantity line: no averages, so no change either.
     assert (apr.Units, apr.Avg_Unit_Cost, apr.Cost_Change_Pct) == (0, None, None)
+
+
+def test_abc_classes_keep_the_product_that_crosses_each_line(spark):
+    from stockroom.operators import procurement
+
+    orders = [(1, None, None, "Received", 1, 1), (2, None, None, "Cancelled", 1, 1)]
+    lines = [
+        (1, 1, Decimal("700.00"), 1, 1),      # 70 % of spend: A
+        (2, 1, Decimal("200.00"), 201, 1),    # 70 % before it: still A, crosses 80 %
+        (3, 1, Decimal("60.00"), 550, 1),     # 90 % before it: B
+        (4, 1, Decimal("40.00"), 600, 1),     # 96 % before it: C
+        (5, 9, Decimal("999.00"), 601, 2),    # cancelled: no spend
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines)
+    got = {r.Product_ID: (r.Rank, r.Spend, r.Class) for r in procurement.abc_classification(t).collect()}
+    assert got == {
+        1: (1, Decimal("700.00"), "A"), 201: (2, Decimal("200.00"), "A"), 550: (3, Decimal("60.00"), "B"),
+        600: (4, Decimal("40.00"), "C"), 601: (5, Decimal("0.00"), "C"), 1234: (6, Decimal("0.00"), "C"),
+    }
+    shares = {r.Product_ID: r.Cum_Share for r in procurement.abc_classification(t).collect()}
+    assert shares[201] == 0.9 and shares[1234] == 1.0
+    none = procurement.abc_classification(golden_tables(spark, purchase_order_item=[])).collect()
+    assert {(r.Class, r.Cum_Share) for r in none} == {("C", None)}

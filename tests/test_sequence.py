@@ -46,3 +46,23 @@ def test_windows_are_split_by_chunk(spark):
     df = spark.createDataFrame([(1, 1, 1)], "k long, s long, v int")
     plan = lead_along(df, "k", "s", "v", "nxt")._jdf.queryExecution().executedPlan().toString()
     assert "_chunk" in plan
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_running_sum_matches_a_sorted_walk(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from stockroom.functions.sequence import running_sum
+
+    rnd = random.Random(partitions)
+    # Many equal values, so the order only becomes total through the ID.
+    rows = [(i, None if rnd.random() < 0.05 else rnd.choice([0, 5, 5, 7, 100, -3])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    got = running_sum(df, [F.col("v").desc_nulls_last(), F.col("id").asc()], "v", "run", "rank", partitions)
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    expected, total = {}, None
+    for rank, (i, v) in enumerate(ordered, start=1):
+        if v is not None:
+            total = v if total is None else total + v
+        expected[i] = (total, rank)
+    assert {r.id: (r.run, r.rank) for r in got.collect()} == expected

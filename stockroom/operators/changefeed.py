@@ -7,8 +7,9 @@ one to nine ASCII digits after trimming (see :mod:`stockroom.functions.feed`).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_datetime, ntz_literal
@@ -63,3 +64,99 @@ SELECT ID, CAST(trim(Quantity) AS INTEGER) AS Quantity, Seq FROM (
   SELECT *, row_number() OVER (PARTITION BY ID ORDER BY ChangedAt DESC, Seq DESC) AS rn FROM c)
 WHERE rn = 1
 """
+
+
+def _month_of(col: str) -> Column:
+    return F.trunc(F.col(col).cast("date"), "month")
+
+
+def stock_turnover(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Sales against stock on hand per category and month.
+
+    Units_Sold counts the month's distinct 'sold' transactions of the
+    category's products (the log records one transaction per unit, with no
+    quantity). On_Hand_End is the category's stock at the end of the month:
+    the stock snapshot is the starting state, and each stock record then
+    holds the quantity of its latest applicable change (by ChangedAt, ties
+    to the higher Seq) in the product that change names; NULL counts as 0.
+    Turnover is Units_Sold / On_Hand_End when stock is positive. One row per
+    category and month with a sale or a stock change.
+
+    Nothing is expanded to a record × month grid. Each record's last change
+    per month becomes a delta (+new quantity in its product, -previous
+    quantity in the previous product) and a running sum of the deltas over
+    months gives on-hand. The per-record window holds one row per month with
+    changes and the per-category window one row per month, however many
+    changes or sales a record or category has.
+    """
+    changes = valid_changes(t["stock_change"])
+    last = changes.groupBy("ID", _month_of("ChangedAt").alias("Month")).agg(
+        F.max(F.struct("ChangedAt", "Seq", "Quantity", "Product_ID")).alias("w")
+    ).select("ID", "Month", F.col("w.Quantity").alias("q"), F.col("w.Product_ID").alias("p"))
+    start = t["stock"].dropDuplicates(["ID"]).select(
+        "ID", F.lit(None).cast("date").alias("Month"), F.col("Quantity").alias("q"), F.col("Product_ID").alias("p")
+    )
+    w = Window.partitionBy("ID").orderBy(F.col("Month").asc_nulls_first())
+    steps = last.unionByName(start).select(
+        "Month", "q", "p", F.lag("q").over(w).alias("pq"), F.lag("p").over(w).alias("pp"),
+        (F.row_number().over(w) > 1).alias("has_prev"),
+    )
+    deltas = steps.select(F.col("p").alias("Product_ID"), "Month", F.coalesce("q", F.lit(0)).cast("bigint").alias("dq")).unionByName(
+        steps.where("has_prev").select(
+            F.col("pp").alias("Product_ID"), "Month", (-F.coalesce("pq", F.lit(0))).cast("bigint").alias("dq")
+        )
+    ).groupBy("Product_ID", "Month").agg(F.sum("dq").alias("dq"), F.lit(0).cast("bigint").alias("n"))
+    sold = (
+        t["activity_log"].where(F.col("Kind") == F.lit("sold")).select("ID", "OccurredAt", "Product_ID").distinct()
+        .groupBy("Product_ID", _month_of("OccurredAt").alias("Month"))
+        .agg(F.lit(0).cast("bigint").alias("dq"), F.count(F.lit(1)).alias("n"))
+    )
+    categories = t["product"].select(F.col("ID").alias("Product_ID"), "Category_ID")
+    per_month = (
+        deltas.unionByName(sold).join(categories, "Product_ID", "inner")
+        .groupBy("Category_ID", "Month").agg(F.sum("dq").alias("dq"), F.sum("n").alias("n"))
+    )
+    running = Window.partitionBy("Category_ID").orderBy(F.col("Month").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    on_hand = F.sum("dq").over(running)
+    out = per_month.select("Category_ID", "Month", F.col("n").cast("bigint").alias("Units_Sold"),
+                           on_hand.cast("bigint").alias("On_Hand_End"))
+    return out.where(F.col("Month").isNotNull()).select(
+        "*",
+        F.when(F.col("On_Hand_End") > 0, F.col("Units_Sold").cast("double") / F.col("On_Hand_End")).alias("Turnover"),
+    )
+
+
+STOCK_TURNOVER_SQL = """
+WITH c AS (
+  SELECT * FROM (SELECT DISTINCT ON (Seq) * FROM stock_change)
+  WHERE Quantity IS NULL OR regexp_full_match(trim(Quantity), '[0-9]{1,9}')),
+last AS (
+  SELECT ID, Month, q, p FROM (
+    SELECT ID, CAST(date_trunc('month', ChangedAt) AS DATE) AS Month, CAST(trim(Quantity) AS INTEGER) AS q,
+           Product_ID AS p,
+           row_number() OVER (PARTITION BY ID, date_trunc('month', ChangedAt) ORDER BY ChangedAt DESC, Seq DESC) AS rn
+    FROM c)
+  WHERE rn = 1),
+start AS (SELECT ID, DATE '0001-01-01' AS Month, Quantity AS q, Product_ID AS p FROM (SELECT DISTINCT ON (ID) * FROM stock)),
+s AS (SELECT * FROM last UNION ALL SELECT * FROM start),
+d AS (
+  SELECT Month, q, p, lag(q) OVER w AS pq, lag(p) OVER w AS pp, row_number() OVER w AS k
+  FROM s WINDOW w AS (PARTITION BY ID ORDER BY Month)),
+delta AS (
+  SELECT p AS Product_ID, Month, COALESCE(q, 0) AS dq, 0 AS n FROM d
+  UNION ALL
+  SELECT pp, Month, -COALESCE(pq, 0), 0 FROM d WHERE k > 1),
+sold AS (
+  SELECT Product_ID, CAST(date_trunc('month', OccurredAt) AS DATE) AS Month, 0 AS dq, 1 AS n
+  FROM (SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log WHERE Kind = 'sold')),
+m AS (
+  SELECT pr.Category_ID, x.Month, SUM(x.dq) AS dq, SUM(x.n) AS n
+  FROM (SELECT * FROM delta UNION ALL SELECT * FROM sold) x JOIN product pr ON pr.ID = x.Product_ID
+  GROUP BY 1, 2),
+r AS (SELECT *, SUM(dq) OVER (PARTITION BY Category_ID ORDER BY Month ROWS UNBOUNDED PRECEDING) AS oh FROM m)
+SELECT Category_ID, Month, CAST(n AS BIGINT) AS Units_Sold, CAST(oh AS BIGINT) AS On_Hand_End,
+       CASE WHEN oh > 0 THEN CAST(n AS DOUBLE) / CAST(oh AS DOUBLE) END AS Turnover
+FROM r WHERE Month > DATE '0001-01-01'
+"""

@@ -155,3 +155,7 @@ def supplier_price_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
 def abc_classification_job(spark: SparkSession, root: str, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     return procurement.abc_classification(load_entities(spark, root), a_pct, b_pct)
+
+
+def stock_turnover_job(spark: SparkSession, root: str) -> DataFrame:
+    return changefeed.stock_turnover(load_entities(spark, root))

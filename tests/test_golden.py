@@ -229,3 +229,36 @@ def test_abc_classes_keep_the_product_that_crosses_each_line(spark):
     assert shares[201] == 0.9 and shares[1234] == 1.0
     none = procurement.abc_classification(golden_tables(spark, purchase_order_item=[])).collect()
     assert {(r.Class, r.Cum_Share) for r in none} == {("C", None)}
+
+
+def test_stock_turnover_follows_changes_month_by_month(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import changefeed
+
+    changes = [
+        (1, 1, "40", 1, 1, ts("2024-01-05 00:00:00")),
+        (2, 1, "35", 1, 1, ts("2024-01-20 00:00:00")),
+        (3, 1, " 30 ", 1, 1, ts("2024-01-10 00:00:00")),   # later Seq, earlier time: not the month's last
+        (4, 4, "5", 1, 1, ts("2024-02-03 00:00:00")),      # record 4 moves from the mouse (9) to the CPU
+        (5, 7, "abc", 201, 1, ts("2024-02-04 00:00:00")),  # not a quantity: ignored
+        (6, 7, None, 201, 1, ts("2024-02-10 00:00:00")),   # new record without a quantity: counts 0
+        (7, 2, "0", 201, 1, ts("2024-03-01 00:00:00")),
+    ]
+    log = [
+        (1, ts("2024-01-15 09:00:00"), 2, "sold", 1, None),
+        (2, ts("2024-01-16 09:00:00"), 2, "sold", 1, None),
+        (2, ts("2024-01-16 09:00:00"), 2, "sold", 1, None),        # repeated row
+        (3, ts("2024-03-05 09:00:00"), 2, "sold", 201, None),
+        (4, ts("2024-02-01 09:00:00"), 2, "stock_added", 600, None),
+    ]
+    t = golden_tables(spark, stock_change=changes, activity_log=log)
+    got = {(r.Category_ID, r.Month): (r.Units_Sold, r.On_Hand_End, r.Turnover)
+           for r in changefeed.stock_turnover(t).collect()}
+    assert got == {
+        (1, day("2024-01-01")): (2, 35, 2 / 35),
+        (1, day("2024-02-01")): (0, 40, 0.0),
+        (4, day("2024-02-01")): (0, 10, 0.0),
+        (3, day("2024-02-01")): (0, 6, 0.0),
+        (3, day("2024-03-01")): (1, 0, None),
+    }

@@ -13,7 +13,7 @@ distributed across products, and each task streams its rows:
 1. supplier stock rows and request rows are unioned into one tagged stream;
 2. the stream is hash-partitioned by product and sorted within partitions by
    (product, kind, order date, request ID), stock rows first;
-3. ``mapInPandas`` walks each partition in Arrow batches, keeping only one
+3. ``mapInArrow`` walks each partition in Arrow batches, keeping only one
    product's supplier heap in memory at a time.
 
 Memory per task is bounded by the batch size plus one product's suppliers, so
@@ -26,7 +26,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,42 +35,51 @@ from stockroom.operators.lookups import open_requests, stock_per_supplier
 RESULT_SCHEMA = "Demand_ID bigint, Product_ID bigint, Requested int, Supplier_ID bigint, Remaining bigint"
 
 
-def _allocate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+RESULT_ARROW_SCHEMA = pa.schema([
+    ("Demand_ID", pa.int64()), ("Product_ID", pa.int64()), ("Requested", pa.int32()),
+    ("Supplier_ID", pa.int64()), ("Remaining", pa.int64()),
+])
+
+
+def _allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk one partition's tagged rows in order, batch by batch.
+
+    Arrow batches keep 64-bit IDs exact and NULLs as ``None``; the columns
+    are turned into Python lists once per batch, so the sequential loop
+    touches plain values only.
+    """
     product = None
     heap: list[tuple[int, int]] = []  # (-stock, supplier)
-    for pdf in batches:
+    for batch in batches:
+        cols = batch.to_pydict()
         out_d, out_p, out_r, out_s, out_rem = [], [], [], [], []
         for prod, kind, sup, avail, demand, req in zip(
-            pdf["Product_ID"], pdf["kind"], pdf["Supplier_ID"], pdf["Available"], pdf["Demand_ID"], pdf["Requested"]
+            cols["Product_ID"], cols["kind"], cols["Supplier_ID"], cols["Available"], cols["Demand_ID"],
+            cols["Requested"],
         ):
             if prod != product:
                 product = prod
                 heap = []
             if kind == 0:
-                if not pd.isna(avail):
-                    heapq.heappush(heap, (-int(avail), int(sup)))
+                if avail is not None:
+                    heapq.heappush(heap, (-avail, sup))
                 continue
-            requested = None if pd.isna(req) else int(req)
             chosen = None
             remaining = None
-            if heap and requested is not None and -heap[0][0] >= requested:
+            if heap and req is not None and -heap[0][0] >= req:
                 neg, s = heapq.heappop(heap)
-                remaining = -neg - requested
+                remaining = -neg - req
                 heapq.heappush(heap, (-remaining, s))
                 chosen = s
-            out_d.append(int(demand))
-            out_p.append(int(prod))
-            out_r.append(requested)
+            out_d.append(demand)
+            out_p.append(prod)
+            out_r.append(req)
             out_s.append(chosen)
             out_rem.append(remaining)
-        yield pd.DataFrame(
-            {
-                "Demand_ID": pd.array(out_d, dtype="Int64"),
-                "Product_ID": pd.array(out_p, dtype="Int64"),
-                "Requested": pd.array(out_r, dtype="Int32"),
-                "Supplier_ID": pd.array(out_s, dtype="Int64"),
-                "Remaining": pd.array(out_rem, dtype="Int64"),
-            }
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_d, pa.int64()), pa.array(out_p, pa.int64()), pa.array(out_r, pa.int32()),
+             pa.array(out_s, pa.int64()), pa.array(out_rem, pa.int64())],
+            schema=RESULT_ARROW_SCHEMA,
         )
 
 
@@ -98,4 +107,4 @@ def fill_with_depletion(t: Mapping[str, DataFrame], requests: DataFrame | None =
             "Product_ID", "kind", F.col("OrderDate").asc_nulls_last(), F.col("Demand_ID").asc_nulls_last()
         )
     )
-    return stream.mapInPandas(_allocate, RESULT_SCHEMA)
+    return stream.mapInArrow(_allocate, RESULT_SCHEMA)

@@ -63,3 +63,17 @@ def test_ties_and_depletion(spark):
     ], "Demand_ID long, Product_ID long, Requested int, OrderDate timestamp_ntz")
     got = _check(spark, t, req)
     assert got == {1: (1, 4), 2: (2, 4), 4: (1, 0), 3: (None, None), 5: (None, None)}
+
+
+def test_large_ids_stay_exact(spark):
+    from tests.fixtures import golden_tables, ts
+
+    big = 2**60
+    t = golden_tables(spark, stock=[(1, 10, None, 7, big + 3), (2, 10, None, 7, big + 1)])
+    req = spark.createDataFrame(
+        [(2**62 + 5, 7, 3, ts("2024-01-02 00:00:00")), (2**62 + 7, 7, 9, ts("2024-01-03 00:00:00"))],
+        "Demand_ID long, Product_ID long, Requested int, OrderDate timestamp_ntz",
+    )
+    got = {r.Demand_ID: (r.Supplier_ID, r.Remaining) for r in allocation.fill_with_depletion(t, req).collect()}
+    # Ties go to the lower supplier ID; above 2**53 a float would merge these IDs.
+    assert got == {2**62 + 5: (big + 1, 7), 2**62 + 7: (big + 3, 1)}

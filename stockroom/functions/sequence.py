@@ -50,16 +50,17 @@ def lead_along(df: DataFrame, key: str, seq: str, value: str, alias: str, chunk:
     return joined.withColumn(alias, out).drop("_chunk", "_next", "_after")
 
 
-def running_sum(df: DataFrame, order_by: list[Column], value: str, sum_alias: str, rank_alias: str,
+def running_sum(df: DataFrame, order_by: list[Column], value: str | None, sum_alias: str | None, rank_alias: str,
                 partitions: int | None = None) -> DataFrame:
-    """``df`` plus the running total of ``value`` and the 1-based position
-    of each row in ``order_by`` order, over the whole table.
+    """``df`` plus the running total of ``value`` (skipped when ``value`` is
+    None) and the 1-based position of each row in ``order_by`` order, over
+    the whole table.
 
     ``SUM(value) OVER (ORDER BY ...)`` without a partition key runs in one
     task. Here the rows are range-partitioned on ``order_by`` and checkpointed
     (so the sampled boundaries cannot change between passes); each partition
     takes its own running total, and a table with one row per partition
-    supplies the total of all earlier partitions. ``order_by`` must be a
+    supplies the totals of all earlier partitions. ``order_by`` must be a
     total order for the result to be deterministic.
     """
     spark = df.sparkSession
@@ -74,25 +75,23 @@ def running_sum(df: DataFrame, order_by: list[Column], value: str, sum_alias: st
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     numbered = ordered.withColumn("_part", F.shiftright(F.col("_pos"), 33))
     within = Window.partitionBy("_part").orderBy("_pos")
-    local = numbered.select(
-        "*",
-        F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
-        F.row_number().over(within).alias("_rank"),
-    )
-    per_part = numbered.groupBy("_part").agg(F.sum(value).alias("_s"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_part",
-        F.sum("_s").over(earlier).alias("_s_before"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
-    )
+    local_cols = ["*", F.row_number().over(within).alias("_rank")]
+    part_aggs = [F.count(F.lit(1)).alias("_n")]
+    offset_cols = ["_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before")]
+    if value is not None:
+        local_cols.append(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"))
+        part_aggs.append(F.sum(value).alias("_s"))
+        offset_cols.append(F.sum("_s").over(earlier).alias("_s_before"))
+    local = numbered.select(*local_cols)
     # One row per partition: bounded by the partition count, whatever the data size.
+    offsets = numbered.groupBy("_part").agg(*part_aggs).select(*offset_cols)
     joined = local.join(F.broadcast(offsets), "_part", "inner")
-    run = F.when(F.col("_s_before").isNull(), F.col("_run")).otherwise(
-        F.coalesce(F.col("_s_before") + F.col("_run"), F.col("_s_before"))
-    )
-    return joined.select(
-        *df.columns,
-        run.alias(sum_alias),
-        (F.col("_n_before") + F.col("_rank")).cast("bigint").alias(rank_alias),
-    )
+    out = [*df.columns, (F.col("_n_before") + F.col("_rank")).cast("bigint").alias(rank_alias)]
+    if value is not None:
+        # NULL values add nothing; a partition of NULLs carries the earlier total.
+        run = F.when(F.col("_s_before").isNull(), F.col("_run")).otherwise(
+            F.coalesce(F.col("_s_before") + F.col("_run"), F.col("_s_before"))
+        )
+        out.append(run.alias(sum_alias))
+    return joined.select(*out)

@@ -19,13 +19,13 @@ import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_datetime, ntz_literal, row_key
 from stockroom.functions.feed import upsert_quantity_valid, upsert_quantity_value
+from stockroom.functions.sequence import running_sum
 from stockroom.schema import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
-from stockroom.session import ensure_checkpoint_dir
 
 
 def apply_defaults(table: str, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
@@ -69,43 +69,20 @@ def assign_ids(
     deleted IDs are not reused). Rows whose ID is NULL get M+1, M+2, ... in
     ``order_by`` order, which must be a total order.
 
-    Numbering is distributed: the rows are range-partitioned on ``order_by``
-    and sorted within partitions, written to a checkpoint so that the
-    sampled range boundaries cannot change between passes, and counted per
+    Numbering is distributed (:func:`running_sum`): the rows are
+    range-partitioned on ``order_by``, checkpointed so that the sampled
+    range boundaries cannot change between passes, and counted per
     partition. Each row's ID is M + (rows in earlier partitions) + its
     position in its own partition. No step moves all rows to one task.
     """
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
     used = existing.select(F.col(id_col).alias("_id")).unionByName(batch.select(F.col(id_col).alias("_id")))
     # A single number comes back to the driver: the largest ID in use.
     top = used.agg(F.max("_id")).first()[0]
     base = max(int(top) if top is not None else 0, int(high_water))
     keep = batch.where(F.col(id_col).isNotNull())
     todo = batch.where(F.col(id_col).isNull())
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ordered = (
-        todo.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    part_col = F.shiftright(F.col("_pos"), 33)
-    numbered = ordered.withColumn("_part", part_col).withColumn(
-        "_in_part", F.col("_pos") - F.shiftleft(F.col("_part"), 33)
-    )
-    # One row per partition: the number of rows before it. This table is
-    # bounded by the partition count, so the window and the broadcast are cheap.
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    assigned = numbered.join(F.broadcast(offsets), "_part", "inner").withColumn(
-        id_col, (F.lit(base) + F.col("_before") + F.col("_in_part") + 1).cast("bigint")
-    )
+    ranked = running_sum(todo, [F.col(c) for c in order_by], None, None, "_rank")
+    assigned = ranked.withColumn(id_col, (F.lit(base) + F.col("_rank")).cast("bigint"))
     return keep.unionByName(assigned.select(*batch.columns))
 
 

@@ -6,14 +6,19 @@ third of the table. When ``seq`` is unique within a key, the same answer can
 be built from windows that each hold a bounded number of rows:
 
 1. rows are grouped into chunks of consecutive sequence numbers per key,
-   ``(key, floor(seq / chunk))``; since ``seq`` is unique, a chunk holds at
-   most ``chunk`` rows however hot the key is, and ``lead`` runs per chunk;
+   ``(key, seq div chunk)``; since ``seq`` is unique, a chunk holds at most
+   ``chunk`` rows (chunk 0, which spans both signs, twice that) however hot
+   the key is, and ``lead`` runs per chunk;
 2. each chunk's first row is found with a grouped ``min`` (combined map side);
 3. a ``lead`` over those per-chunk rows gives every chunk the first row of
    the key's next non-empty chunk, which completes the chunk's last row.
 
 Step 3's window holds one row per chunk, so a key's rows there are bounded
 by its sequence range divided by ``chunk``, not by its row count.
+
+Running totals over a whole table (:func:`running_sum`) avoid the window
+without a partition key in the same spirit: range partitions each add up
+their own rows, and a table with one row per partition carries the offsets.
 """
 
 from __future__ import annotations

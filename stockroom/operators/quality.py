@@ -33,6 +33,7 @@ from stockroom.schema import (
     NOT_NULL,
     PRIMARY_KEYS,
     RANGES,
+    SCHEMAS,
     UNIQUE,
 )
 
@@ -232,6 +233,75 @@ def _sorted_tags(tags: list[Column]) -> Column:
     return F.array_join(F.array_sort(F.array_compact(F.array(*tags))), ",")
 
 
+def admit_batch(t: Mapping[str, DataFrame], table: str, batch: DataFrame) -> DataFrame:
+    """Check an insert batch for ``table`` within itself and against the
+    existing rows in ``t``, the way the declared rules would on insert.
+
+    ``batch`` holds the table's declared columns, with defaults and IDs
+    already applied (see ``apply_defaults`` and ``assign_ids``); exact
+    repeated rows count once. Rules: ``not_null``, ``range``, ``enum`` and
+    ``length`` as the bulk checks; ``primary_key`` for a NULL key, a key the
+    table already holds, or a key another batch row uses (every row of such
+    a clash is rejected); ``unique`` for a value equal, ignoring case and
+    accents, to that of an existing or batch row with a different key;
+    ``foreign_key`` for a non-NULL reference with no row in the parent table.
+    Returns the batch's columns plus ``Accepted`` and ``Violations`` (sorted,
+    comma-joined rule names; '' when accepted).
+
+    Every flag is joined back on the key or the compared value, against one
+    row per key or value, so no join fans out; grouped counts are combined
+    map side, so a key or value shared by many rows stays cheap.
+    """
+    key = list(PRIMARY_KEYS[table])
+    cols = SCHEMAS[table].names
+    b = batch.select(*cols).distinct()
+    existing = t[table]
+
+    in_table = existing.select(*key).dropna().distinct().withColumn("_held", F.lit(True))
+    repeated = (
+        b.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+        .withColumn("_twice", F.lit(True))
+    )
+    j = b.join(in_table, key, "left").join(repeated, key, "left")
+    null_key = reduce(lambda x, y: x | y, [F.col(k).isNull() for k in key])
+    pk = null_key | F.coalesce(F.col("_held"), F.lit(False)) | F.coalesce(F.col("_twice"), F.lit(False))
+
+    uniq_flags = []
+    for i, col in enumerate(UNIQUE.get(table, ())):
+        v, flag = f"_v{i}", f"_u{i}"
+        pairs = (
+            existing.select(col, *key).unionByName(b.select(col, *key))
+            .where(F.col(col).isNotNull()).select(ci_ai(col).alias(v), *key).distinct()
+        )
+        shared = pairs.groupBy(v).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(
+            v, F.lit(True).alias(flag)
+        )
+        j = j.withColumn(v, ci_ai(col)).join(shared, v, "left")
+        uniq_flags.append(F.coalesce(F.col(flag), F.lit(False)))
+
+    fk_flags = []
+    for i, fk in enumerate([fk for fk in FOREIGN_KEYS if fk.child == table]):
+        alias = f"_f{i}"
+        parent = t[fk.parent].select(F.col("ID").alias(alias)).where(F.col(alias).isNotNull()).distinct()
+        j = j.join(parent, F.col(fk.column) == F.col(alias), "left")
+        fk_flags.append(F.col(fk.column).isNotNull() & F.col(alias).isNull())
+
+    def any_of(flags: list[Column]) -> Column:
+        return reduce(lambda x, y: x | y, flags) if flags else F.lit(False)
+
+    tags = [
+        F.when(any_of([c for _, c in enum_rules(table)]), F.lit("enum")),
+        F.when(any_of(fk_flags), F.lit("foreign_key")),
+        F.when(any_of([c for _, c in length_rules(table)]), F.lit("length")),
+        F.when(any_of([c for _, c in not_null_rules(table)]), F.lit("not_null")),
+        F.when(pk, F.lit("primary_key")),
+        F.when(any_of([c for _, c in range_rules(table)]), F.lit("range")),
+        F.when(any_of(uniq_flags), F.lit("unique")),
+    ]
+    violations = _sorted_tags(tags)
+    return j.select(*cols, (violations == F.lit("")).alias("Accepted"), violations.alias("Violations"))
+
+
 def admit_stock_batch(t: Mapping[str, DataFrame], batch: DataFrame) -> DataFrame:
     """Check a batch of new stock rows, within itself and against existing data.
 

@@ -150,3 +150,37 @@ def test_nightly_load_judges_children_against_accepted_parents(spark, out_dir, t
     assert got[("product", "1")] == ""
     assert sum(1 for v in got.values() if v) == 2
     assert spark.table("product_catalog").count() == 6
+
+
+def test_admit_batch_checks_rows_within_the_batch_and_against_the_table(spark):
+    t = golden_tables(spark)
+    batch = spark.createDataFrame([
+        (6, "Monitors", "N/A", "Active", None),
+        (6, "Monitors", "N/A", "Active", None),       # repeated row: counts once
+        (2, "Webcams", "N/A", "Active", None),        # ID already used
+        (7, "Fans", "N/A", "Active", None),
+        (7, "Cables", "N/A", "Active", None),         # two batch rows share an ID
+        (8, "cpu", "N/A", "Active", None),            # existing name, other case
+        (9, "Mémoire", "N/A", "Active", None),
+        (10, "memoire", "N/A", "Active", None),       # equal to row 9 ignoring accents
+        (11, None, "N/A", "Retired", None),
+        (12, "x" * 256, "N/A", "Active", None),
+    ], t["category"].schema)
+    got = sorted((r.ID, r.Name, r.Accepted, r.Violations) for r in quality.admit_batch(t, "category", batch).collect())
+    assert got == [
+        (2, "Webcams", False, "primary_key"),
+        (6, "Monitors", True, ""),
+        (7, "Cables", False, "primary_key"),
+        (7, "Fans", False, "primary_key"),
+        (8, "cpu", False, "unique"),
+        (9, "Mémoire", False, "unique"),
+        (10, "memoire", False, "unique"),
+        (11, None, False, "enum,not_null"),
+        (12, "x" * 256, False, "length"),
+    ]
+    products = spark.createDataFrame([
+        (700, "Keyboard", None, Decimal("0.00"), "Logi", 99),
+        (701, "Headset", None, Decimal("50.00"), "Logi", 4),
+    ], t["product"].schema)
+    got = {r.ID: r.Violations for r in quality.admit_batch(t, "product", products).collect()}
+    assert got == {700: "foreign_key,range", 701: ""}

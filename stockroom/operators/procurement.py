@@ -761,3 +761,51 @@ SELECT Product_ID, Spend, CAST(Rank AS BIGINT) AS Rank,
             WHEN total > 0 AND (run - Spend) * 100 < total * 95 THEN 'B' ELSE 'C' END AS Class
 FROM r
 """
+
+
+def dead_stock(t: Mapping[str, DataFrame], as_of: dt.datetime | str, days: int = 180) -> DataFrame:
+    """Products holding stock that has not sold for ``days`` days before ``as_of``.
+
+    One row per product with positive on-hand whose latest 'sold'
+    transaction at or before ``as_of`` is older than ``as_of`` minus
+    ``days``, or that has never sold. Stock_Value is on-hand at list price
+    (exact); Last_Sold is the latest sale (NULL if none) and Days_Since_Sale
+    the whole days from it to ``as_of``. These are the slow movers whose
+    capital sits on the shelves.
+
+    The latest sale is a grouped ``max`` per product (combined map side), so
+    a best seller with a third of all sales costs one row per task.
+    """
+    at = as_datetime(as_of)
+    at_lit = ntz_literal(at)
+    last_sale = (
+        t["activity_log"].where((F.col("Kind") == F.lit("sold")) & (F.col("OccurredAt") <= at_lit))
+        .groupBy(F.col("Product_ID").alias("s_product"))
+        .agg(F.max("OccurredAt").alias("Last_Sold"))
+    )
+    price = t["product"].select(F.col("ID").alias("p_id"), "Price")
+    stocked = on_hand(t).where(F.col("On_Hand") > 0)
+    j = (
+        stocked.join(price, stocked.Product_ID == price.p_id, "inner")
+        .join(last_sale, stocked.Product_ID == last_sale.s_product, "left")
+    )
+    cutoff = ntz_literal(at - dt.timedelta(days=days))
+    return j.where(F.col("Last_Sold").isNull() | (F.col("Last_Sold") < cutoff)).select(
+        "Product_ID", "Category_ID", "On_Hand",
+        (F.col("On_Hand").cast("decimal(20,0)") * F.col("Price")).cast(MONEY_SUM).alias("Stock_Value"),
+        "Last_Sold",
+        F.timestamp_diff("DAY", F.col("Last_Sold"), at_lit).cast("int").alias("Days_Since_Sale"),
+    )
+
+
+DEAD_STOCK_SQL = ON_HAND_SQL + """,
+s AS (
+  SELECT Product_ID, MAX(OccurredAt) AS Last_Sold FROM activity_log
+  WHERE Kind = 'sold' AND OccurredAt <= TIMESTAMP '2024-12-31 00:00:00' GROUP BY 1)
+SELECT o.Product_ID, o.Category_ID, CAST(o.On_Hand AS BIGINT) AS On_Hand,
+       CAST(o.On_Hand * p.Price AS DECIMAL(38,2)) AS Stock_Value, s.Last_Sold,
+       CAST(floor(epoch_us(TIMESTAMP '2024-12-31 00:00:00' - s.Last_Sold) / 86400000000.0) AS INTEGER) AS Days_Since_Sale
+FROM onhand o JOIN product p ON p.ID = o.Product_ID LEFT JOIN s ON s.Product_ID = o.Product_ID
+WHERE o.On_Hand > 0
+  AND (s.Last_Sold IS NULL OR s.Last_Sold < TIMESTAMP '2024-12-31 00:00:00' - INTERVAL 180 DAY)
+"""

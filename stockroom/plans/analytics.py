@@ -159,3 +159,7 @@ def abc_classification_job(spark: SparkSession, root: str, a_pct: int = 80, b_pc
 
 def stock_turnover_job(spark: SparkSession, root: str) -> DataFrame:
     return changefeed.stock_turnover(load_entities(spark, root))
+
+
+def dead_stock_job(spark: SparkSession, root: str, as_of: str = YEAR_END, days: int = 180) -> DataFrame:
+    return procurement.dead_stock(load_entities(spark, root), as_of, days)

@@ -262,3 +262,24 @@ def test_stock_turnover_follows_changes_month_by_month(spark):
         (3, day("2024-02-01")): (0, 6, 0.0),
         (3, day("2024-03-01")): (1, 0, None),
     }
+
+
+def test_dead_stock_lists_stocked_products_without_recent_sales(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    log = [
+        (1, ts("2024-06-01 00:00:00"), 2, "sold", 1, None),       # 30 days before: still moving
+        (2, ts("2024-01-01 12:00:00"), 2, "sold", 201, None),     # 181.5 days before
+        (3, ts("2024-07-02 00:00:00"), 2, "sold", 600, None),     # after as_of: ignored
+        (4, ts("2024-06-20 00:00:00"), 2, "stock_added", 600, None),
+    ]
+    t = golden_tables(spark, activity_log=log)
+    got = {r.Product_ID: (r.On_Hand, r.Stock_Value, r.Last_Sold, r.Days_Since_Sale)
+           for r in procurement.dead_stock(t, "2024-07-01 00:00:00", days=90).collect()}
+    # Products 550 (no stock) and 601 (NULL quantity) hold nothing; 1 sold recently.
+    assert got == {
+        201: (6, Decimal("12600.00"), ts("2024-01-01 12:00:00"), 181),
+        600: (19, Decimal("17100.00"), None, None),
+    }

@@ -27,7 +27,7 @@ JOBS = [
     dashboard.alert_feed_job, quality.check_foreign_keys_job, quality.check_unique_job,
     analytics.supplier_scorecard_job, analytics.purchase_rollup_cube_job, analytics.reorder_suggestions_job,
     analytics.supplier_price_trend_job, analytics.abc_classification_job, analytics.stock_turnover_job,
-    analytics.stock_quantity_history_job,
+    analytics.stock_quantity_history_job, analytics.dead_stock_job,
 ]
 
 

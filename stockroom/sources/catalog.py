@@ -1,7 +1,8 @@
 """Publishing tables and views to Spark's catalog.
 
 ``publish_tables`` saves DataFrames as tables of a catalog database, creating
-the database if it is absent and replacing older copies. ``register_views``
+the database if it is absent and replacing older copies (external tables over
+freshly written folders, so replacing a copy never deletes files). ``register_views``
 exposes the six reports under replaceable temporary view names, so analysts
 can query them with SQL and bound parameters::
 
@@ -18,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators.reports import VIEWS
-from stockroom.session import run_concurrently
+from stockroom.session import run_concurrently, run_dir
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -41,19 +42,33 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str,
-                   location: str | None = None) -> list[str]:
-    """Save each DataFrame as ``database.name``, replacing an older copy.
-
+                   location: str | None = None, out: str | None = None) -> list[str]:
+    """Save each DataFrame as table ``database.name``, replacing an older copy.
+
+    The data goes to a new folder (``out``, or a fresh run folder in the
+    shared folder), one subfolder per table, and each table is registered as
+    an external Parquet table over its subfolder. Replacing an older copy
+    only drops that table's catalog entry: its files stay where they are,
+    since this job did not write them. An older *managed* table of the same
+    name is refused instead, because dropping it would delete its data.
     ``location`` is used only when the database has to be created. Returns
     the qualified table names.
     """
     ensure_database(spark, database, location)
-    names = [f"{_checked(database)}.{_checked(name)}" for name in tables]
+    target = (out or run_dir(spark, f"published_{_checked(database)}")).rstrip("/")
+    names = {name: f"{_checked(database)}.{_checked(name)}" for name in tables}
     # The tables are independent: their writes run side by side.
     run_concurrently([
-        partial(df.write.mode("overwrite").saveAsTable, qualified) for qualified, df in zip(names, tables.values())
+        partial(df.write.mode("errorifexists").parquet, f"{target}/{name}") for name, df in tables.items()
     ])
-    return names
+    for name, qualified in names.items():
+        if spark.catalog.tableExists(qualified):
+            kind = spark.catalog.getTable(qualified).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{qualified} is a {kind.lower()} table; drop it before publishing over it")
+            spark.sql(f"DROP TABLE {qualified}")
+        spark.catalog.createTable(qualified, path=f"{target}/{name}", source="parquet", schema=tables[name].schema)
+    return list(names.values())
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> list[str]:

@@ -30,17 +30,18 @@ INDEX_LAYOUTS: tuple[tuple[str, str, tuple[str, ...]], ...] = (
 
 
 def clustered_write(df: DataFrame, path: str, keys: tuple[str, ...] | list[str],
-                    partitions: int | None = None, mode: str = "errorifexists") -> None:
-    """Write ``df`` range-partitioned and sorted on ``keys``.
+                    partitions: int | None = None) -> None:
+    """Write ``df`` to a new folder ``path``, range-partitioned and sorted on ``keys``.
 
     Layout never changes content: every row, repeated rows included, is
-    written once with its values unchanged.
+    written once with its values unchanged. An existing ``path`` is an
+    error, never overwritten.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .write.mode(mode)
+        .write.mode("errorifexists")
         .parquet(path)
     )
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -79,6 +80,7 @@ def to_wall_clock(spark: SparkSession, col: Column | str) -> Column:
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("bucket", T.IntegerType(), False),
+    T.StructField("folder", T.StringType(), False),
     T.StructField("has_rows", T.BooleanType(), False),
 ])
 DEFAULT_BUCKETS = 32
@@ -116,19 +118,18 @@ class VersionedTable:
                 return None
             raise
 
-    def _manifest(self, spark: SparkSession, before: int | None) -> dict[int, tuple[int, bool]]:
-        """Per committed bucket: its newest version (older than ``before``) and
-        whether that version holds rows. One row per bucket reaches the driver."""
+    def _manifest(self, spark: SparkSession, before: int | None) -> dict[int, tuple[str, bool]]:
+        """Per committed bucket: the folder of its newest version (older than
+        ``before``) and whether it holds rows. A replayed version has several
+        commits with equal contents; any one of them serves. One row per
+        bucket reaches the driver."""
         commits = self._commits(spark)
         if commits is None:
             return {}
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        newest = commits.groupBy("bucket").agg(F.max(F.struct("version", "has_rows")).alias("n"))
-        return {r.bucket: (r.n.version, r.n.has_rows) for r in newest.collect()}
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:012d}"
+        newest = commits.groupBy("bucket").agg(F.max(F.struct("version", "folder", "has_rows")).alias("n"))
+        return {r.bucket: (r.n.folder, r.n.has_rows) for r in newest.collect()}
 
     def read(self, spark: SparkSession, before: int | None = None, initial: DataFrame | None = None,
              only: list[int] | None = None) -> DataFrame:
@@ -141,7 +142,7 @@ class VersionedTable:
         wanted = set(range(self.buckets)) if only is None else set(only)
         manifest = self._manifest(spark, before)
         paths = [
-            f"{self._version_path(v)}/_b={b}" for b, (v, has_rows) in sorted(manifest.items())
+            f"{self.path}/{folder}/_b={b}" for b, (folder, has_rows) in sorted(manifest.items())
             if b in wanted and has_rows
         ]
         parts = []
@@ -159,21 +160,23 @@ class VersionedTable:
         buckets if not given) in ``version``, then record the commit.
 
         ``df`` must hold rows of those buckets only. Each bucket is written by
-        one task, so it becomes one file.
+        one task, so it becomes one file. Every attempt writes a folder of its
+        own, so a replayed version never touches an earlier attempt's files.
         """
         written = list(range(self.buckets)) if buckets is None else sorted(set(buckets))
         if not written:
             return
-        root = self._version_path(version)
+        folder = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
+        root = f"{self.path}/{folder}"
         (
             df.select(*self.schema.names, self.bucket().alias("_b"))
             .repartition("_b")
-            .write.mode("overwrite").partitionBy("_b").parquet(root)
+            .write.mode("errorifexists").partitionBy("_b").parquet(root)
         )
         stored = T.StructType(self.schema.fields + [T.StructField("_b", T.IntegerType())])
         files = spark.read.schema(stored).parquet(root).inputFiles()
         with_rows = {int(m.group(1)) for f in files if (m := _BUCKET_DIR.search(f))}
-        records = [(version, b, b in with_rows) for b in written]
+        records = [(version, b, folder, b in with_rows) for b in written]
         spark.createDataFrame(records, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.path}/_commits")
 
 

@@ -20,6 +20,7 @@ The same winners also maintain the alert table: stock IDs whose quantity is
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,11 @@ def _sink(stock_table: VersionedTable | None, alert_table: VersionedTable | None
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch's winners are staged once and scanned afresh for each
-        # use: the plans below combine them several times, and a replayed
-        # batch simply rewrites the same staged rows.
-        staged = f"{staging}/{batch_id:012d}"
-        batch.write.mode("overwrite").parquet(staged)
+        # use: the plans below combine them several times. Each attempt
+        # stages into a folder of its own, so a replayed batch writes new
+        # files next to the old ones instead of replacing them.
+        staged = f"{staging}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(staged)
 
         def winners() -> DataFrame:
             return spark.read.parquet(staged)

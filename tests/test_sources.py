@@ -59,3 +59,17 @@ def _holds(pred: str, key) -> bool:
     expr = pred.replace("ID", str(key)).replace(" AND ", " and ").replace(" OR ", " or ")
     expr = expr.replace(f"{key} IS NULL", "False")
     return bool(eval(expr))
+
+
+def test_publishing_never_deletes_older_files(spark, tmp_path):
+    t = golden_tables(spark)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    [name] = catalog.publish_tables(spark, {"vendor": t["vendor"]}, "shop_keep", location=str(tmp_path / "db"), out=first)
+    catalog.publish_tables(spark, {"vendor": t["vendor"].limit(1)}, "shop_keep", out=second)
+    assert spark.table(name).count() == 1
+    assert spark.read.parquet(f"{first}/vendor").count() == 3
+    # A managed table of the same name is left alone rather than dropped.
+    t["vendor"].write.saveAsTable("shop_keep.managed_vendor")
+    with pytest.raises(ValueError, match="managed"):
+        catalog.publish_tables(spark, {"managed_vendor": t["vendor"]}, "shop_keep", out=str(tmp_path / "third"))
+    assert spark.table("shop_keep.managed_vendor").count() == 3

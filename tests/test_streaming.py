@@ -177,8 +177,11 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
     sink = upsert_batch(table, initial=lambda s: start)
     change = spark.createDataFrame([(7, 99, ts("2024-02-01 00:00:00"), 1, 1)], schema)
     sink(change, 0)
-    written = [d for d in os.listdir(tmp_path / "t" / "v000000000000") if d.startswith("_b=")]
-    assert len(written) == 1
+    sink(change, 0)  # replayed: a second folder, the first one left as it was
+    versions = sorted(d for d in os.listdir(tmp_path / "t") if d.startswith("v000000000000-"))
+    assert len(versions) == 2
+    for v in versions:
+        assert len([d for d in os.listdir(tmp_path / "t" / v) if d.startswith("_b=")]) == 1
     emptied = spark.createDataFrame([], schema)
     sink(emptied, 1)  # an empty batch commits nothing
     got = {r.ID: r.Quantity for r in table.read(spark, initial=start).collect()}

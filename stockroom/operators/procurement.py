@@ -809,3 +809,47 @@ FROM onhand o JOIN product p ON p.ID = o.Product_ID LEFT JOIN s ON s.Product_ID
 WHERE o.On_Hand > 0
   AND (s.Last_Sold IS NULL OR s.Last_Sold < TIMESTAMP '2024-12-31 00:00:00' - INTERVAL 180 DAY)
 """
+
+
+def stock_cover_days(t: Mapping[str, DataFrame], as_of: dt.datetime | str, window_days: int = 30) -> DataFrame:
+    """Days of supply per product at its recent sales rate.
+
+    Sold counts the product's distinct 'sold' transactions in the
+    ``window_days`` days before ``as_of`` (as_of - window <= OccurredAt <
+    as_of); Daily_Rate is Sold / window_days; Cover_Days is On_Hand /
+    Daily_Rate, NULL when nothing sold (stock that never runs out at the
+    current rate), and 0 for products with no stock. One row per product, so
+    products about to run out sort to the top by Cover_Days.
+
+    Sales are counted per product with a map-side-combined aggregation
+    before meeting the catalog, so a best seller costs one row per task.
+    """
+    at = as_datetime(as_of)
+    start, end = ntz_literal(at - dt.timedelta(days=window_days)), ntz_literal(at)
+    sold = (
+        t["activity_log"]
+        .where((F.col("Kind") == F.lit("sold")) & (F.col("OccurredAt") >= start) & (F.col("OccurredAt") < end))
+        .select("ID", "OccurredAt", "Product_ID").distinct()
+        .groupBy(F.col("Product_ID").alias("s_product")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    stocked = on_hand(t)
+    j = stocked.join(sold, stocked.Product_ID == sold.s_product, "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    rate = n.cast("double") / F.lit(float(window_days))
+    return j.select(
+        "Product_ID", "Category_ID", "On_Hand", n.alias("Sold"), rate.alias("Daily_Rate"),
+        F.when(n > 0, F.col("On_Hand").cast("double") / rate).alias("Cover_Days"),
+    )
+
+
+STOCK_COVER_DAYS_SQL = ON_HAND_SQL + """,
+s AS (
+  SELECT Product_ID, COUNT(*) AS n FROM (
+    SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log
+    WHERE Kind = 'sold' AND OccurredAt >= TIMESTAMP '2024-12-01 00:00:00' AND OccurredAt < TIMESTAMP '2024-12-31 00:00:00')
+  GROUP BY 1)
+SELECT o.Product_ID, o.Category_ID, CAST(o.On_Hand AS BIGINT) AS On_Hand, CAST(COALESCE(s.n, 0) AS BIGINT) AS Sold,
+       COALESCE(s.n, 0) / 30.0 AS Daily_Rate,
+       CASE WHEN COALESCE(s.n, 0) > 0 THEN CAST(o.On_Hand AS DOUBLE) / (s.n / 30.0) END AS Cover_Days
+FROM onhand o LEFT JOIN s ON s.Product_ID = o.Product_ID
+"""

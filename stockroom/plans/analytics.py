@@ -163,3 +163,8 @@ def stock_turnover_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dead_stock_job(spark: SparkSession, root: str, as_of: str = YEAR_END, days: int = 180) -> DataFrame:
     return procurement.dead_stock(load_entities(spark, root), as_of, days)
+
+
+def stock_cover_days_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
+                         window_days: int = 30) -> DataFrame:
+    return procurement.stock_cover_days(load_entities(spark, root), as_of, window_days)

@@ -283,3 +283,25 @@ def test_dead_stock_lists_stocked_products_without_recent_sales(spark):
         201: (6, Decimal("12600.00"), ts("2024-01-01 12:00:00"), 181),
         600: (19, Decimal("17100.00"), None, None),
     }
+
+
+def test_stock_cover_days_at_the_recent_sales_rate(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    log = [
+        (1, ts("2024-06-20 00:00:00"), 2, "sold", 600, None),
+        (1, ts("2024-06-20 00:00:00"), 2, "sold", 600, None),      # repeated row
+        (2, ts("2024-06-01 00:00:00"), 2, "sold", 600, None),      # first moment of the window
+        (3, ts("2024-05-31 23:59:59"), 2, "sold", 600, None),      # before the window
+        (4, ts("2024-07-01 00:00:00"), 2, "sold", 600, None),      # as_of itself: after the window
+        (5, ts("2024-06-10 00:00:00"), 2, "sold", 550, None),
+    ]
+    t = golden_tables(spark, activity_log=log)
+    got = {r.Product_ID: (r.On_Hand, r.Sold, r.Cover_Days)
+           for r in procurement.stock_cover_days(t, "2024-07-01 00:00:00", window_days=30).collect()}
+    assert got[600] == (19, 2, 19 / (2 / 30))
+    assert got[550] == (0, 1, 0.0)          # sold out
+    assert got[201] == (6, 0, None)         # no sales: no finite cover
+    assert len(got) == 6

@@ -28,6 +28,7 @@ JOBS = [
     analytics.supplier_scorecard_job, analytics.purchase_rollup_cube_job, analytics.reorder_suggestions_job,
     analytics.supplier_price_trend_job, analytics.abc_classification_job, analytics.stock_turnover_job,
     analytics.stock_quantity_history_job, analytics.dead_stock_job,
+    analytics.stock_cover_days_job,
 ]
 
 

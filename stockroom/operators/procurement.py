@@ -853,3 +853,188 @@ SELECT o.Product_ID, o.Category_ID, CAST(o.On_Hand AS BIGINT) AS On_Hand, CAST(C
        CASE WHEN COALESCE(s.n, 0) > 0 THEN CAST(o.On_Hand AS DOUBLE) / (s.n / 30.0) END AS Cover_Days
 FROM onhand o LEFT JOIN s ON s.Product_ID = o.Product_ID
 """
+
+
+def _sold_transactions(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct 'sold' transactions with a product: ID, OccurredAt, Product_ID.
+
+    The log repeats whole rows, so distinct rows are distinct sales; the log
+    carries no quantity, so each sale counts as one unit.
+    """
+    return (
+        t["activity_log"]
+        .where((F.col("Kind") == F.lit("sold")) & F.col("Product_ID").isNotNull())
+        .select("ID", "OccurredAt", "Product_ID")
+        .distinct()
+    )
+
+
+def sell_through_rate(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Units received against units sold, per product and month.
+
+    Received_Units sums the lines of orders with status 'Received' by the
+    month of their ArrivalDate; Sold counts the product's distinct 'sold'
+    transactions in the month. Sell_Through_Pct is 100 × Sold /
+    Received_Units, NULL when nothing (or no positive quantity) arrived.
+    Above 100 the month sold from older stock; well below 100 the buying ran
+    ahead of demand. A row exists for every product and month with a
+    receipt or a sale.
+
+    Both sides are summed per (product, month) before the full outer join,
+    so the best seller meets the other side as one row per month.
+    """
+    po = t["purchase_order"].where(
+        (F.col("Status") == F.lit(ORDER_RECEIVED)) & F.col("ArrivalDate").isNotNull()
+    ).select(F.col("ID").alias("o_id"), F.trunc(F.col("ArrivalDate"), "month").alias("r_month"))
+    li = t["purchase_order_item"]
+    received = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy(F.col("Product_ID").alias("r_product"), "r_month")
+        .agg(F.sum("QuantityOrdered").alias("units"))
+    )
+    sold = (
+        _sold_transactions(t)
+        .groupBy(
+            F.col("Product_ID").alias("s_product"),
+            F.trunc(F.col("OccurredAt").cast("date"), "month").alias("s_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    j = received.join(
+        sold, (received.r_product == sold.s_product) & (received.r_month == sold.s_month), "full"
+    )
+    units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return j.select(
+        F.coalesce(F.col("r_product"), F.col("s_product")).alias("Product_ID"),
+        F.coalesce(F.col("r_month"), F.col("s_month")).alias("Month"),
+        units.alias("Received_Units"),
+        n.alias("Sold"),
+        F.when(units > 0, F.lit(100.0) * n.cast("double") / units.cast("double")).alias("Sell_Through_Pct"),
+    )
+
+
+SELL_THROUGH_RATE_SQL = """
+WITH r AS (
+  SELECT i.Product_ID, CAST(date_trunc('month', o.ArrivalDate) AS DATE) AS Month, SUM(i.QuantityOrdered) AS units
+  FROM purchase_order_item i JOIN purchase_order o ON o.ID = i.PurchaseOrder_ID
+  WHERE o.Status = 'Received' AND o.ArrivalDate IS NOT NULL
+  GROUP BY 1, 2),
+s AS (
+  SELECT Product_ID, CAST(date_trunc('month', OccurredAt) AS DATE) AS Month, COUNT(*) AS n
+  FROM (SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log WHERE Kind = 'sold' AND Product_ID IS NOT NULL)
+  GROUP BY 1, 2)
+SELECT COALESCE(r.Product_ID, s.Product_ID) AS Product_ID, COALESCE(r.Month, s.Month) AS Month,
+       CAST(COALESCE(r.units, 0) AS BIGINT) AS Received_Units, CAST(COALESCE(s.n, 0) AS BIGINT) AS Sold,
+       CASE WHEN COALESCE(r.units, 0) > 0 THEN 100.0 * CAST(COALESCE(s.n, 0) AS DOUBLE) / CAST(r.units AS DOUBLE) END
+         AS Sell_Through_Pct
+FROM r FULL JOIN s ON r.Product_ID = s.Product_ID AND r.Month = s.Month
+"""
+
+
+def reorder_points(
+    t: Mapping[str, DataFrame], as_of: dt.datetime | str, window_days: int = 90, service_level: float = 0.95
+) -> DataFrame:
+    """Reorder point per product from its sales rate and its supplier's lead time.
+
+    Demand is the product's distinct 'sold' transactions per day over the
+    ``window_days`` days before ``as_of`` (as_of - window <= OccurredAt <
+    as_of), days without a sale counted as zero: Daily_Mean and Daily_Std
+    (population deviation over all days of the window). The supplier is
+    the one of the product's latest purchase (:func:`last_purchase`);
+    Lead_Days is that supplier's average delivery time over received orders
+    whose arrival is not before the order date, or the same average over
+    all suppliers when the product or supplier has no such history.
+
+    Safety_Stock = z × Daily_Std × √Lead_Days with z the standard normal
+    quantile of ``service_level``; Reorder_Point = ⌈Daily_Mean × Lead_Days +
+    Safety_Stock⌉. Projected is on-hand plus open orders, and Reorder_Now
+    marks products with demand whose projected stock is at or below the
+    reorder point. One row per product.
+
+    Sales are counted per (product, day), then per product as a count and
+    a sum of squares, so zero days never materialise and the best seller is
+    combined map side; lead times are one row per supplier.
+    """
+    from statistics import NormalDist
+
+    at = as_datetime(as_of)
+    start, end = ntz_literal(at - dt.timedelta(days=window_days)), ntz_literal(at)
+    per_day = (
+        _sold_transactions(t)
+        .where((F.col("OccurredAt") >= start) & (F.col("OccurredAt") < end))
+        .groupBy("Product_ID", F.col("OccurredAt").cast("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    demand = per_day.groupBy(F.col("Product_ID").alias("d_product")).agg(
+        F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q")
+    )
+    delivered = _received(t["purchase_order"]).select("Supplier_ID", _lead_days().alias("d")).where(F.col("d") >= 0)
+    lead = delivered.groupBy(F.col("Supplier_ID").alias("l_supplier")).agg(F.avg("d").alias("supplier_lead"))
+    # One number for the whole shop, read once on the driver.
+    overall = delivered.agg(F.avg("d")).first()[0]
+    z = NormalDist().inv_cdf(service_level)
+
+    backlog = open_order_backlog(t)
+    j = (
+        backlog.join(last_purchase(t), "Product_ID", "left")
+        .join(lead, F.col("Last_Supplier_ID") == F.col("l_supplier"), "left")
+        .join(demand, F.col("Product_ID") == F.col("d_product"), "left")
+    )
+    days = F.lit(float(window_days))
+    mean = F.coalesce(F.col("s"), F.lit(0)).cast("double") / days
+    var = F.coalesce(F.col("q"), F.lit(0)).cast("double") / days - mean * mean
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    lead_days = F.coalesce(F.col("supplier_lead"), F.lit(overall).cast("double"))
+    stats = j.select(
+        "Product_ID", F.col("Last_Supplier_ID").alias("Supplier_ID"), lead_days.alias("Lead_Days"),
+        mean.alias("Daily_Mean"), std.alias("Daily_Std"), "Projected",
+    )
+    safety = F.lit(z) * F.col("Daily_Std") * F.sqrt(F.col("Lead_Days"))
+    point = F.ceil(F.col("Daily_Mean") * F.col("Lead_Days") + safety).cast("bigint")
+    sized = stats.select("*", safety.alias("Safety_Stock"), point.alias("Reorder_Point"))
+    return sized.select(
+        "Product_ID", "Supplier_ID", "Lead_Days", "Daily_Mean", "Daily_Std", "Safety_Stock", "Reorder_Point",
+        "Projected",
+        ((F.col("Daily_Mean") > 0) & (F.col("Projected") <= F.col("Reorder_Point"))).alias("Reorder_Now"),
+    )
+
+
+REORDER_POINTS_SQL = _BACKLOG_SQL + """,
+lines AS (
+  SELECT i.Product_ID, o.Supplier_ID,
+         row_number() OVER (PARTITION BY i.Product_ID ORDER BY o.OrderDate DESC, i.ID DESC) AS rn
+  FROM purchase_order_item i JOIN purchase_order o ON i.PurchaseOrder_ID = o.ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' AND o.OrderDate IS NOT NULL),
+delivered AS (
+  SELECT Supplier_ID, ArrivalDate - CAST(OrderDate AS DATE) AS d FROM purchase_order
+  WHERE Status = 'Received' AND OrderDate IS NOT NULL AND ArrivalDate IS NOT NULL
+    AND ArrivalDate - CAST(OrderDate AS DATE) >= 0),
+lead AS (SELECT Supplier_ID, AVG(d) AS supplier_lead FROM delivered GROUP BY 1),
+per_day AS (
+  SELECT Product_ID, CAST(OccurredAt AS DATE) AS day, COUNT(*) AS c
+  FROM (SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log WHERE Kind = 'sold' AND Product_ID IS NOT NULL)
+  WHERE OccurredAt >= TIMESTAMP '2024-10-02 00:00:00' AND OccurredAt < TIMESTAMP '2024-12-31 00:00:00'
+  GROUP BY 1, 2),
+demand AS (SELECT Product_ID, SUM(c) AS s, SUM(c * c) AS q FROM per_day GROUP BY 1),
+stats AS (
+  SELECT b.Product_ID, l.Supplier_ID,
+         COALESCE(ld.supplier_lead, (SELECT AVG(d) FROM delivered)) AS Lead_Days,
+         CAST(COALESCE(dm.s, 0) AS DOUBLE) / 90.0 AS Daily_Mean,
+         sqrt(GREATEST(CAST(COALESCE(dm.q, 0) AS DOUBLE) / 90.0
+                       - (CAST(COALESCE(dm.s, 0) AS DOUBLE) / 90.0) * (CAST(COALESCE(dm.s, 0) AS DOUBLE) / 90.0), 0.0))
+           AS Daily_Std,
+         b.Projected
+  FROM backlog b
+  LEFT JOIN lines l ON l.Product_ID = b.Product_ID AND l.rn = 1
+  LEFT JOIN lead ld ON ld.Supplier_ID = l.Supplier_ID
+  LEFT JOIN demand dm ON dm.Product_ID = b.Product_ID),
+sized AS (
+  SELECT *, 1.6448536269514715::DOUBLE * Daily_Std * sqrt(Lead_Days) AS Safety_Stock,
+         CAST(ceil(Daily_Mean * Lead_Days + 1.6448536269514715::DOUBLE * Daily_Std * sqrt(Lead_Days)) AS BIGINT)
+           AS Reorder_Point
+  FROM stats)
+SELECT Product_ID, Supplier_ID, Lead_Days, Daily_Mean, Daily_Std, Safety_Stock, Reorder_Point, Projected,
+       Daily_Mean > 0 AND Projected <= Reorder_Point AS Reorder_Now
+FROM sized
+"""

@@ -168,3 +168,12 @@ def dead_stock_job(spark: SparkSession, root: str, as_of: str = YEAR_END, days:
 def stock_cover_days_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
                          window_days: int = 30) -> DataFrame:
     return procurement.stock_cover_days(load_entities(spark, root), as_of, window_days)
+
+
+def sell_through_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.sell_through_rate(load_entities(spark, root))
+
+
+def reorder_points_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
+                       window_days: int = 90, service_level: float = 0.95) -> DataFrame:
+    return procurement.reorder_points(load_entities(spark, root), as_of, window_days, service_level)

@@ -1,5 +1,6 @@
 """Hand-worked results on the small hand-made shop (see tests/fixtures.py)."""
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -305,3 +306,95 @@ def test_stock_cover_days_at_the_recent_sales_rate(spark):
     assert got[550] == (0, 1, 0.0)          # sold out
     assert got[201] == (6, 0, None)         # no sales: no finite cover
     assert len(got) == 6
+
+
+def test_sell_through_rate_sets_receipts_against_sales(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [
+        (1, ts("2024-01-20 00:00:00"), day("2024-02-05"), "Received", 1, 1),
+        (2, ts("2024-01-20 00:00:00"), None, "Received", 1, 1),                  # no arrival date
+        (3, ts("2024-01-20 00:00:00"), day("2024-02-06"), "received", 1, 1),     # off-domain spelling
+        (4, ts("2024-01-20 00:00:00"), day("2024-02-07"), "Cancelled", 1, 1),
+        (5, ts("2024-02-20 00:00:00"), day("2024-03-01"), "Received", 1, 1),
+    ]
+    lines = [
+        (1, 4, Decimal("800.00"), 600, 1), (2, 10, Decimal("8000.00"), 1, 1), (3, 7, Decimal("800.00"), 600, 2),
+        (4, 7, Decimal("800.00"), 600, 3), (5, 7, Decimal("800.00"), 600, 4),
+        (6, 0, Decimal("800.00"), 600, 5),                                            # zero quantity received
+    ]
+    log = [
+        (10, ts("2024-02-10 00:00:00"), 2, "sold", 600, None),
+        (10, ts("2024-02-10 00:00:00"), 2, "sold", 600, None),                  # repeated row
+        (11, ts("2024-02-29 23:59:59"), 2, "sold", 600, None),
+        (12, ts("2024-01-31 12:00:00"), 2, "sold", 600, None),
+        (13, ts("2024-02-11 00:00:00"), 2, "sold", None, None),                 # no product
+        (14, ts("2024-02-12 00:00:00"), 2, "stock_added", 600, None),
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
+    got = {(r.Product_ID, r.Month): (r.Received_Units, r.Sold, r.Sell_Through_Pct)
+           for r in procurement.sell_through_rate(t).collect()}
+    assert got == {
+        (600, day("2024-02-01")): (4, 2, 50.0),
+        (1, day("2024-02-01")): (10, 0, 0.0),
+        (600, day("2024-01-01")): (0, 1, None),
+        (600, day("2024-03-01")): (0, 0, None),
+    }
+
+
+def test_reorder_points_match_a_day_by_day_computation(spark):
+    import math
+    import statistics
+
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [
+        (1, ts("2024-05-01 10:00:00"), day("2024-05-05"), "Received", 1, 1),   # 4 days
+        (2, ts("2024-05-10 00:00:00"), day("2024-05-16"), "Received", 1, 1),   # 6 days
+        (3, ts("2024-05-20 00:00:00"), day("2024-05-18"), "Received", 2, 1),   # arrives before it is ordered
+        (4, ts("2024-05-01 00:00:00"), day("2024-05-15"), "Received", 3, 1),   # 14 days
+        (5, ts("2024-04-01 00:00:00"), None, "Ordered", 1, 1),
+    ]
+    lines = [
+        (1, 5, Decimal("800.00"), 600, 1), (2, 5, Decimal("800.00"), 600, 2), (3, 2, Decimal("2000.00"), 201, 3),
+        (4, 1, Decimal("8000.00"), 1, 4), (5, 3, Decimal("800.00"), 600, 5),
+    ]
+    sales = {600: ["2024-06-21 01:00:00", "2024-06-21 02:00:00", "2024-06-25 00:00:00", "2024-06-25 01:00:00",
+                   "2024-06-25 02:00:00", "2024-06-25 03:00:00", "2024-06-30 23:59:59"],
+             201: ["2024-06-28 00:00:00", "2024-06-28 01:00:00", "2024-06-28 02:00:00", "2024-06-29 00:00:00",
+                   "2024-06-29 01:00:00"]}
+    log, next_id = [], 1
+    for product, times in sales.items():
+        for s in times:
+            log.append((next_id, ts(s), 2, "sold", product, None))
+            next_id += 1
+    log += [
+        (1, ts("2024-06-21 01:00:00"), 2, "sold", 600, None),                  # repeated row
+        (90, ts("2024-07-01 00:00:00"), 2, "sold", 600, None),                 # as_of itself: outside
+        (91, ts("2024-06-20 23:59:59"), 2, "sold", 600, None),                 # before the window
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
+    got = {r.Product_ID: r for r in procurement.reorder_points(t, "2024-07-01 00:00:00", window_days=10).collect()}
+
+    z = statistics.NormalDist().inv_cdf(0.95)
+    window = [dt.date(2024, 6, 21) + dt.timedelta(days=i) for i in range(10)]
+    supplier = {600: 1, 201: 2, 1: 3}
+    lead = {1: 5.0, 3: 14.0}
+    overall = (4 + 6 + 14) / 3
+    projected = {1: 32, 201: 6, 550: 0, 600: 22, 601: 0, 1234: 0}
+    assert set(got) == set(projected)
+    for product, row in got.items():
+        counts = [sum(1 for s in sales.get(product, []) if ts(s).date() == d) for d in window]
+        mean, std = statistics.fmean(counts), statistics.pstdev(counts)
+        lead_days = lead.get(supplier.get(product), overall)
+        point = math.ceil(mean * lead_days + z * std * math.sqrt(lead_days))
+        assert row.Supplier_ID == supplier.get(product)
+        assert math.isclose(row.Lead_Days, lead_days)
+        assert math.isclose(row.Daily_Mean, mean) and math.isclose(row.Daily_Std, std, abs_tol=1e-12)
+        assert row.Reorder_Point == point and row.Projected == projected[product]
+        assert row.Reorder_Now == (mean > 0 and projected[product] <= point)
+    assert got[201].Reorder_Now and not got[600].Reorder_Now and not got[1].Reorder_Now

@@ -28,7 +28,7 @@ JOBS = [
     analytics.supplier_scorecard_job, analytics.purchase_rollup_cube_job, analytics.reorder_suggestions_job,
     analytics.supplier_price_trend_job, analytics.abc_classification_job, analytics.stock_turnover_job,
     analytics.stock_quantity_history_job, analytics.dead_stock_job,
-    analytics.stock_cover_days_job,
+    analytics.stock_cover_days_job, analytics.sell_through_rate_job, analytics.reorder_points_job,
 ]
 
 
@@ -52,3 +52,11 @@ def test_scans_read_only_needed_columns(spark, root):
 
     p = plan(d.pending_orders(t))
     assert "ReadSchema: struct<Status:string>" in p
+
+
+def test_sales_window_reaches_the_activity_scan(spark, root):
+    df = analytics.reorder_points_job(spark, root)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    p = df._jdf.queryExecution().explainString(mode)
+    assert "EqualTo(Kind,sold)" in p
+    assert "GreaterThanOrEqual(OccurredAt,2024-10-02T00:00)" in p and "LessThan(OccurredAt,2024-12-31T00:00)" in p

@@ -1038,3 +1038,75 @@ SELECT Product_ID, Supplier_ID, Lead_Days, Daily_Mean, Daily_Std, Safety_Stock,
        Daily_Mean > 0 AND Projected <= Reorder_Point AS Reorder_Now
 FROM sized
 """
+
+
+def cheapest_supplier_savings(t: Mapping[str, DataFrame], as_of: dt.datetime | str, days: int = 365) -> DataFrame:
+    """What each product would have cost from its cheapest supplier.
+
+    Over order lines of orders that are not cancelled, have a supplier and
+    were placed in the ``days`` days before ``as_of`` (as_of - days <=
+    OrderDate < as_of), leaving out lines that break the source's range
+    rules (quantity and unit cost must be positive): per product, the
+    number of suppliers bought from, Units, exact Paid and Avg_Unit_Cost;
+    the supplier with the lowest unit-weighted average cost (ties to the
+    lower supplier ID) and that cost; Savings = Paid - Units ×
+    Best_Unit_Cost, what buying every unit at the best price would have
+    saved, and Savings_Pct of Paid. Products bought from one supplier save
+    nothing; the largest savings point to prices worth renegotiating.
+
+    Lines are summed per (product, supplier) with map-side combining, so a
+    best seller reaches the per-product step as one row per supplier; the
+    cheapest supplier is a grouped ``min`` over a struct, not a ranking
+    window.
+    """
+    at = as_datetime(as_of)
+    start, end = ntz_literal(at - dt.timedelta(days=days)), ntz_literal(at)
+    po = t["purchase_order"].where(
+        not_cancelled() & F.col("Supplier_ID").isNotNull()
+        & (F.col("OrderDate") >= start) & (F.col("OrderDate") < end)
+    ).select(F.col("ID").alias("o_id"), "Supplier_ID")
+    li = t["purchase_order_item"].where((F.col("QuantityOrdered") > 0) & (F.col("UnitCost") > 0))
+    per_supplier = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy("Product_ID", "Supplier_ID")
+        .agg(F.sum("QuantityOrdered").alias("units"), F.sum(line_value()).alias("paid"))
+        .select("*", (F.col("paid").cast("double") / F.col("units").cast("double")).alias("avg_cost"))
+    )
+    per_product = per_supplier.groupBy("Product_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Suppliers"),
+        F.sum("units").cast("bigint").alias("Units"),
+        F.sum("paid").cast(MONEY_SUM).alias("Paid"),
+        F.min(F.struct("avg_cost", "Supplier_ID")).alias("best"),
+    )
+    paid = F.col("Paid").cast("double")
+    savings = paid - F.col("Units").cast("double") * F.col("best.avg_cost")
+    return per_product.select(
+        "Product_ID", "Suppliers", "Units", "Paid",
+        (paid / F.col("Units").cast("double")).alias("Avg_Unit_Cost"),
+        F.col("best.Supplier_ID").alias("Best_Supplier_ID"),
+        F.col("best.avg_cost").alias("Best_Unit_Cost"),
+        savings.alias("Savings"),
+        (F.lit(100.0) * savings / paid).alias("Savings_Pct"),
+    )
+
+
+CHEAPEST_SUPPLIER_SAVINGS_SQL = """
+WITH l AS (
+  SELECT i.Product_ID, o.Supplier_ID, SUM(i.QuantityOrdered) AS units, SUM(i.QuantityOrdered * i.UnitCost) AS paid
+  FROM purchase_order_item i JOIN purchase_order o ON o.ID = i.PurchaseOrder_ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' AND o.Supplier_ID IS NOT NULL
+    AND o.OrderDate >= TIMESTAMP '2024-01-01 00:00:00' AND o.OrderDate < TIMESTAMP '2024-12-31 00:00:00'
+    AND i.QuantityOrdered > 0 AND i.UnitCost > 0
+  GROUP BY 1, 2),
+a AS (SELECT *, CAST(paid AS DOUBLE) / CAST(units AS DOUBLE) AS avg_cost,
+             row_number() OVER (PARTITION BY Product_ID ORDER BY CAST(paid AS DOUBLE) / CAST(units AS DOUBLE), Supplier_ID) AS rn
+      FROM l),
+tot AS (SELECT Product_ID, COUNT(*) AS Suppliers, SUM(units) AS Units, SUM(paid) AS Paid FROM a GROUP BY 1)
+SELECT tot.Product_ID, CAST(tot.Suppliers AS BIGINT) AS Suppliers, CAST(tot.Units AS BIGINT) AS Units,
+       CAST(tot.Paid AS DECIMAL(38,2)) AS Paid,
+       CAST(tot.Paid AS DOUBLE) / CAST(tot.Units AS DOUBLE) AS Avg_Unit_Cost,
+       a.Supplier_ID AS Best_Supplier_ID, a.avg_cost AS Best_Unit_Cost,
+       CAST(tot.Paid AS DOUBLE) - CAST(tot.Units AS DOUBLE) * a.avg_cost AS Savings,
+       100.0 * (CAST(tot.Paid AS DOUBLE) - CAST(tot.Units AS DOUBLE) * a.avg_cost) / CAST(tot.Paid AS DOUBLE) AS Savings_Pct
+FROM tot JOIN a ON a.Product_ID = tot.Product_ID AND a.rn = 1
+"""

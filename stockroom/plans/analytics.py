@@ -177,3 +177,8 @@ def sell_through_rate_job(spark: SparkSession, root: str) -> DataFrame:
 def reorder_points_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
                        window_days: int = 90, service_level: float = 0.95) -> DataFrame:
     return procurement.reorder_points(load_entities(spark, root), as_of, window_days, service_level)
+
+
+def cheapest_supplier_savings_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
+                                  days: int = 365) -> DataFrame:
+    return procurement.cheapest_supplier_savings(load_entities(spark, root), as_of, days)

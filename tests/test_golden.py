@@ -398,3 +398,35 @@ def test_reorder_points_match_a_day_by_day_computation(spark):
         assert row.Reorder_Point == point and row.Projected == projected[product]
         assert row.Reorder_Now == (mean > 0 and projected[product] <= point)
     assert got[201].Reorder_Now and not got[600].Reorder_Now and not got[1].Reorder_Now
+
+
+def test_cheapest_supplier_savings_prices_every_unit_at_the_best_average(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [
+        (1, ts("2024-03-01 00:00:00"), None, "Received", 1, 1),
+        (2, ts("2024-04-01 00:00:00"), None, "Ordered", 2, 1),
+        (3, ts("2024-05-01 00:00:00"), None, "Cancelled", 3, 1),                # cancelled: left out
+        (4, ts("2023-06-30 23:59:59"), None, "Received", 3, 1),                 # before the window
+        (5, ts("2024-05-02 00:00:00"), None, None, 3, 1),                       # NULL status counts
+    ]
+    lines = [
+        (1, 10, Decimal("100.00"), 600, 1), (2, 10, Decimal("80.00"), 600, 1),  # supplier 1: 90.00 a unit
+        (3, 5, Decimal("85.00"), 600, 2),                                       # supplier 2: 85.00
+        (4, 5, Decimal("10.00"), 600, 3), (5, 5, Decimal("10.00"), 600, 4),
+        (6, 0, Decimal("10.00"), 600, 5), (7, 5, Decimal("0.00"), 600, 5),      # break the range rules
+        (8, 2, Decimal("85.00"), 600, 5),                                       # supplier 3: 85.00, ties 2
+        (9, 3, Decimal("50.00"), 1, 1),
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines)
+    got = {r.Product_ID: r for r in procurement.cheapest_supplier_savings(t, "2024-07-01 00:00:00", days=365).collect()}
+    assert set(got) == {600, 1}
+    mouse = got[600]
+    assert (mouse.Suppliers, mouse.Units, mouse.Paid) == (3, 27, Decimal("2395.00"))
+    assert (mouse.Best_Supplier_ID, mouse.Best_Unit_Cost) == (2, 85.0)
+    assert abs(mouse.Savings - (2395.0 - 27 * 85.0)) < 1e-9
+    assert abs(mouse.Savings_Pct - 100.0 * 100.0 / 2395.0) < 1e-9
+    cpu = got[1]
+    assert (cpu.Suppliers, cpu.Best_Supplier_ID, cpu.Savings, cpu.Savings_Pct) == (1, 1, 0.0, 0.0)

@@ -1110,3 +1110,46 @@ SELECT tot.Product_ID, CAST(tot.Suppliers AS BIGINT) AS Suppliers, CAST(tot.Unit
        100.0 * (CAST(tot.Paid AS DOUBLE) - CAST(tot.Units AS DOUBLE) * a.avg_cost) / CAST(tot.Paid AS DOUBLE) AS Savings_Pct
 FROM tot JOIN a ON a.Product_ID = tot.Product_ID AND a.rn = 1
 """
+
+
+def sales_by_weekday_hour(sale: DataFrame) -> DataFrame:
+    """Till sales per weekday and hour of day over the whole history.
+
+    Receipts (repeated copies counted once) are grouped by ISO weekday
+    (1 = Monday ... 7 = Sunday) and hour of SoldAt: Receipts, Refunds
+    (negative amounts), exact Net sales, Avg_Receipt (Net / Receipts) and
+    Share_Pct, the slot's share of all net sales (NULL when that total is
+    0). Slots without receipts are absent. The busy slots show when the
+    shop needs staff at the tills.
+
+    The grouping is combined map side into at most 168 rows per task; the
+    share is a window over those aggregated rows only.
+    """
+    r = sale.dropDuplicates(["ID"])
+    slots = r.groupBy(
+        (F.weekday(F.col("SoldAt")) + 1).cast("int").alias("Weekday"),
+        F.hour(F.col("SoldAt")).cast("int").alias("Hour"),
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("Receipts"),
+        F.count_if(F.col("Amount") < 0).cast("bigint").alias("Refunds"),
+        F.coalesce(F.sum("Amount"), F.lit(0)).cast("decimal(20,2)").alias("Net"),
+    )
+    total = F.sum("Net").over(Window.partitionBy()).cast("double")
+    return slots.select(
+        "Weekday", "Hour", "Receipts", "Refunds", "Net",
+        (F.col("Net").cast("double") / F.col("Receipts").cast("double")).alias("Avg_Receipt"),
+        F.when(total != 0, F.lit(100.0) * F.col("Net").cast("double") / total).alias("Share_Pct"),
+    )
+
+
+SALES_BY_WEEKDAY_HOUR_SQL = """
+WITH s AS (
+  SELECT CAST(isodow(SoldAt) AS INTEGER) AS Weekday, CAST(hour(SoldAt) AS INTEGER) AS Hour,
+         CAST(COUNT(*) AS BIGINT) AS Receipts, CAST(COUNT(*) FILTER (WHERE Amount < 0) AS BIGINT) AS Refunds,
+         CAST(COALESCE(SUM(Amount), 0) AS DECIMAL(20,2)) AS Net
+  FROM (SELECT DISTINCT ON (ID) * FROM sale_receipt) GROUP BY 1, 2)
+SELECT *, CAST(Net AS DOUBLE) / CAST(Receipts AS DOUBLE) AS Avg_Receipt,
+       CASE WHEN CAST(SUM(Net) OVER () AS DOUBLE) <> 0
+            THEN 100.0 * CAST(Net AS DOUBLE) / CAST(SUM(Net) OVER () AS DOUBLE) END AS Share_Pct
+FROM s
+"""

@@ -182,3 +182,7 @@ def reorder_points_job(spark: SparkSession, root: str, as_of: str = "2024-12-31
 def cheapest_supplier_savings_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
                                   days: int = 365) -> DataFrame:
     return procurement.cheapest_supplier_savings(load_entities(spark, root), as_of, days)
+
+
+def sales_by_weekday_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.sales_by_weekday_hour(load_entities(spark, root)["sale_receipt"])

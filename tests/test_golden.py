@@ -430,3 +430,24 @@ def test_cheapest_supplier_savings_prices_every_unit_at_the_best_average(spark):
     assert abs(mouse.Savings_Pct - 100.0 * 100.0 / 2395.0) < 1e-9
     cpu = got[1]
     assert (cpu.Suppliers, cpu.Best_Supplier_ID, cpu.Savings, cpu.Savings_Pct) == (1, 1, 0.0, 0.0)
+
+
+def test_sales_by_weekday_hour_numbers_monday_one(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    receipts = [
+        (1, ts("2024-01-15 09:05:00"), Decimal("100.00")),     # Monday
+        (1, ts("2024-01-15 09:05:00"), Decimal("100.00")),     # repeated row
+        (2, ts("2024-01-22 09:59:59"), Decimal("-20.00")),     # next Monday, a refund
+        (3, ts("2024-01-14 23:00:00"), Decimal("120.00")),     # Sunday
+        (4, ts("2024-01-14 23:30:00"), None),
+    ]
+    t = golden_tables(spark, sale_receipt=receipts)
+    got = {(r.Weekday, r.Hour): (r.Receipts, r.Refunds, r.Net, r.Avg_Receipt, r.Share_Pct)
+           for r in procurement.sales_by_weekday_hour(t["sale_receipt"]).collect()}
+    assert got == {
+        (1, 9): (2, 1, Decimal("80.00"), 40.0, 40.0),
+        (7, 23): (2, 0, Decimal("120.00"), 60.0, 60.0),
+    }

@@ -186,3 +186,7 @@ def cheapest_supplier_savings_job(spark: SparkSession, root: str, as_of: str = "
 
 def sales_by_weekday_hour_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement.sales_by_weekday_hour(load_entities(spark, root)["sale_receipt"])
+
+
+def stockout_days_job(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2025-01-01") -> DataFrame:
+    return changefeed.stockout_days(load_entities(spark, root), start, end)

@@ -451,3 +451,55 @@ def test_sales_by_weekday_hour_numbers_monday_one(spark):
         (1, 9): (2, 1, Decimal("80.00"), 40.0, 40.0),
         (7, 23): (2, 0, Decimal("120.00"), 60.0, 60.0),
     }
+
+
+def test_stockout_days_match_a_day_by_day_replay(spark):
+    import collections
+    import re
+
+    from tests.fixtures import ts
+
+    from stockroom.operators import changefeed
+
+    snapshot = [
+        (1, 5, ts("2024-01-01 00:00:00"), 600, 1),
+        (2, 0, ts("2024-01-01 00:00:00"), 201, 1),
+        (3, None, ts("2024-01-01 00:00:00"), 1, 2),
+        (3, None, ts("2024-01-01 00:00:00"), 1, 2),                             # repeated row
+    ]
+    feed = [
+        (1, 1, "0", 600, 1, ts("2024-01-10 08:00:00")),
+        (2, 1, "3", 600, 1, ts("2024-01-10 07:00:00")),     # later Seq, earlier time: loses the day
+        (3, 1, "4", 600, 1, ts("2024-02-05 00:00:00")),
+        (4, 2, "7", 201, 1, ts("2023-12-15 00:00:00")),     # before the period
+        (5, 2, "x7", 201, 1, ts("2024-01-20 00:00:00")),    # not a quantity: ignored
+        (6, 2, None, 201, 1, ts("2024-01-20 00:00:00")),
+        (6, 2, None, 201, 1, ts("2024-01-20 00:00:00")),    # repeated delivery
+        (7, 4, "2", 1, 2, ts("2024-02-10 00:00:00")),       # a new record
+        (8, 1, "6", 550, 2, ts("2024-02-20 12:00:00")),     # the record moves to another product
+        (9, 2, "5", 201, 1, ts("2024-03-01 00:00:00")),     # at the end: ignored
+    ]
+    t = golden_tables(spark, stock=snapshot, stock_change=feed)
+    got = {(r.Product_ID, r.Month): (r.Days_Out, r.Days, r.Out_Pct)
+           for r in changefeed.stockout_days(t, "2024-01-01", "2024-03-01").collect()}
+
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    applicable = {seq: row for seq, *row in feed if row[1] is None or re.fullmatch(r"[0-9]{1,9}", row[1].strip())}
+    products = {1, 201, 550, 600, 601, 1234}
+    expected = collections.Counter()
+    day = start
+    while day < end:
+        state = {sid: (q, p) for sid, q, _, p, _ in snapshot}
+        for seq, (sid, q, p, _, at) in sorted(applicable.items(), key=lambda kv: (kv[1][4], kv[0])):
+            if at.date() <= day:
+                state[sid] = (None if q is None else int(q.strip()), p)
+        level = collections.Counter()
+        for q, p in state.values():
+            level[p] += q or 0
+        for p in products:
+            if level[p] <= 0:
+                expected[(p, day.replace(day=1))] += 1
+        day += dt.timedelta(days=1)
+    month_days = {dt.date(2024, 1, 1): 31, dt.date(2024, 2, 1): 29}
+    assert got == {k: (n, month_days[k[1]], 100.0 * n / month_days[k[1]]) for k, n in expected.items()}
+    assert got[(600, dt.date(2024, 1, 1))][0] == 22 and got[(600, dt.date(2024, 2, 1))][0] == 14

@@ -1153,3 +1153,95 @@ SELECT *, CAST(Net AS DOUBLE) / CAST(Receipts AS DOUBLE) AS Avg_Receipt,
             THEN 100.0 * CAST(Net AS DOUBLE) / CAST(SUM(Net) OVER () AS DOUBLE) END AS Share_Pct
 FROM s
 """
+
+
+def order_quantities(
+    t: Mapping[str, DataFrame], as_of: dt.datetime | str, days: int = 365,
+    order_cost: float = 500.0, holding_rate: float = 0.25,
+) -> DataFrame:
+    """Economic order quantity per product.
+
+    Annual_Demand is the product's distinct 'sold' transactions in the
+    ``days`` days before ``as_of``, scaled to a year. Unit_Cost is the
+    unit-weighted average paid over the same days (orders not cancelled,
+    lines with positive quantity and cost), else the positive list price
+    (Unit_Cost_Source 'paid', 'list' or NULL). With ``order_cost`` per order
+    and a yearly holding cost of ``holding_rate`` × Unit_Cost per unit,
+    EOQ = √(2 × Annual_Demand × order_cost / holding cost), Order_Quantity
+    its ceiling, Orders_Per_Year = Annual_Demand / EOQ and Annual_Cost the
+    ordering plus holding cost at EOQ. EOQ is NULL without demand or cost.
+    One row per product; with :func:`reorder_points` this gives each
+    product when to order and how much.
+
+    Sales and purchases are each summed per product with map-side combining
+    before they meet the catalog.
+    """
+    at = as_datetime(as_of)
+    start, end = ntz_literal(at - dt.timedelta(days=days)), ntz_literal(at)
+    sold = (
+        _sold_transactions(t).where((F.col("OccurredAt") >= start) & (F.col("OccurredAt") < end))
+        .groupBy(F.col("Product_ID").alias("s_product")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    po = t["purchase_order"].where(
+        not_cancelled() & (F.col("OrderDate") >= start) & (F.col("OrderDate") < end)
+    ).select(F.col("ID").alias("o_id"))
+    li = t["purchase_order_item"].where((F.col("QuantityOrdered") > 0) & (F.col("UnitCost") > 0))
+    paid = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "left_semi")
+        .groupBy(F.col("Product_ID").alias("c_product"))
+        .agg(F.sum("QuantityOrdered").alias("units"), F.sum(line_value()).alias("spent"))
+    )
+    catalog = t["product"].dropDuplicates(["ID"]).select(F.col("ID").alias("Product_ID"), "Price")
+    j = (
+        catalog.join(sold, catalog.Product_ID == sold.s_product, "left")
+        .join(paid, catalog.Product_ID == paid.c_product, "left")
+    )
+    demand = F.coalesce(F.col("n"), F.lit(0)).cast("double") * F.lit(365.0 / days)
+    paid_cost = F.col("spent").cast("double") / F.col("units").cast("double")
+    cost = F.when(F.col("units").isNotNull(), paid_cost).when(F.col("Price") > 0, F.col("Price").cast("double"))
+    source = F.when(F.col("units").isNotNull(), F.lit("paid")).when(F.col("Price") > 0, F.lit("list"))
+    base = j.select("Product_ID", demand.alias("Annual_Demand"), cost.alias("Unit_Cost"),
+                    source.alias("Unit_Cost_Source"))
+    holding = F.lit(holding_rate) * F.col("Unit_Cost")
+    eoq = F.when(
+        (F.col("Annual_Demand") > 0) & (holding > 0),
+        F.sqrt(F.lit(2.0) * F.col("Annual_Demand") * F.lit(float(order_cost)) / holding),
+    )
+    sized = base.select("*", eoq.alias("EOQ"))
+    return sized.select(
+        "*",
+        F.ceil("EOQ").cast("bigint").alias("Order_Quantity"),
+        (F.col("Annual_Demand") / F.col("EOQ")).alias("Orders_Per_Year"),
+        (F.col("Annual_Demand") / F.col("EOQ") * F.lit(float(order_cost))
+         + F.col("EOQ") / F.lit(2.0) * holding).alias("Annual_Cost"),
+    )
+
+
+ORDER_QUANTITIES_SQL = """
+WITH s AS (
+  SELECT Product_ID, COUNT(*) AS n
+  FROM (SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log WHERE Kind = 'sold' AND Product_ID IS NOT NULL)
+  WHERE OccurredAt >= TIMESTAMP '2024-01-01 00:00:00' AND OccurredAt < TIMESTAMP '2024-12-31 00:00:00'
+  GROUP BY 1),
+c AS (
+  SELECT Product_ID, SUM(QuantityOrdered) AS units, SUM(QuantityOrdered * UnitCost) AS spent
+  FROM purchase_order_item
+  WHERE QuantityOrdered > 0 AND UnitCost > 0 AND PurchaseOrder_ID IN (
+    SELECT ID FROM purchase_order WHERE Status IS DISTINCT FROM 'Cancelled'
+      AND OrderDate >= TIMESTAMP '2024-01-01 00:00:00' AND OrderDate < TIMESTAMP '2024-12-31 00:00:00')
+  GROUP BY 1),
+b AS (
+  SELECT p.ID AS Product_ID, CAST(COALESCE(s.n, 0) AS DOUBLE) * 1.0::DOUBLE AS Annual_Demand,
+         CASE WHEN c.units IS NOT NULL THEN CAST(c.spent AS DOUBLE) / CAST(c.units AS DOUBLE)
+              WHEN p.Price > 0 THEN CAST(p.Price AS DOUBLE) END AS Unit_Cost,
+         CASE WHEN c.units IS NOT NULL THEN 'paid' WHEN p.Price > 0 THEN 'list' END AS Unit_Cost_Source
+  FROM (SELECT DISTINCT ON (ID) * FROM product) p
+  LEFT JOIN s ON s.Product_ID = p.ID LEFT JOIN c ON c.Product_ID = p.ID),
+e AS (
+  SELECT *, CASE WHEN Annual_Demand > 0 AND 0.25::DOUBLE * Unit_Cost > 0
+                 THEN sqrt(2.0::DOUBLE * Annual_Demand * 500.0::DOUBLE / (0.25::DOUBLE * Unit_Cost)) END AS EOQ
+  FROM b)
+SELECT *, CAST(ceil(EOQ) AS BIGINT) AS Order_Quantity, Annual_Demand / EOQ AS Orders_Per_Year,
+       Annual_Demand / EOQ * 500.0::DOUBLE + EOQ / 2.0::DOUBLE * (0.25::DOUBLE * Unit_Cost) AS Annual_Cost
+FROM e
+"""

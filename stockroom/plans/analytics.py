@@ -190,3 +190,8 @@ def sales_by_weekday_hour_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stockout_days_job(spark: SparkSession, root: str, start: str = "2023-01-01", end: str = "2025-01-01") -> DataFrame:
     return changefeed.stockout_days(load_entities(spark, root), start, end)
+
+
+def order_quantities_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00", days: int = 365,
+                         order_cost: float = 500.0, holding_rate: float = 0.25) -> DataFrame:
+    return procurement.order_quantities(load_entities(spark, root), as_of, days, order_cost, holding_rate)

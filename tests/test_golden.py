@@ -503,3 +503,32 @@ def test_stockout_days_match_a_day_by_day_replay(spark):
     month_days = {dt.date(2024, 1, 1): 31, dt.date(2024, 2, 1): 29}
     assert got == {k: (n, month_days[k[1]], 100.0 * n / month_days[k[1]]) for k, n in expected.items()}
     assert got[(600, dt.date(2024, 1, 1))][0] == 22 and got[(600, dt.date(2024, 2, 1))][0] == 14
+
+
+def test_order_quantities_follow_the_square_root_rule(spark):
+    import math
+
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [(1, ts("2024-03-01 00:00:00"), None, "Received", 1, 1),
+              (2, ts("2024-04-01 00:00:00"), None, "Cancelled", 1, 1)]
+    lines = [(1, 10, Decimal("90.00"), 600, 1), (2, 30, Decimal("110.00"), 600, 1),   # 105.00 a unit
+             (3, 10, Decimal("1.00"), 600, 2)]                                        # cancelled order
+    log = [(i, ts("2024-05-01 00:00:00") + dt.timedelta(hours=i), 2, "sold", 600, None) for i in range(1, 51)]
+    log += [(100, ts("2024-05-01 00:00:00"), 2, "sold", 201, None),
+            (100, ts("2024-05-01 00:00:00"), 2, "sold", 201, None)]                    # repeated row
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
+    got = {r.Product_ID: r for r in procurement.order_quantities(
+        t, "2024-07-01 00:00:00", days=365, order_cost=40.0, holding_rate=0.2).collect()}
+    mouse = got[600]
+    eoq = math.sqrt(2 * 50 * 40.0 / (0.2 * 105.0))
+    assert (mouse.Annual_Demand, mouse.Unit_Cost, mouse.Unit_Cost_Source) == (50.0, 105.0, "paid")
+    assert math.isclose(mouse.EOQ, eoq) and mouse.Order_Quantity == math.ceil(eoq)
+    assert math.isclose(mouse.Orders_Per_Year, 50 / eoq)
+    assert math.isclose(mouse.Annual_Cost, 50 / eoq * 40.0 + eoq / 2 * 0.2 * 105.0)
+    ssd = got[201]                                                                     # never bought: list price
+    assert (ssd.Annual_Demand, ssd.Unit_Cost, ssd.Unit_Cost_Source) == (1.0, 2100.0, "list")
+    cpu = got[1]                                                                       # no demand
+    assert cpu.EOQ is None and cpu.Order_Quantity is None and cpu.Annual_Demand == 0.0

@@ -1245,3 +1245,58 @@ SELECT *, CAST(ceil(EOQ) AS BIGINT) AS Order_Quantity, Annual_Demand / EOQ AS Or
        Annual_Demand / EOQ * 500.0::DOUBLE + EOQ / 2.0::DOUBLE * (0.25::DOUBLE * Unit_Cost) AS Annual_Cost
 FROM e
 """
+
+
+def cash_flow_monthly(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Money in from the tills against money out for received stock, per month.
+
+    Sales_In sums the month's receipts (repeated copies counted once, refunds
+    netted, NULL amounts skipped); Purchases_Out sums the exact line values
+    of orders with status 'Received' by the month of their ArrivalDate;
+    Net = Sales_In - Purchases_Out and Cumulative_Net its running total
+    from the first month. A month with only one side shows 0 for the other.
+
+    Both sides are summed per month with map-side combining; the running
+    total is a window over one row per month.
+    """
+    r = t["sale_receipt"].dropDuplicates(["ID"])
+    sales = r.groupBy(F.trunc(F.col("SoldAt").cast("date"), "month").alias("s_month")).agg(
+        F.sum("Amount").alias("sales")
+    )
+    po = t["purchase_order"].where(
+        (F.col("Status") == F.lit(ORDER_RECEIVED)) & F.col("ArrivalDate").isNotNull()
+    ).select(F.col("ID").alias("o_id"), F.trunc(F.col("ArrivalDate"), "month").alias("p_month"))
+    li = t["purchase_order_item"]
+    bought = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy("p_month").agg(F.sum(line_value()).alias("bought"))
+    )
+    j = sales.join(bought, sales.s_month == bought.p_month, "full").where(
+        F.col("s_month").isNotNull() | F.col("p_month").isNotNull()
+    )
+    sales_in = F.coalesce(F.col("sales"), F.lit(0)).cast(MONEY_SUM)
+    out = F.coalesce(F.col("bought"), F.lit(0)).cast(MONEY_SUM)
+    monthly = j.select(
+        F.coalesce(F.col("s_month"), F.col("p_month")).alias("Month"),
+        sales_in.alias("Sales_In"), out.alias("Purchases_Out"), (sales_in - out).cast(MONEY_SUM).alias("Net"),
+    )
+    running = Window.orderBy("Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select("*", F.sum("Net").over(running).cast(MONEY_SUM).alias("Cumulative_Net"))
+
+
+CASH_FLOW_MONTHLY_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', SoldAt) AS DATE) AS Month, SUM(Amount) AS sales
+  FROM (SELECT DISTINCT ON (ID) * FROM sale_receipt) WHERE SoldAt IS NOT NULL GROUP BY 1),
+b AS (
+  SELECT CAST(date_trunc('month', o.ArrivalDate) AS DATE) AS Month, SUM(i.QuantityOrdered * i.UnitCost) AS bought
+  FROM purchase_order_item i JOIN purchase_order o ON o.ID = i.PurchaseOrder_ID
+  WHERE o.Status = 'Received' AND o.ArrivalDate IS NOT NULL GROUP BY 1),
+m AS (
+  SELECT COALESCE(s.Month, b.Month) AS Month, CAST(COALESCE(s.sales, 0) AS DECIMAL(38,2)) AS Sales_In,
+         CAST(COALESCE(b.bought, 0) AS DECIMAL(38,2)) AS Purchases_Out
+  FROM s FULL JOIN b ON s.Month = b.Month)
+SELECT Month, Sales_In, Purchases_Out, CAST(Sales_In - Purchases_Out AS DECIMAL(38,2)) AS Net,
+       CAST(SUM(Sales_In - Purchases_Out) OVER (ORDER BY Month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS Cumulative_Net
+FROM m
+"""

@@ -195,3 +195,7 @@ def stockout_days_job(spark: SparkSession, root: str, start: str = "2023-01-01",
 def order_quantities_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00", days: int = 365,
                          order_cost: float = 500.0, holding_rate: float = 0.25) -> DataFrame:
     return procurement.order_quantities(load_entities(spark, root), as_of, days, order_cost, holding_rate)
+
+
+def cash_flow_monthly_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.cash_flow_monthly(load_entities(spark, root))

@@ -532,3 +532,31 @@ def test_order_quantities_follow_the_square_root_rule(spark):
     assert (ssd.Annual_Demand, ssd.Unit_Cost, ssd.Unit_Cost_Source) == (1.0, 2100.0, "list")
     cpu = got[1]                                                                       # no demand
     assert cpu.EOQ is None and cpu.Order_Quantity is None and cpu.Annual_Demand == 0.0
+
+
+def test_cash_flow_sets_till_income_against_received_stock(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    receipts = [
+        (1, ts("2024-01-05 10:00:00"), Decimal("500.00")),
+        (1, ts("2024-01-05 10:00:00"), Decimal("500.00")),                     # repeated row
+        (2, ts("2024-01-31 23:59:59"), Decimal("-50.00")),                     # refund
+        (3, ts("2024-03-02 00:00:00"), None),
+    ]
+    orders = [
+        (1, ts("2024-01-02 00:00:00"), day("2024-02-10"), "Received", 1, 1),
+        (2, ts("2024-01-02 00:00:00"), day("2024-01-20"), "Ordered", 1, 1),     # not received yet
+        (3, ts("2024-01-02 00:00:00"), None, "Received", 1, 1),                 # no arrival date
+    ]
+    lines = [(1, 3, Decimal("100.00"), 600, 1), (2, 1, Decimal("0.50"), 1, 1), (3, 9, Decimal("9.00"), 1, 2),
+             (4, 9, Decimal("9.00"), 1, 3)]
+    t = golden_tables(spark, sale_receipt=receipts, purchase_order=orders, purchase_order_item=lines)
+    got = {r.Month: (r.Sales_In, r.Purchases_Out, r.Net, r.Cumulative_Net)
+           for r in procurement.cash_flow_monthly(t).collect()}
+    assert got == {
+        day("2024-01-01"): (Decimal("450.00"), Decimal("0.00"), Decimal("450.00"), Decimal("450.00")),
+        day("2024-02-01"): (Decimal("0.00"), Decimal("300.50"), Decimal("-300.50"), Decimal("149.50")),
+        day("2024-03-01"): (Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), Decimal("149.50")),
+    }

@@ -31,6 +31,7 @@ JOBS = [
     analytics.stock_cover_days_job, analytics.sell_through_rate_job, analytics.reorder_points_job,
     analytics.cheapest_supplier_savings_job, analytics.sales_by_weekday_hour_job,
     analytics.stockout_days_job, analytics.order_quantities_job,
+    analytics.cash_flow_monthly_job,
 ]
 
 

@@ -1300,3 +1300,72 @@ SELECT Month, Sales_In, Purchases_Out, CAST(Sales_In - Purchases_Out AS DECIMAL(
        CAST(SUM(Sales_In - Purchases_Out) OVER (ORDER BY Month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS Cumulative_Net
 FROM m
 """
+
+
+def xyz_classification(t: Mapping[str, DataFrame], as_of: dt.date | str, months: int = 12,
+                       x_cv: float = 0.5, y_cv: float = 1.0) -> DataFrame:
+    """XYZ analysis of the catalog by how steady monthly demand is.
+
+    Demand is the product's distinct 'sold' transactions per calendar month
+    over the ``months`` whole months before the month of ``as_of``, months
+    without a sale counted as zero. Monthly_Mean and Monthly_Std (population
+    deviation) give CV = Monthly_Std / Monthly_Mean; Class is X when CV <=
+    ``x_cv`` (steady), Y when CV <= ``y_cv``, else Z (erratic), and NULL for
+    products without sales. Read beside the ABC classes: AX products suit
+    tight automatic reordering, CZ products order-on-demand.
+
+    Sales are counted per (product, month) with map-side combining, then
+    reduced to a count and a sum of squares per product, so zero months
+    never materialise and the best seller is one row per task and month.
+    """
+    end = as_date(as_of).replace(day=1)
+    back = end.year * 12 + end.month - 1 - months
+    start = dt.date(back // 12, back % 12 + 1, 1)
+    # Bounds on OccurredAt itself, so the filter reaches the Parquet scan.
+    per_month = (
+        _sold_transactions(t)
+        .where((F.col("OccurredAt") >= ntz_literal(start)) & (F.col("OccurredAt") < ntz_literal(end)))
+        .groupBy("Product_ID", F.trunc(F.col("OccurredAt").cast("date"), "month").alias("m"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    demand = per_month.groupBy(F.col("Product_ID").alias("d_product")).agg(
+        F.count(F.lit(1)).alias("k"), F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("q")
+    )
+    catalog = t["product"].select(F.col("ID").alias("Product_ID")).distinct()
+    j = catalog.join(demand, catalog.Product_ID == demand.d_product, "left")
+    n = F.lit(float(months))
+    mean = F.coalesce(F.col("s"), F.lit(0)).cast("double") / n
+    var = F.coalesce(F.col("q"), F.lit(0)).cast("double") / n - mean * mean
+    stats = j.select(
+        "Product_ID", F.coalesce(F.col("k"), F.lit(0)).cast("bigint").alias("Months_With_Sales"),
+        mean.alias("Monthly_Mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("Monthly_Std"),
+    )
+    cv = F.when(F.col("Monthly_Mean") > 0, F.col("Monthly_Std") / F.col("Monthly_Mean"))
+    with_cv = stats.select("*", cv.alias("CV"))
+    cls = (
+        F.when(F.col("CV") <= F.lit(x_cv), F.lit("X"))
+        .when(F.col("CV") <= F.lit(y_cv), F.lit("Y"))
+        .when(F.col("CV").isNotNull(), F.lit("Z"))
+    )
+    return with_cv.select("*", cls.alias("Class"))
+
+
+XYZ_CLASSIFICATION_SQL = """
+WITH pm AS (
+  SELECT Product_ID, CAST(date_trunc('month', OccurredAt) AS DATE) AS m, COUNT(*) AS c
+  FROM (SELECT DISTINCT ID, OccurredAt, Product_ID FROM activity_log WHERE Kind = 'sold' AND Product_ID IS NOT NULL)
+  WHERE CAST(date_trunc('month', OccurredAt) AS DATE) >= DATE '2024-01-01'
+    AND CAST(date_trunc('month', OccurredAt) AS DATE) < DATE '2025-01-01'
+  GROUP BY 1, 2),
+d AS (SELECT Product_ID, COUNT(*) AS k, SUM(c) AS s, SUM(c * c) AS q FROM pm GROUP BY 1),
+st AS (
+  SELECT p.ID AS Product_ID, CAST(COALESCE(d.k, 0) AS BIGINT) AS Months_With_Sales,
+         CAST(COALESCE(d.s, 0) AS DOUBLE) / 12.0 AS Monthly_Mean,
+         sqrt(GREATEST(CAST(COALESCE(d.q, 0) AS DOUBLE) / 12.0
+                       - (CAST(COALESCE(d.s, 0) AS DOUBLE) / 12.0) * (CAST(COALESCE(d.s, 0) AS DOUBLE) / 12.0), 0.0))
+           AS Monthly_Std
+  FROM (SELECT DISTINCT ID FROM product) p LEFT JOIN d ON d.Product_ID = p.ID),
+c AS (SELECT *, CASE WHEN Monthly_Mean > 0 THEN Monthly_Std / Monthly_Mean END AS CV FROM st)
+SELECT *, CASE WHEN CV <= 0.5 THEN 'X' WHEN CV <= 1.0 THEN 'Y' WHEN CV IS NOT NULL THEN 'Z' END AS Class
+FROM c
+"""

@@ -199,3 +199,7 @@ def order_quantities_job(spark: SparkSession, root: str, as_of: str = "2024-12-3
 
 def cash_flow_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement.cash_flow_monthly(load_entities(spark, root))
+
+
+def xyz_classification_job(spark: SparkSession, root: str, as_of: str = "2025-01-01", months: int = 12) -> DataFrame:
+    return procurement.xyz_classification(load_entities(spark, root), as_of, months)

@@ -560,3 +560,35 @@ def test_cash_flow_sets_till_income_against_received_stock(spark):
         day("2024-02-01"): (Decimal("0.00"), Decimal("300.50"), Decimal("-300.50"), Decimal("149.50")),
         day("2024-03-01"): (Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), Decimal("149.50")),
     }
+
+
+def test_xyz_classes_by_monthly_demand_variation(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    per_month = {
+        600: [2] * 12,                      # steady: CV 0
+        1: [1, 3] * 6,                      # mean 2, deviation 1: CV 0.5, still X
+        550: [2, 0] * 6,                    # mean 1, deviation 1: CV 1.0, still Y
+        201: [12] + [0] * 11,               # one burst: CV √11
+    }
+    log, next_id = [], 1
+    for product, counts in per_month.items():
+        for month, count in enumerate(counts, start=1):
+            for k in range(count):
+                log.append((next_id, ts(f"2024-{month:02d}-01 00:00:00") + dt.timedelta(hours=k), 2, "sold", product, None))
+                next_id += 1
+    log += [
+        (1, ts("2024-01-01 00:00:00"), 2, "sold", 600, None),                   # repeated row
+        (900, ts("2023-12-31 23:59:59"), 2, "sold", 600, None),                 # before the window
+        (901, ts("2025-01-01 00:00:00"), 2, "sold", 600, None),                 # after it
+    ]
+    t = golden_tables(spark, activity_log=log)
+    got = {r.Product_ID: (r.Months_With_Sales, r.Monthly_Mean, r.CV, r.Class)
+           for r in procurement.xyz_classification(t, "2025-01-01", months=12).collect()}
+    assert got[600] == (12, 2.0, 0.0, "X")
+    assert got[1][:2] == (12, 2.0) and abs(got[1][2] - 0.5) < 1e-12 and got[1][3] == "X"
+    assert got[550][:2] == (6, 1.0) and abs(got[550][2] - 1.0) < 1e-12 and got[550][3] == "Y"
+    assert got[201][:2] == (1, 1.0) and abs(got[201][2] - 11 ** 0.5) < 1e-12 and got[201][3] == "Z"
+    assert got[601] == (0, 0.0, None, None) and got[1234] == (0, 0.0, None, None)

@@ -31,7 +31,7 @@ JOBS = [
     analytics.stock_cover_days_job, analytics.sell_through_rate_job, analytics.reorder_points_job,
     analytics.cheapest_supplier_savings_job, analytics.sales_by_weekday_hour_job,
     analytics.stockout_days_job, analytics.order_quantities_job,
-    analytics.cash_flow_monthly_job,
+    analytics.cash_flow_monthly_job, analytics.xyz_classification_job,
 ]
 
 
@@ -63,3 +63,10 @@ def test_sales_window_reaches_the_activity_scan(spark, root):
     p = df._jdf.queryExecution().explainString(mode)
     assert "EqualTo(Kind,sold)" in p
     assert "GreaterThanOrEqual(OccurredAt,2024-10-02T00:00)" in p and "LessThan(OccurredAt,2024-12-31T00:00)" in p
+
+
+def test_month_window_reaches_the_activity_scan(spark, root):
+    df = analytics.xyz_classification_job(spark, root)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    p = df._jdf.queryExecution().explainString(mode)
+    assert "GreaterThanOrEqual(OccurredAt,2024-01-01T00:00)" in p and "LessThan(OccurredAt,2025-01-01T00:00)" in p

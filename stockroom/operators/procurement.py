@@ -1369,3 +1369,66 @@ c AS (SELECT *, CASE WHEN Monthly_Mean > 0 THEN Monthly_Std / Monthly_Mean END A
 SELECT *, CASE WHEN CV <= 0.5 THEN 'X' WHEN CV <= 1.0 THEN 'Y' WHEN CV IS NOT NULL THEN 'Z' END AS Class
 FROM c
 """
+
+
+def purchase_price_index(t: Mapping[str, DataFrame], base_year: int = 2023) -> DataFrame:
+    """Monthly purchase price index per category on a fixed basket (Laspeyres).
+
+    Over lines of orders that are not cancelled and are dated, with positive
+    quantity and unit cost: each product's base price p0 and quantity q0 are
+    its unit-weighted average cost and units in ``base_year``; its price in
+    a month is that month's unit-weighted average cost. For each category
+    and month, Index = 100 × Σ p × q0 / Σ p0 × q0 over the category's
+    products bought both in the base year and in the month (Products counts
+    them). The basket stays fixed, so the index moves with prices only, not
+    with what was bought; above 100 the category costs more than in the
+    base year.
+
+    Lines are summed per (product, month) with map-side combining, so the
+    best seller reaches the join with its base as one row per month.
+    """
+    po = t["purchase_order"].where(not_cancelled() & F.col("OrderDate").isNotNull()).select(
+        F.col("ID").alias("o_id"), F.trunc(F.col("OrderDate").cast("date"), "month").alias("Month")
+    )
+    li = t["purchase_order_item"].where((F.col("QuantityOrdered") > 0) & (F.col("UnitCost") > 0))
+    monthly = (
+        li.join(po, li.PurchaseOrder_ID == po.o_id, "inner")
+        .groupBy("Product_ID", "Month")
+        .agg(F.sum("QuantityOrdered").alias("units"), F.sum(line_value()).alias("paid"))
+    )
+    base = (
+        monthly.where(F.year("Month") == F.lit(base_year))
+        .groupBy(F.col("Product_ID").alias("b_product"))
+        .agg(F.sum("units").alias("q0"), F.sum("paid").alias("paid0"))
+    )
+    p = t["product"].dropDuplicates(["ID"]).select(F.col("ID").alias("p_id"), "Category_ID")
+    priced = (
+        monthly.join(base, monthly.Product_ID == base.b_product, "inner")
+        .join(p, monthly.Product_ID == p.p_id, "inner")
+        .select(
+            "Category_ID", "Month", "Product_ID",
+            (F.col("paid").cast("double") / F.col("units").cast("double") * F.col("q0").cast("double")).alias("cur_value"),
+            F.col("paid0").cast("double").alias("base_value"),
+        )
+    )
+    return priced.groupBy("Category_ID", "Month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Products"),
+        (F.lit(100.0) * F.sum("cur_value") / F.sum("base_value")).alias("Index"),
+    )
+
+
+PURCHASE_PRICE_INDEX_SQL = """
+WITH m AS (
+  SELECT i.Product_ID, CAST(date_trunc('month', o.OrderDate) AS DATE) AS Month,
+         SUM(i.QuantityOrdered) AS units, SUM(i.QuantityOrdered * i.UnitCost) AS paid
+  FROM purchase_order_item i JOIN purchase_order o ON o.ID = i.PurchaseOrder_ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' AND o.OrderDate IS NOT NULL AND i.QuantityOrdered > 0 AND i.UnitCost > 0
+  GROUP BY 1, 2),
+b AS (SELECT Product_ID, SUM(units) AS q0, SUM(paid) AS paid0 FROM m WHERE year(Month) = 2023 GROUP BY 1),
+x AS (
+  SELECT p.Category_ID, m.Month,
+         CAST(m.paid AS DOUBLE) / CAST(m.units AS DOUBLE) * CAST(b.q0 AS DOUBLE) AS cur_value, CAST(b.paid0 AS DOUBLE) AS base_value
+  FROM m JOIN b ON b.Product_ID = m.Product_ID JOIN (SELECT DISTINCT ON (ID) * FROM product) p ON p.ID = m.Product_ID)
+SELECT Category_ID, Month, CAST(COUNT(*) AS BIGINT) AS Products, 100.0 * SUM(cur_value) / SUM(base_value) AS Index
+FROM x GROUP BY 1, 2
+"""

@@ -203,3 +203,7 @@ def cash_flow_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 
 def xyz_classification_job(spark: SparkSession, root: str, as_of: str = "2025-01-01", months: int = 12) -> DataFrame:
     return procurement.xyz_classification(load_entities(spark, root), as_of, months)
+
+
+def purchase_price_index_job(spark: SparkSession, root: str, base_year: int = 2023) -> DataFrame:
+    return procurement.purchase_price_index(load_entities(spark, root), base_year)

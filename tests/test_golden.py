@@ -592,3 +592,32 @@ def test_xyz_classes_by_monthly_demand_variation(spark):
     assert got[550][:2] == (6, 1.0) and abs(got[550][2] - 1.0) < 1e-12 and got[550][3] == "Y"
     assert got[201][:2] == (1, 1.0) and abs(got[201][2] - 11 ** 0.5) < 1e-12 and got[201][3] == "Z"
     assert got[601] == (0, 0.0, None, None) and got[1234] == (0, 0.0, None, None)
+
+
+def test_purchase_price_index_keeps_the_base_year_basket(spark):
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    orders = [
+        (1, ts("2023-06-01 00:00:00"), None, "Received", 1, 1),
+        (2, ts("2023-07-01 00:00:00"), None, "Received", 1, 1),
+        (3, ts("2024-01-15 00:00:00"), None, "Ordered", 1, 1),
+        (4, ts("2024-02-15 00:00:00"), None, "Received", 1, 1),
+        (5, ts("2024-02-16 00:00:00"), None, "Cancelled", 1, 1),
+    ]
+    lines = [
+        (1, 10, Decimal("100.00"), 600, 1), (2, 20, Decimal("5.00"), 601, 2),      # base: 600 at 100, 601 at 5
+        (3, 3, Decimal("110.00"), 600, 3), (4, 100, Decimal("6.00"), 601, 3),
+        (5, 1, Decimal("0.00"), 601, 3),                                          # breaks the range rule
+        (6, 2, Decimal("90.00"), 600, 4), (7, 4, Decimal("300.00"), 1234, 4),      # 1234 has no base
+        (8, 5, Decimal("1.00"), 600, 5),                                          # cancelled
+    ]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines)
+    got = {(r.Category_ID, r.Month): (r.Products, r.Index)
+           for r in procurement.purchase_price_index(t, base_year=2023).collect()}
+    assert set(got) == {(4, day("2023-06-01")), (4, day("2023-07-01")), (4, day("2024-01-01")), (4, day("2024-02-01"))}
+    assert got[(4, day("2023-06-01"))] == (1, 100.0) and got[(4, day("2023-07-01"))] == (1, 100.0)
+    products, index = got[(4, day("2024-01-01"))]
+    assert products == 2 and abs(index - 100.0 * (110 * 10 + 6 * 20) / (100 * 10 + 5 * 20)) < 1e-9
+    assert got[(4, day("2024-02-01"))] == (1, 90.0)

@@ -1432,3 +1432,67 @@ x AS (
 SELECT Category_ID, Month, CAST(COUNT(*) AS BIGINT) AS Products, 100.0 * SUM(cur_value) / SUM(base_value) AS Index
 FROM x GROUP BY 1, 2
 """
+
+
+def lead_time_distribution(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Spread of delivery lead times per supplier.
+
+    Over received orders with both dates whose arrival is not before the
+    order date: Orders, Mean_Days, Std_Days (population deviation) and the
+    exact nearest-rank percentiles P50_Days and P90_Days (the smallest lead
+    time that at least half, or nine in ten, of the supplier's orders do not
+    exceed), and Max_Days. Planners size safety stock on the upper
+    percentiles, not on the mean.
+
+    Orders are counted per (supplier, lead days) with map-side combining;
+    the percentile window runs over a supplier's distinct lead times, not
+    over its orders, so a supplier with a third of all orders costs no more
+    than any other.
+    """
+    d = _received(t["purchase_order"]).select("Supplier_ID", _lead_days().alias("d")).where(F.col("d") >= 0)
+    counts = d.groupBy("Supplier_ID", "d").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("Supplier_ID").orderBy("d")
+    totals = Window.partitionBy("Supplier_ID")
+    ranked = counts.select(
+        "Supplier_ID", "d", "c",
+        F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("c").over(totals).alias("n"),
+    )
+
+    def rank_at(pct: int) -> Column:
+        # Nearest rank ceil(pct/100 × n) in integer arithmetic.
+        return F.expr(f"(n * {pct} + 99) div 100")
+
+    return ranked.groupBy("Supplier_ID").agg(
+        F.sum("c").cast("bigint").alias("Orders"),
+        (F.sum(F.col("c") * F.col("d")).cast("double") / F.sum("c").cast("double")).alias("Mean_Days"),
+        F.sqrt(F.greatest(
+            F.sum(F.col("c") * F.col("d") * F.col("d")).cast("double") / F.sum("c").cast("double")
+            - F.pow(F.sum(F.col("c") * F.col("d")).cast("double") / F.sum("c").cast("double"), 2),
+            F.lit(0.0),
+        )).alias("Std_Days"),
+        F.min(F.when(F.col("cum") >= rank_at(50), F.col("d"))).cast("int").alias("P50_Days"),
+        F.min(F.when(F.col("cum") >= rank_at(90), F.col("d"))).cast("int").alias("P90_Days"),
+        F.max("d").cast("int").alias("Max_Days"),
+    )
+
+
+LEAD_TIME_DISTRIBUTION_SQL = """
+WITH d AS (
+  SELECT Supplier_ID, ArrivalDate - CAST(OrderDate AS DATE) AS d FROM purchase_order
+  WHERE Status = 'Received' AND OrderDate IS NOT NULL AND ArrivalDate IS NOT NULL
+    AND ArrivalDate - CAST(OrderDate AS DATE) >= 0),
+c AS (SELECT Supplier_ID, d, COUNT(*) AS c FROM d GROUP BY 1, 2),
+r AS (
+  SELECT *, SUM(c) OVER (PARTITION BY Supplier_ID ORDER BY d ROWS UNBOUNDED PRECEDING) AS cum,
+         SUM(c) OVER (PARTITION BY Supplier_ID) AS n
+  FROM c)
+SELECT Supplier_ID, CAST(SUM(c) AS BIGINT) AS Orders,
+       CAST(SUM(c * d) AS DOUBLE) / CAST(SUM(c) AS DOUBLE) AS Mean_Days,
+       sqrt(GREATEST(CAST(SUM(c * d * d) AS DOUBLE) / CAST(SUM(c) AS DOUBLE)
+                     - pow(CAST(SUM(c * d) AS DOUBLE) / CAST(SUM(c) AS DOUBLE), 2), 0.0)) AS Std_Days,
+       CAST(MIN(d) FILTER (WHERE cum >= (n * 50 + 99) // 100) AS INTEGER) AS P50_Days,
+       CAST(MIN(d) FILTER (WHERE cum >= (n * 90 + 99) // 100) AS INTEGER) AS P90_Days,
+       CAST(MAX(d) AS INTEGER) AS Max_Days
+FROM r GROUP BY 1
+"""

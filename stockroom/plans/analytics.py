@@ -207,3 +207,7 @@ def xyz_classification_job(spark: SparkSession, root: str, as_of: str = "2025-01
 
 def purchase_price_index_job(spark: SparkSession, root: str, base_year: int = 2023) -> DataFrame:
     return procurement.purchase_price_index(load_entities(spark, root), base_year)
+
+
+def lead_time_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.lead_time_distribution(load_entities(spark, root))

@@ -621,3 +621,37 @@ def test_purchase_price_index_keeps_the_base_year_basket(spark):
     products, index = got[(4, day("2024-01-01"))]
     assert products == 2 and abs(index - 100.0 * (110 * 10 + 6 * 20) / (100 * 10 + 5 * 20)) < 1e-9
     assert got[(4, day("2024-02-01"))] == (1, 90.0)
+
+
+def test_lead_time_distribution_uses_nearest_rank_percentiles(spark):
+    import math
+    import statistics
+
+    from tests.fixtures import ts
+
+    from stockroom.operators import procurement
+
+    leads = {1: [1, 2, 2, 3, 10], 2: [4, 4], 3: [0, 7, 7, 9, 12, 12, 15, 20, 21, 30, 31]}
+    orders, next_id = [], 1
+    for supplier, days in leads.items():
+        for d in days:
+            orders.append((next_id, ts("2024-03-01 10:00:00"), day("2024-03-01") + dt.timedelta(days=d),
+                           "Received", supplier, 1))
+            next_id += 1
+    orders += [
+        (100, ts("2024-03-05 00:00:00"), day("2024-03-01"), "Received", 1, 1),      # arrives before it is ordered
+        (101, ts("2024-03-01 00:00:00"), day("2024-09-01"), "Ordered", 1, 1),       # not received
+        (102, ts("2024-03-01 00:00:00"), None, "Received", 2, 1),
+    ]
+    t = golden_tables(spark, purchase_order=orders)
+    got = {r.Supplier_ID: r for r in procurement.lead_time_distribution(t).collect()}
+    assert set(got) == set(leads)
+    for supplier, days in leads.items():
+        ordered = sorted(days)
+        row = got[supplier]
+        assert row.Orders == len(days) and row.Max_Days == max(days)
+        assert math.isclose(row.Mean_Days, statistics.fmean(days))
+        assert math.isclose(row.Std_Days, statistics.pstdev(days), abs_tol=1e-12)
+        assert row.P50_Days == ordered[math.ceil(0.5 * len(days)) - 1]
+        assert row.P90_Days == ordered[math.ceil(0.9 * len(days)) - 1]
+    assert (got[1].P50_Days, got[1].P90_Days) == (2, 10)

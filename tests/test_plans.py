@@ -32,7 +32,7 @@ JOBS = [
     analytics.cheapest_supplier_savings_job, analytics.sales_by_weekday_hour_job,
     analytics.stockout_days_job, analytics.order_quantities_job,
     analytics.cash_flow_monthly_job, analytics.xyz_classification_job,
-    analytics.purchase_price_index_job,
+    analytics.purchase_price_index_job, analytics.lead_time_distribution_job,
 ]
 
 

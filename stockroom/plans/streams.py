@@ -57,6 +57,12 @@ def activity_sliding_counts_job(spark: SparkSession, root: str, out: str | None
     return events.current(spark, events.sliding_counts_table(f"{target}/counts"))
 
 
+def daily_demand_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = (out or run_dir(spark, "daily_demand_stream")).rstrip("/")
+    _await([events.start_daily_demand(spark, root, f"{target}/demand", f"{target}/checkpoint")])
+    return events.current(spark, events.daily_demand_table(f"{target}/demand"))
+
+
 def access_role_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "access_role_stream")).rstrip("/")
     accounts = load_entities(spark, root)

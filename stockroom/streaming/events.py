@@ -46,6 +46,13 @@ SLIDING_SCHEMA = T.StructType([
 ])
 
 
+DAILY_DEMAND_SCHEMA = T.StructType([
+    T.StructField("Product_ID", T.LongType()),
+    T.StructField("Day", T.DateType()),
+    T.StructField("Sold", T.LongType()),
+])
+
+
 def hourly_sales_table(out: str) -> VersionedTable:
     return VersionedTable(out, HOURLY_SALES_SCHEMA, ["Window_Start"])
 
@@ -54,6 +61,10 @@ def sliding_counts_table(out: str) -> VersionedTable:
     return VersionedTable(out, SLIDING_SCHEMA, ["Kind", "Window_Start"])
 
 
+def daily_demand_table(out: str) -> VersionedTable:
+    return VersionedTable(out, DAILY_DEMAND_SCHEMA, ["Product_ID", "Day"])
+
+
 def sessions_table(out: str) -> VersionedTable:
     return VersionedTable(out, SESSION_SCHEMA, ["User_ID"])
 
@@ -104,6 +115,28 @@ def start_sliding_counts(spark: SparkSession, root: str, out: str, checkpoint: s
     return _start(agg, upsert_batch(sliding_counts_table(out)), checkpoint, available_now)
 
 
+def start_daily_demand(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Sold transactions per product and UTC day, kept in ``out``.
+
+    The daily demand that reorder points and stock cover read, kept current
+    as the transaction log arrives. Only 'sold' rows with a product enter
+    the de-duplication state; repeated deliveries count once and rows up to
+    the late tolerance still update their day.
+    """
+    s = (
+        table_stream(spark, root, "activity_log", max_files_per_trigger)
+        .where((F.col("Kind") == F.lit("sold")) & F.col("Product_ID").isNotNull())
+        .withColumn("_t", to_instant(spark, "OccurredAt"))
+        .withWatermark("_t", LATE_TOLERANCE)
+        .dropDuplicates(["ID", "_t"])
+    )
+    agg = s.groupBy("Product_ID", F.window("_t", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("Sold")).select(
+        "Product_ID", to_wall_clock(spark, "w.start").cast("date").alias("Day"), F.col("Sold").cast("bigint")
+    )
+    return _start(agg, upsert_batch(daily_demand_table(out)), checkpoint, available_now)
+
+
 def _gap():
     return F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
 
@@ -227,3 +260,9 @@ SELECT User_ID, MIN(OccurredAt) AS Session_Start, MAX(OccurredAt) + INTERVAL 30
        CAST(COUNT(*) AS BIGINT) AS Events
 FROM s GROUP BY User_ID, sid
 """
+
+DAILY_DEMAND_SQL = """
+SELECT Product_ID, CAST(OccurredAt AS DATE) AS Day, CAST(COUNT(*) AS BIGINT) AS Sold
+FROM (SELECT DISTINCT ON (ID) * FROM activity_log) WHERE Kind = 'sold' AND Product_ID IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -190,3 +190,25 @@ def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
     lone = VersionedTable(str(tmp_path / "u"), schema, ["ID"], buckets=1)
     lone.commit(spark, 0, emptied, [0])
     assert lone.read(spark, initial=start).count() == 0
+
+
+def test_daily_demand_counts_late_and_repeated_sales(spark, tmp_path):
+    root, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    base = dt.datetime(2024, 5, 1, 23, 30)
+    batches = [
+        [(1, base, 1, "sold", 600, None), (2, base + dt.timedelta(hours=1), 1, "sold", 600, None),
+         (3, base, 1, "stock_added", 600, None), (4, base, 1, "sold", None, None)],
+        [(2, base + dt.timedelta(hours=1), 1, "sold", 600, None),                # delivered twice
+         (5, base + dt.timedelta(days=30), 1, "sold", 201, None)],
+        [(6, base + dt.timedelta(minutes=10), 1, "sold", 600, None)],            # 30 days late
+    ]
+    for rows in batches:
+        drop(spark, root, "activity_log", rows)
+        run(events.start_daily_demand(spark, root, out, cp, max_files_per_trigger=1))
+    expected = defaultdict(int)
+    for _, at, _, kind, product, _ in {r[0]: r for rows in batches for r in rows}.values():
+        if kind == "sold" and product is not None:
+            expected[(product, at.date())] += 1
+    got = {(r.Product_ID, r.Day): r.Sold for r in events.current(spark, events.daily_demand_table(out)).collect()}
+    assert got == dict(expected)
+    assert got[(600, dt.date(2024, 5, 1))] == 2 and got[(600, dt.date(2024, 5, 2))] == 1

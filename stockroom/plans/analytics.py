@@ -15,6 +15,7 @@ from stockroom.operators import (
     approx,
     changefeed,
     models,
+    planning,
     procurement,
     resolution,
 )
@@ -171,12 +172,12 @@ def stock_cover_days_job(spark: SparkSession, root: str, as_of: str = "2024-12-3
 
 
 def sell_through_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    return procurement.sell_through_rate(load_entities(spark, root))
+    return planning.sell_through_rate(load_entities(spark, root))
 
 
 def reorder_points_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
                        window_days: int = 90, service_level: float = 0.95) -> DataFrame:
-    return procurement.reorder_points(load_entities(spark, root), as_of, window_days, service_level)
+    return planning.reorder_points(load_entities(spark, root), as_of, window_days, service_level)
 
 
 def cheapest_supplier_savings_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
@@ -194,7 +195,7 @@ def stockout_days_job(spark: SparkSession, root: str, start: str = "2023-01-01",
 
 def order_quantities_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00", days: int = 365,
                          order_cost: float = 500.0, holding_rate: float = 0.25) -> DataFrame:
-    return procurement.order_quantities(load_entities(spark, root), as_of, days, order_cost, holding_rate)
+    return planning.order_quantities(load_entities(spark, root), as_of, days, order_cost, holding_rate)
 
 
 def cash_flow_monthly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +203,7 @@ def cash_flow_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def xyz_classification_job(spark: SparkSession, root: str, as_of: str = "2025-01-01", months: int = 12) -> DataFrame:
-    return procurement.xyz_classification(load_entities(spark, root), as_of, months)
+    return planning.xyz_classification(load_entities(spark, root), as_of, months)
 
 
 def purchase_price_index_job(spark: SparkSession, root: str, base_year: int = 2023) -> DataFrame:
@@ -210,4 +211,4 @@ def purchase_price_index_job(spark: SparkSession, root: str, base_year: int = 20
 
 
 def lead_time_distribution_job(spark: SparkSession, root: str) -> DataFrame:
-    return procurement.lead_time_distribution(load_entities(spark, root))
+    return planning.lead_time_distribution(load_entities(spark, root))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockroom.operators import dashboard, lookups, maintenance, reports
+from stockroom.operators import dashboard, lookups, maintenance, planning, reports
 from tests.fixtures import AS_OF, day, golden_tables
 
 
@@ -311,8 +311,6 @@ def test_stock_cover_days_at_the_recent_sales_rate(spark):
 def test_sell_through_rate_sets_receipts_against_sales(spark):
     from tests.fixtures import ts
 
-    from stockroom.operators import procurement
-
     orders = [
         (1, ts("2024-01-20 00:00:00"), day("2024-02-05"), "Received", 1, 1),
         (2, ts("2024-01-20 00:00:00"), None, "Received", 1, 1),                  # no arrival date
@@ -335,7 +333,7 @@ def test_sell_through_rate_sets_receipts_against_sales(spark):
     ]
     t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
     got = {(r.Product_ID, r.Month): (r.Received_Units, r.Sold, r.Sell_Through_Pct)
-           for r in procurement.sell_through_rate(t).collect()}
+           for r in planning.sell_through_rate(t).collect()}
     assert got == {
         (600, day("2024-02-01")): (4, 2, 50.0),
         (1, day("2024-02-01")): (10, 0, 0.0),
@@ -350,8 +348,6 @@ def test_reorder_points_match_a_day_by_day_computation(spark):
 
     from tests.fixtures import ts
 
-    from stockroom.operators import procurement
-
     orders = [
         (1, ts("2024-05-01 10:00:00"), day("2024-05-05"), "Received", 1, 1),   # 4 days
         (2, ts("2024-05-10 00:00:00"), day("2024-05-16"), "Received", 1, 1),   # 6 days
@@ -378,7 +374,7 @@ def test_reorder_points_match_a_day_by_day_computation(spark):
         (91, ts("2024-06-20 23:59:59"), 2, "sold", 600, None),                 # before the window
     ]
     t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
-    got = {r.Product_ID: r for r in procurement.reorder_points(t, "2024-07-01 00:00:00", window_days=10).collect()}
+    got = {r.Product_ID: r for r in planning.reorder_points(t, "2024-07-01 00:00:00", window_days=10).collect()}
 
     z = statistics.NormalDist().inv_cdf(0.95)
     window = [dt.date(2024, 6, 21) + dt.timedelta(days=i) for i in range(10)]
@@ -510,8 +506,6 @@ def test_order_quantities_follow_the_square_root_rule(spark):
 
     from tests.fixtures import ts
 
-    from stockroom.operators import procurement
-
     orders = [(1, ts("2024-03-01 00:00:00"), None, "Received", 1, 1),
               (2, ts("2024-04-01 00:00:00"), None, "Cancelled", 1, 1)]
     lines = [(1, 10, Decimal("90.00"), 600, 1), (2, 30, Decimal("110.00"), 600, 1),   # 105.00 a unit
@@ -520,7 +514,7 @@ def test_order_quantities_follow_the_square_root_rule(spark):
     log += [(100, ts("2024-05-01 00:00:00"), 2, "sold", 201, None),
             (100, ts("2024-05-01 00:00:00"), 2, "sold", 201, None)]                    # repeated row
     t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
-    got = {r.Product_ID: r for r in procurement.order_quantities(
+    got = {r.Product_ID: r for r in planning.order_quantities(
         t, "2024-07-01 00:00:00", days=365, order_cost=40.0, holding_rate=0.2).collect()}
     mouse = got[600]
     eoq = math.sqrt(2 * 50 * 40.0 / (0.2 * 105.0))
@@ -565,8 +559,6 @@ def test_cash_flow_sets_till_income_against_received_stock(spark):
 def test_xyz_classes_by_monthly_demand_variation(spark):
     from tests.fixtures import ts
 
-    from stockroom.operators import procurement
-
     per_month = {
         600: [2] * 12,                      # steady: CV 0
         1: [1, 3] * 6,                      # mean 2, deviation 1: CV 0.5, still X
@@ -586,7 +578,7 @@ def test_xyz_classes_by_monthly_demand_variation(spark):
     ]
     t = golden_tables(spark, activity_log=log)
     got = {r.Product_ID: (r.Months_With_Sales, r.Monthly_Mean, r.CV, r.Class)
-           for r in procurement.xyz_classification(t, "2025-01-01", months=12).collect()}
+           for r in planning.xyz_classification(t, "2025-01-01", months=12).collect()}
     assert got[600] == (12, 2.0, 0.0, "X")
     assert got[1][:2] == (12, 2.0) and abs(got[1][2] - 0.5) < 1e-12 and got[1][3] == "X"
     assert got[550][:2] == (6, 1.0) and abs(got[550][2] - 1.0) < 1e-12 and got[550][3] == "Y"
@@ -629,8 +621,6 @@ def test_lead_time_distribution_uses_nearest_rank_percentiles(spark):
 
     from tests.fixtures import ts
 
-    from stockroom.operators import procurement
-
     leads = {1: [1, 2, 2, 3, 10], 2: [4, 4], 3: [0, 7, 7, 9, 12, 12, 15, 20, 21, 30, 31]}
     orders, next_id = [], 1
     for supplier, days in leads.items():
@@ -644,7 +634,7 @@ def test_lead_time_distribution_uses_nearest_rank_percentiles(spark):
         (102, ts("2024-03-01 00:00:00"), None, "Received", 2, 1),
     ]
     t = golden_tables(spark, purchase_order=orders)
-    got = {r.Supplier_ID: r for r in procurement.lead_time_distribution(t).collect()}
+    got = {r.Supplier_ID: r for r in planning.lead_time_distribution(t).collect()}
     assert set(got) == set(leads)
     for supplier, days in leads.items():
         ordered = sorted(days)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import as_date, as_datetime, line_value, ntz_literal, not_cancelled
+from stockroom.operators.dashboard import ON_HAND_SQL, on_hand
 from stockroom.operators.procurement import (
     BACKLOG_SQL,
     last_purchase,
@@ -26,6 +27,7 @@ from stockroom.operators.procurement import (
     open_order_backlog,
     received_orders,
 )
+from stockroom.operators.reports import LOW_STOCK, availability
 from stockroom.schema import ORDER_RECEIVED
 
 
@@ -437,3 +439,76 @@ SELECT Supplier_ID, CAST(SUM(c) AS BIGINT) AS Orders,
        CAST(MAX(d) AS INTEGER) AS Max_Days
 FROM r GROUP BY 1
 """
+
+
+def category_inventory_health(t: Mapping[str, DataFrame], as_of: dt.datetime | str, low: int = LOW_STOCK,
+                              dead_days: int = 180) -> DataFrame:
+    """One line of stock health per category, for category managers.
+
+    Per category of the catalog: Products; Out_Of_Stock and Low_Stock, the
+    products in the warehouse report's availability bands on their on-hand
+    (0 is out of stock, below ``low`` is low); On_Hand and Stock_Value (at
+    list price, exact); Dead_Stock and Dead_Stock_Value, the products holding
+    stock with no 'sold' transaction in the ``dead_days`` days before
+    ``as_of`` (or never sold), and the value they tie up. Category is the
+    category's name, NULL for a category ID missing from the category table.
+
+    On-hand and the latest sale are each one grouped row per product, so a
+    best seller is combined map side; the per-category step sums product
+    rows with partial aggregation.
+    """
+    at = as_datetime(as_of)
+    at_lit = ntz_literal(at)
+    last_sale = (
+        t["activity_log"].where((F.col("Kind") == F.lit("sold")) & (F.col("OccurredAt") <= at_lit))
+        .groupBy(F.col("Product_ID").alias("s_product"))
+        .agg(F.max("OccurredAt").alias("last_sold"))
+    )
+    price = t["product"].dropDuplicates(["ID"]).select(F.col("ID").alias("p_id"), "Price")
+    stock = on_hand(t)
+    j = (
+        stock.join(price, stock.Product_ID == price.p_id, "inner")
+        .join(last_sale, stock.Product_ID == last_sale.s_product, "left")
+    )
+    cutoff = ntz_literal(at - dt.timedelta(days=dead_days))
+    value = F.col("On_Hand").cast("decimal(20,0)") * F.col("Price")
+    dead = (F.col("On_Hand") > 0) & (F.col("last_sold").isNull() | (F.col("last_sold") < cutoff))
+    band = availability("On_Hand", low)
+    per_cat = j.groupBy("Category_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Products"),
+        F.count_if(band == F.lit("Out of Stock")).cast("bigint").alias("Out_Of_Stock"),
+        F.count_if(band == F.lit("Low Stock")).cast("bigint").alias("Low_Stock"),
+        F.sum("On_Hand").cast("bigint").alias("On_Hand"),
+        F.sum(value).cast("decimal(38,2)").alias("Stock_Value"),
+        F.count_if(dead).cast("bigint").alias("Dead_Stock"),
+        F.coalesce(F.sum(F.when(dead, value)), F.lit(0)).cast("decimal(38,2)").alias("Dead_Stock_Value"),
+    )
+    c = t["category"].dropDuplicates(["ID"]).select(F.col("ID").alias("c_id"), F.col("Name").alias("Category"))
+    return per_cat.join(c, per_cat.Category_ID == c.c_id, "left").select(
+        "Category_ID", "Category", "Products", "Out_Of_Stock", "Low_Stock", "On_Hand", "Stock_Value",
+        "Dead_Stock", "Dead_Stock_Value",
+    )
+
+
+CATEGORY_INVENTORY_HEALTH_SQL = ON_HAND_SQL + """,
+s AS (
+  SELECT Product_ID, MAX(OccurredAt) AS last_sold FROM activity_log
+  WHERE Kind = 'sold' AND OccurredAt <= TIMESTAMP '2024-12-31 00:00:00' GROUP BY 1),
+x AS (
+  SELECT o.Category_ID, o.On_Hand, CAST(o.On_Hand AS DECIMAL(20,0)) * p.Price AS value,
+         CASE WHEN o.On_Hand = 0 THEN 'Out of Stock' WHEN o.On_Hand < 10 THEN 'Low Stock' ELSE 'In Stock' END AS band,
+         o.On_Hand > 0 AND (s.last_sold IS NULL OR s.last_sold < TIMESTAMP '2024-12-31 00:00:00' - INTERVAL 180 DAY) AS dead
+  FROM onhand o JOIN (SELECT DISTINCT ON (ID) * FROM product) p ON p.ID = o.Product_ID
+  LEFT JOIN s ON s.Product_ID = o.Product_ID),
+g AS (
+  SELECT Category_ID, CAST(COUNT(*) AS BIGINT) AS Products,
+         CAST(COUNT(*) FILTER (WHERE band = 'Out of Stock') AS BIGINT) AS Out_Of_Stock,
+         CAST(COUNT(*) FILTER (WHERE band = 'Low Stock') AS BIGINT) AS Low_Stock,
+         CAST(SUM(On_Hand) AS BIGINT) AS On_Hand, CAST(SUM(value) AS DECIMAL(38,2)) AS Stock_Value,
+         CAST(COUNT(*) FILTER (WHERE dead) AS BIGINT) AS Dead_Stock,
+         CAST(COALESCE(SUM(value) FILTER (WHERE dead), 0) AS DECIMAL(38,2)) AS Dead_Stock_Value
+  FROM x GROUP BY 1)
+SELECT g.Category_ID, c.Name AS Category, g.Products, g.Out_Of_Stock, g.Low_Stock, g.On_Hand, g.Stock_Value,
+       g.Dead_Stock, g.Dead_Stock_Value
+FROM g LEFT JOIN (SELECT DISTINCT ON (ID) * FROM category) c ON c.ID = g.Category_ID
+"""

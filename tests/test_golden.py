@@ -645,3 +645,19 @@ def test_lead_time_distribution_uses_nearest_rank_percentiles(spark):
         assert row.P50_Days == ordered[math.ceil(0.5 * len(days)) - 1]
         assert row.P90_Days == ordered[math.ceil(0.9 * len(days)) - 1]
     assert (got[1].P50_Days, got[1].P90_Days) == (2, 10)
+
+
+def test_category_inventory_health_on_the_small_shop(spark):
+    t = golden_tables(spark)
+    got = {r.Category_ID: tuple(r)[1:] for r in planning.category_inventory_health(
+        t, "2024-07-01 00:00:00", dead_days=90).collect()}
+    assert got == {
+        1: ("CPU", 1, 0, 0, 32, Decimal("287968.00"), 1, Decimal("287968.00")),
+        2: ("GPU", 1, 1, 0, 0, Decimal("0.00"), 0, Decimal("0.00")),
+        3: ("Storage", 1, 0, 1, 6, Decimal("12600.00"), 1, Decimal("12600.00")),
+        4: ("Accessories", 3, 2, 0, 19, Decimal("17100.00"), 1, Decimal("17100.00")),
+    }
+    # Five days after the mouse sold it is not dead stock yet.
+    recent = {r.Category_ID: r.Dead_Stock for r in planning.category_inventory_health(
+        t, "2024-01-20 00:00:00", dead_days=90).collect()}
+    assert recent[4] == 0

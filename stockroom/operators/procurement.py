@@ -1086,3 +1086,57 @@ x AS (
 SELECT Category_ID, Month, CAST(COUNT(*) AS BIGINT) AS Products, 100.0 * SUM(cur_value) / SUM(base_value) AS Index
 FROM x GROUP BY 1, 2
 """
+
+
+def buyer_activity(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Purchasing per account and month of order.
+
+    For orders with an order date, per placing account (User_ID) and month:
+    Orders placed, Cancelled among them (status exactly 'Cancelled'), Lines
+    and exact Spend over the orders that are not cancelled, and Suppliers,
+    the distinct suppliers ordered from. Name and Role come from the
+    account (NULL for an account that does not exist). Shows who buys how
+    much from how many suppliers, and whose orders end up cancelled.
+
+    Lines are summed per order before meeting the headers, and the grouping
+    per (account, month) is combined map side, so the service account that
+    places many orders costs one row per task and month.
+    """
+    po = t["purchase_order"].where(F.col("OrderDate").isNotNull()).select(
+        F.col("ID").alias("o_id"), "User_ID", "Supplier_ID", "Status",
+        F.trunc(F.col("OrderDate").cast("date"), "month").alias("Month"),
+    )
+    j = po.join(_order_lines(t), "o_id", "left")
+    kept = not_cancelled()
+    per_month = j.groupBy("User_ID", "Month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Orders"),
+        F.count_if(~kept).cast("bigint").alias("Cancelled"),
+        F.coalesce(F.sum(F.when(kept, F.col("lines"))), F.lit(0)).cast("bigint").alias("Lines"),
+        F.coalesce(F.sum(F.when(kept, F.col("spend"))), F.lit(0)).cast(MONEY_SUM).alias("Spend"),
+        F.count_distinct("Supplier_ID").cast("bigint").alias("Suppliers"),
+    )
+    u = t["app_user"].dropDuplicates(["ID"]).select(F.col("ID").alias("u_id"), "Name", "Role")
+    return per_month.join(u, per_month.User_ID == u.u_id, "left").select(
+        "User_ID", "Name", "Role", "Month", "Orders", "Cancelled", "Lines", "Spend", "Suppliers"
+    )
+
+
+BUYER_ACTIVITY_SQL = """
+WITH l AS (
+  SELECT PurchaseOrder_ID, COUNT(*) AS lines, SUM(QuantityOrdered * UnitCost) AS spend
+  FROM purchase_order_item GROUP BY 1),
+o AS (
+  SELECT o.User_ID, o.Supplier_ID, CAST(date_trunc('month', o.OrderDate) AS DATE) AS Month,
+         o.Status IS NOT DISTINCT FROM 'Cancelled' AS cancelled, l.lines, l.spend
+  FROM purchase_order o LEFT JOIN l ON l.PurchaseOrder_ID = o.ID
+  WHERE o.OrderDate IS NOT NULL),
+g AS (
+  SELECT User_ID, Month, CAST(COUNT(*) AS BIGINT) AS Orders,
+         CAST(COUNT(*) FILTER (WHERE cancelled) AS BIGINT) AS Cancelled,
+         CAST(COALESCE(SUM(lines) FILTER (WHERE NOT cancelled), 0) AS BIGINT) AS Lines,
+         CAST(COALESCE(SUM(spend) FILTER (WHERE NOT cancelled), 0) AS DECIMAL(38,2)) AS Spend,
+         CAST(COUNT(DISTINCT Supplier_ID) AS BIGINT) AS Suppliers
+  FROM o GROUP BY 1, 2)
+SELECT g.User_ID, u.Name, u.Role, g.Month, g.Orders, g.Cancelled, g.Lines, g.Spend, g.Suppliers
+FROM g LEFT JOIN (SELECT DISTINCT ON (ID) * FROM app_user) u ON u.ID = g.User_ID
+"""

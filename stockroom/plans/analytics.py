@@ -217,3 +217,7 @@ def lead_time_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 def category_inventory_health_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00",
                                   low: int = LOW_STOCK, dead_days: int = 180) -> DataFrame:
     return planning.category_inventory_health(load_entities(spark, root), as_of, low, dead_days)
+
+
+def buyer_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.buyer_activity(load_entities(spark, root))

@@ -661,3 +661,21 @@ def test_category_inventory_health_on_the_small_shop(spark):
     recent = {r.Category_ID: r.Dead_Stock for r in planning.category_inventory_health(
         t, "2024-01-20 00:00:00", dead_days=90).collect()}
     assert recent[4] == 0
+
+
+def test_buyer_activity_per_account_and_month(spark):
+    from tests.fixtures import ROWS, ts
+
+    from stockroom.operators import procurement
+
+    orders = ROWS["purchase_order"] + [
+        (4, ts("2024-02-01 00:00:00"), None, None, 3, 77),      # NULL status, no such account
+        (5, None, None, "Pending", 1, 1),                       # no order date
+    ]
+    t = golden_tables(spark, purchase_order=orders)
+    got = {(r.User_ID, r.Month): tuple(r)[1:3] + tuple(r)[4:] for r in procurement.buyer_activity(t).collect()}
+    assert got == {
+        (1, day("2024-01-01")): ("Ana Admin", "Admin", 2, 0, 2, Decimal("44000.20"), 1),
+        (2, day("2024-01-01")): ("Uma User", "User", 1, 1, 0, Decimal("0.00"), 1),
+        (77, day("2024-02-01")): (None, None, 1, 0, 0, Decimal("0.00"), 1),
+    }

@@ -33,7 +33,7 @@ JOBS = [
     analytics.stockout_days_job, analytics.order_quantities_job,
     analytics.cash_flow_monthly_job, analytics.xyz_classification_job,
     analytics.purchase_price_index_job, analytics.lead_time_distribution_job,
-    analytics.category_inventory_health_job,
+    analytics.category_inventory_health_job, analytics.buyer_activity_job,
 ]
 
 

@@ -1140,3 +1140,55 @@ g AS (
 SELECT g.User_ID, u.Name, u.Role, g.Month, g.Orders, g.Cancelled, g.Lines, g.Spend, g.Suppliers
 FROM g LEFT JOIN (SELECT DISTINCT ON (ID) * FROM app_user) u ON u.ID = g.User_ID
 """
+
+
+def inbound_schedule(t: Mapping[str, DataFrame], as_of: dt.date | str, weeks: int = 8) -> DataFrame:
+    """Deliveries due per week, for the receiving dock and for cash planning.
+
+    Orders in transit (status Approved or Ordered) whose ArrivalDate falls
+    in the ``weeks`` weeks from ``as_of`` (as_of <= ArrivalDate < as_of + 7
+    × weeks) are grouped by the Monday of their arrival week: Orders,
+    Suppliers (distinct), and over their lines Lines, Units and exact Value.
+    Orders without lines count as orders with nothing on them. Weeks without
+    a delivery are absent.
+
+    Lines are semi-joined to the due orders before they are summed per
+    order, so only lines of due orders are shuffled; the weekly step groups
+    one row per order.
+    """
+    start = as_date(as_of)
+    end = start + dt.timedelta(days=7 * weeks)
+    due = t["purchase_order"].where(
+        F.col("Status").isin(*IN_TRANSIT_STATUSES)
+        & (F.col("ArrivalDate") >= F.lit(start)) & (F.col("ArrivalDate") < F.lit(end))
+    ).select(F.col("ID").alias("o_id"), "Supplier_ID",
+             F.date_trunc("week", F.col("ArrivalDate")).cast("date").alias("Week_Start"))
+    li = t["purchase_order_item"]
+    per_order = (
+        li.join(due, li.PurchaseOrder_ID == due.o_id, "left_semi")
+        .groupBy(F.col("PurchaseOrder_ID").alias("l_order"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("QuantityOrdered").alias("units"),
+             F.sum(line_value()).alias("value"))
+    )
+    j = due.join(per_order, due.o_id == per_order.l_order, "left")
+    return j.groupBy("Week_Start").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Orders"),
+        F.count_distinct("Supplier_ID").cast("bigint").alias("Suppliers"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("Lines"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("Units"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY_SUM).alias("Value"),
+    )
+
+
+INBOUND_SCHEDULE_SQL = """
+WITH due AS (
+  SELECT ID, Supplier_ID, CAST(date_trunc('week', ArrivalDate) AS DATE) AS Week_Start FROM purchase_order
+  WHERE Status IN ('Approved', 'Ordered') AND ArrivalDate >= DATE '2024-12-01' AND ArrivalDate < DATE '2025-01-26'),
+l AS (
+  SELECT PurchaseOrder_ID, COUNT(*) AS lines, SUM(QuantityOrdered) AS units, SUM(QuantityOrdered * UnitCost) AS value
+  FROM purchase_order_item GROUP BY 1)
+SELECT Week_Start, CAST(COUNT(*) AS BIGINT) AS Orders, CAST(COUNT(DISTINCT Supplier_ID) AS BIGINT) AS Suppliers,
+       CAST(COALESCE(SUM(lines), 0) AS BIGINT) AS Lines, CAST(COALESCE(SUM(units), 0) AS BIGINT) AS Units,
+       CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS Value
+FROM due LEFT JOIN l ON l.PurchaseOrder_ID = due.ID GROUP BY 1
+"""

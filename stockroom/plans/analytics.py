@@ -221,3 +221,7 @@ def category_inventory_health_job(spark: SparkSession, root: str, as_of: str = "
 
 def buyer_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement.buyer_activity(load_entities(spark, root))
+
+
+def inbound_schedule_job(spark: SparkSession, root: str, as_of: str = "2024-12-01", weeks: int = 8) -> DataFrame:
+    return procurement.inbound_schedule(load_entities(spark, root), as_of, weeks)

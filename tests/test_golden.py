@@ -679,3 +679,25 @@ def test_buyer_activity_per_account_and_month(spark):
         (2, day("2024-01-01")): ("Uma User", "User", 1, 1, 0, Decimal("0.00"), 1),
         (77, day("2024-02-01")): (None, None, 1, 0, 0, Decimal("0.00"), 1),
     }
+
+
+def test_inbound_schedule_groups_due_orders_by_arrival_week(spark):
+    from tests.fixtures import ROWS, ts
+
+    from stockroom.operators import procurement
+
+    placed = ts("2024-01-05 00:00:00")
+    orders = ROWS["purchase_order"] + [
+        (4, placed, day("2024-01-21"), "Approved", 2, 1),      # a Sunday: still the week of the 15th; no lines
+        (5, placed, day("2024-01-22"), "Ordered", 1, 1),
+        (6, placed, day("2024-01-14"), "Ordered", 1, 1),       # before the window
+        (7, placed, day("2024-01-29"), "Ordered", 1, 1),       # first day after the window
+        (8, placed, day("2024-01-17"), "Shipped", 1, 1),       # off-domain status
+    ]
+    lines = ROWS["purchase_order_item"] + [(4, 1, Decimal("5.00"), 600, 5), (5, 9, Decimal("1.00"), 600, 7)]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines)
+    got = {r.Week_Start: tuple(r)[1:] for r in procurement.inbound_schedule(t, "2024-01-15", weeks=2).collect()}
+    assert got == {
+        day("2024-01-15"): (2, 2, 2, 13, Decimal("44000.20")),
+        day("2024-01-22"): (1, 1, 1, 1, Decimal("5.00")),
+    }

@@ -512,3 +512,46 @@ SELECT g.Category_ID, c.Name AS Category, g.Products, g.Out_Of_Stock, g.Low_Stoc
        g.Dead_Stock, g.Dead_Stock_Value
 FROM g LEFT JOIN (SELECT DISTINCT ON (ID) * FROM category) c ON c.ID = g.Category_ID
 """
+
+
+def replenishment_plan(
+    t: Mapping[str, DataFrame], as_of: dt.datetime | str, window_days: int = 90, service_level: float = 0.95,
+    demand_days: int = 365, order_cost: float = 500.0, holding_rate: float = 0.25,
+) -> DataFrame:
+    """What to order today: products at or below their reorder point.
+
+    Joins :func:`reorder_points` and :func:`order_quantities` (one row per
+    product each) and keeps the products whose Reorder_Now is true.
+    Quantity is the larger of the economic order quantity (0 when it cannot
+    be computed) and the shortfall Reorder_Point - Projected, so one order
+    lifts stock back to the reorder point; rows with nothing to order are
+    dropped. Supplier_ID is the supplier of the latest purchase, Unit_Cost
+    the cost used for the order quantity and Order_Value = Quantity ×
+    Unit_Cost (NULL when no cost is known).
+    """
+    rp = reorder_points(t, as_of, window_days, service_level).where("Reorder_Now")
+    oq = order_quantities(t, as_of, demand_days, order_cost, holding_rate).select(
+        F.col("Product_ID").alias("q_product"), "Order_Quantity", "Unit_Cost"
+    )
+    j = rp.join(oq, rp.Product_ID == oq.q_product, "left")
+    quantity = F.greatest(
+        F.coalesce(F.col("Order_Quantity"), F.lit(0).cast("bigint")), F.col("Reorder_Point") - F.col("Projected")
+    )
+    planned = j.select(
+        "Product_ID", "Supplier_ID", "Projected", "Reorder_Point", "Order_Quantity", quantity.alias("Quantity"),
+        "Unit_Cost",
+    )
+    return planned.where(F.col("Quantity") > 0).select(
+        "*", (F.col("Quantity").cast("double") * F.col("Unit_Cost")).alias("Order_Value")
+    )
+
+
+REPLENISHMENT_PLAN_SQL = (
+    "SELECT rp.Product_ID, rp.Supplier_ID, rp.Projected, rp.Reorder_Point, oq.Order_Quantity,\n"
+    "       GREATEST(COALESCE(oq.Order_Quantity, 0), rp.Reorder_Point - rp.Projected) AS Quantity, oq.Unit_Cost,\n"
+    "       CAST(GREATEST(COALESCE(oq.Order_Quantity, 0), rp.Reorder_Point - rp.Projected) AS DOUBLE) * oq.Unit_Cost\n"
+    "         AS Order_Value\n"
+    "FROM (" + REORDER_POINTS_SQL + ") rp\n"
+    "LEFT JOIN (" + ORDER_QUANTITIES_SQL + ") oq ON oq.Product_ID = rp.Product_ID\n"
+    "WHERE rp.Reorder_Now AND GREATEST(COALESCE(oq.Order_Quantity, 0), rp.Reorder_Point - rp.Projected) > 0\n"
+)

@@ -225,3 +225,7 @@ def buyer_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def inbound_schedule_job(spark: SparkSession, root: str, as_of: str = "2024-12-01", weeks: int = 8) -> DataFrame:
     return procurement.inbound_schedule(load_entities(spark, root), as_of, weeks)
+
+
+def replenishment_plan_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
+    return planning.replenishment_plan(load_entities(spark, root), as_of)

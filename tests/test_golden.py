@@ -701,3 +701,39 @@ def test_inbound_schedule_groups_due_orders_by_arrival_week(spark):
         day("2024-01-15"): (2, 2, 2, 13, Decimal("44000.20")),
         day("2024-01-22"): (1, 1, 1, 1, Decimal("5.00")),
     }
+
+
+def test_replenishment_plan_orders_due_products(spark):
+    from tests.fixtures import ts
+
+    orders = [
+        (1, ts("2024-05-01 10:00:00"), day("2024-05-05"), "Received", 1, 1),
+        (2, ts("2024-05-10 00:00:00"), day("2024-05-16"), "Received", 1, 1),
+        (3, ts("2024-05-20 00:00:00"), day("2024-05-18"), "Received", 2, 1),
+        (4, ts("2024-05-01 00:00:00"), day("2024-05-15"), "Received", 3, 1),
+        (5, ts("2024-04-01 00:00:00"), None, "Ordered", 1, 1),
+    ]
+    lines = [
+        (1, 5, Decimal("800.00"), 600, 1), (2, 5, Decimal("800.00"), 600, 2), (3, 2, Decimal("2000.00"), 201, 3),
+        (4, 1, Decimal("8000.00"), 1, 4), (5, 3, Decimal("800.00"), 600, 5),
+    ]
+    times = ["2024-06-28 00:00:00", "2024-06-28 01:00:00", "2024-06-28 02:00:00", "2024-06-29 00:00:00",
+             "2024-06-29 01:00:00"]
+    log = [(i, ts(s), 2, "sold", 201, None) for i, s in enumerate(times, start=1)]
+    log += [(20, ts("2024-06-25 00:00:00"), 2, "sold", 600, None)]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=log)
+    as_of = "2024-07-01 00:00:00"
+    got = {r.Product_ID: r for r in planning.replenishment_plan(t, as_of, window_days=10).collect()}
+
+    due = {r.Product_ID: r for r in planning.reorder_points(t, as_of, window_days=10).collect() if r.Reorder_Now}
+    sizes = {r.Product_ID: r for r in planning.order_quantities(t, as_of).collect()}
+    expected = {}
+    for p, r in due.items():
+        quantity = max(sizes[p].Order_Quantity or 0, r.Reorder_Point - r.Projected)
+        if quantity > 0:
+            cost = sizes[p].Unit_Cost
+            expected[p] = (r.Supplier_ID, quantity, cost, None if cost is None else quantity * cost)
+    assert {p: (r.Supplier_ID, r.Quantity, r.Unit_Cost, r.Order_Value) for p, r in got.items()} == expected
+    ssd = got[201]
+    assert (ssd.Projected, ssd.Reorder_Point, ssd.Order_Quantity, ssd.Quantity) == (6, 9, 4, 4)
+    assert (ssd.Supplier_ID, ssd.Unit_Cost, ssd.Order_Value) == (2, 2000.0, 8000.0)

@@ -73,3 +73,11 @@ def test_month_window_reaches_the_activity_scan(spark, root):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     p = df._jdf.queryExecution().explainString(mode)
     assert "GreaterThanOrEqual(OccurredAt,2024-01-01T00:00)" in p and "LessThan(OccurredAt,2025-01-01T00:00)" in p
+
+
+def test_arrival_window_reaches_the_order_scan(spark, root):
+    df = analytics.inbound_schedule_job(spark, root)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    p = df._jdf.queryExecution().explainString(mode)
+    assert "In(Status, [Approved,Ordered])" in p
+    assert "GreaterThanOrEqual(ArrivalDate,2024-12-01)" in p and "LessThan(ArrivalDate,2025-01-26)" in p

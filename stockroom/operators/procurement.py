@@ -1192,3 +1192,47 @@ SELECT Week_Start, CAST(COUNT(*) AS BIGINT) AS Orders, CAST(COUNT(DISTINCT Suppl
        CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS Value
 FROM due LEFT JOIN l ON l.PurchaseOrder_ID = due.ID GROUP BY 1
 """
+
+
+def sourcing_coverage(t: Mapping[str, DataFrame]) -> DataFrame:
+    """How many suppliers may provide each category's products.
+
+    Per category of the catalog, by the distinct suppliers linked to each
+    product in product_supplier: Products, No_Supplier (no link),
+    Single_Source (one supplier) and Multi_Source (two or more), and
+    Single_Source_Pct of Products. Single-sourced products stop selling
+    when their one supplier fails; products without a link cannot be
+    reordered at all.
+
+    Links are counted per product before meeting the catalog, so the join
+    and the per-category step see one row per product.
+    """
+    links = t["product_supplier"].groupBy(F.col("Product_ID").alias("l_product")).agg(
+        F.count_distinct("Supplier_ID").alias("n")
+    )
+    p = t["product"].dropDuplicates(["ID"]).select(F.col("ID").alias("Product_ID"), "Category_ID")
+    n = F.coalesce(F.col("n"), F.lit(0))
+    per_cat = p.join(links, p.Product_ID == links.l_product, "left").groupBy("Category_ID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Products"),
+        F.count_if(n == 0).cast("bigint").alias("No_Supplier"),
+        F.count_if(n == 1).cast("bigint").alias("Single_Source"),
+        F.count_if(n >= 2).cast("bigint").alias("Multi_Source"),
+    )
+    return per_cat.select(
+        "*", (F.lit(100.0) * F.col("Single_Source").cast("double") / F.col("Products").cast("double"))
+        .alias("Single_Source_Pct"),
+    )
+
+
+SOURCING_COVERAGE_SQL = """
+WITH l AS (SELECT Product_ID, COUNT(DISTINCT Supplier_ID) AS n FROM product_supplier GROUP BY 1),
+x AS (
+  SELECT p.Category_ID, COALESCE(l.n, 0) AS n
+  FROM (SELECT DISTINCT ON (ID) * FROM product) p LEFT JOIN l ON l.Product_ID = p.ID)
+SELECT Category_ID, CAST(COUNT(*) AS BIGINT) AS Products,
+       CAST(COUNT(*) FILTER (WHERE n = 0) AS BIGINT) AS No_Supplier,
+       CAST(COUNT(*) FILTER (WHERE n = 1) AS BIGINT) AS Single_Source,
+       CAST(COUNT(*) FILTER (WHERE n >= 2) AS BIGINT) AS Multi_Source,
+       100.0 * CAST(COUNT(*) FILTER (WHERE n = 1) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS Single_Source_Pct
+FROM x GROUP BY 1
+"""

@@ -229,3 +229,7 @@ def inbound_schedule_job(spark: SparkSession, root: str, as_of: str = "2024-12-0
 
 def replenishment_plan_job(spark: SparkSession, root: str, as_of: str = "2024-12-31 00:00:00") -> DataFrame:
     return planning.replenishment_plan(load_entities(spark, root), as_of)
+
+
+def sourcing_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return procurement.sourcing_coverage(load_entities(spark, root))

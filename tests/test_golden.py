@@ -737,3 +737,14 @@ def test_replenishment_plan_orders_due_products(spark):
     ssd = got[201]
     assert (ssd.Projected, ssd.Reorder_Point, ssd.Order_Quantity, ssd.Quantity) == (6, 9, 4, 4)
     assert (ssd.Supplier_ID, ssd.Unit_Cost, ssd.Order_Value) == (2, 2000.0, 8000.0)
+
+
+def test_sourcing_coverage_counts_distinct_linked_suppliers(spark):
+    from stockroom.operators import procurement
+
+    links = [(1, 1), (201, 1), (550, 2), (600, 1), (600, 1), (600, 2), (1234, 3)]   # (600, 1) repeated
+    t = golden_tables(spark, product_supplier=links)
+    got = {r.Category_ID: tuple(r)[1:5] for r in procurement.sourcing_coverage(t).collect()}
+    assert got == {1: (1, 0, 1, 0), 2: (1, 0, 1, 0), 3: (1, 0, 1, 0), 4: (3, 1, 1, 1)}
+    pct = {r.Category_ID: r.Single_Source_Pct for r in procurement.sourcing_coverage(t).collect()}
+    assert pct[1] == 100.0 and abs(pct[4] - 100.0 / 3) < 1e-12

@@ -35,6 +35,7 @@ JOBS = [
     analytics.purchase_price_index_job, analytics.lead_time_distribution_job,
     analytics.category_inventory_health_job, analytics.buyer_activity_job,
     analytics.inbound_schedule_job, analytics.replenishment_plan_job,
+    analytics.sourcing_coverage_job,
 ]
 
 

@@ -65,17 +65,23 @@ class Words:
     number: np.ndarray
     bounds: np.ndarray
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the first word and number of every run of ``length`` words within a text."""
-        n = len(self.number) - length + 1
-        if n <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        total = np.full(n, length, np.uint64)
+    def numbers_at(self, first: np.ndarray, length: int) -> np.ndarray:
+        """Number of the run of ``length`` words that starts at each given word."""
+        total = np.full(len(first), length, np.uint64)
         for i in range(length):
             total *= _BASE
-            total += self.number[i : i + n]
-        first = np.flatnonzero(self.text[:n] == self.text[length - 1 :])
-        return first, mix(total[first])
+            total += self.number[first + i]
+        return mix(total)
+
+    def starts(self, length: int) -> np.ndarray:
+        """First word of every run of ``length`` words within a text."""
+        n = max(0, len(self.number) - length + 1)
+        return np.flatnonzero(self.text[:n] == self.text[length - 1 : length - 1 + n])
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and number of every run of ``length`` words within a text."""
+        first = self.starts(length)
+        return first, self.numbers_at(first, length)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

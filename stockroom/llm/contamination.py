@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import read
-from stockroom.llm.words import ALPHANUMERIC, Words, find_words, slices
+from stockroom.llm.words import ALPHANUMERIC, Words, find_words, gram_numbers, slices, sliding
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
@@ -36,18 +36,9 @@ MATCHES = "doc_id bigint, text_number bigint, n_words bigint, spans array<struct
 def fingerprints(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and fingerprint of every window of ``window`` words within a text."""
     gram = min(gram, window)
-    n, grams = len(words.number) - window + 1, window - gram + 1
-    if n <= 0:
+    if len(words.number) < window:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    # Grams across two texts get the highest number; windows across texts are left out below.
-    numbers = np.full(len(words.number) - gram + 1, np.iinfo(np.uint64).max)
-    first, number = words.runs(gram)
-    numbers[first] = number
-    smallest, reach = numbers, 1
-    while reach < grams:
-        step = min(reach, grams - reach)
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-        reach += step
+    smallest = sliding(np.minimum, gram_numbers(words, gram), window - gram + 1)
     inside = words.starts(window)
     return inside, smallest[inside]
 

@@ -53,10 +53,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """``np.minimum`` or ``np.maximum`` over every ``size`` values in a row."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = pick(values[:-step], values[step:])
+        reach += step
+    return values
+
+
 @dataclass
 class Words:
     """Words of several texts: text number, first byte, end byte and number of
-    each word; ``bounds[i]:bounds[i + 1]`` are the words of text i."""
+    each word; ``bounds[i]:bounds[i + 1]`` are the words of text i, whose first
+    byte is ``offsets[i]``."""
 
     data: np.ndarray
     text: np.ndarray
@@ -64,6 +75,7 @@ class Words:
     end: np.ndarray
     number: np.ndarray
     bounds: np.ndarray
+    offsets: np.ndarray
 
     def numbers_at(self, first: np.ndarray, length: int) -> np.ndarray:
         """Number of the run of ``length`` words that starts at each given word."""
@@ -84,6 +96,14 @@ class Words:
         return first, self.numbers_at(first, length)
 
 
+def gram_numbers(words: Words, length: int) -> np.ndarray:
+    """Number of the gram of ``length`` words at every word; the highest number where it would cross into the next text."""
+    numbers = np.full(max(0, len(words.number) - length + 1), np.iinfo(np.uint64).max)
+    first, number = words.runs(length)
+    numbers[first] = number
+    return numbers
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row and the offsets of each; NULL is empty."""
     if texts.null_count:
@@ -120,7 +140,7 @@ def find_words(texts: pa.Array, members: np.ndarray = SPACED) -> Words:
     number = mix((summed[end] - summed[start]) * down[start])
     bounds = np.searchsorted(start, at)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    return Words(data, text, start, end, number, bounds)
+    return Words(data, text, start, end, number, bounds, at)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -12,9 +12,11 @@ four steps, none of which pairs up a whole group of copies:
    below 1 in 100,000), so it must meet in one of any 24 lists of a document.
    The rarest 24 are merged. The long lists are skipped: how many coordinates a
    pair shares is read off the two signatures instead.
-3. Each document is checked against the most central document it meets, which
+3. Each document is compared with the most central document it meets, which
    joins large groups with one comparison per member. Only pairs still in
-   different groups are then compared with each other.
+   different groups are looked at further. Two that were compared with the same
+   document can be linked only if they share enough shingles that it lacks; a
+   bitmap of those settles most pairs.
 4. Every link is confirmed on full shingle sets.
 """
 
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.components import connected_components
-from stockroom.llm.tables import read, saved
+from stockroom.llm.tables import broadcast_ids, read, saved
 from stockroom.llm.words import find_words, mix, slices
 
 SHINGLE_WORDS = 5
@@ -39,6 +41,7 @@ SIMILARITY_PERCENT = 85
 _LANES = COORDINATES // 8  # eight coordinates of 8 bits in each 64-bit lane
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _LOWEST_BITS = 0x0101010101010101
+_BITS = 1024  # of the bitmap of shingles that the central document lacks
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,18 +118,43 @@ def _matches(a: str, b: str) -> Column:
     return COORDINATES - differing
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    union = F.size("x.shingles") + F.size("y.shingles") - common
-    return (
-        pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(100 * common >= percent * union)
-        .select("a", "b")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with both shingle sets."""
+    return pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(
+        sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"
     )
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes of two sets and of what they share, and a bitmap of what only the first has."""
+    for batch in batches:
+        rows, bits = [], np.zeros((batch.num_rows, _BITS), bool)
+        for i, (x, y) in enumerate(zip(batch.column("x"), batch.column("y"))):
+            x, y = x.values.to_numpy(), y.values.to_numpy()
+            common = np.isin(x, y, assume_unique=True)
+            bits[i, (mix(x[~common].astype(np.uint64)) % np.uint64(_BITS)).astype(np.int64)] = True
+            rows.append((int(common.sum()), len(x), len(y)))
+        common, own, other = (pa.array(c, pa.int64()) for c in zip(*rows)) if rows else (pa.array([], pa.int64()),) * 3
+        lanes = np.packbits(bits, axis=1).view(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), common, own, other, *(pa.array(np.ascontiguousarray(lane)) for lane in lanes.T)],
+            ["a", "b", "common", "own", "other", *(f"new{i}" for i in range(_BITS // 64))],
+        )
+
+
+def _may_link(p: str, q: str, percent: int) -> Column:
+    """False for two documents that cannot be linked: compared with the same
+    document c, they share at most what the lesser one shares with c, and
+    shingles that c lacks. The latter show in both bitmaps (a quarter may coincide)."""
+    size = F.col(f"{p}.own") + F.col(f"{q}.own")
+    needed = percent * size / (100 + percent) - F.least(F.col(f"{p}.common"), F.col(f"{q}.common"))
+    shared = F.lit(0)
+    for i in range(_BITS // 64):
+        shared += F.bit_count(F.col(f"{p}.new{i}").bitwiseAND(F.col(f"{q}.new{i}")))
+    enough = shared >= _BITS * (1 - F.exp(-0.75 * needed / _BITS))
+    return F.coalesce(F.col(f"{p}.centre") != F.col(f"{q}.centre"), F.lit(True)) | enough
+
+
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
                     matches: int = MATCHES) -> DataFrame:
     """Groups of near-duplicate documents, one row per row of ``docs``:
@@ -159,7 +187,7 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     ).select("doc_id", F.expr("shiftleft(cast(coordinate as bigint), 32) | (value & 4294967295L)").alias("list"))
     shared = posted.groupBy("list").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     ranked = posted.join(shared, "list").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"), F.sum("length").alias("central")
+        F.sort_array(F.collect_list(F.struct("length", "list"))).alias("lists"), F.round(F.sum(F.log("length")), 6).alias("central")
     )
     # A document's lists of one are its rarest, so they use up the prefix first.
     prefix = COORDINATES - matches + 1
@@ -172,22 +200,30 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     )
 
     # The most central document of each list, against the list's other documents.
-    centre = merged.groupBy("list").agg(F.max(F.struct("central", "doc_id", *lanes)).alias("c")).select("list", "c.*")
+    # Of equally central ones it is the first: an original mostly precedes its copies.
+    centre = merged.groupBy("list").agg(F.max(F.struct("central", (-F.col("doc_id")).alias("first"))).alias("c")).select(
+        "list", "c.central", (-F.col("c.first")).alias("doc_id")
+    )
     met = (
         merged.alias("m").join(centre.alias("c"), "list")
-        .where((F.col("m.doc_id") != F.col("c.doc_id")) & (_matches("m", "c") >= matches))
+        .where(F.col("m.doc_id") != F.col("c.doc_id"))
         .groupBy(F.col("m.doc_id").alias("a"))
-        .agg(F.max(F.struct(_matches("m", "c").alias("matches"), F.col("c.doc_id").alias("b"))).alias("best"))
-        .select("a", "best.b")
+        .agg(F.max(F.struct(F.col("c.central"), (-F.col("c.doc_id")).alias("first"))).alias("best"))
+        .select("a", (-F.col("best.first")).alias("b"))
     )
-    met = saved(met, "near_duplicates")
-    wanted = merged.select("doc_id").distinct()
+    wanted = broadcast_ids(merged.select("doc_id").distinct())
     sets = saved(
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(wanted, "doc_id")
         .mapInArrow(_sets(length), "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]),
         "near_duplicates",
     )
-    links = saved(_confirmed(met, sets, percent), "near_duplicates")
+    bitmap = [f"new{i}" for i in range(_BITS // 64)]
+    met = saved(
+        _with_sets(met, sets).select("a", "b", "x", "y")
+        .mapInArrow(_compare, "a bigint, b bigint, common bigint, own bigint, other bigint, " + ", ".join(f"{b} bigint" for b in bitmap)),
+        "near_duplicates",
+    )
+    links = met.where(100 * F.col("common") >= percent * (F.col("own") + F.col("other") - F.col("common"))).select("a", "b")
     groups = connected_components(links, "a", "b")
 
     # What is left: documents that meet in a list but are in different groups so far.
@@ -195,19 +231,28 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
         "component", F.coalesce("component", "doc_id")
     )
     open_lists = grouped.groupBy("list").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    grouped = saved(grouped.join(open_lists.select("list"), "list"), "near_duplicates")
+    # A central document itself shares everything with itself and has nothing that it lacks.
+    centres = met.groupBy(F.col("b").alias("doc_id")).agg(F.max("other").alias("own")).select(
+        "doc_id", F.col("doc_id").alias("centre"), F.col("own").alias("common"), "own", *(F.lit(0).cast("bigint").alias(b) for b in bitmap)
+    )
+    compared = met.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common", "own", *bitmap)
+    compared = compared.union(centres.join(compared, "doc_id", "left_anti"))
+    grouped = saved(grouped.join(open_lists.select("list"), "list").join(compared, "doc_id", "left"), "near_duplicates")
     rest = (
         grouped.alias("p")
         .join(
             grouped.alias("q"),
             (F.col("p.list") == F.col("q.list"))
             & (F.col("p.component") < F.col("q.component"))
-            & (_matches("p", "q") >= matches),
+            & (_matches("p", "q") >= matches)
+            & _may_link("p", "q", percent),
         )
         .select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
         .distinct()
     )
-    links = links.union(_confirmed(rest, sets, percent))
+    common = F.size(F.array_intersect("x", "y"))
+    confirmed = _with_sets(rest, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common))
+    links = links.union(confirmed.select("a", "b"))
     groups = connected_components(links, "a", "b")
 
     named = (

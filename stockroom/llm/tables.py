@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.session import run_dir
 
@@ -21,3 +22,10 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``ids``, one number a row, sent to all executors if there are at most
+    ``most`` (8 MB); more are left to a shuffle join. Texts that are joined
+    with few documents then stay where they are."""
+    return F.broadcast(ids) if ids.count() <= most else ids

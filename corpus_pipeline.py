@@ -46,11 +46,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and whether they give it back exactly."""
-    encoded = pieces.decode(pieces.encode(docs.select("doc_id", "text", "lang", "source")), "decoded")
-    return encoded.select(
-        "doc_id", "lang", "source", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"),
-    )
+    return pieces.round_trip(docs.select("doc_id", "text", "lang", "source"))
 
 
 STAGES = [

@@ -204,7 +204,10 @@ def decode(encoded: DataFrame, column: str, model: str | None = None) -> DataFra
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
-                texts = [pieces.decode(ids or []) for ids in part.column("tokens").to_pylist()]
+                lists = part.column("tokens")
+                ids = lists.flatten().to_numpy()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                texts = [pieces.decode(own.tolist()) for own in np.split(ids, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, column])
 
     return encoded.drop(column).mapInArrow(restore, StructType([*encoded.drop(column).schema, StructField(column, StringType())]))
@@ -213,7 +216,15 @@ def decode(encoded: DataFrame, column: str, model: str | None = None) -> DataFra
 def pieces_job(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Token ids of every document, and whether they give back its text exactly."""
     docs = read(spark, root, "documents").select("doc_id", "text")
-    exact = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decode(encode(docs, model), "decoded", model).select(
-        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens", exact.alias("exact")
+    return round_trip(docs, model)
+
+
+def round_trip(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``tokens`` and ``exact``, whether they give
+    back the text (by its SHA-1 digest), in place of ``text``."""
+    digest = lambda column: F.sha1(F.coalesce(F.col(column), F.lit("")))
+    encoded = encode(docs.withColumn("_digest", digest("text")), model).drop("text")
+    return decode(encoded, "_decoded", model).select(
+        *(c for c in docs.columns if c != "text"), F.size("tokens").cast("bigint").alias("n_tokens"), "tokens",
+        (F.col("_digest") == digest("_decoded")).alias("exact"),
     )

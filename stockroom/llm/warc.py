@@ -32,6 +32,7 @@ from stockroom.llm.tables import read
 from stockroom.session import run_dir
 
 FILE_BYTES = 1 << 30
+COMPRESSION = 4  # gzip level
 DATE = "1970-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, records bigint, bytes bigint, first_page bigint, last_page bigint"
@@ -45,7 +46,7 @@ def digest(data: bytes) -> str:
 def _record(kind: str, fields: list[tuple[str, str]], block: bytes) -> bytes:
     head = [("WARC-Type", kind), *fields, ("WARC-Block-Digest", f"sha1:{digest(block)}"), ("Content-Length", str(len(block)))]
     lines = "".join(f"{name}: {value}\r\n" for name, value in head)
-    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", COMPRESSION, mtime=0)
 
 
 def _page_record(page: int, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:

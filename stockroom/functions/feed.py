@@ -27,13 +27,13 @@ def _trimmed(col: Column | str) -> Column:
 def upsert_quantity_valid(col: Column | str = "Quantity") -> Column:
     """True when a change's quantity may be applied: NULL or 1–9 ASCII digits."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | _trimmed(c).rlike("^[0-9]{1,9}$")
+    return c.isNull() | _trimmed(c).rlike("^[0-9]{1,9}\\z")
 
 
 def upsert_quantity_value(col: Column | str = "Quantity") -> Column:
     """The integer value of a valid change quantity (NULL stays NULL)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(_trimmed(c).rlike("^[0-9]{1,9}$"), _trimmed(c).try_cast("int"))
+    return F.when(_trimmed(c).rlike("^[0-9]{1,9}\\z"), _trimmed(c).try_cast("int"))
 
 
 def int32_text_valid(col: Column | str = "Quantity") -> Column:
@@ -41,7 +41,7 @@ def int32_text_valid(col: Column | str = "Quantity") -> Column:
     c = F.col(col) if isinstance(col, str) else col
     t = _trimmed(c)
     as_long = t.try_cast("bigint")
-    return t.rlike("^-?[0-9]{1,10}$") & as_long.between(INT32_MIN, INT32_MAX)
+    return t.rlike("^-?[0-9]{1,10}\\z") & as_long.between(INT32_MIN, INT32_MAX)
 
 
 def int32_text_value(col: Column | str = "Quantity") -> Column:

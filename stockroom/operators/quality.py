@@ -138,7 +138,8 @@ def check_primary_keys(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def unique_clashes(table: str, column: str, df: DataFrame) -> DataFrame:
     """Keys of rows whose ``column`` equals (ignoring case and accents) the
-    value of a row with a different key. NULL values never clash.
+    value of a row with a different key, and that value as ``_v``. NULL values
+    never clash.
 
     (value, key) pairs are made distinct first, so a value shared by a third
     of all rows is combined map side; only clashing values are joined back.
@@ -146,7 +147,7 @@ def unique_clashes(table: str, column: str, df: DataFrame) -> DataFrame:
     key = list(PRIMARY_KEYS[table])
     pairs = df.where(F.col(column).isNotNull()).select(ci_ai(column).alias("_v"), *key).distinct()
     shared = pairs.groupBy("_v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_v")
-    return pairs.join(shared, "_v", "left_semi").select(*key)
+    return pairs.join(shared, "_v", "left_semi").select(*key, "_v")
 
 
 def _unique_parts(t: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -371,8 +372,9 @@ def judge_table(table: str, df: DataFrame, accepted_parent_ids: Mapping[str, Dat
     uniq_flags = []
     for i, col in enumerate(UNIQUE.get(table, ())):
         flag = f"_u{i}"
+        # Of rows that share a key, only those with the clashing value are flagged.
         clash = unique_clashes(table, col, rows).distinct().withColumn(flag, F.lit(True))
-        j = j.join(clash, key, "left")
+        j = j.withColumn("_v", ci_ai(col)).join(clash, [*key, "_v"], "left").drop("_v")
         uniq_flags.append(F.coalesce(F.col(flag), F.lit(False)))
     fk_flags = []
     for i, fk in enumerate([fk for fk in FOREIGN_KEYS if fk.child == table]):

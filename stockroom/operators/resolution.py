@@ -4,21 +4,9 @@ Two vendors are linked when their names match (outer spaces removed, case
 ignored), their e-mails match (same), or their phones are equal. Entities
 are the connected groups under these links, taken transitively.
 
-The job never forms vendor pairs. Each vendor is joined to its match keys
-(at most three per vendor), which makes a bipartite vendor–key graph with
-O(vendors) edges, and connected components are found by iterated min-label
-propagation over that graph:
-
-1. every key takes the smallest label among its vendors (a grouped ``min``,
-   combined map side, so a key shared by a third of all vendors is cheap);
-2. every vendor takes the smallest label among its keys;
-3. pointer jumping: a vendor adopts its label's own label, which roughly
-   halves the remaining distance each round.
-
-Labels only decrease and always name a vendor of the same component, so at
-the fixed point every vendor carries its component's smallest ID. Each
-round's labels are checkpointed to the shared folder, keeping the plan short
-and letting a lost executor recompute only one round.
+The job never forms vendor pairs. Each vendor is joined to its match keys (at
+most three), every key links its vendors to the smallest of them, and the
+connected components of those links are the entities.
 """
 
 from __future__ import annotations
@@ -26,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
+from stockroom.functions.components import connected_components
 
 
 def vendor_keys(vendor: DataFrame) -> DataFrame:
@@ -44,38 +30,14 @@ def vendor_keys(vendor: DataFrame) -> DataFrame:
     return v.select("Vendor_ID", F.explode(keys).alias("k")).distinct()
 
 
-def connected_vendors(edges: DataFrame, vendors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest vendor ID of each vendor's component in the vendor–key graph.
-
-    ``edges`` has (Vendor_ID, k); ``vendors`` has every Vendor_ID (vendors
-    without keys form groups of one).
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = vendors.select("Vendor_ID").distinct().withColumn("label", F.col("Vendor_ID")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "Vendor_ID").groupBy("k").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_min, "k").groupBy("Vendor_ID").agg(F.min("kl").alias("kl"))
-        stepped = labels.join(via_keys, "Vendor_ID", "left").select(
-            "Vendor_ID", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.Vendor_ID"), "left")
-            .select(
-                F.col("a.Vendor_ID").alias("Vendor_ID"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "Vendor_ID").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"vendor grouping did not converge in {max_rounds} rounds")
+def connected_vendors(keys: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Smallest vendor ID of each vendor's group. ``keys`` has (Vendor_ID, k);
+    ``vendors`` has every Vendor_ID (those without keys form groups of one)."""
+    first = keys.groupBy("k").agg(F.min("Vendor_ID").alias("first"))
+    groups = connected_components(keys.join(first, "k"), "Vendor_ID", "first")
+    return vendors.select("Vendor_ID").distinct().join(groups, F.col("Vendor_ID") == F.col("id"), "left").select(
+        "Vendor_ID", F.coalesce("component", "Vendor_ID").alias("label")
+    )
 
 
 def vendor_entity_resolution(vendor: DataFrame) -> DataFrame:

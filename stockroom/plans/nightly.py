@@ -150,22 +150,4 @@ def clustered_write_job(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(SCHEMAS["stock"]).parquet(paths["stock_by_product_supplier"])
 
 
-PUBLISH_REPORT_TABLES_SQL = """
-SELECT 'product_catalog' AS View_Name, CAST(COUNT(*) AS BIGINT) AS Row_Count
-FROM product p JOIN category c ON p.Category_ID = c.ID
-UNION ALL
-SELECT 'inventory_status', COUNT(*) FROM product p JOIN (SELECT DISTINCT * FROM stock) s ON p.ID = s.Product_ID
-UNION ALL
-SELECT 'supplier_sources', COUNT(*) FROM vendor v
-  JOIN (SELECT DISTINCT * FROM product_supplier) l ON v.ID = l.Supplier_ID JOIN product p ON l.Product_ID = p.ID
-UNION ALL
-SELECT 'category_stock_levels', COUNT(DISTINCT Name) FROM category
-UNION ALL
-SELECT 'master_archive', COUNT(*) FROM product p JOIN category c ON p.Category_ID = c.ID
-  JOIN (SELECT DISTINCT * FROM stock) s ON p.ID = s.Product_ID JOIN vendor v ON s.Supplier_ID = v.ID
-UNION ALL
-SELECT 'purchase_history', COUNT(*) FROM purchase_order po JOIN vendor v ON po.Supplier_ID = v.ID
-  JOIN purchase_order_item i ON po.ID = i.PurchaseOrder_ID JOIN product p ON i.Product_ID = p.ID
-"""
-
 CLUSTERED_WRITE_SQL = "SELECT * FROM stock"

@@ -45,9 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). When neither is set, a folder under the SQL warehouse is
-    used and registered as the checkpoint folder, so later ``checkpoint()``
-    calls land there too.
+    the context). When neither is set, a local session uses a folder under
+    its SQL warehouse and registers it as the checkpoint folder; on a cluster
+    that folder could be on one machine only, so the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -55,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     chosen = f"{warehouse}/_stockroom_work"
     spark.sparkContext.setCheckpointDir(chosen)

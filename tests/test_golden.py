@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stockroom.operators import dashboard, lookups, maintenance, planning, reports
-from tests.fixtures import AS_OF, day, golden_tables
+from tests.fixtures import AS_OF, ROWS, D, day, golden_tables, ts
 
 
 def by_key(df, key):
@@ -748,3 +748,38 @@ def test_sourcing_coverage_counts_distinct_linked_suppliers(spark):
     assert got == {1: (1, 0, 1, 0), 2: (1, 0, 1, 0), 3: (1, 0, 1, 0), 4: (3, 1, 1, 1)}
     pct = {r.Category_ID: r.Single_Source_Pct for r in procurement.sourcing_coverage(t).collect()}
     assert pct[1] == 100.0 and abs(pct[4] - 100.0 / 3) < 1e-12
+
+
+def test_six_reports_on_the_small_shop(spark):
+    """Worked out by hand, with a repeated stock row, orphans and empty categories."""
+    stock = [*ROWS["stock"], ROWS["stock"][0], (7, 5, ts("2024-01-02 00:00:00"), 999, 1), (8, 4, ts("2024-01-02 00:00:00"), 1, 99)]
+    t = golden_tables(
+        spark, stock=stock, product_supplier=[*ROWS["product_supplier"], (1, 1), (999, 1), (1, 99)],
+        product=[*ROWS["product"], (700, "Orphan", None, D("1.00"), None, 999)],
+        purchase_order_item=[*ROWS["purchase_order_item"], (4, 1, D("5.00"), 999, 1), (5, 1, D("5.00"), 1, 99)],
+    )
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+
+    catalog = rows(reports.product_catalog(t))
+    assert len(catalog) == 6 and (1, "Ryzen 5 Processor", None, D("8999.00"), "AMD", "CPU") in catalog
+    assert rows(reports.inventory_status(t).select("Product", "Quantity", "Availability")) == sorted([
+        ("Ryzen 5 Processor", 32, "In Stock"), ("Ryzen 5 Processor", 4, "Low Stock"), ("512GB NVMe SSD", 6, "Low Stock"),
+        ("RTX Graphics Card", 0, "Out of Stock"), ("Gaming Mouse", 9, "Low Stock"), ("Gaming Mouse", 10, "In Stock"),
+        ("USB Cable", None, "In Stock"),
+    ], key=str)
+    assert rows(reports.supplier_sources(t).select("Supplier_Name", "Product_Name")) == [
+        ("North Parts", "512GB NVMe SSD"), ("North Parts", "Desk Mat"), ("North Parts", "Gaming Mouse"),
+        ("North Parts", "Ryzen 5 Processor"), ("South Parts", "RTX Graphics Card"),
+    ]
+    assert rows(reports.category_stock_levels(t)) == [
+        ("Accessories", 19, 4), ("CPU", 36, 2), ("Cooling", None, 0), ("GPU", 0, 1), ("Storage", 6, 1),
+    ]
+    assert rows(reports.master_archive(t).select("Product", "Category", "Supplier", "Stock")) == [
+        ("512GB NVMe SSD", "Storage", "North Parts", 6), ("Gaming Mouse", "Accessories", "North Parts", 9),
+        ("Gaming Mouse", "Accessories", "South Parts", 10), ("RTX Graphics Card", "GPU", "South Parts", 0),
+        ("Ryzen 5 Processor", "CPU", "North Parts", 32), ("USB Cable", "Accessories", "South Parts", None),
+    ]
+    assert rows(reports.purchase_history(t).select("Order_Number", "Product", "Total_Line_Price", "Status")) == [
+        (1, "512GB NVMe SSD", D("19999.90"), "Ordered"), (1, "Ryzen 5 Processor", D("24000.30"), "Ordered"),
+        (2, "RTX Graphics Card", D("199999999.98"), "Cancelled"),
+    ]

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from stockroom.functions import feed
 from stockroom.operators import quality
 from stockroom.plans import nightly
 from stockroom.schema import SCHEMAS
@@ -184,3 +185,17 @@ def test_admit_batch_checks_rows_within_the_batch_and_against_the_table(spark):
     ], t["product"].schema)
     got = {r.ID: r.Violations for r in quality.admit_batch(t, "product", products).collect()}
     assert got == {700: "foreign_key,range", 701: ""}
+
+
+def test_line_breaks_are_not_part_of_a_quantity(spark):
+    # Quantities made up for the test.
+    df = spark.createDataFrame([("12",), (" 12 ",), ("12\n",), ("12\r\n",), ("-12\n",)], "Quantity string")
+    flags = df.select(feed.upsert_quantity_valid(), feed.int32_text_valid()).collect()
+    assert [tuple(r) for r in flags] == [(True, True), (True, True), (False, False), (False, False), (False, False)]
+
+
+def test_unique_rule_flags_only_the_row_with_the_clashing_value(spark):
+    # Accounts made up for the test; the first two share an ID.
+    users = [(1, "A", "same@example.com", "User"), (1, "A", "own@example.com", "User"), (2, "B", "SAME@example.com", "User")]
+    judged = quality.judge_table("app_user", spark.createDataFrame(users, SCHEMAS["app_user"]), {})
+    assert {r.Email for r in judged.where("Violations like '%unique%'").collect()} == {"same@example.com", "SAME@example.com"}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import instant_to_ntz, ntz_literal, ntz_to_instant
-from stockroom.operators import dashboard, procurement, reports
+from stockroom.operators import dashboard, procurement
 from stockroom.plans import analytics, streams
 from stockroom.plans import dashboard as dashboard_jobs
 from stockroom.streaming import events
@@ -47,7 +47,8 @@ def test_batch_jobs_ignore_the_session_zone(spark, data_dir, zone):
     assert_same(analytics.daily_sales_summary_job(spark, root), con, procurement.DAILY_SALES_SUMMARY_SQL)
     from stockroom.plans import reports as report_jobs
 
-    assert_same(report_jobs.purchase_history_job(spark, root), con, reports.PURCHASE_HISTORY_SQL)
+    days = {r.ID: r.OrderDate and r.OrderDate.date() for r in spark.read.parquet(f"{root}/purchase_order.parquet").collect()}
+    assert all(r.Order_Date == days[r.Order_Number] for r in report_jobs.purchase_history_job(spark, root).collect())
 
 
 @pytest.mark.parametrize("zone", ["America/New_York"], indirect=True)

@@ -4,8 +4,8 @@ All three jobs read a table as a file stream, turn its UTC wall-clock time
 into an instant for the watermark, drop repeated deliveries (same ID and
 time, held only while the watermark allows late rows) and aggregate by
 event-time window in update mode. The watermark trails the newest event by
-41 days, so rows up to 40 days late still count, and state for older
-windows is released.
+ten years, so late rows still count; what the streams remember for that grows
+with the log and belongs in the RocksDB state store, which keeps it on disk.
 
 Update mode emits a window's current totals whenever they change; the sink
 replaces rows by key in a :class:`~stockroom.streaming.common.VersionedTable`,
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.streaming.common import VersionedTable, table_stream, to_instant, to_wall_clock, upsert_batch
 
-LATE_TOLERANCE = "41 days"
+LATE_TOLERANCE = "3650 days"
 SESSION_GAP_MINUTES = 30
 
 HOURLY_SALES_SCHEMA = T.StructType([

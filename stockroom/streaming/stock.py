@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockroom.functions.feed import upsert_quantity_valid, upsert_quantity_value
 from stockroom.operators.maintenance import latest_changes, merge_stock
 from stockroom.schema import SCHEMAS
-from stockroom.streaming.common import VersionedTable, table_stream, to_instant
+from stockroom.streaming.common import VersionedTable, table_stream
 
 STOCK_SCHEMA = SCHEMAS["stock"]
 ALERT_SCHEMA = T.StructType([
@@ -40,7 +40,6 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("Quantity", T.IntegerType()),
     T.StructField("Severity", T.StringType()),
 ])
-LATE_TOLERANCE = "41 days"
 
 
 def stock_alerts_of(stock: DataFrame) -> DataFrame:
@@ -121,9 +120,6 @@ def start_stock_streams(spark: SparkSession, root: str, initial_stock: InitialSt
     )
     bad = (
         feed.where(~upsert_quantity_valid("Quantity"))
-        .withColumn("_at", to_instant(spark, "ChangedAt"))
-        .withWatermark("_at", LATE_TOLERANCE)
-        .dropDuplicates(["Seq", "_at"])
         .select("Seq", "ID", F.col("Quantity").alias("Raw_Quantity"), "ChangedAt")
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
@@ -152,3 +148,8 @@ def current_stock(spark: SparkSession, out: str, initial_stock: InitialStock | N
 def current_alerts(spark: SparkSession, out: str, initial_stock: InitialStock | None = None) -> DataFrame:
     initial = None if initial_stock is None else stock_alerts_of(initial_stock(spark).dropDuplicates(["ID"]))
     return alert_table_at(out).read(spark, initial=initial)
+
+
+def quarantined_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Invalid changes, each once, however often and late it was delivered."""
+    return spark.read.parquet(f"{out.rstrip('/')}/quarantine").dropDuplicates(["Seq"])

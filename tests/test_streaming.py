@@ -45,8 +45,7 @@ def test_stock_stream_survives_restarts(spark, tmp_path):
     assert alerts == {
         k: ("critical" if v[1] == 0 else "warning") for k, v in expected.items() if v[1] is not None and 0 <= v[1] <= 9
     }
-    quarantined = {r.Seq for r in spark.read.parquet(f"{out}/quarantine").collect()}
-    assert quarantined == {7}
+    assert [r.Seq for r in stock.quarantined_changes(spark, out).collect()] == [7]
 
 
 def test_replayed_batch_rebuilds_the_same_version(spark, tmp_path):
@@ -201,6 +200,7 @@ def test_daily_demand_counts_late_and_repeated_sales(spark, tmp_path):
         [(2, base + dt.timedelta(hours=1), 1, "sold", 600, None),                # delivered twice
          (5, base + dt.timedelta(days=30), 1, "sold", 201, None)],
         [(6, base + dt.timedelta(minutes=10), 1, "sold", 600, None)],            # 30 days late
+        [(7, base - dt.timedelta(days=60), 1, "sold", 600, None)],               # 90 days late
     ]
     for rows in batches:
         drop(spark, root, "activity_log", rows)
@@ -212,3 +212,13 @@ def test_daily_demand_counts_late_and_repeated_sales(spark, tmp_path):
     got = {(r.Product_ID, r.Day): r.Sold for r in events.current(spark, events.daily_demand_table(out)).collect()}
     assert got == dict(expected)
     assert got[(600, dt.date(2024, 5, 1))] == 2 and got[(600, dt.date(2024, 5, 2))] == 1
+
+
+def test_sliding_counts_and_sessions_take_rows_90_days_late(spark, tmp_path):
+    root, base = str(tmp_path / "in"), dt.datetime(2024, 5, 1, 12, 0)
+    for i, at in enumerate([base, base + dt.timedelta(days=1), base - dt.timedelta(days=90)]):
+        drop(spark, root, "activity_log", [(i, at, 1, "sold", 600, None)])
+        run(events.start_sliding_counts(spark, root, str(tmp_path / "counts"), str(tmp_path / "cp1"), max_files_per_trigger=1))
+        run(events.start_sessions(spark, root, str(tmp_path / "sessions"), str(tmp_path / "cp2"), max_files_per_trigger=1))
+    assert events.current(spark, events.sliding_counts_table(str(tmp_path / "counts"))).count() == 12
+    assert events.current(spark, events.sessions_table(str(tmp_path / "sessions"))).count() == 3

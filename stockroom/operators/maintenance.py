@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from stockroom.functions.common import as_datetime, ntz_literal, row_key
 from stockroom.functions.feed import upsert_quantity_valid, upsert_quantity_value
 from stockroom.functions.sequence import running_sum
-from stockroom.schema import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS
+from stockroom.schema import DEFAULTS, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, ForeignKey
+from stockroom.session import saved
 
 
 def apply_defaults(table: str, batch: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
@@ -191,11 +192,11 @@ def _ids(ids: DataFrame) -> DataFrame:
     return ids.select(F.col(ids.columns[0]).alias("_del")).where(F.col("_del").isNotNull()).distinct()
 
 
-def _child_key_rows(t: Mapping[str, DataFrame], child: str) -> DataFrame:
-    """A child table's rows, repeated copies counted once."""
-    df = t[child]
-    key = list(PRIMARY_KEYS[child])
-    return df.dropDuplicates(key) if child in ("stock",) else df.distinct()
+def _references(t: Mapping[str, DataFrame], fk: ForeignKey, want: DataFrame) -> DataFrame:
+    """One row per child row that refers to an ID of ``want``. Only these few
+    rows are shuffled to count repeated copies once."""
+    rows = t[fk.child].select(F.col(fk.column).alias("_del"), *PRIMARY_KEYS[fk.child])
+    return rows.join(want, "_del", "left_semi").distinct().select("_del")
 
 
 def restrict_delete(t: Mapping[str, DataFrame], table: str, ids: DataFrame) -> DataFrame:
@@ -203,12 +204,7 @@ def restrict_delete(t: Mapping[str, DataFrame], table: str, ids: DataFrame) -> D
     foreign key points at it, and whether the delete is allowed."""
     want = _ids(ids)
     blockers = [fk for fk in FOREIGN_KEYS if fk.parent == table and not fk.cascade]
-    refs = [
-        _child_key_rows(t, fk.child)
-        .select(F.col(fk.column).alias("_del"))
-        .join(want, "_del", "left_semi")
-        for fk in blockers
-    ]
+    refs = [_references(t, fk, want) for fk in blockers]
     if refs:
         counts = reduce(lambda a, b: a.unionAll(b), refs).groupBy("_del").agg(F.count(F.lit(1)).alias("_n"))
         j = want.join(counts, "_del", "left")
@@ -224,9 +220,10 @@ def cascade_delete(t: Mapping[str, DataFrame], table: str, ids: DataFrame) -> tu
     with every row of a cascading child table that refers to them.
 
     Returns the new snapshots of the tables that changed and a report of the
-    deleted rows (Table_Name, Row_Key), one row per distinct deleted row.
+    deleted rows (Table_Name, Row_Key), one row per distinct deleted row. The
+    allowed IDs are saved first, as every snapshot and the report need them.
     """
-    allowed = restrict_delete(t, table, ids).where("Allowed").select(F.col("ID").alias("_del"))
+    allowed = saved(restrict_delete(t, table, ids).where("Allowed").select(F.col("ID").alias("_del")), "allowed_deletes")
     parent = t[table]
     new = {table: parent.join(allowed, parent.ID == allowed._del, "left_anti")}
     gone = [

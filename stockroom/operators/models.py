@@ -7,8 +7,8 @@
 * :func:`order_cancellation_model` fits a logistic regression (Spark ML,
   trained with distributed aggregation) on settled orders — received or
   cancelled — and scores every open order's risk of being cancelled.
-* :func:`product_demand_forecast` forecasts next month's ordered units per
-  product from an exponentially weighted average of the last six months,
+* :func:`product_demand_forecast` forecasts a month's ordered units per
+  product from an exponentially weighted average of all months before it,
   nudged by the trend of the product's sales in the transaction log.
 
 Every function trains on all available history. The ``*_holdout`` helpers
@@ -30,8 +30,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import line_value, not_cancelled
+from stockroom.functions.common import as_date, line_value, not_cancelled
 from stockroom.schema import OPEN_ORDER_STATUSES, ORDER_CANCELLED, ORDER_RECEIVED
+from stockroom.session import saved
 
 LEAD_SHRINK = 20.0
 RATE_SHRINK = 50.0
@@ -98,12 +99,11 @@ def arrival_delay_holdout(t: Mapping[str, DataFrame], pct: int = 20, shrink: flo
 
 # --- cancellation risk --------------------------------------------------------
 
-FEATURES = ("supplier_rate", "user_rate", "lines", "log_units", "log_value", "month_sin", "month_cos",
-            "has_arrival", "promised_days")
+FEATURES = ("supplier_rate", "user_rate", "lines", "log_units", "log_value", "month_sin", "month_cos")
 
 
 def _order_features(t: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per order with its line statistics and calendar features."""
+    """One row per order with what is known when it is placed: its lines and its month."""
     lines = t["purchase_order_item"].groupBy(F.col("PurchaseOrder_ID").alias("ID")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("QuantityOrdered").alias("units"),
@@ -118,8 +118,6 @@ def _order_features(t: Mapping[str, DataFrame]) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("value"), F.lit(0.0)), F.lit(0.0))).alias("log_value"),
         F.coalesce(F.sin(month * F.lit(2 * math.pi / 12)), F.lit(0.0)).alias("month_sin"),
         F.coalesce(F.cos(month * F.lit(2 * math.pi / 12)), F.lit(0.0)).alias("month_cos"),
-        F.col("ArrivalDate").isNotNull().cast("double").alias("has_arrival"),
-        F.coalesce(F.datediff("ArrivalDate", F.col("OrderDate").cast("date")), F.lit(0)).cast("double").alias("promised_days"),
     )
 
 
@@ -161,7 +159,7 @@ def _fit(train: DataFrame):
 def order_cancellation_model(t: Mapping[str, DataFrame]) -> DataFrame:
     """Risk of cancellation for every open order, from a model trained on all
     settled orders (received or cancelled)."""
-    feats = _order_features(t)
+    feats = saved(_order_features(t), "order_features")
     settled = _settled(feats)
     base = settled.agg(F.avg("label")).first()[0] or 0.0
     train = _with_rates(settled, settled, base, leave_one_out=True)
@@ -196,7 +194,6 @@ def cancellation_holdout(t: Mapping[str, DataFrame], pct: int = 20) -> DataFrame
 
 # --- demand forecast ----------------------------------------------------------
 
-HISTORY_MONTHS = 6
 DECAY = 0.85
 TREND_WEIGHT = 0.2
 SAFETY = 0.25
@@ -221,30 +218,33 @@ def monthly_sales(t: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _forecast(units: DataFrame, sales: DataFrame, last_month, products: DataFrame) -> DataFrame:
-    """Forecast for the month after ``last_month`` from history up to it."""
-    weights = [DECAY**age for age in range(HISTORY_MONTHS)]
-    norm = sum(weights)
+def _decayed_mean(monthly: DataFrame, value: str) -> Column:
+    """Mean per month of ``value`` over all months up to the latest, each
+    counting ``DECAY`` times as much as the month after it."""
+    months = 1 + (monthly.agg(F.max("age")).first()[0] or 0)
+    return F.sum(F.col(value) * F.pow(F.lit(DECAY), F.col("age"))) / F.lit((1 - DECAY**months) / (1 - DECAY))
+
+
+def _forecast(units: DataFrame, sales: DataFrame, last_month: dt.date, products: DataFrame) -> DataFrame:
+    """Forecast for the month after ``last_month`` from all history up to it."""
     age = F.months_between(F.lit(last_month), F.col("Month")).cast("int")
-    recent = units.where((age >= 0) & (age < HISTORY_MONTHS)).groupBy("Product_ID").agg(
-        (F.sum(F.col("units") * F.pow(F.lit(DECAY), age)) / F.lit(norm)).alias("ewma"),
-        F.sum(F.when(age == 0, F.col("units"))).alias("last_units"),
-    )
-    s_age = F.months_between(F.lit(last_month), F.col("Month")).cast("int")
-    trend = sales.where((s_age >= 0) & (s_age < HISTORY_MONTHS)).groupBy("Product_ID").agg(
-        F.sum(F.when(s_age < 3, F.col("sold"))).alias("near"),
-        F.sum(F.when(s_age >= 3, F.col("sold"))).alias("far"),
-    ).select(
-        "Product_ID",
-        F.least(F.greatest(
-            (F.coalesce(F.col("near"), F.lit(0)) + 1) / (F.coalesce(F.col("far"), F.lit(0)) + 1), F.lit(0.5)
-        ), F.lit(2.0)).alias("Sales_Trend"),
+    units, sales = (df.where(F.col("Month") <= F.lit(last_month)).withColumn("age", age) for df in (units, sales))
+    bought = units.groupBy("Product_ID").agg(
+        _decayed_mean(units, "units").alias("mean_units"),
+        F.sum(F.when(F.col("age") == 0, F.col("units"))).alias("last_units"),
     )
-    j = products.join(recent, "Product_ID", "left").join(trend, "Product_ID", "left")
+    # Sales of a usual quarter against those of the last one.
+    trend = sales.groupBy("Product_ID").agg(
+        (3 * _decayed_mean(sales, "sold")).alias("usual"),
+        F.coalesce(F.sum(F.when(F.col("age") < 3, F.col("sold"))), F.lit(0)).alias("recent"),
+    ).select("Product_ID", F.least(
+        F.greatest((F.col("recent") + 1) / (F.col("usual") + 1), F.lit(0.5)), F.lit(2.0)
+    ).alias("Sales_Trend"))
+    j = products.join(bought, "Product_ID", "left").join(trend, "Product_ID", "left")
     # The sales trend nudges the purchase average; measured on held-out
     # months, a full-strength trend adds more noise than signal.
     trend_factor = F.lit(1.0) + F.lit(TREND_WEIGHT) * (F.coalesce(F.col("Sales_Trend"), F.lit(1.0)) - F.lit(1.0))
-    forecast = F.coalesce(F.col("ewma"), F.lit(0.0)) * trend_factor
+    forecast = F.coalesce(F.col("mean_units"), F.lit(0.0)) * trend_factor
     return j.select(
         "Product_ID",
         F.add_months(F.lit(last_month), 1).alias("Forecast_Month"),
@@ -255,18 +255,16 @@ def _forecast(units: DataFrame, sales: DataFrame, last_month, products: DataFram
     )
 
 
-def product_demand_forecast(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Next month's ordered units per product, and a reorder level with a
-    safety margin. The forecast month follows the latest month with orders."""
-    units = monthly_units(t)
-    last_month = units.agg(F.max("Month")).first()[0]
+def _month_before(day: dt.date) -> dt.date:
+    return (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+
+
+def product_demand_forecast(t: Mapping[str, DataFrame], month: dt.date | str) -> DataFrame:
+    """Ordered units per product expected in ``month`` (any day of it), and a
+    reorder level with a safety margin. Learns from all months before it;
+    later orders, such as those with a mistyped year, change nothing."""
     products = t["product"].select(F.col("ID").alias("Product_ID")).distinct()
-    if last_month is None:
-        return products.select(
-            "Product_ID", F.lit(None).cast("date").alias("Forecast_Month"), F.lit(0).cast("bigint").alias("Last_Month_Units"),
-            F.lit(1.0).alias("Sales_Trend"), F.lit(0.0).alias("Forecast_Units"), F.lit(0).cast("bigint").alias("Reorder_Level"),
-        )
-    return _forecast(units, monthly_sales(t), last_month, products)
+    return _forecast(monthly_units(t), monthly_sales(t), _month_before(as_date(month)), products)
 
 
 def demand_backtest(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -276,11 +274,7 @@ def demand_backtest(t: Mapping[str, DataFrame]) -> DataFrame:
     absolute error would favour forecasting zero; the forecast is a mean.)"""
     units = monthly_units(t)
     last_month = units.agg(F.max("Month")).first()[0]
-    prev = (last_month.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    history = units.where(F.col("Month") <= F.lit(prev))
-    sales = monthly_sales(t).where(F.col("Month") <= F.lit(prev))
-    products = t["product"].select(F.col("ID").alias("Product_ID")).distinct()
-    fc = _forecast(history, sales, prev, products)
+    fc = product_demand_forecast(t, last_month)
     actual = units.where(F.col("Month") == F.lit(last_month)).select("Product_ID", F.col("units").alias("actual"))
     j = fc.join(actual, "Product_ID", "left").select(
         "Forecast_Units", "Last_Month_Units", F.coalesce(F.col("actual"), F.lit(0)).alias("actual")

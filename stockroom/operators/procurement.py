@@ -570,19 +570,16 @@ AGE_BUCKETS = ((0, 7, "0-7"), (8, 30, "8-30"), (31, 90, "31-90"), (91, None, "91
 def open_order_aging(t: Mapping[str, DataFrame], as_of: dt.date | str) -> DataFrame:
     """Open purchase orders (Pending, Approved, Ordered) per supplier and age
     band on ``as_of``: days since the order date in bands 0-7, 8-30, 31-90
-    and 91+ (orders dated after ``as_of`` or without a date are left out),
-    with their order count, units and value (exact)."""
+    and 91+, "later" for orders dated after ``as_of`` and "undated" for those
+    without a date, with their order count, units and value (exact)."""
     day = as_date(as_of)
-    po = t["purchase_order"].where(
-        F.col("Status").isin(*OPEN_ORDER_STATUSES) & F.col("OrderDate").isNotNull()
-    ).select(
+    po = t["purchase_order"].where(F.col("Status").isin(*OPEN_ORDER_STATUSES)).select(
         F.col("ID").alias("o_id"), "Supplier_ID",
         F.datediff(date_literal(day), F.col("OrderDate").cast("date")).alias("age"),
-    ).where(F.col("age") >= 0)
-    band = None
+    )
+    band = F.when(F.col("age").isNull(), F.lit("undated")).when(F.col("age") < 0, F.lit("later"))
     for lo, hi, label in AGE_BUCKETS:
-        cond = (F.col("age") >= lo) if hi is None else F.col("age").between(lo, hi)
-        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+        band = band.when((F.col("age") >= lo) if hi is None else F.col("age").between(lo, hi), F.lit(label))
     lines = t["purchase_order_item"].groupBy(F.col("PurchaseOrder_ID").alias("o_id")).agg(
         F.sum("QuantityOrdered").alias("units"), F.sum(line_value()).alias("value")
     )
@@ -598,12 +595,11 @@ OPEN_ORDER_AGING_SQL = """
 WITH o AS (
   SELECT ID, Supplier_ID, DATE '2024-12-31' - CAST(OrderDate AS DATE) AS age
   FROM purchase_order
-  WHERE Status IN ('Pending', 'Approved', 'Ordered') AND OrderDate IS NOT NULL
-    AND DATE '2024-12-31' - CAST(OrderDate AS DATE) >= 0),
+  WHERE Status IN ('Pending', 'Approved', 'Ordered')),
 l AS (SELECT PurchaseOrder_ID, SUM(QuantityOrdered) AS units, SUM(QuantityOrdered * UnitCost) AS value
       FROM purchase_order_item GROUP BY 1)
 SELECT Supplier_ID,
-       CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END AS Age_Band,
+       CASE WHEN age IS NULL THEN 'undated' WHEN age < 0 THEN 'later' WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END AS Age_Band,
        CAST(COUNT(*) AS BIGINT) AS Orders, CAST(COALESCE(SUM(units), 0) AS BIGINT) AS Units,
        CAST(COALESCE(SUM(value), 0) AS DECIMAL(38,2)) AS Value
 FROM o LEFT JOIN l ON l.PurchaseOrder_ID = o.ID GROUP BY 1, 2

@@ -23,6 +23,7 @@ from stockroom.operators.reports import LOW_STOCK
 from stockroom.sources.tables import load_entities
 
 YEAR_END = "2024-12-31"
+NEXT_MONTH = "2025-01-01"
 MID_YEAR = "2024-06-30 00:00:00"
 
 
@@ -138,8 +139,8 @@ def order_cancellation_model_job(spark: SparkSession, root: str) -> DataFrame:
     return models.order_cancellation_model(load_entities(spark, root))
 
 
-def product_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return models.product_demand_forecast(load_entities(spark, root))
+def product_demand_forecast_job(spark: SparkSession, root: str, month: str = NEXT_MONTH) -> DataFrame:
+    return models.product_demand_forecast(load_entities(spark, root), month)
 
 
 def supplier_concentration_job(spark: SparkSession, root: str) -> DataFrame:

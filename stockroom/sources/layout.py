@@ -35,11 +35,11 @@ def clustered_write(df: DataFrame, path: str, keys: tuple[str, ...] | list[str],
 
     Layout never changes content: every row, repeated rows included, is
     written once with its values unchanged. An existing ``path`` is an
-    error, never overwritten.
+    error, never overwritten. Without ``partitions``, the session's shuffle
+    settings decide the number of files.
     """
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*([partitions] if partitions else []), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("errorifexists")
         .parquet(path)

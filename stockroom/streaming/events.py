@@ -16,15 +16,20 @@ because Spark's session windows do not support update mode.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stockroom.functions.common import ntz_literal
 from stockroom.streaming.common import VersionedTable, table_stream, to_instant, to_wall_clock, upsert_batch
 
 LATE_TOLERANCE = "3650 days"
 SESSION_GAP_MINUTES = 30
+CLOSE_AFTER = dt.timedelta(days=40)
 
 HOURLY_SALES_SCHEMA = T.StructType([
     T.StructField("Window_Start", T.TimestampNTZType()),
@@ -85,9 +90,42 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> Streami
     return w.start()
 
 
+def closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """Hours of sales as they stood when they closed, each once."""
+    try:
+        return spark.read.schema(HOURLY_SALES_SCHEMA).parquet(f"{out.rstrip('/')}/_closed")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # none closed yet
+            return spark.createDataFrame([], HOURLY_SALES_SCHEMA)
+        raise
+
+
+def _keep_and_close(out: str):
+    """Update the hours of a micro-batch, then append those that sales have
+    left ``CLOSE_AFTER`` behind to the closed ones. A replayed micro-batch
+    finds its hours there and appends none twice."""
+    table = hourly_sales_table(out)
+    keep = upsert_batch(table)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        spark = batch.sparkSession
+        hours = table.read(spark)
+        newest = hours.agg(F.max("Window_Start")).first()[0]
+        if newest is None:
+            return
+        due = hours.where(F.col("Window_End") <= ntz_literal(newest - CLOSE_AFTER))
+        due = due.join(closed_hours(spark, out).select("Window_Start"), "Window_Start", "left_anti")
+        if not due.isEmpty():
+            due.write.mode("append").parquet(f"{out.rstrip('/')}/_closed")
+
+    return apply
+
+
 def start_hourly_sales(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Receipts and sales per hour of SoldAt, kept in ``out``."""
+    """Receipts and sales per hour of SoldAt, kept in ``out``; late receipts
+    still change their hour there, but not its row among :func:`closed_hours`."""
     s = _events(spark, root, "sale_receipt", "SoldAt", max_files_per_trigger)
     agg = s.groupBy(F.window("_t", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("Receipts"), F.sum("Amount").alias("Sales")
@@ -97,7 +135,7 @@ def start_hourly_sales(spark: SparkSession, root: str, out: str, checkpoint: str
         F.col("Receipts").cast("bigint"),
         F.col("Sales").cast("decimal(20,2)"),
     )
-    return _start(agg, upsert_batch(hourly_sales_table(out)), checkpoint, available_now)
+    return _start(agg, _keep_and_close(out), checkpoint, available_now)
 
 
 def start_sliding_counts(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.operators import models
 from stockroom.sources.tables import load_entities
+from tests.fixtures import D, golden_tables, ts
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,21 @@ def test_demand_forecast_beats_simple_forecasts(tables):
 
 
 def test_demand_forecast_has_every_product(tables):
-    fc = models.product_demand_forecast(tables)
+    fc = models.product_demand_forecast(tables, "2025-01-01")
     assert fc.count() == tables["product"].select("ID").distinct().count()
     assert fc.where(F.col("Forecast_Units") < 0).count() == 0
+
+
+def test_cancellation_risk_ignores_arrival_dates(tables):
+    undated = tables.with_(purchase_order=tables["purchase_order"].withColumn("ArrivalDate", F.lit(None).cast("date")))
+    a, b = (models.order_cancellation_model(t).select("Order_ID", F.col("Cancel_Risk").alias(c)) for t, c in ((tables, "a"), (undated, "b")))
+    assert a.join(b, "Order_ID").where(F.abs(F.col("a") - F.col("b")) > 1e-6).count() == 0
+
+
+def test_forecast_learns_from_old_orders_and_not_from_later_ones(spark):
+    orders = [(1, ts("2023-01-10 00:00:00"), None, "Received", 1, 1), (2, ts("2099-01-01 00:00:00"), None, "Ordered", 1, 1)]
+    lines = [(1, 100, D("1.00"), 1, 1), (2, 100, D("1.00"), 201, 2)]
+    t = golden_tables(spark, purchase_order=orders, purchase_order_item=lines, activity_log=[])
+    got = {r.Product_ID: r for r in models.product_demand_forecast(t, "2024-01-20").collect()}
+    assert str(got[1].Forecast_Month) == "2024-01-01" and got[1].Forecast_Units > 0
+    assert got[201].Forecast_Units == 0

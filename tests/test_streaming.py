@@ -87,6 +87,19 @@ def test_hourly_sales_count_late_and_repeated_receipts(spark, tmp_path):
     assert got == expected
 
 
+def test_each_hour_of_sales_closes_once(spark, tmp_path):
+    root, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
+    base = dt.datetime(2024, 3, 1, 10, 0)
+    closed = []
+    for i, after in enumerate([dt.timedelta(0), dt.timedelta(days=39), dt.timedelta(days=41), dt.timedelta(minutes=1)]):
+        drop(spark, root, "sale_receipt", [(i, base + after, Decimal("1.00"))])
+        run(events.start_hourly_sales(spark, root, out, cp))
+        closed.append([(r.Window_Start, r.Receipts) for r in events.closed_hours(spark, out).collect()])
+    assert closed == [[], [], [(base, 1)], [(base, 1)]]
+    hours = {r.Window_Start: r.Receipts for r in events.current(spark, events.hourly_sales_table(out)).collect()}
+    assert hours[base] == 2 and len(hours) == 3  # the late receipt still counts
+
+
 def _sessions(rows, gap=dt.timedelta(minutes=30)):
     by_user = defaultdict(list)
     for _, at, user, *_ in {r[0]: r for r in rows}.values():

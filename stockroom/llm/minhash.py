@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.components import connected_components
-from stockroom.llm.tables import broadcast_ids, read, saved
+from stockroom.llm.tables import broadcast_ids, read
 from stockroom.llm.words import find_words, mix, slices
+from stockroom.session import saved
 
 SHINGLE_WORDS = 5
 COORDINATES = 64

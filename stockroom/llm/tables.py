@@ -1,29 +1,16 @@
-"""Reading the document tables and keeping intermediate results."""
+"""Reading the document tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.session import run_dir
-
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared storage and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only its running tasks, not the steps before.
-    """
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``ids``, one number a row, sent to all executors if there are at most
     ``most`` (8 MB); more are left to a shuffle join. Texts that are joined

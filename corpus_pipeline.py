@@ -28,8 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    gone = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    """Keep the first document of each group of near-duplicates, texts that share
+    four fifths of their shingles or more."""
+    # At this similarity a pair agrees in 36 coordinates but for about four in a million.
+    gone = minhash.near_duplicates(docs, percent=80, matches=36).where(~F.col("kept")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -18,6 +18,14 @@ def test_stages_on_extract(spark, data_dir):
     assert tokens.count() == counts[-1] and tokens.where("not exact").count() == 0
 
 
+def test_near_duplicates_from_four_fifths(spark):
+    words = [f"w{i}" for i in range(304)]
+    changed = [*words[:272], *(f"x{i}" for i in range(32))]  # 268 of 332 shingles are common
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()] == [1]
+
+
 def test_odd_documents(spark, data_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "x", 0), (3, "a b", "en", "x", 3), (4, "A b", "en", None, 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")

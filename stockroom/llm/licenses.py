@@ -3,9 +3,9 @@
 Most texts are settled by a few keywords. The rest are brought to plain words (A–Z as
 a–z, everything between words as one space) and searched with the rules whose own
 keyword they contain. A rule is made of a license's name and the way it is used: named,
-granted, or tagged. Where detections overlap, one that lies within another is
-dropped; of two over the same words the rule of higher priority stays. Four short
-base phrases are counted separately and are never dropped.
+granted, or tagged; or of words from the license itself. Where detections overlap, one
+that lies within another is dropped; of two over the same words the rule of higher
+priority stays. Four short base phrases are counted separately and are never dropped.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ BASE = (
 # Label, keyword and name of each license; a dot in a version reads as a space.
 _V = "( as published by the free software foundation)?( either)?( version| v)? ?"
 NAMES = (
-    ("0bsd", "bsd", "(zero clause bsd|0bsd|bsd zero clause)( license)?"),
+    ("0bsd", "bsd", "(zero clause bsd|bsd zero clause)( license)?"),
+    ("0bsd", "0bsd", "0bsd( license)?"),
     ("afl-3.0", "academic free", f"academic free license{_V}3 0"),
     ("agpl-3.0", "affero", f"gnu affero general public license{_V}3( 0)?"),
     ("agpl", "affero", "(gnu )?affero general public license"),
@@ -50,7 +51,8 @@ NAMES = (
     ("artistic-2.0", "artistic", f"artistic license{_V}2 0"),
     ("beerware", "beer", "beer ?ware license"),
     ("blueoak-1.0.0", "blue oak", "blue oak model license( 1 0 0)?"),
-    ("bsd-2-clause", "bsd", "(bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( license)?"),
+    ("bsd-2-clause", "bsd", "(bsd 2 clause|2 clause bsd|simplified bsd)( license)?"),
+    ("bsd-2-clause", "freebsd", "freebsd license"),
     ("bsd-3-clause", "bsd", "(bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( license)?"),
     ("bsd-4-clause", "bsd", "(bsd 4 clause|4 clause bsd|original bsd)( license)?"),
     ("bsd", "bsd", "bsd( style)? license"),
@@ -95,7 +97,8 @@ NAMES = (
     ("lgpl-2.1", "lgpl", "(gnu )?lgpl( version| v)? ?2 1"),
     ("lgpl-3.0", "lgpl", "(gnu )?lgpl( version| v)? ?3( 0)?"),
     ("lppl-1.3c", "latex project", f"latex project public license{_V}1 3c?"),
-    ("mit", "mit", "(mit|expat|mit x11|mit expat) license"),
+    ("mit", "mit", "(mit|mit x11|mit expat) license"),
+    ("mit", "expat", "expat license"),
     ("mit-0", "mit", "mit no attribution( license)?"),
     ("mpl-1.1", "mozilla public", f"mozilla public license{_V}1 1"),
     ("mpl-2.0", "mozilla public", f"mozilla public license{_V}2 0"),
@@ -117,11 +120,36 @@ NAMES = (
     ("zlib", "zlib", "zlib( libpng)? license"),
     ("zpl-2.1", "zope public", f"zope public license{_V}2 1"),
 )
+
+# Label, keyword and wording of licenses whose text may stand without its title.
+_FREE = "permission is hereby granted free of charge to any person"
+_COPY = f"{_FREE} obtaining a copy of this software and associated documentation files"
+_USE = "permission to use copy modify and( or)? distribute this software"
+WORDINGS = (
+    ("mit", "hereby granted free", _COPY),
+    ("mit-0", "hereby granted free", f"{_COPY} the software to deal in the software without restriction including without limitation the rights "
+     "to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+     "furnished to do so the software is provided as is"),
+    ("ncsa", "hereby granted free", f"{_COPY} the software to deal with the software without restriction"),
+    ("bsl-1.0", "hereby granted free", f"{_FREE} or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "to endorse or promote", "contributors may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "all advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("isc", "with or without fee is hereby granted", f"{_USE} for any purpose with or without fee is hereby granted provided that the above"),
+    ("0bsd", "with or without fee is hereby granted", f"{_USE} for any purpose with or without fee is hereby granted the software is provided"),
+    ("postgresql", "without a written agreement is hereby granted",
+     f"{_USE} and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("apache-2.0", "each contributor hereby grants to you",
+     "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("zlib", "held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", "you just do what the fuck you want to"),
+)
 GRANT = "(licensed|released|distributed|available|published|provided|redistributed) under( the)?( terms( and conditions)? of)?( the| a| an)? "
 
 
 def signatures() -> list[Signature]:
-    """All rules: the base phrases, and each license named, granted, or tagged by its identifier."""
+    """All rules: the base phrases, and each license named, granted, tagged by its identifier, or given in its own words."""
     rules = list(BASE)
     for label, keyword, name in NAMES:
         rules += [
@@ -129,13 +157,15 @@ def signatures() -> list[Signature]:
             Signature(label, keyword, GRANT + name, 2, 0.95),
             Signature(label, "spdx license", "spdx license identifier " + label.replace("-", " ").replace(".", " ") + "( only| or later)?", 3, 1.0),
         ]
+    rules += [Signature(label, keyword, wording, 2, 0.95) for label, keyword, wording in WORDINGS]
     return list(dict.fromkeys(rules))
 
 
 #: One of these stands in every text that a rule can match, in lower case: plain
 #: text first, then what may have other signs than a space between its words.
 KEYWORDS = ("licen", "gpl", "wtfpl", "bsd", "cecill", "cc0")
-KEYWORD_PAIRS = ("cc by", "public domain", "creative commons", "apache 2", "mit no")
+KEYWORD_PAIRS = ("cc by", "public domain", "creative commons", "apache 2", "mit no",
+                 "hereby grant", "redistribution and use", "to endorse", "advertising materials", "held liable", "what the fuck")
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stockroom.llm.licenses import license_notices, license_notices_job, signatures
+from stockroom.llm.licenses import NAMES, WORDINGS, license_notices, license_notices_job, signatures
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -52,6 +52,46 @@ def test_made_up_notices(spark):
     assert license_notices(df.limit(0)).count() == 0
 
 
+def spelled_out(pattern):
+    """Every text that a pattern of groups, choices and optional parts matches."""
+    def choices(at):
+        out, now = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                out, now, at = out + now, [""], at + 1
+                continue
+            if pattern[at] == "(":
+                part, at = choices(at + 1)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = [pattern[at + 1], pattern[end - 1]], end
+            else:
+                part = [pattern[at]]
+            at += 1
+            if pattern[at:at + 1] == "?":
+                part, at = ["", *part], at + 1
+            now = [a + b for a in now for b in part]
+        return out + now, at
+
+    return choices(0)[0]
+
+
+def test_every_alternative_alone(spark):
+    cases = [(text, label) for label, _, pattern in (*NAMES, *WORDINGS) for text in spelled_out(pattern)]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    rows = license_notices(df.repartition(8)).collect()
+    assert not [(cases[r.doc_id], r.labels) for r in rows if cases[r.doc_id][1] not in r.labels.split(",")]
+
+
+def test_wording_without_title(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files": "mit",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_notices(df).collect()} == dict(enumerate(texts.values()))
+
+
 def test_every_rule_has_its_keyword():
     rules = signatures()
     assert len(rules) > 200

@@ -146,14 +146,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_link(p: str, q: str, percent: int) -> Column:
     """False for two documents that cannot be linked: compared with the same
     document c, they share at most what the lesser one shares with c, and
-    shingles that c lacks. The latter show in both bitmaps (a quarter may coincide)."""
+    shingles that c lacks. The latter show in both bitmaps (a quarter may coincide),
+    unless they are so many that the bitmaps are full and tell nothing."""
     size = F.col(f"{p}.own") + F.col(f"{q}.own")
     needed = percent * size / (100 + percent) - F.least(F.col(f"{p}.common"), F.col(f"{q}.common"))
     shared = F.lit(0)
     for i in range(_BITS // 64):
         shared += F.bit_count(F.col(f"{p}.new{i}").bitwiseAND(F.col(f"{q}.new{i}")))
     enough = shared >= _BITS * (1 - F.exp(-0.75 * needed / _BITS))
-    return F.coalesce(F.col(f"{p}.centre") != F.col(f"{q}.centre"), F.lit(True)) | enough
+    return F.coalesce(F.col(f"{p}.centre") != F.col(f"{q}.centre"), F.lit(True)) | enough | (needed > 4 * _BITS)
 
 
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from stockroom.llm.minhash import near_duplicates, near_duplicates_job
+from stockroom.llm.minhash import _BITS, _may_link, near_duplicates, near_duplicates_job
 
 
 def brute_force(docs):
@@ -59,6 +59,14 @@ def test_groups_equal_all_pairs(spark):
     assert found(near_duplicates(df.repartition(3))) == brute_force(docs)
 
 
+def test_full_bitmaps_rule_nothing_out(spark):
+    def side(name, missing):
+        bits = ", ".join(f"{missing if i == 0 else -1}L as new{i}" for i in range(_BITS // 64))
+        return spark.sql(f"select 1L as centre, 22000L as own, 10000L as common, {bits}").alias(name)
+
+    assert side("p", -2).crossJoin(side("q", -1)).select(_may_link("p", "q", 85)).first()[0]
+
+
 def test_empty_table_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0

@@ -1,7 +1,7 @@
 """Passages that repeat across documents, exactly or with small changes.
 
-1. Seeds: of every 15 six-word grams in a row, the one with the smallest number
-   is kept, so two texts that share 20 words in a row share a seed.
+1. Seeds: of every 6 six-word grams in a row, the one with the smallest number
+   is kept, so two texts that share 11 words in a row share a seed.
 2. A seed found in several documents is matched with the first of them (by
    doc_id) only. A passage in thousands of documents gives one match per document
    and seed, never one per pair.
@@ -25,20 +25,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockroom.llm.tables import read
-from stockroom.llm.words import find_words, gram_numbers, mix, slices, sliding
+from stockroom.llm.words import Words, find_words, gram_numbers, slices, sliding
 from stockroom.session import saved
 
 SEED_WORDS = 6
-SEED_GRAMS = 15
+SEED_GRAMS = 6  # no more than SEED_WORDS, so that neighbouring seeds leave no word between them
 PASSAGE_WORDS = 50
 SKIP_COST = 0.1  # per word skipped on either side, against 1 for a matched word
 MISMATCH_COST = 4  # balances four matches, so agreement stays at four fifths or more
 MARGIN = 60  # words aligned beyond each end of a chain
 
-CHAINS = "doc_id bigint, other_id bigint, runs array<struct<at:int,other:int,words:int>>"
+CHAINS = "doc_id bigint, other_id bigint, chains array<array<struct<at:int,other:int,words:int>>>"
 PASSAGES = "doc_id bigint, start int, stop int, other_id bigint, other_start int, other_stop int, matched int"
 
 
+PLACES = "number bigint, doc_id bigint, at int, place int, places int"
+
+
+def _numbered(piece: pa.RecordBatch, words: Words, at: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """Numbers of what stands at the words ``at``, each with its document and
+    position, and which of how many places of that number in the text it is."""
+    text = words.text[at]
+    key = text.astype(np.uint64) << np.uint64(44) | numbers >> np.uint64(20)
+    order = np.argsort(key, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(at) else np.empty(0, np.int64)
+    at, text, places = at[order], text[order], np.diff(np.append(first, len(at)))
+    counts = (at - words.bounds[text], np.arange(len(at)) - np.repeat(first, places), np.repeat(places, places))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers[order].view(np.int64)), piece.column("doc_id").take(pa.array(text)), *(pa.array(c.astype(np.int32)) for c in counts)],
+        ["number", "doc_id", "at", "place", "places"],
+    )
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches, "text"):
         words = find_words(piece.column("text"))
@@ -49,21 +67,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             padded = np.concatenate([np.zeros(SEED_GRAMS - 1, np.uint64), smallest, np.zeros(SEED_GRAMS - 1, np.uint64)])
             # A gram is kept if it is the smallest of some window around it.
             at = np.flatnonzero((sliding(np.maximum, padded, SEED_GRAMS) == numbers) & (numbers != np.iinfo(np.uint64).max))
-        text = words.text[at]
-        # The second place of a gram in a text is matched with second places, and so on.
-        key = text.astype(np.uint64) << np.uint64(44) | numbers[at] >> np.uint64(20)
-        order = np.argsort(key, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(at) else np.empty(0, np.int64)
-        at, text = at[order], text[order]
-        place = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
-        seed = mix(numbers[at] + place.astype(np.uint64))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(seed.view(np.int64)), piece.column("doc_id").take(pa.array(text)),
-                pa.array((at - words.bounds[text]).astype(np.int32)),
-            ],
-            ["seed", "doc_id", "at"],
-        )
+        yield _numbered(piece, words, at, numbers[at])
 
 
 def best_chains(at: np.ndarray, other: np.ndarray) -> list[list[tuple[int, int, int]]]:
@@ -130,25 +134,29 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tup
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # 50 equal words hold seeds that reach over this many at least.
-    least = PASSAGE_WORDS - 2 * (SEED_GRAMS - 1)
     for table, bounds in _whole_groups(batches, "doc_id", "other_id"):
         doc, other = table["doc_id"].to_numpy(), table["other_id"].to_numpy()
         at, place = table["at"].to_numpy(), table["other"].to_numpy()
-        rows = []
+        counts, sizes, runs = [], [], []
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if np.ptp(at[low:high]) + SEED_WORDS < least:
-                continue
-            for chain in best_chains(at[low:high], place[low:high]):
-                if chain[-1][0] + chain[-1][2] - chain[0][0] >= least:
-                    runs = [{"at": p, "other": q, "words": n} for p, q, n in chain]
-                    rows.append({"doc_id": int(doc[low]), "other_id": int(other[low]), "runs": runs})
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, CHAIN_SCHEMA)
-
-
-RUNS = pa.list_(pa.struct([("at", pa.int32()), ("other", pa.int32()), ("words", pa.int32())]))
-CHAIN_SCHEMA = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("runs", RUNS)])
+            if high - low == 1:
+                chains = [[(int(at[low]), int(place[low]), SEED_WORDS)]]
+            else:
+                chains = best_chains(at[low:high], place[low:high])
+            counts.append(len(chains))
+            sizes += map(len, chains)
+            runs += itertools.chain.from_iterable(chains)
+        lists = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in zip(*runs)], ["at", "other", "words"])
+        for lengths in (sizes, counts):
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), lists)
+        yield pa.RecordBatch.from_arrays([pa.array(doc[bounds[:-1]]), pa.array(other[bounds[:-1]]), lists], ["doc_id", "other_id", "chains"])
+
+
+PARTS = pa.schema([
+    ("doc_id", pa.int64()), ("other_id", pa.int64()),
+    ("chains", pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("other", pa.int32()), ("words", pa.int32())])))),
+    ("parts", pa.list_(pa.struct([("from", pa.int32()), ("words", pa.binary())]))),
+])
 
 
 def _words_by_row(piece: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
@@ -165,10 +173,13 @@ def _take_other(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in slices(batches, "text"):
         rows = []
         for row, words in _words_by_row(piece):
-            start = max(0, row["runs"][0]["other"] - MARGIN)
-            stop = max(r["other"] + r["words"] for r in row["runs"]) + MARGIN
-            rows.append(row | {"from": start, "words": words[start:stop].tobytes()})
-        yield pa.RecordBatch.from_pylist(rows, CHAIN_SCHEMA.append(pa.field("from", pa.int32())).append(pa.field("words", pa.binary())))
+            parts = []
+            for runs in row["chains"]:
+                start = max(0, runs[0]["other"] - MARGIN)
+                stop = max(r["other"] + r["words"] for r in runs) + MARGIN
+                parts.append({"from": start, "words": words[start:stop].tobytes()})
+            rows.append(row | {"parts": parts})
+        yield pa.RecordBatch.from_pylist(rows, PARTS)
 
 
 def align(own: np.ndarray, other: np.ndarray, runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,6 +193,17 @@ def align(own: np.ndarray, other: np.ndarray, runs: list[tuple[int, int, int]])
         left.append(np.append(np.arange(p, p + a), np.full(more if a < b else 0, -1)))
         right.append(np.append(np.arange(q, q + b), np.full(more if b < a else 0, -1)))
 
+    def bridge(start: int, place: int) -> None:
+        """Pair what lies between the words paired so far and a place further on."""
+        p0, q0 = p, q
+        if start - p != place - q or (own[p:start] != other[q:place]).sum() > 1:
+            between = SequenceMatcher(None, own[p:start].tolist(), other[q:place].tolist(), autojunk=False)
+            for i, j, size in between.get_matching_blocks()[:-1]:
+                pair(p0, q0, p + i - p0, q + j - q0)
+                p0, q0 = p + i + size, q + j + size
+                pair(p0 - size, q0 - size, size, size)
+        pair(p0, q0, start - p0, place - q0)
+
     p, q, _ = runs[0]
     before = min(p, q, MARGIN)
     p, q = p - before, q - before
@@ -190,18 +212,11 @@ def align(own: np.ndarray, other: np.ndarray, runs: list[tuple[int, int, int]])
         if late >= n:
             continue
         start, place, n = start + late, place + late, n - late
-        if start - p != place - q or (own[p:start] != other[q:place]).sum() > 1:
-            between = SequenceMatcher(None, own[p:start].tolist(), other[q:place].tolist(), autojunk=False)
-            p0, q0 = p, q
-            for i, j, size in between.get_matching_blocks()[:-1]:
-                pair(p, q, p0 + i - p, q0 + j - q)
-                p, q = p0 + i + size, q0 + j + size
-                pair(p - size, q - size, size, size)
-        pair(p, q, start - p, place - q)
+        bridge(start, place)
         pair(start, place, n, n)
         p, q = start + n, place + n
     rest = min(len(own) - p, len(other) - q, MARGIN)
-    pair(p, q, rest, rest)
+    bridge(p + rest, q + rest)
     left, right = np.concatenate(left), np.concatenate(right)
     return left, right, (left >= 0) & (right >= 0) & (own[left] == other[right])
 
@@ -227,21 +242,46 @@ def stretches(equal: np.ndarray) -> Iterator[tuple[int, int]]:
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start", "stop", "other_id", "other_start", "other_stop", "matched"]
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+    present = np.zeros(1 << 16, bool)
     for piece in slices(batches, "text"):
         found = []
         for row, own in _words_by_row(piece):
-            skipped = row["from"]
-            runs = [(r["at"], r["other"] - skipped, r["words"]) for r in row["runs"]]
-            left, right, equal = align(own, np.frombuffer(row["words"], np.uint16), runs)
-            for low, high in stretches(equal):
-                p, q = left[low], right[low]  # a stretch starts and ends with equal words
-                found.append((
-                    row["doc_id"], p, left[high - 1] + 1, row["other_id"], q + skipped, right[high - 1] + 1 + skipped, equal[low:high].sum(),
-                ))
+            known = np.zeros(len(own) if len(row["chains"]) > 1 else 0, bool)
+            for runs, part in zip(row["chains"], row["parts"]):  # best chains first
+                other, skipped = np.frombuffer(part["words"], np.uint16), part["from"]
+                near = slice(max(0, runs[0]["at"] - MARGIN), max(r["at"] + r["words"] for r in runs) + MARGIN)
+                present[other] = True
+                equal = present[own[near]]
+                present[other] = False
+                # Most single seeds have too few equal words around them, in any order. Others
+                # lie in passages found already and have no equal word to add.
+                if equal.sum() < PASSAGE_WORDS or len(known) and not (equal & ~known[near]).any():
+                    continue
+                left, right, equal = align(own, other, [(r["at"], r["other"] - skipped, r["words"]) for r in runs])
+                for low, high in stretches(equal):
+                    p, q = left[low], right[low]  # a stretch starts and ends with equal words
+                    stop = left[high - 1] + 1
+                    known[p:stop] = True
+                    found.append((row["doc_id"], p, stop, row["other_id"], q + skipped, right[high - 1] + 1 + skipped, equal[low:high].sum()))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
 
+def _first_matches(found: DataFrame) -> DataFrame:
+    """Places of numbers that several documents have, matched with places in the
+    first of these documents."""
+    # Most numbers occur once; only they and their document are shuffled to find that out.
+    shared = found.groupBy("number").agg(
+        F.min(F.struct("doc_id", "places")).alias("first"), F.max("doc_id").alias("last")
+    ).where("first.doc_id < last").select("number", F.col("first.doc_id").alias("other_id"), F.col("first.places").alias("known"))
+    met = saved(found.drop("places").join(shared, "number"), "passages")
+    own = met.where("doc_id = other_id")
+    # The second place of a number in a text is matched with second places, and so on.
+    turns = met.where("doc_id > other_id")
+    matches = turns.join(own.groupBy("number", "place").agg(F.min("at").alias("other")), ["number", "place"])
+    return saved(matches.select("doc_id", "other_id", "at", "other"), "passages")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``docs`` that an earlier document (by doc_id) has too, with
     50 or more equal words and at least four of five words equal: ``doc_id``,
@@ -253,16 +293,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are taken as one document. Other columns are ignored.
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    seeds = docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, at int")
-    # Most seeds occur once; only their number and document are shuffled to find that out.
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last")).where("other_id < last")
-    met = saved(seeds.join(shared.drop("last"), "seed"), "passages")
-    firsts = met.where("doc_id = other_id").groupBy("seed").agg(F.min("at").alias("other"))
-    matches = met.where("doc_id > other_id").join(firsts, "seed").select("doc_id", "other_id", "at", "other")
+    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
+    matches = _first_matches(docs.mapInArrow(_seeds, PLACES))
     chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at").mapInArrow(_chain, CHAINS)
     chains = saved(chains, "passages")
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    held = chains.join(texts, F.col("other_id") == F.col("text_id")).mapInArrow(_take_other, CHAINS + ", from int, words binary")
+    held = chains.join(texts, F.col("other_id") == F.col("text_id")).mapInArrow(_take_other, CHAINS + ", parts array<struct<from:int,words:binary>>")
     return held.join(texts, F.col("doc_id") == F.col("text_id")).mapInArrow(_align, PASSAGES).distinct()
 
 

@@ -71,6 +71,26 @@ def test_exact_and_fuzzy_passages(spark):
         assert doc not in left or left[doc].n_chars == len(left[doc].text)
 
 
+def random_words(rng, n):
+    return ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)]
+
+
+def found_in(spark, docs):
+    df = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    return covered(repeated_passages(df).collect())
+
+
+def test_passages_with_every_tenth_word_changed(spark):
+    rng = random.Random(5)
+    text = lambda n: random_words(rng, n)
+    docs = []
+    for _ in range(200):
+        passage = text(60)
+        docs += [text(70) + passage + text(70), text(70) + [text(1)[0] if i % 10 == 5 else w for i, w in enumerate(passage)] + text(70)]
+    found = found_in(spark, docs)
+    assert sum(len(found.get(i, ())) >= 50 for i in range(1, 400, 2)) >= 194
+
+
 def test_alignment_bridges_changed_words():
     own = np.arange(200, dtype=np.uint16)
     other = np.concatenate([own[:80], own[85:120], [7, 7, 7], own[120:]]).astype(np.uint16)

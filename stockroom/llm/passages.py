@@ -276,8 +276,8 @@ def _first_matches(found: DataFrame) -> DataFrame:
     ).where("first.doc_id < last").select("number", F.col("first.doc_id").alias("other_id"), F.col("first.places").alias("known"))
     met = saved(found.drop("places").join(shared, "number"), "passages")
     own = met.where("doc_id = other_id")
-    # The second place of a number in a text is matched with second places, and so on.
-    turns = met.where("doc_id > other_id")
+    # Each place is matched. Where the first document has several, they take turns.
+    turns = met.where("doc_id > other_id").withColumn("place", F.col("place") % F.col("known"))
     matches = turns.join(own.groupBy("number", "place").agg(F.min("at").alias("other")), ["number", "place"])
     return saved(matches.select("doc_id", "other_id", "at", "other"), "passages")
 

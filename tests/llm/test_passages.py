@@ -80,6 +80,17 @@ def found_in(spark, docs):
     return covered(repeated_passages(df).collect())
 
 
+def test_every_copy_within_a_document(spark):
+    rng = random.Random(4)
+    text = lambda n: random_words(rng, n)
+    passage, line = text(60), text(12)
+    docs = [text(20) + passage + text(20), passage + text(100) + passage + text(100) + passage]
+    docs += [line + text(70) + line + passage[:30] + line + passage[30:], passage[:30] + line + passage[30:]]
+    found = found_in(spark, docs)
+    assert {*range(60), *range(160, 220), *range(320, 380)} <= found[1]
+    assert set(range(72)) <= found[3]
+
+
 def test_passages_with_every_tenth_word_changed(spark):
     rng = random.Random(5)
     text = lambda n: random_words(rng, n)

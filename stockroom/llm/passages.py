@@ -5,9 +5,12 @@
 2. A seed found in several documents is matched with the first of them (by
    doc_id) only. A passage in thousands of documents gives one match per document
    and seed, never one per pair.
-3. Matches of two documents that follow each other on both sides are chained.
+3. The parts of a passage may stand in different earlier documents, which then
+   take its seeds. So runs of 50 words all of whose seeds are shared are looked up
+   as a whole too, and matched with the first document that has the same run.
+4. Matches of two documents that follow each other on both sides are chained.
    A Fenwick tree finds each match's best predecessor; skipped words cost.
-4. The words along each chain are aligned, also beyond its ends, and cut into
+5. The words along each chain are aligned, also beyond its ends, and cut into
    stretches in which at least four of five words agree. Those of 50 words or more
    are the result.
 """
@@ -133,6 +136,51 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tup
             yield table, bounds
 
 
+def _open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First words of the runs of ``PASSAGE_WORDS`` words that another document
+    may have, as spans from ``low`` to ``high``: all seeds in them are shared.
+    Runs that the seeds show to stand in one earlier document are left out."""
+    for table, _ in _whole_groups(batches, "doc_id"):
+        doc, at, other_id, other = (table[n].to_numpy() for n in ("doc_id", "at", "other_id", "other"))
+        apart = (np.diff(doc) != 0) | (np.diff(at) > SEED_GRAMS)
+        turns = apart | (np.diff(other_id) != 0) | (np.diff(at) != np.diff(other))
+
+        def parts(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            first = np.append(0, np.flatnonzero(breaks) + 1)
+            return first, at[first], at[np.append(first[1:], len(at)) - 1] + SEED_WORDS - PASSAGE_WORDS
+
+        first, low, high = parts(apart)
+        low, high = np.maximum(low - SEED_GRAMS + 1, 0), high + SEED_GRAMS - 1
+        settled, known_low, known_high = parts(turns)
+        known = (known_high >= known_low) & (doc[settled] != other_id[settled])
+        settled, known_low, known_high = settled[known], known_low[known].tolist(), known_high[known].tolist()
+        inside = np.searchsorted(settled, np.append(first, len(at))).tolist()
+        spans: dict[int, list] = {}
+        for i in np.flatnonzero(high >= low).tolist():
+            start, own = int(low[i]), spans.setdefault(int(doc[first[i]]), [])
+            for k in range(inside[i], inside[i + 1]):
+                if start < known_low[k]:
+                    own.append({"low": start, "high": known_low[k] - 1})
+                start = max(start, known_high[k] + 1)
+            if start <= high[i]:
+                own.append({"low": start, "high": int(high[i])})
+        yield pa.RecordBatch.from_arrays([pa.array(spans.keys(), pa.int64()), pa.array(spans.values(), SPANS)], ["text_id", "spans"])
+
+
+SPANS = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
+
+
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers of the runs of ``PASSAGE_WORDS`` words that start in ``spans``."""
+    for piece in slices(batches, "text"):
+        words = find_words(piece.column("text"))
+        first = [np.empty(0, np.int64)]
+        for spans, start, stop in zip(piece.column("spans").to_pylist(), words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+            first += [np.arange(start + s["low"], min(start + s["high"], stop - PASSAGE_WORDS) + 1) for s in spans]
+        first = np.concatenate(first)
+        yield _numbered(piece, words, first, words.numbers_at(first, PASSAGE_WORDS))
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in _whole_groups(batches, "doc_id", "other_id"):
         doc, other = table["doc_id"].to_numpy(), table["other_id"].to_numpy()
@@ -267,9 +315,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
 
-def _first_matches(found: DataFrame) -> DataFrame:
+def _first_matches(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places of numbers that several documents have, matched with places in the
-    first of these documents."""
+    first of these documents; and the places in that document itself."""
     # Most numbers occur once; only they and their document are shuffled to find that out.
     shared = found.groupBy("number").agg(
         F.min(F.struct("doc_id", "places")).alias("first"), F.max("doc_id").alias("last")
@@ -279,7 +327,10 @@ def _first_matches(found: DataFrame) -> DataFrame:
     # Each place is matched. Where the first document has several, they take turns.
     turns = met.where("doc_id > other_id").withColumn("place", F.col("place") % F.col("known"))
     matches = turns.join(own.groupBy("number", "place").agg(F.min("at").alias("other")), ["number", "place"])
-    return saved(matches.select("doc_id", "other_id", "at", "other"), "passages")
+    return (
+        saved(matches.select("doc_id", "other_id", "at", "other"), "passages"),
+        own.select("doc_id", "other_id", "at", F.col("at").alias("other")),
+    )
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -294,7 +345,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    matches = _first_matches(docs.mapInArrow(_seeds, PLACES))
+    matches, own = _first_matches(docs.mapInArrow(_seeds, PLACES))
+    spans = matches.union(own).repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(
+        _open_runs, "text_id bigint, spans array<struct<low:int,high:int>>"
+    )
+    runs = spans.join(texts, "text_id").withColumnRenamed("text_id", "doc_id").mapInArrow(_whole_runs, PLACES)
+    matches = matches.union(_first_matches(saved(runs, "passages"))[0])
     chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at").mapInArrow(_chain, CHAINS)
     chains = saved(chains, "passages")
     held = chains.join(texts, F.col("other_id") == F.col("text_id")).mapInArrow(_take_other, CHAINS + ", parts array<struct<from:int,words:binary>>")

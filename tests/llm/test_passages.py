@@ -80,6 +80,18 @@ def found_in(spark, docs):
     return covered(repeated_passages(df).collect())
 
 
+def test_passages_made_of_known_parts(spark):
+    rng = random.Random(3)
+    text = lambda n: random_words(rng, n)
+    docs, copies = [], {}
+    for size in range(25, 49):
+        one, two = text(size), text(size)
+        docs += [text(30) + one + text(30), text(30) + two + text(30), text(20) + one + two + text(20), text(10) + one + two]
+        copies[len(docs) - 1] = set(range(10, 10 + 2 * size))
+    found = found_in(spark, docs)
+    assert all(places <= found.get(doc, set()) for doc, places in copies.items())
+
+
 def test_every_copy_within_a_document(spark):
     rng = random.Random(4)
     text = lambda n: random_words(rng, n)

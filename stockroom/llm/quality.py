@@ -14,8 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -111,6 +109,18 @@ def _paths(node, conditions: frozenset = frozenset()) -> Iterator[frozenset]:
         yield from _paths(node.rightChild(), conditions | {(name, True, limit)})
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+    """(doc_id, text, quality) of about ``rows`` labelled documents, picked by a hash of doc_id."""
+    labels = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    n = docs.select("doc_id").join(labels, "doc_id").count()
+    return docs.where(_drawn(n, rows)).select("doc_id", "text").join(labels, "doc_id")
+
+
+def _drawn(n: int, rows: int) -> Column:
+    """True for about ``rows`` of ``n`` documents."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(min(1.0, rows / max(1, n)) * (1 << 20))
+
+
 def learn_rules(labelled: DataFrame, column: str = "statistics", rows: int = TRAINING_ROWS, seed: int = 3) -> RuleModel:
     """Fit rules to rows with a ``quality`` of 0 or 1, on about ``rows`` of
     them picked by a hash of doc_id. With one class only, or no rows at all, the
@@ -119,8 +129,11 @@ def learn_rules(labelled: DataFrame, column: str = "statistics", rows: int = TRA
     n, good = labelled.agg(F.count(F.lit(1)), F.sum("quality")).first()
     if not n or good in (0, n):
         return RuleModel((), 0.0 if not n else 10.0 if good else -10.0)
-    share = int(min(1.0, rows / n) * (1 << 20))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
+    # Python workers import this module too; they need not load Spark ML.
+    from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    drawn = labelled.where(_drawn(n, rows))
     values = F.array(*(F.col(column)[name] for name in STATISTICS))
     drawn = saved(
         drawn.select(F.col("quality").cast("double").alias("label"), column, array_to_vector(values).alias("features")).coalesce(4), "quality"

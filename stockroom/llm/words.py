@@ -39,13 +39,33 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-@cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
+def _word_numbers(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A number for the bytes of each word, worked out for about a megabyte of words at a time."""
+    numbers, row = np.empty(len(start), np.uint64), 0
+    while row < len(start):
+        low = start[row]
+        stop = max(row + 1, int(np.searchsorted(end, low + SLICE_BYTES, "right")))
+        part = data[low : end[stop - 1]]
+        up, down = _kept_powers() if len(part) <= SLICE_BYTES else _powers(len(part))
+        summed = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[: len(part)], out=summed[1:])
+        first, last = start[row:stop] - low, end[row:stop] - low
+        numbers[row:stop] = mix((summed[last] - summed[first]) * down[first])
+        row = stop
+    return numbers
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly (an invertible bit mixer)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -118,10 +138,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def find_words(texts: pa.Array, members: np.ndarray = SPACED) -> Words:
-    """Words of whole texts with A–Z taken as a–z; ``members`` says which bytes words consist of."""
+def find_words(texts: pa.Array, members: np.ndarray = SPACED, fold: bool = True) -> Words:
+    """Words of whole texts; ``members`` says which bytes words consist of.
+    A–Z are taken as a–z unless ``fold`` is false."""
     raw, at = text_bytes(texts)
-    data = _LOWER[raw]
+    data = _LOWER[raw] if fold else raw
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = members[data]
     first = inside.copy()
@@ -133,11 +154,7 @@ def find_words(texts: pa.Array, members: np.ndarray = SPACED) -> Words:
     before = breaks[breaks > 0] - 1
     last[before] = inside[before]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    size = 1 << max(20, int(len(data)).bit_length())
-    up, down = _powers(size)
-    summed = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=summed[1:])
-    number = mix((summed[end] - summed[start]) * down[start])
+    number = _word_numbers(data, start, end)
     bounds = np.searchsorted(start, at)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     return Words(data, text, start, end, number, bounds, at)

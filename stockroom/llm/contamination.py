@@ -10,8 +10,9 @@ fingerprints are looked up among those of the benchmark, and each hit is
 extended to the windows that it stands for, which are compared as a whole. A
 shared window always has the same fingerprint on both sides, so none is missed.
 
-Documents are never shuffled. The benchmark travels to them in blocks of a
-fixed number of windows, so one of any size needs only more passes.
+Texts are never shuffled. The benchmark's windows travel to them, each once, in
+blocks of a fixed number, so one of any size needs only more passes. Which items a
+window belongs to is looked up afterwards, for the windows found.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.tables import read
 from stockroom.llm.words import ALPHANUMERIC, Words, find_words, gram_numbers, slices, sliding
+from stockroom.session import saved
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 5
 BLOCK_WINDOWS = 1_000_000  # benchmark windows sent to the workers at once
 
-MATCHES = "doc_id bigint, text_number bigint, n_words bigint, spans array<struct<start:int,end:int>>, items array<string>"
+MATCHES = "doc_id bigint, row bigint, n_words bigint, spans array<struct<start:int,end:int>>, windows array<bigint>"
 
 
 def fingerprints(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,8 +81,8 @@ def _matcher(block, gram: int):
         for piece in slices(batches, "text"):
             words = find_words(piece.column("text"), ALPHANUMERIC)
             spans: dict[int, list] = {}
-            items: dict[int, set] = {}
-            for length, (marks, numbers, bounds, names) in known.items():
+            windows: dict[int, set] = {}
+            for length, (marks, numbers) in known.items():
                 first, own = fingerprints(words, length, gram)
                 # Neighbouring windows mostly share their fingerprint: look each up once.
                 picked = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.empty(0, np.int64)
@@ -89,24 +91,24 @@ def _matcher(block, gram: int):
                 first = first[np.repeat(picked[hit], sizes) + _steps(sizes)]
                 right, where = _found(words.numbers_at(first, length), numbers)
                 first = first[right]
-                for start, row, at in zip(first.tolist(), words.text[first].tolist(), where.tolist()):
+                for start, row, number in zip(first.tolist(), words.text[first].tolist(), numbers[where].view(np.int64).tolist()):
                     start -= int(words.bounds[row])
                     own_spans = spans.setdefault(row, [])
                     if own_spans and own_spans[-1]["start"] <= start <= own_spans[-1]["end"]:
                         own_spans[-1]["end"] = max(own_spans[-1]["end"], start + length)
                     else:
                         own_spans.append({"start": start, "end": start + length})
-                    items.setdefault(row, set()).update(names[bounds[at] : bounds[at + 1]])
+                    windows.setdefault(row, set()).add(number)
             rows = range(piece.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     piece.column("doc_id"),
-                    piece.column("text_number"),
+                    piece.column("row"),
                     pa.array(np.diff(words.bounds).astype(np.int64)),
                     pa.array([spans.get(i, []) for i in rows], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    pa.array([sorted(items.get(i, ())) for i in rows], pa.list_(pa.string())),
+                    pa.array([sorted(windows.get(i, ())) for i in rows], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_number", "n_words", "spans", "items"],
+                ["doc_id", "row", "n_words", "spans", "windows"],
             )
 
     return match
@@ -119,17 +121,11 @@ def _steps(runs: np.ndarray) -> np.ndarray:
 
 
 def _block(windows: DataFrame) -> dict:
-    """Fingerprints, windows and their items by window length, as sorted arrays."""
-    table = windows.orderBy("length", "number", "item_id").toArrow()
-    lengths, numbers = table["length"].to_numpy(), table["number"].to_numpy().view(np.uint64)
-    marks, items = table["mark"].to_numpy().view(np.uint64), table["item_id"].to_pylist()
-    known = {}
-    for length in np.unique(lengths).tolist():
-        rows = np.flatnonzero(lengths == length)
-        rows = rows[np.argsort(numbers[rows], kind="stable")]
-        each, first = np.unique(numbers[rows], return_index=True)
-        known[length] = (np.unique(marks[rows]), each, [*first.tolist(), len(rows)], [items[i] for i in rows])
-    return known
+    """Fingerprints and windows by window length, as sorted arrays."""
+    table = windows.toArrow()
+    lengths = table["length"].to_numpy()
+    marks, numbers = (table[c].to_numpy().view(np.uint64) for c in ("mark", "number"))
+    return {n: (np.unique(marks[lengths == n]), np.unique(numbers[lengths == n])) for n in np.unique(lengths).tolist()}
 
 
 def _covered(spans: Column) -> Column:
@@ -150,30 +146,38 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     sorted).
 
     NULL and empty texts have no words and no hits; benchmark rows without
-    words or without item_id match nothing; repeated rows count once. Other
-    columns of both tables are ignored. Rows of ``docs`` that are equal in
-    doc_id and text may come back as one if the benchmark takes several blocks.
+    words or without item_id match nothing; repeated rows of ``benchmark`` count
+    once, those of ``docs`` each give a row. Other columns of both are ignored.
     """
     spark = docs.sparkSession
-    windows = (
+    windows = saved(
         benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-        .mapInArrow(_item_windows(window, gram), "item_id string, length int, mark bigint, number bigint").distinct()
-    )
-    blocks = max(1, -(-windows.count() // block_windows))
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_number"), F.col("text").cast("string")
+        .mapInArrow(_item_windows(window, gram), "item_id string, length int, mark bigint, number bigint").distinct(),
+        "benchmark_matches",
     )
+    known = windows.select("length", "mark", "number").distinct()
+    blocks = max(1, -(-known.count() // block_windows))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string"))
+    if blocks > 1:  # every pass must see the same row numbers
+        texts = saved(texts, "benchmark_matches")
     found = None
     for i in range(blocks):
-        part = windows.where(F.pmod(F.xxhash64("number"), F.lit(blocks)) == i) if blocks > 1 else windows
+        part = known.where(F.pmod(F.xxhash64("number"), F.lit(blocks)) == i)
         matched = texts.mapInArrow(_matcher(spark.sparkContext.broadcast(_block(part)), gram), MATCHES)
         found = matched if found is None else found.union(matched)
+    found = saved(found, "benchmark_matches")
     if blocks > 1:
-        found = found.groupBy("doc_id", "text_number", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        found = found.groupBy("row", "doc_id", "n_words").agg(
+            F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("windows")).alias("windows")
         )
-    return found.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items")
+    items = (
+        found.select("row", F.explode("windows").alias("number")).join(windows.select("number", "item_id"), "number")
+        .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    )
+    none = F.array().cast("array<string>")
+    return found.join(items, "row", "left").select(
+        "doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", F.coalesce("items", none).alias("items")
+    )
 
 
 def is_contaminated() -> Column:

@@ -45,10 +45,11 @@ DOCS = [
 
 @pytest.mark.parametrize("block", [1_000_000, 3])
 def test_every_window_is_found(spark, block):
-    docs = spark.createDataFrame([(i, t, "x") for i, t in DOCS], "doc_id long, text string, items string").repartition(3)
+    rows = [*DOCS, *DOCS[:3], DOCS[0]]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, items string").repartition(3)
     items = spark.createDataFrame([(i, t, 1) for i, t in ITEMS], "item_id long, text string, length int")
-    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_matches(docs, items, block_windows=block).collect()}
-    assert got == brute_force(DOCS, ITEMS)
+    found = [(r.doc_id, (r.n_words, r.n_hit, r["items"])) for r in benchmark_matches(docs, items, block_windows=block).collect()]
+    assert dict(found) == brute_force(DOCS, ITEMS) and sorted(i for i, _ in found) == sorted(i for i, _ in rows)
 
 
 def test_empty_tables(spark):

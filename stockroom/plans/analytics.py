@@ -17,7 +17,9 @@ from stockroom.operators import (
     models,
     planning,
     procurement,
+    receiving,
     resolution,
+    sales,
 )
 from stockroom.operators.reports import LOW_STOCK
 from stockroom.sources.tables import load_entities
@@ -234,3 +236,27 @@ def replenishment_plan_job(spark: SparkSession, root: str, as_of: str = "2024-12
 
 def sourcing_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return procurement.sourcing_coverage(load_entities(spark, root))
+
+
+def fifo_gross_margin_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.fifo_gross_margin(load_entities(spark, root))
+
+
+def frequently_bought_together_job(spark: SparkSession, root: str, min_receipts: int = 5) -> DataFrame:
+    return sales.frequently_bought_together(load_entities(spark, root), min_receipts)
+
+
+def sale_cost_as_of_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sale_cost_as_of(load_entities(spark, root))
+
+
+def intermittent_demand_forecast_job(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    return sales.intermittent_demand_forecast(load_entities(spark, root), alpha)
+
+
+def supplier_fill_rate_job(spark: SparkSession, root: str, as_of: str = YEAR_END) -> DataFrame:
+    return receiving.supplier_fill_rate(load_entities(spark, root), as_of)
+
+
+def supplier_delivery_survival_job(spark: SparkSession, root: str, as_of: str = YEAR_END) -> DataFrame:
+    return receiving.supplier_delivery_survival(load_entities(spark, root), as_of)

@@ -8,13 +8,14 @@ Output folders default to a new run folder under the cluster's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import maintenance
+from stockroom.operators import maintenance, receiving, resolution
 from stockroom.schema import ORDER_CANCELLED, SCHEMAS
-from stockroom.session import run_dir
+from stockroom.session import run_concurrently, run_dir
 from stockroom.sources.tables import load_entities
 
 FEED_CUTOFF = "2025-01-01 00:00:00"
@@ -98,3 +99,75 @@ SELECT 'purchase_order_item', COUNT(*),
        COUNT(*) FILTER (WHERE PurchaseOrder_ID NOT IN (SELECT ID FROM purchase_order WHERE Status = 'Cancelled'))
 FROM purchase_order_item
 """
+
+
+def merge_duplicate_vendors_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge supplier records that are the same business into the one with the lowest ID.
+
+    Writes under ``out``: ``merged`` (each vendor that goes and its survivor),
+    ``vendor`` (survivors only), and ``stock``, ``purchase_order`` and
+    ``product_supplier`` with the survivors' IDs, each link once. Suppliers that no
+    vendor record has stay as they are. Returns one row per survivor with what it
+    holds afterwards. A second run on the output finds nothing to merge.
+    """
+    target = (out or run_dir(spark, "merge_duplicate_vendors")).rstrip("/")
+    t = load_entities(spark, root)
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{target}/{name}")
+
+    groups = resolution.vendor_entity_resolution(t["vendor"]).where("Vendor_ID != Entity_ID")
+    merged = write("merged", groups.select("Vendor_ID", F.col("Entity_ID").alias("Survivor_ID")))
+
+    def moved(name: str) -> DataFrame:
+        rows = t[name]
+        survivor = F.coalesce("Survivor_ID", "Supplier_ID").alias("Supplier_ID")
+        new = rows.join(merged, F.col("Supplier_ID") == F.col("Vendor_ID"), "left").select(
+            *(survivor if c == "Supplier_ID" else F.col(c) for c in rows.columns)
+        )
+        return new.distinct() if name == "product_supplier" else new
+
+    vendors = t["vendor"].join(merged, F.col("ID") == F.col("Vendor_ID"), "left_anti")
+    vendors, stock, orders, links = run_concurrently([
+        partial(write, "vendor", vendors), *(partial(write, n, moved(n)) for n in ("stock", "purchase_order", "product_supplier"))
+    ])
+
+    def held(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.select("Supplier_ID", key).distinct().groupBy("Supplier_ID").agg(F.count(key).alias(name))
+
+    counts = ["Merged", "Stock_Records", "Orders", "Products"]
+    return (
+        vendors.select(F.col("ID").alias("Supplier_ID"), "Name").distinct()
+        .join(merged.groupBy(F.col("Survivor_ID").alias("Supplier_ID")).agg(F.count(F.lit(1)).alias("Merged")), "Supplier_ID", "left")
+        .join(held(stock, "ID", "Stock_Records"), "Supplier_ID", "left")
+        .join(held(orders, "ID", "Orders"), "Supplier_ID", "left")
+        .join(held(links, "Product_ID", "Products"), "Supplier_ID", "left")
+        .fillna(0, counts).select("Supplier_ID", "Name", *counts)
+    )
+
+
+def close_received_orders_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Close the purchase orders whose goods have all arrived.
+
+    Writes under ``out``: ``quarantine`` (receipts whose order line or order does
+    not exist), ``differences`` (short and over-delivered lines of orders that have
+    receipts) and ``purchase_order``, the new snapshot, with the outcome of the
+    matching beside the declared columns. Returns that outcome for every order. A
+    second run on the output changes nothing.
+    """
+    target = (out or run_dir(spark, "close_received_orders")).rstrip("/")
+    t = load_entities(spark, root)
+    matched = receiving.received_lines(t)
+    matched.write.mode("errorifexists").parquet(f"{target}/_lines")
+    lines = spark.read.schema(matched.schema).parquet(f"{target}/_lines")
+    known = t["purchase_order_item"].join(t["purchase_order"].select(F.col("ID").alias("PurchaseOrder_ID")), "PurchaseOrder_ID", "left_semi")
+    lost = t["purchase_receipt"].distinct().join(known.select(F.col("ID").alias("PurchaseOrderItem_ID")), "PurchaseOrderItem_ID", "left_anti")
+    with_receipts = lines.where("Receipts > 0").select("PurchaseOrder_ID").distinct()
+    differing = lines.where("Received != QuantityOrdered").join(with_receipts, "PurchaseOrder_ID", "left_semi")
+    orders = receiving.close_received_orders(t, lines)
+    outputs = {"quarantine": lost, "differences": differing, "purchase_order": orders}
+    run_concurrently([partial(df.write.mode("errorifexists").parquet, f"{target}/{name}") for name, df in outputs.items()])
+    return spark.read.schema(orders.schema).parquet(f"{target}/purchase_order").select(
+        "ID", "Status", "ArrivalDate", "Closed", "Short_Lines", "Over_Lines"
+    )

@@ -28,10 +28,10 @@ def load_entity_snapshot_job(spark: SparkSession, root: str, out: str | None = N
     """Read the eight entity extracts, validate them parents first, publish
     accepted rows as snapshots and quarantine the rest.
 
-    Layout under ``out``: ``judged/<table>`` (every distinct row with its
-    verdict), ``snapshot/<table>`` (accepted rows, declared columns) and
-    ``quarantine`` (rejected rows as JSON with their violations, partitioned
-    by Table_Name). The report views are registered over the new snapshot.
+    Every distinct row is written once, to ``<table>/Accepted=true`` (the
+    snapshot) or ``<table>/Accepted=false`` (the quarantine) under ``out``, with
+    its key and the rules it breaks beside the declared columns. The report
+    views are registered over the new snapshot.
     Returns Table_Name, Row_Key, Accepted, Violations for every distinct row.
     """
     target = (out or run_dir(spark, "load_entity_snapshot")).rstrip("/")
@@ -40,16 +40,11 @@ def load_entity_snapshot_job(spark: SparkSession, root: str, out: str | None = N
     reports = []
 
     def load(table: str) -> tuple[str, DataFrame, DataFrame]:
-        cols = SCHEMAS[table].names
-        extract = read_table(spark, root, table)
-        judged_path = f"{target}/judged/{table}"
-        quality.judge_table(table, extract, accepted_ids).write.mode("errorifexists").parquet(judged_path)
-        judged = spark.read.parquet(judged_path)
-        judged.where("Accepted").select(*cols).write.mode("errorifexists").parquet(f"{target}/snapshot/{table}")
-        judged.where(~F.col("Accepted")).select(
-            "Row_Key", "Violations", F.to_json(F.struct(*cols)).alias("Row")
-        ).write.mode("errorifexists").parquet(f"{target}/quarantine/Table_Name={table}")
-        snap = spark.read.schema(SCHEMAS[table]).parquet(f"{target}/snapshot/{table}")
+        path = f"{target}/{table}"
+        judged = quality.judge_table(table, read_table(spark, root, table), accepted_ids)
+        judged.write.mode("errorifexists").partitionBy("Accepted").parquet(path)
+        judged = spark.read.schema(judged.schema).parquet(path)
+        snap = judged.where("Accepted").select(*SCHEMAS[table].names)
         return table, snap, judged.select(F.lit(table).alias("Table_Name"), "Row_Key", "Accepted", "Violations")
 
     # Tables of one level only reference parents of earlier levels, so a

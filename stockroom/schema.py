@@ -47,7 +47,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "purchase_order_item": _struct(
         ("ID", LONG), ("QuantityOrdered", INT), ("UnitCost", MONEY), ("Product_ID", LONG), ("PurchaseOrder_ID", LONG)
     ),
+    "purchase_receipt": _struct(
+        ("ID", LONG), ("QuantityReceived", INT), ("ReceivedDate", DATE), ("PurchaseOrderItem_ID", LONG)
+    ),
     "sale_receipt": _struct(("ID", LONG), ("SoldAt", TS), ("Amount", MONEY)),
+    "sale_line": _struct(
+        ("ID", LONG), ("Quantity", INT), ("UnitPrice", MONEY), ("Product_ID", LONG), ("SaleReceipt_ID", LONG)
+    ),
     "activity_log": _struct(
         ("ID", LONG), ("OccurredAt", TS), ("User_ID", LONG), ("Kind", STR), ("Product_ID", LONG), ("Order_ID", LONG)
     ),

@@ -86,6 +86,8 @@ ROWS = {
         (3, ts("2024-01-15 10:00:00"), "nobody@example.com"),
     ],
     "stock_change": [],
+    "sale_line": [],
+    "purchase_receipt": [],
 }
 
 AS_OF = day("2024-01-15")

@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "category", "app_user", "vendor", "product", "product_supplier", "stock",
     "purchase_order", "purchase_order_item", "sale_receipt", "activity_log",
-    "access_log", "stock_change",
+    "access_log", "stock_change", "sale_line", "purchase_receipt",
 )
 
 

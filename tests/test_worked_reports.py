@@ -5,6 +5,7 @@ import pytest
 from stockroom.operators import lookups, procurement
 from stockroom.plans import analytics, maintenance, nightly
 from stockroom.plans import lookups as lookup_jobs
+from stockroom.plans import reports as report_jobs
 from stockroom.sources.tables import load_entities
 from tests.fixtures import ROWS, D, day, frame, golden_tables, ts
 
@@ -86,6 +87,8 @@ EXPECTED = [
         (day("2024-01-16"), 3, 1, D("800.00"), D("700.00"))}),
     (analytics.user_activity_pivot_job, {(1, 1, 0, 0, 0, 0), (2, 0, 1, 0, 1, 1)}),
     (analytics.daily_active_users_job, {(day("2024-01-15"), 2, 3), (day("2024-01-16"), 1, 1)}),
+    (report_jobs.category_distinct_products_job, {
+        ("CPU", 36, 1), ("GPU", 0, 1), ("Storage", 6, 1), ("Accessories", 19, 3), ("Cooling", None, 0)}),
     (lookup_jobs.stock_by_category_job, {(3, 0, OLD, 550, 2)}),
     (lookup_jobs.unknown_login_attempts_job, {(day("2024-01-15"), "nobody@example.com", 1)}),
     (maintenance.purge_cancelled_orders_job, {("purchase_order", 7, 1, 6), ("purchase_order_item", 7, 1, 6)}),

@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -67,9 +68,10 @@ class Pieces:
 
     def transfer(self, text: str, left: list, right: list) -> np.ndarray:
         """Scores of going from each left piece (start, end) to each right one."""
-        encode = self.part.encode
-        starts = lambda s, e, to: (ids := encode(text[s:to]))[: len(own := encode(text[s:e]))] == own and len(ids) >= len(own)
-        ends = lambda s, e, at: (ids := encode(text[at:e]))[len(ids) - len(own := encode(text[s:e])) :] == own
+        # Many states share a start or an end: each stretch is encoded once.
+        encode = cache(lambda start, end: self.part.encode(text[start:end]))
+        starts = lambda s, e, to: (ids := encode(s, to))[: len(own := encode(s, e))] == own and len(ids) >= len(own)
+        ends = lambda s, e, at: (ids := encode(at, e))[len(ids) - len(own := encode(s, e)) :] == own
         low, high = max(e for _, e in left), min(s for s, _ in right)
         # No piece crosses the start of a word: between two of them, either side is free of the other.
         words = [w.start() for w in self.word_start.finditer(text, low, high)] if self.word_start else []

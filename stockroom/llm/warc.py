@@ -1,9 +1,11 @@
 """Web pages as WARC archives, written and read in parallel.
 
-Records are range-partitioned and sorted by page, so the same pages and
-settings give the same archives byte for byte, however often a task is run
-again. Each task starts a new file when the compressed one has reached a size.
-Headers and digests are made anew from the payload. A page whose payload an
+Records are sorted by page and cut into parts. Where the cuts lie depends only on
+the pages: a sample is picked by a hash of page_id, and its sizes say which pages
+bound equal shares of the bytes. So the same pages and settings give the same
+archives byte for byte, however Spark splits the work and however often a task is
+run again. Within a part, a new file starts when the compressed one has reached a
+size. Headers and digests are made anew from the payload. A page whose payload an
 earlier page has is written as a revisit of that page, without the payload.
 
 A file is written under a temporary name and renamed when complete. It counts
@@ -22,16 +24,20 @@ from collections.abc import Iterator
 from hashlib import sha1
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.tables import read
-from stockroom.session import run_dir
+from stockroom.session import run_dir, saved
 
 FILE_BYTES = 1 << 30
+PART_BYTES = 1 << 30  # of payload in each part, less if that gives fewer than LEAST_PARTS
+LEAST_PARTS = 32
+PART_SAMPLE = 100  # pages for each part whose sizes set the cuts
 COMPRESSION = 4  # gzip level
 DATE = "1970-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -63,7 +69,7 @@ def _page_record(page: int, url: str | None, payload: bytes, original: int | Non
 def _writer(folder: str, file_bytes: int, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        part, done, out = TaskContext.get().partitionId(), [], None
+        part, done, out = None, [], None
 
         def close() -> None:
             out.close()
@@ -73,12 +79,17 @@ def _writer(folder: str, file_bytes: int, date: str):
         for batch in batches:
             for row in batch.to_pylist():
                 page = row["page_id"]
+                if row["part"] != part:
+                    if out is not None:
+                        close()
+                    part, files, out = row["part"], 0, None
                 if row["original"] is not None:  # stands before the page that it is about
                     originals = {k: v for k, v in originals.items() if k[0] == page}
                     originals[page, row["number"]] = row["original"]
                     continue
                 if out is None:
-                    name = f"pages-{part:05d}-{len(done):05d}.warc.gz"
+                    name = f"pages-{part:05d}-{files:05d}.warc.gz"
+                    files += 1
                     done.append({"file": name, "records": 0, "bytes": 0, "first_page": page, "last_page": page})
                     temporary = f"{root}/_{name}.{uuid.uuid4().hex}"
                     out = store.open_output_stream(temporary, compression=None)
@@ -98,6 +109,22 @@ def _writer(folder: str, file_bytes: int, date: str):
     return write
 
 
+def part_of(numbers: DataFrame) -> Column:
+    """The part of a page, from page_id and size of all pages: shares of about equal bytes."""
+    n, total = numbers.agg(F.count(F.lit(1)), F.sum("size")).first()
+    parts = max(LEAST_PARTS, -(-(total or 0) // PART_BYTES))
+    share = min(1 << 20, -(-parts * PART_SAMPLE * (1 << 20) // max(1, n)))
+    sample = numbers.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 20)) < share).select("page_id", "size").toPandas()
+    sample = sample.groupby("page_id")["size"].sum() + 1  # by page_id
+    cuts = np.unique(sample.index[np.searchsorted(sample.cumsum(), np.arange(1, parts) * sample.sum() / parts)]) if len(sample) else []
+
+    @F.pandas_udf("int")
+    def part(pages: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, pages, "right"))
+
+    return part("page_id")
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES, date: str = DATE) -> DataFrame:
     """Write a WARC record for every row of ``pages`` (page_id, url, html) into
     ``folder``, a new folder or URI that all executors reach, and return the
@@ -111,7 +138,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
     spark = pages.sparkSession
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"))
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    numbers = pages.select("page_id", F.sha1(payload).alias("number"), F.octet_length(payload).alias("size")).where(F.col("size") >= least_bytes)
+    numbers = saved(pages.select("page_id", F.sha1(payload).alias("number"), F.octet_length(payload).alias("size")), "archives")
+    part = part_of(numbers)
+    numbers = numbers.where(F.col("size") >= least_bytes)
     originals = numbers.groupBy("number").agg(F.min("page_id").alias("original"))
     repeats = numbers.join(originals, "number").where("page_id > original")
     # One shuffle moves the pages: what is known of a repeat travels as a row of its own.
@@ -121,7 +150,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, file_byt
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     manifest = (
-        rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("original").isNull(), "number", F.sha1("html"), "url")
+        rows.withColumn("part", part).repartition("part").sortWithinPartitions("part", "page_id", F.col("original").isNull(), "number", F.sha1("html"), "url")
         .mapInArrow(_writer(folder, file_bytes, date), MANIFEST)
     )
     manifest.write.parquet(f"{folder}/manifest")

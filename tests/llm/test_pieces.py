@@ -29,6 +29,13 @@ def test_ids_are_those_of_the_library(spark):
     assert encode(df.limit(0)).count() == 0
 
 
+def test_long_runs_of_one_symbol(spark):
+    texts = ["-" * 40_000, "ab" * 20_000]
+    library = SentencePieceProcessor(model_proto=model_bytes())
+    rows = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(rows) == 2 and all(r.tokens == library.encode(texts[r.doc_id]) for r in rows)
+
+
 def test_on_extract(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     library = SentencePieceProcessor(model_proto=model_bytes())

@@ -48,6 +48,16 @@ def test_round_trip(spark, out_dir, least):
     assert bytes_of(folders[0]) == bytes_of(folders[1]) != {}
 
 
+def test_same_files_however_the_pages_are_split(spark, out_dir):
+    pages = spark.range(40_000).selectExpr("(id * 7919) % 1000003 as page_id", "'http://a.example/' as url", "repeat(sha(cast(id as string)), int(id % 9)) as html")
+    manifests = []
+    for split in (2, 11):
+        folder = out_dir("archives")
+        manifests.append({tuple(r) for r in write_archives(pages.repartition(split), folder, file_bytes=50_000).collect()})
+    assert manifests[0] == manifests[1] and len(manifests[0]) > 32 and sum(r[1] for r in manifests[0]) == 40_000
+    assert max(r[1] for r in manifests[0]) < 4 * 40_000 / len(manifests[0])
+
+
 def test_empty_table(spark, out_dir):
     folder = out_dir("archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)

@@ -25,7 +25,7 @@ def stock_change_stream_job(spark: SparkSession, root: str, out: str | None = No
     def initial(s: SparkSession) -> DataFrame:
         return read_table(s, root, "stock")
 
-    _await(stock.start_stock_streams(spark, root, initial, f"{target}/tables", f"{target}/checkpoints"))
+    _await(stock.start_stock_streams(spark, root, f"{target}/tables", f"{target}/checkpoints"))
     return stock.current_stock(spark, f"{target}/tables", initial)
 
 
@@ -34,33 +34,32 @@ def stock_alert_stream_job(spark: SparkSession, root: str, out: str | None = Non
     def initial(s: SparkSession) -> DataFrame:
         return read_table(s, root, "stock")
 
-    _await(stock.start_stock_streams(spark, root, initial, f"{target}/tables", f"{target}/checkpoints",
-                                     keep_stock=False, keep_alerts=True))
+    _await(stock.start_stock_streams(spark, root, f"{target}/tables", f"{target}/checkpoints"))
     return stock.current_alerts(spark, f"{target}/tables", initial)
 
 
 def sales_hourly_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "sales_hourly_stream")).rstrip("/")
     _await([events.start_hourly_sales(spark, root, f"{target}/hourly", f"{target}/checkpoint")])
-    return events.current(spark, events.hourly_sales_table(f"{target}/hourly"))
+    return events.hourly_sales(spark, f"{target}/hourly")
 
 
 def activity_session_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "activity_session_stream")).rstrip("/")
     _await([events.start_sessions(spark, root, f"{target}/sessions", f"{target}/checkpoint")])
-    return events.current(spark, events.sessions_table(f"{target}/sessions"))
+    return events.sessions(spark, f"{target}/sessions")
 
 
 def activity_sliding_counts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "activity_sliding_counts")).rstrip("/")
     _await([events.start_sliding_counts(spark, root, f"{target}/counts", f"{target}/checkpoint")])
-    return events.current(spark, events.sliding_counts_table(f"{target}/counts"))
+    return events.sliding_counts(spark, f"{target}/counts")
 
 
 def daily_demand_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "daily_demand_stream")).rstrip("/")
     _await([events.start_daily_demand(spark, root, f"{target}/demand", f"{target}/checkpoint")])
-    return events.current(spark, events.daily_demand_table(f"{target}/demand"))
+    return events.daily_demand(spark, f"{target}/demand")
 
 
 def access_role_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -10,25 +10,16 @@ Event time
     instants. :func:`to_instant` and :func:`to_wall_clock` convert between the
     two exactly, whatever the session time zone.
 
-Versioned tables
-    Parquet has no MERGE, so a table that a stream keeps current is stored
-    as copy-on-write buckets: rows are spread over a fixed number of buckets
-    by a hash of their key, and each micro-batch rewrites only the buckets
-    its keys fall in, as a new numbered version, then appends one commit
-    record per bucket. Readers take each bucket's newest committed data, so a
-    micro-batch costs the size of the buckets it touches, not of the table.
-    A micro-batch always starts from the data committed *before* it, so a
-    replayed batch (after a crash between writing and Spark's own commit)
-    rebuilds exactly the same buckets: no change is lost or applied twice.
+Tables kept current
+    Each micro-batch appends its rows, with the number of the batch, to plain
+    Parquet. :func:`newest_rows` reads them back and takes the row of the latest
+    batch for each key. A batch that is replayed after a crash has the same
+    number and rows, so it changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import re
-import uuid
-from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,130 +68,24 @@ def to_wall_clock(spark: SparkSession, col: Column | str) -> Column:
     return instant_to_ntz(col)
 
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("bucket", T.IntegerType(), False),
-    T.StructField("folder", T.StringType(), False),
-    T.StructField("has_rows", T.BooleanType(), False),
-])
-DEFAULT_BUCKETS = 32
-_BUCKET_DIR = re.compile(r"/_b=(\d+)/")
+def append_batch(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Append a micro-batch to the table at ``path``."""
+    batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
-class VersionedTable:
-    """A table kept current by a stream, stored as committed key buckets.
+def appended_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows appended at ``path`` with their ``_batch``; none if nothing was."""
+    stored = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
+    try:
+        return spark.read.schema(stored).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], stored)
+        raise
 
-    ``key_cols`` decide a row's bucket; ``buckets`` is fixed for the life of
-    the table and sets how finely a micro-batch's rewrite is split.
-    """
-
-    def __init__(self, path: str, schema: T.StructType, key_cols: list[str], buckets: int = DEFAULT_BUCKETS):
-        if buckets < 1:
-            raise ValueError("buckets must be positive")
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.key_cols = list(key_cols)
-        self.buckets = buckets
-
-    def bucket(self) -> Column:
-        """The bucket of a row, from its key columns."""
-        return F.pmod(F.xxhash64(*self.key_cols), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, df: DataFrame) -> list[int]:
-        """The buckets that rows of ``df`` fall in (at most ``buckets`` numbers)."""
-        return sorted(r[0] for r in df.select(self.bucket().alias("_b")).distinct().collect())
-
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/_commits")
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
-                return None
-            raise
-
-    def _manifest(self, spark: SparkSession, before: int | None) -> dict[int, tuple[str, bool]]:
-        """Per committed bucket: the folder of its newest version (older than
-        ``before``) and whether it holds rows. A replayed version has several
-        commits with equal contents; any one of them serves. One row per
-        bucket reaches the driver."""
-        commits = self._commits(spark)
-        if commits is None:
-            return {}
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        newest = commits.groupBy("bucket").agg(F.max(F.struct("version", "folder", "has_rows")).alias("n"))
-        return {r.bucket: (r.n.folder, r.n.has_rows) for r in newest.collect()}
-
-    def read(self, spark: SparkSession, before: int | None = None, initial: DataFrame | None = None,
-             only: list[int] | None = None) -> DataFrame:
-        """The newest committed rows (of versions older than ``before`` if given).
-
-        ``only`` restricts the result to those buckets. A bucket never
-        committed takes its rows from ``initial`` (the starting snapshot), or
-        is empty without it.
-        """
-        wanted = set(range(self.buckets)) if only is None else set(only)
-        manifest = self._manifest(spark, before)
-        paths = [
-            f"{self.path}/{folder}/_b={b}" for b, (folder, has_rows) in sorted(manifest.items())
-            if b in wanted and has_rows
-        ]
-        parts = []
-        if paths:
-            parts.append(spark.read.schema(self.schema).parquet(*paths))
-        fresh = sorted(wanted - manifest.keys())
-        if fresh and initial is not None:
-            parts.append(initial.select(*self.schema.names).where(self.bucket().isin(fresh)))
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        return reduce(DataFrame.unionByName, parts)
-
-    def commit(self, spark: SparkSession, version: int, df: DataFrame, buckets: list[int] | None = None) -> None:
-        """Write ``df`` as the complete new contents of ``buckets`` (all
-        buckets if not given) in ``version``, then record the commit.
-
-        ``df`` must hold rows of those buckets only. Each bucket is written by
-        one task, so it becomes one file. Every attempt writes a folder of its
-        own, so a replayed version never touches an earlier attempt's files.
-        """
-        written = list(range(self.buckets)) if buckets is None else sorted(set(buckets))
-        if not written:
-            return
-        folder = f"v{version:012d}-{uuid.uuid4().hex[:12]}"
-        root = f"{self.path}/{folder}"
-        (
-            df.select(*self.schema.names, self.bucket().alias("_b"))
-            .repartition("_b")
-            .write.mode("errorifexists").partitionBy("_b").parquet(root)
-        )
-        stored = T.StructType(self.schema.fields + [T.StructField("_b", T.IntegerType())])
-        files = spark.read.schema(stored).parquet(root).inputFiles()
-        with_rows = {int(m.group(1)) for f in files if (m := _BUCKET_DIR.search(f))}
-        records = [(version, b, folder, b in with_rows) for b in written]
-        spark.createDataFrame(records, COMMIT_SCHEMA).write.mode("append").parquet(f"{self.path}/_commits")
-
-
-def upsert_batch(table: VersionedTable,
-                 initial: Callable[[SparkSession], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces rows of ``table`` by its key.
-
-    Each micro-batch's rows are complete, current values (as produced by an
-    aggregation in update mode), so replacing by key is idempotent. Only the
-    buckets of the batch's keys are read and rewritten.
-    """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*table.schema.names).persist()
-        try:
-            touched = table.buckets_of(updates)
-            if not touched:
-                return
-            base = initial(spark) if initial is not None else None
-            prev = table.read(spark, before=batch_id, initial=base, only=touched)
-            kept = prev.join(updates.select(*table.key_cols), table.key_cols, "left_anti")
-            table.commit(spark, batch_id, kept.unionByName(updates), touched)
-        finally:
-            updates.unpersist()
-
-    return apply
+def newest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The row of the latest micro-batch for each key."""
+    rows = appended_rows(spark, path, schema)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.names), "_batch").alias("row"))
+    return newest.select("row.*")

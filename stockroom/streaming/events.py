@@ -1,33 +1,30 @@
 """Event-time streams over the till and the transaction log.
 
-All three jobs read a table as a file stream, turn its UTC wall-clock time
-into an instant for the watermark, drop repeated deliveries (same ID and
-time, held only while the watermark allows late rows) and aggregate by
-event-time window in update mode. The watermark trails the newest event by
-ten years, so late rows still count; what the streams remember for that grows
-with the log and belongs in the RocksDB state store, which keeps it on disk.
-
-Update mode emits a window's current totals whenever they change; the sink
-replaces rows by key in a :class:`~stockroom.streaming.common.VersionedTable`,
-so the table always holds every window, including the newest ones that the
-watermark has not closed yet. Sessions are merged in the sink instead,
-because Spark's session windows do not support update mode.
+The jobs read a table as a file stream, count each ID once and aggregate by
+windows of event time in update mode: a window's totals are sent on whenever they
+change, and the sink appends them (see :mod:`stockroom.streaming.common`).
+
+There is no watermark. A row counts however late it comes, and one that is dated
+far ahead closes nothing behind it. What the streams remember, the IDs seen and
+the totals of each window, therefore grows with the log and belongs in the RocksDB
+state store, which keeps it on disk.
+
+Sessions are put together when they are read: the stream stores the stretches of
+half an hour in which an account was active.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions.common import ntz_literal
-from stockroom.streaming.common import VersionedTable, table_stream, to_instant, to_wall_clock, upsert_batch
+from stockroom.streaming.common import append_batch, appended_rows, newest_rows, table_stream, to_instant, to_wall_clock
 
-LATE_TOLERANCE = "3650 days"
 SESSION_GAP_MINUTES = 30
 CLOSE_AFTER = dt.timedelta(days=40)
 
@@ -58,29 +55,36 @@ DAILY_DEMAND_SCHEMA = T.StructType([
 ])
 
 
-def hourly_sales_table(out: str) -> VersionedTable:
-    return VersionedTable(out, HOURLY_SALES_SCHEMA, ["Window_Start"])
+INTERVAL_SCHEMA = T.StructType([
+    T.StructField("User_ID", T.LongType()),
+    T.StructField("first", T.TimestampNTZType()),
+    T.StructField("last", T.TimestampNTZType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def hourly_sales(spark: SparkSession, out: str) -> DataFrame:
+    return newest_rows(spark, f"{out}/hours", HOURLY_SALES_SCHEMA, ["Window_Start"])
 
 
-def sliding_counts_table(out: str) -> VersionedTable:
-    return VersionedTable(out, SLIDING_SCHEMA, ["Kind", "Window_Start"])
+def sliding_counts(spark: SparkSession, out: str) -> DataFrame:
+    return newest_rows(spark, out, SLIDING_SCHEMA, ["Kind", "Window_Start"])
 
 
-def daily_demand_table(out: str) -> VersionedTable:
-    return VersionedTable(out, DAILY_DEMAND_SCHEMA, ["Product_ID", "Day"])
+def daily_demand(spark: SparkSession, out: str) -> DataFrame:
+    return newest_rows(spark, out, DAILY_DEMAND_SCHEMA, ["Product_ID", "Day"])
 
 
-def sessions_table(out: str) -> VersionedTable:
-    return VersionedTable(out, SESSION_SCHEMA, ["User_ID"])
+def sessions(spark: SparkSession, out: str) -> DataFrame:
+    """Work sessions per account, from all stretches stored so far."""
+    # A replayed micro-batch stores equal stretches again.
+    stretches = appended_rows(spark, out, INTERVAL_SCHEMA).distinct()
+    return merge_sessions(stretches).select(*SESSION_SCHEMA.names)
 
 
 def _events(spark: SparkSession, root: str, table: str, time_col: str, max_files: int | None) -> DataFrame:
-    s = table_stream(spark, root, table, max_files)
-    return (
-        s.withColumn("_t", to_instant(spark, time_col))
-        .withWatermark("_t", LATE_TOLERANCE)
-        .dropDuplicates(["ID", "_t"])
-    )
+    s = table_stream(spark, root, table, max_files).dropDuplicates(["ID"])
+    return s.withColumn("_t", to_instant(spark, time_col))
 
 
 def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -92,36 +96,32 @@ def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> Streami
 
 def closed_hours(spark: SparkSession, out: str) -> DataFrame:
     """Hours of sales as they stood when they closed, each once."""
-    try:
-        return spark.read.schema(HOURLY_SALES_SCHEMA).parquet(f"{out.rstrip('/')}/_closed")
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":  # none closed yet
-            return spark.createDataFrame([], HOURLY_SALES_SCHEMA)
-        raise
+    return appended_rows(spark, f"{out}/closed", HOURLY_SALES_SCHEMA).drop("_batch")
 
 
 def _keep_and_close(out: str):
-    """Update the hours of a micro-batch, then append those that sales have
-    left ``CLOSE_AFTER`` behind to the closed ones. A replayed micro-batch
-    finds its hours there and appends none twice."""
-    table = hourly_sales_table(out)
-    keep = upsert_batch(table)
+    """Append the hours of a micro-batch, then add those that sales have left
+    ``CLOSE_AFTER`` behind to the closed ones. A replayed micro-batch finds its
+    hours there and appends none twice."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keep(batch, batch_id)
+        append_batch(f"{out}/hours", batch, batch_id)
         spark = batch.sparkSession
-        hours = table.read(spark)
-        newest = hours.agg(F.max("Window_Start")).first()[0]
+        newest = appended_rows(spark, f"{out}/hours", HOURLY_SALES_SCHEMA).agg(F.max("Window_Start")).first()[0]
         if newest is None:
             return
-        due = hours.where(F.col("Window_End") <= ntz_literal(newest - CLOSE_AFTER))
+        due = hourly_sales(spark, out).where(F.col("Window_End") <= ntz_literal(newest - CLOSE_AFTER))
         due = due.join(closed_hours(spark, out).select("Window_Start"), "Window_Start", "left_anti")
         if not due.isEmpty():
-            due.write.mode("append").parquet(f"{out.rstrip('/')}/_closed")
+            append_batch(f"{out}/closed", due, batch_id)
 
     return apply
 
 
+def _append_to(out: str):
+    return lambda batch, batch_id: append_batch(out, batch, batch_id)
+
+
 def start_hourly_sales(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Receipts and sales per hour of SoldAt, kept in ``out``; late receipts
@@ -150,7 +150,7 @@ def start_sliding_counts(spark: SparkSession, root: str, out: str, checkpoint: s
         to_wall_clock(spark, "w.end").alias("Window_End"),
         F.col("Events").cast("bigint"),
     )
-    return _start(agg, upsert_batch(sliding_counts_table(out)), checkpoint, available_now)
+    return _start(agg, _append_to(out), checkpoint, available_now)
 
 
 def start_daily_demand(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
@@ -158,21 +158,18 @@ def start_daily_demand(spark: SparkSession, root: str, out: str, checkpoint: str
     """Sold transactions per product and UTC day, kept in ``out``.
 
     The daily demand that reorder points and stock cover read, kept current
-    as the transaction log arrives. Only 'sold' rows with a product enter
-    the de-duplication state; repeated deliveries count once and rows up to
-    the late tolerance still update their day.
+    as the transaction log arrives. Repeated deliveries count once.
     """
     s = (
         table_stream(spark, root, "activity_log", max_files_per_trigger)
         .where((F.col("Kind") == F.lit("sold")) & F.col("Product_ID").isNotNull())
+        .dropDuplicates(["ID"])
         .withColumn("_t", to_instant(spark, "OccurredAt"))
-        .withWatermark("_t", LATE_TOLERANCE)
-        .dropDuplicates(["ID", "_t"])
     )
     agg = s.groupBy("Product_ID", F.window("_t", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("Sold")).select(
         "Product_ID", to_wall_clock(spark, "w.start").cast("date").alias("Day"), F.col("Sold").cast("bigint")
     )
-    return _start(agg, upsert_batch(daily_demand_table(out)), checkpoint, available_now)
+    return _start(agg, _append_to(out), checkpoint, available_now)
 
 
 def _gap():
@@ -184,8 +181,7 @@ def merge_sessions(intervals: DataFrame) -> DataFrame:
 
     Intervals are sorted per account by their first event; a new session
     starts when an interval begins 30 minutes or more after the latest event
-    seen so far. The window runs per account over the stored sessions near a
-    micro-batch's events plus those events, never over the raw history.
+    seen so far. The window runs per account over its intervals, not its events.
     """
     w = Window.partitionBy("User_ID").orderBy("first", "last")
     seen = F.max("last").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -214,65 +210,22 @@ def half_hour_intervals(events: DataFrame) -> DataFrame:
     ).drop("_h", "_half")
 
 
-def _session_sink(table: VersionedTable):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            # Sessions are bucketed by account: only the buckets of this
-            # batch's accounts are read and rewritten.
-            touched = table.buckets_of(batch)
-            if not touched:
-                return
-            prev = table.read(spark, before=batch_id, only=touched)
-            # Per account, the span of this batch's events widened by one
-            # gap: only stored sessions reaching into it can merge with them.
-            reach = batch.groupBy(F.col("User_ID").alias("_u")).agg(
-                (F.min("OccurredAt") - _gap()).alias("_from"), (F.max("OccurredAt") + _gap()).alias("_to")
-            )
-            near = (
-                (F.col("User_ID") == F.col("_u"))
-                & (F.col("Session_End") >= F.col("_from"))
-                & (F.col("Session_Start") <= F.col("_to"))
-            )
-            affected = prev.join(reach, near, "left_semi")
-            kept = prev.join(reach, near, "left_anti")
-            intervals = affected.select(
-                "User_ID", F.col("Session_Start").alias("first"), (F.col("Session_End") - _gap()).alias("last"),
-                F.col("Events").alias("n"),
-            ).unionByName(half_hour_intervals(batch))
-            table.commit(
-                spark, batch_id, kept.unionByName(merge_sessions(intervals).select(*SESSION_SCHEMA.names)), touched
-            )
-        finally:
-            batch.unpersist()
-
-    return apply
-
-
 def start_sessions(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
                    max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Work sessions per account: runs of events each less than 30 minutes
-    after the previous one; a session ends 30 minutes after its last event.
-
-    The stream only removes repeated deliveries (a watermarked
-    de-duplication, append mode). Each micro-batch's events are merged with
-    the stored sessions of their accounts that come within one gap of them,
-    so a late event lands in its session and can join two sessions into one,
-    while an account's older history is left untouched.
-    """
-    s = _events(spark, root, "activity_log", "OccurredAt", max_files_per_trigger).select("User_ID", "OccurredAt")
-    w = s.writeStream.outputMode("append").foreachBatch(_session_sink(sessions_table(out)))
-    w = w.option("checkpointLocation", checkpoint)
+    """Keep what :func:`sessions` reads: runs of events each less than 30 minutes
+    after the previous one; a session ends 30 minutes after its last event. A late
+    event lands in its session and can join two sessions into one."""
+    s = table_stream(spark, root, "activity_log", max_files_per_trigger).dropDuplicates(["ID"]).select("User_ID", "OccurredAt")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        append_batch(out, half_hour_intervals(batch), batch_id)
+
+    w = s.writeStream.outputMode("append").foreachBatch(keep).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
-def current(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    return table.read(spark)
-
-
 HOURLY_SALES_SQL = """
 SELECT date_trunc('hour', SoldAt) AS Window_Start, date_trunc('hour', SoldAt) + INTERVAL 1 HOUR AS Window_End,
        CAST(COUNT(*) AS BIGINT) AS Receipts, CAST(SUM(Amount) AS DECIMAL(20,2)) AS Sales

@@ -1,45 +1,31 @@
 """The stock table kept current from the change feed, as a stream.
 
-The feed is read as a file stream. Applicable changes (see
-:mod:`stockroom.functions.feed`) feed a streaming aggregation that keeps,
-per stock ID, the change with the highest Seq (``max`` over a struct led by
-Seq). That state is insensitive to arrival order and to repeated deliveries,
-so late or twice-delivered changes need no special handling, and it is
-checkpointed with the query.
-
-Each micro-batch emits the current winner of every stock ID it touched
-(update mode). The sink rebuilds those IDs' rows from the starting snapshot
-and their winners, exactly as the batch upsert does except that LastUpdated
-takes the winning change's ChangedAt, and writes a new version of the table
-(:class:`~stockroom.streaming.common.VersionedTable`). Invalid changes go to
-an append-only quarantine through a second query with its own checkpoint.
-
-The same winners also maintain the alert table: stock IDs whose quantity is
-0 (critical) or 1 to 9 (warning).
+The feed is read as a file stream. Of the applicable changes (see
+:mod:`stockroom.functions.feed`), each micro-batch appends the one with the highest
+Seq for every stock ID. Readers take the highest Seq over all batches and apply it
+to the starting snapshot, exactly as the batch upsert does except that LastUpdated
+is the change's ChangedAt. Late, repeated and replayed changes need no special
+handling, and the stream itself remembers nothing.
+
+Alerts are read off the current stock: a record whose quantity is 0 is critical,
+one with 1 to 9 a warning. Invalid changes go to an append-only quarantine through
+a second query with its own checkpoint.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions.feed import upsert_quantity_valid, upsert_quantity_value
 from stockroom.operators.maintenance import latest_changes, merge_stock
 from stockroom.schema import SCHEMAS
-from stockroom.streaming.common import VersionedTable, table_stream
+from stockroom.streaming.common import append_batch, appended_rows, table_stream
 
 STOCK_SCHEMA = SCHEMAS["stock"]
-ALERT_SCHEMA = T.StructType([
-    T.StructField("ID", T.LongType()),
-    T.StructField("Product_ID", T.LongType()),
-    T.StructField("Quantity", T.IntegerType()),
-    T.StructField("Severity", T.StringType()),
-])
 
 
 def stock_alerts_of(stock: DataFrame) -> DataFrame:
@@ -59,65 +45,20 @@ def _winners(changes: DataFrame) -> DataFrame:
 InitialStock = Callable[[SparkSession], DataFrame]
 
 
-def _sink(stock_table: VersionedTable | None, alert_table: VersionedTable | None, initial: InitialStock,
-          staging: str):
-    def start(spark: SparkSession) -> DataFrame:
-        return initial(spark).dropDuplicates(["ID"]).select(*STOCK_SCHEMA.names)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The batch's winners are staged once and scanned afresh for each
-        # use: the plans below combine them several times. Each attempt
-        # stages into a folder of its own, so a replayed batch writes new
-        # files next to the old ones instead of replacing them.
-        staged = f"{staging}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        batch.write.mode("errorifexists").parquet(staged)
-
-        def winners() -> DataFrame:
-            return spark.read.parquet(staged)
-
-        def touched() -> DataFrame:
-            return winners().select("ID")
-
-        def rows() -> DataFrame:
-            merged = merge_stock(start(spark).join(touched(), "ID", "left_semi"), winners(), F.col("ChangedAt"))
-            return merged.select(*STOCK_SCHEMA.names)
-
-        # Both tables are bucketed by stock ID the same way: only the buckets
-        # of the touched IDs are read and rewritten.
-        for table, initial_rows, new_rows in (
-            (stock_table, start, rows),
-            (alert_table, lambda s: stock_alerts_of(start(s)), lambda: stock_alerts_of(rows())),
-        ):
-            if table is None:
-                continue
-            buckets = table.buckets_of(touched())
-            if not buckets:
-                continue
-            prev = table.read(spark, before=batch_id, initial=initial_rows(spark), only=buckets)
-            table.commit(spark, batch_id, prev.join(touched(), "ID", "left_anti").unionByName(new_rows()), buckets)
-
-    return apply
-
-
-def start_stock_streams(spark: SparkSession, root: str, initial_stock: InitialStock, out: str, checkpoint: str,
-                        keep_stock: bool = True, keep_alerts: bool = False, available_now: bool = True,
+def start_stock_streams(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Start the queries that keep ``out/stock`` (and/or ``out/alerts``)
-    current from the change feed under ``root``, starting from the snapshot
-    that ``initial_stock(spark)`` reads, plus the quarantine query
-    writing to ``out/quarantine``. Checkpoints live under ``checkpoint``;
-    restarting with the same folders resumes exactly where the run stopped.
+    """Start the queries that keep ``out/changes``, from which
+    :func:`current_stock` and :func:`current_alerts` are read, and
+    ``out/quarantine``. Checkpoints live under ``checkpoint``; restarting with the
+    same folders resumes exactly where the run stopped.
     """
     out = out.rstrip("/")
     feed = table_stream(spark, root, "stock_change", max_files_per_trigger)
-    stock_table = stock_table_at(out) if keep_stock else None
-    alert_table = alert_table_at(out) if keep_alerts else None
-    writer = (
-        _winners(feed).writeStream.outputMode("update")
-        .foreachBatch(_sink(stock_table, alert_table, initial_stock, f"{out}/_staged_changes"))
-        .option("checkpointLocation", f"{checkpoint}/upsert")
-    )
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        append_batch(f"{out}/changes", _winners(batch), batch_id)
+
+    writer = feed.writeStream.foreachBatch(keep).option("checkpointLocation", f"{checkpoint}/upsert")
     bad = (
         feed.where(~upsert_quantity_valid("Quantity"))
         .select("Seq", "ID", F.col("Quantity").alias("Raw_Quantity"), "ChangedAt")
@@ -131,23 +72,15 @@ def start_stock_streams(spark: SparkSession, root: str, initial_stock: InitialSt
     return [writer.start(), bad.start()]
 
 
-def stock_table_at(out: str) -> VersionedTable:
-    return VersionedTable(f"{out.rstrip('/')}/stock", STOCK_SCHEMA, ["ID"])
-
-
-def alert_table_at(out: str) -> VersionedTable:
-    return VersionedTable(f"{out.rstrip('/')}/alerts", ALERT_SCHEMA, ["ID"])
-
-
-def current_stock(spark: SparkSession, out: str, initial_stock: InitialStock | None = None) -> DataFrame:
-    return stock_table_at(out).read(
-        spark, initial=None if initial_stock is None else initial_stock(spark).dropDuplicates(["ID"])
-    )
+def current_stock(spark: SparkSession, out: str, initial_stock: InitialStock) -> DataFrame:
+    """The snapshot that ``initial_stock(spark)`` reads, with all changes so far."""
+    start = initial_stock(spark).dropDuplicates(["ID"]).select(*STOCK_SCHEMA.names)
+    changes = appended_rows(spark, f"{out.rstrip('/')}/changes", _winners(spark.createDataFrame([], SCHEMAS["stock_change"])).schema)
+    return merge_stock(start, latest_changes(changes.drop("_batch")), F.col("ChangedAt")).select(*STOCK_SCHEMA.names)
 
 
-def current_alerts(spark: SparkSession, out: str, initial_stock: InitialStock | None = None) -> DataFrame:
-    initial = None if initial_stock is None else stock_alerts_of(initial_stock(spark).dropDuplicates(["ID"]))
-    return alert_table_at(out).read(spark, initial=initial)
+def current_alerts(spark: SparkSession, out: str, initial_stock: InitialStock) -> DataFrame:
+    return stock_alerts_of(current_stock(spark, out, initial_stock))
 
 
 def quarantined_changes(spark: SparkSession, out: str) -> DataFrame:

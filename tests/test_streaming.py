@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from stockroom.schema import SCHEMAS
 from stockroom.streaming import events, stock
-from stockroom.streaming.common import VersionedTable, upsert_batch
+from stockroom.streaming.common import append_batch, newest_rows
 from tests.fixtures import ROWS, ts
 from tests.test_maintenance import CHANGES, _expected_upsert
 
@@ -31,12 +31,12 @@ def test_stock_stream_survives_restarts(spark, tmp_path):
 
     for chunk in (CHANGES[:3], CHANGES[3:5]):
         drop(spark, root, "stock_change", chunk)
-    run(stock.start_stock_streams(spark, root, initial, out, cp, keep_alerts=True, max_files_per_trigger=1))
+    run(stock.start_stock_streams(spark, root, out, cp, max_files_per_trigger=1))
     for chunk in (CHANGES[5:7], CHANGES[7:]):
         drop(spark, root, "stock_change", chunk)
-    run(stock.start_stock_streams(spark, root, initial, out, cp, keep_alerts=True, max_files_per_trigger=1))
+    run(stock.start_stock_streams(spark, root, out, cp, max_files_per_trigger=1))
     # A restart with nothing new changes nothing.
-    run(stock.start_stock_streams(spark, root, initial, out, cp, keep_alerts=True, max_files_per_trigger=1))
+    run(stock.start_stock_streams(spark, root, out, cp, max_files_per_trigger=1))
 
     expected = _expected_upsert(ROWS["stock"], CHANGES, lambda at: at)
     got = {r.ID: tuple(r) for r in stock.current_stock(spark, out, initial).collect()}
@@ -48,17 +48,14 @@ def test_stock_stream_survives_restarts(spark, tmp_path):
     assert [r.Seq for r in stock.quarantined_changes(spark, out).collect()] == [7]
 
 
-def test_replayed_batch_rebuilds_the_same_version(spark, tmp_path):
-    table = VersionedTable(str(tmp_path / "t"), events.HOURLY_SALES_SCHEMA, ["Window_Start"])
-    sink = upsert_batch(table)
+def test_replayed_batch_changes_nothing(spark, tmp_path):
     first = spark.createDataFrame([(ts("2024-01-01 00:00:00"), ts("2024-01-01 01:00:00"), 2, Decimal("5.00"))],
                                   events.HOURLY_SALES_SCHEMA)
     second = spark.createDataFrame([(ts("2024-01-01 00:00:00"), ts("2024-01-01 01:00:00"), 3, Decimal("7.00"))],
                                    events.HOURLY_SALES_SCHEMA)
-    sink(first, 0)
-    sink(second, 1)
-    sink(second, 1)  # replay after a crash
-    rows = table.read(spark).collect()
+    for batch_id, batch in ((0, first), (1, second), (1, second)):  # the last is a replay after a crash
+        append_batch(str(tmp_path / "t"), batch, batch_id)
+    rows = newest_rows(spark, str(tmp_path / "t"), events.HOURLY_SALES_SCHEMA, ["Window_Start"]).collect()
     assert [(r.Receipts, r.Sales) for r in rows] == [(3, Decimal("7.00"))]
 
 
@@ -83,7 +80,7 @@ def test_hourly_sales_count_late_and_repeated_receipts(spark, tmp_path):
         h: (len(a), sum(x for x in a if x is not None) if any(x is not None for x in a) else None)
         for h, a in hours.items()
     }
-    got = {r.Window_Start: (r.Receipts, r.Sales) for r in events.current(spark, events.hourly_sales_table(out)).collect()}
+    got = {r.Window_Start: (r.Receipts, r.Sales) for r in events.hourly_sales(spark, out).collect()}
     assert got == expected
 
 
@@ -96,7 +93,7 @@ def test_each_hour_of_sales_closes_once(spark, tmp_path):
         run(events.start_hourly_sales(spark, root, out, cp))
         closed.append([(r.Window_Start, r.Receipts) for r in events.closed_hours(spark, out).collect()])
     assert closed == [[], [], [(base, 1)], [(base, 1)]]
-    hours = {r.Window_Start: r.Receipts for r in events.current(spark, events.hourly_sales_table(out)).collect()}
+    hours = {r.Window_Start: r.Receipts for r in events.hourly_sales(spark, out).collect()}
     assert hours[base] == 2 and len(hours) == 3  # the late receipt still counts
 
 
@@ -136,7 +133,7 @@ def test_sessions_merge_when_a_late_event_bridges_them(spark, tmp_path):
         drop(spark, root, "activity_log", rows)
         run(events.start_sessions(spark, root, out, cp))
     expected = _sessions([r for rows in drops for r in rows])
-    got = {tuple(r) for r in events.current(spark, events.sessions_table(out)).collect()}
+    got = {tuple(r) for r in events.sessions(spark, out).collect()}
     assert got == expected
     assert (7, t0, t0 + 70 * minutes, 3) in got
 
@@ -154,7 +151,7 @@ def test_sliding_counts(spark, tmp_path):
         q = at.replace(minute=at.minute - at.minute % 15, second=0, microsecond=0)
         for k in range(4):
             expected[(kind, q - dt.timedelta(minutes=15 * k))] += 1
-    got = {(r.Kind, r.Window_Start): r.Events for r in events.current(spark, events.sliding_counts_table(out)).collect()}
+    got = {(r.Kind, r.Window_Start): r.Events for r in events.sliding_counts(spark, out).collect()}
     assert got == dict(expected)
 
 
@@ -180,30 +177,6 @@ def test_half_hour_collapse_keeps_sessions(spark):
     assert got == _sessions(rows)
 
 
-def test_a_batch_rewrites_only_its_buckets(spark, tmp_path):
-    import os
-
-    schema = SCHEMAS["stock"]
-    table = VersionedTable(str(tmp_path / "t"), schema, ["ID"], buckets=8)
-    start = spark.createDataFrame([(i, i, ts("2024-01-01 00:00:00"), 1, 1) for i in range(1, 41)], schema)
-    sink = upsert_batch(table, initial=lambda s: start)
-    change = spark.createDataFrame([(7, 99, ts("2024-02-01 00:00:00"), 1, 1)], schema)
-    sink(change, 0)
-    sink(change, 0)  # replayed: a second folder, the first one left as it was
-    versions = sorted(d for d in os.listdir(tmp_path / "t") if d.startswith("v000000000000-"))
-    assert len(versions) == 2
-    for v in versions:
-        assert len([d for d in os.listdir(tmp_path / "t" / v) if d.startswith("_b=")]) == 1
-    emptied = spark.createDataFrame([], schema)
-    sink(emptied, 1)  # an empty batch commits nothing
-    got = {r.ID: r.Quantity for r in table.read(spark, initial=start).collect()}
-    assert got == {i: (99 if i == 7 else i) for i in range(1, 41)}
-    # A bucket that ends up with no rows reads as empty, not as the snapshot.
-    lone = VersionedTable(str(tmp_path / "u"), schema, ["ID"], buckets=1)
-    lone.commit(spark, 0, emptied, [0])
-    assert lone.read(spark, initial=start).count() == 0
-
-
 def test_daily_demand_counts_late_and_repeated_sales(spark, tmp_path):
     root, out, cp = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "cp")
     base = dt.datetime(2024, 5, 1, 23, 30)
@@ -222,16 +195,16 @@ def test_daily_demand_counts_late_and_repeated_sales(spark, tmp_path):
     for _, at, _, kind, product, _ in {r[0]: r for rows in batches for r in rows}.values():
         if kind == "sold" and product is not None:
             expected[(product, at.date())] += 1
-    got = {(r.Product_ID, r.Day): r.Sold for r in events.current(spark, events.daily_demand_table(out)).collect()}
+    got = {(r.Product_ID, r.Day): r.Sold for r in events.daily_demand(spark, out).collect()}
     assert got == dict(expected)
     assert got[(600, dt.date(2024, 5, 1))] == 2 and got[(600, dt.date(2024, 5, 2))] == 1
 
 
-def test_sliding_counts_and_sessions_take_rows_90_days_late(spark, tmp_path):
+def test_rows_count_however_late_and_after_a_mistyped_year(spark, tmp_path):
     root, base = str(tmp_path / "in"), dt.datetime(2024, 5, 1, 12, 0)
-    for i, at in enumerate([base, base + dt.timedelta(days=1), base - dt.timedelta(days=90)]):
+    for i, at in enumerate([base, base.replace(year=2099), base - dt.timedelta(days=7300)]):
         drop(spark, root, "activity_log", [(i, at, 1, "sold", 600, None)])
         run(events.start_sliding_counts(spark, root, str(tmp_path / "counts"), str(tmp_path / "cp1"), max_files_per_trigger=1))
         run(events.start_sessions(spark, root, str(tmp_path / "sessions"), str(tmp_path / "cp2"), max_files_per_trigger=1))
-    assert events.current(spark, events.sliding_counts_table(str(tmp_path / "counts"))).count() == 12
-    assert events.current(spark, events.sessions_table(str(tmp_path / "sessions"))).count() == 3
+    assert events.sliding_counts(spark, str(tmp_path / "counts")).count() == 12
+    assert events.sessions(spark, str(tmp_path / "sessions")).count() == 3

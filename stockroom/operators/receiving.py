@@ -151,3 +151,61 @@ SELECT Supplier_ID, CAST(Days AS INTEGER) AS Days, At_Risk, Delivered,
        product(1 - Delivered / At_Risk) OVER (PARTITION BY Supplier_ID ORDER BY Days) AS Open_Share
 FROM k
 """
+
+
+def overdue_orders(t: Mapping[str, DataFrame], received: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Purchase orders that were not fully there on their arrival date, and the day they were.
+
+    ``received`` has the units (``Units``) that came in per order line
+    (``PurchaseOrderItem_ID``) and ``ReceivedDate``. Going through its days in
+    order, a line becomes complete or, by a return, incomplete again; an order is
+    complete on the first day on which all its lines are.
+    """
+    end = date_literal(as_of)
+    due = t["purchase_order"].where(not_cancelled() & (F.col("ArrivalDate") < end)).select(
+        F.col("ID").alias("PurchaseOrder_ID"), "Supplier_ID", "ArrivalDate"
+    )
+    lines = t["purchase_order_item"].select(F.col("ID").alias("PurchaseOrderItem_ID"), "QuantityOrdered", "PurchaseOrder_ID").join(due, "PurchaseOrder_ID")
+    days = lines.join(received.where(F.col("ReceivedDate") <= end), "PurchaseOrderItem_ID")
+    by_day = Window.partitionBy("PurchaseOrderItem_ID").orderBy("ReceivedDate")
+    complete = (F.sum("Units").over(by_day) >= F.col("QuantityOrdered")).cast("int")
+    before = F.lag("complete", 1).over(by_day)
+    turns = days.withColumn("complete", complete).withColumn(
+        "turn", F.col("complete") - F.coalesce(before, (F.col("QuantityOrdered") <= 0).cast("int"))
+    ).groupBy("PurchaseOrder_ID", "ArrivalDate", "ReceivedDate").agg(F.sum("turn").alias("turn"))
+
+    in_time = days.where("ReceivedDate <= ArrivalDate").groupBy("PurchaseOrderItem_ID").agg(F.sum("Units").alias("in_time"))
+    missing = F.col("QuantityOrdered") - F.coalesce("in_time", F.lit(0))
+    orders = lines.join(in_time, "PurchaseOrderItem_ID", "left").groupBy("PurchaseOrder_ID", "Supplier_ID", "ArrivalDate").agg(
+        F.count_if(missing > 0).alias("Overdue_Lines"), F.sum(F.greatest(missing, F.lit(0))).cast("bigint").alias("Missing_Units"),
+        F.count_if(F.col("QuantityOrdered") > 0).alias("open"),  # lines that are incomplete without any receipt
+    ).where("Overdue_Lines > 0")
+    so_far = F.sum("turn").over(Window.partitionBy("PurchaseOrder_ID").orderBy("ReceivedDate"))
+    done = turns.withColumn("done", so_far).join(orders.select("PurchaseOrder_ID", "open"), "PurchaseOrder_ID").where(
+        "ReceivedDate > ArrivalDate and done = open"
+    ).groupBy("PurchaseOrder_ID").agg(F.min("ReceivedDate").alias("Completed_On"))
+    return orders.join(done, "PurchaseOrder_ID", "left").select(
+        F.col("PurchaseOrder_ID").alias("ID"), "Supplier_ID", "ArrivalDate", "Overdue_Lines", "Missing_Units", "Completed_On"
+    )
+
+
+OVERDUE_ORDERS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (ID) * FROM purchase_receipt WHERE QuantityReceived IS NOT NULL AND ReceivedDate <= DATE '2024-12-31'),
+l AS (
+  SELECT o.ID, o.Supplier_ID, o.ArrivalDate, i.ID AS line, i.QuantityOrdered AS wanted
+  FROM purchase_order o JOIN purchase_order_item i ON i.PurchaseOrder_ID = o.ID
+  WHERE o.Status IS DISTINCT FROM 'Cancelled' AND o.ArrivalDate < DATE '2024-12-31'),
+d AS (
+  SELECT ID, ArrivalDate AS Day FROM l UNION
+  SELECT l.ID, r.ReceivedDate FROM l JOIN r ON r.PurchaseOrderItem_ID = l.line WHERE r.ReceivedDate > l.ArrivalDate),
+s AS (
+  SELECT l.ID, l.Supplier_ID, l.ArrivalDate, l.line, d.Day, GREATEST(0, l.wanted - COALESCE(SUM(r.QuantityReceived), 0)) AS missing
+  FROM d JOIN l USING (ID) LEFT JOIN r ON r.PurchaseOrderItem_ID = l.line AND r.ReceivedDate <= d.Day
+  GROUP BY l.ID, l.Supplier_ID, l.ArrivalDate, l.line, l.wanted, d.Day),
+o AS (
+  SELECT ID, Supplier_ID, ArrivalDate, Day, COUNT(*) FILTER (WHERE missing > 0) AS n, SUM(missing) AS units FROM s GROUP BY ALL)
+SELECT a.ID, a.Supplier_ID, a.ArrivalDate, a.n AS Overdue_Lines, CAST(a.units AS BIGINT) AS Missing_Units,
+       (SELECT MIN(b.Day) FROM o b WHERE b.ID = a.ID AND b.Day > a.ArrivalDate AND b.n = 0) AS Completed_On
+FROM o a WHERE a.Day = a.ArrivalDate AND a.n > 0
+"""

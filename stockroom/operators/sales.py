@@ -6,12 +6,14 @@ A best seller with a large part of all lines then counts as a few hundred rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import distinct_by_id, utc_date
+from stockroom.functions.common import date_literal, distinct_by_id, utc_date
 from stockroom.functions.sequence import running_sum
 from stockroom.session import saved
 
@@ -203,3 +205,65 @@ def intermittent_demand_forecast(t: Mapping[str, DataFrame], alpha: float = 0.1)
         "Product_ID", F.size("weeks").cast("bigint").alias("Sale_Weeks"), F.col("end.size").alias("Size"),
         F.col("end.gap").alias("Gap"), (F.col("end.size") / F.col("end.gap")).alias("Weekly_Forecast"),
     )
+
+
+def best_cuts(units: np.ndarray, penalty: float) -> np.ndarray:
+    """For each row of monthly units, true at every month that starts a new run.
+
+    A run of m months with u units costs -2 * u * ln(u / m), every run after the
+    first the penalty. The cheapest cut is found from the last month backwards, for
+    all rows at once. Of equally cheap cuts, the one with fewer runs is taken, then
+    the one whose first runs end earlier.
+    """
+    n, months = units.shape
+    total = np.hstack([np.zeros((n, 1)), np.cumsum(units, axis=1, dtype=float)])
+    cost, runs, end = np.zeros((n, months + 1)), np.zeros((n, months + 1), int), np.zeros((n, months), int)
+    for i in range(months - 1, -1, -1):
+        cost[:, i] = np.inf
+        for e in range(i + 1, months + 1):
+            u = total[:, e] - total[:, i]
+            own = -2 * u * np.log(np.where(u > 0, u, 1) / (e - i)) + cost[:, e] + penalty * (e < months)
+            near = 1e-9 * np.maximum(1, np.abs(own))  # sums that differ by rounding only are equal
+            better = (own < cost[:, i] - near) | ((own <= cost[:, i] + near) & (runs[:, e] + 1 < runs[:, i]))
+            cost[better, i], runs[better, i], end[better, i] = own[better], runs[better, e] + 1, e
+    starts, at = np.zeros((n, months + 1), bool), np.zeros(n, int)
+    while (at < months).any():
+        open_rows = np.flatnonzero(at < months)
+        starts[open_rows, at[open_rows]] = True
+        at[open_rows] = end[open_rows, at[open_rows]]
+    return starts[:, :-1]
+
+
+def demand_change_points(t: Mapping[str, DataFrame], first: str = "2023-01", last: str = "2024-12", penalty: float = 15.0) -> DataFrame:
+    """Each product's monthly sales cut into runs of months where their level changes.
+
+    Sales shrink to one row per product and month, then to one array per product;
+    Python sees only these arrays.
+    """
+    start = date_literal(f"{first}-01")
+    (y0, m0), (y1, m1) = (map(int, day.split("-")) for day in (first, last))
+    months = 12 * (y1 - y0) + m1 - m0 + 1
+    month = (F.year("Day") - y0) * 12 + F.month("Day") - m0
+    sold = _sold(t).where("Quantity > 0").groupBy("Product_ID", month.alias("month")).agg(F.sum("Quantity").alias("units")).where(
+        f"month between 0 and {months - 1}"
+    )
+    products = sold.groupBy("Product_ID").agg(F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("sold")).select(
+        "Product_ID", F.expr(f"transform(sequence(0, {months - 1}), i -> coalesce(sold[i], 0L))").alias("units")
+    )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = batch.column("units").flatten().to_numpy().reshape(-1, months)
+            row, begin = np.nonzero(best_cuts(units, penalty))
+            end = np.where(np.append(row[1:] == row[:-1], False), np.append(begin[1:], 0), months)
+            so_far = np.hstack([np.zeros((len(units), 1), np.int64), np.cumsum(units, axis=1)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("Product_ID").take(pa.array(row)), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),
+                 pa.array(so_far[row, end] - so_far[row, begin])],
+                ["Product_ID", "begin", "end", "Units"],
+            )
+
+    return products.mapInArrow(cut, "Product_ID bigint, begin int, end int, Units bigint").select(
+        "Product_ID", F.add_months(start, F.col("begin")).alias("From_Month"), F.add_months(start, F.col("end") - 1).alias("To_Month"),
+        "Units", (F.col("Units") / (F.col("end") - F.col("begin"))).alias("Level"),
+    )

@@ -260,3 +260,7 @@ def supplier_fill_rate_job(spark: SparkSession, root: str, as_of: str = YEAR_END
 
 def supplier_delivery_survival_job(spark: SparkSession, root: str, as_of: str = YEAR_END) -> DataFrame:
     return receiving.supplier_delivery_survival(load_entities(spark, root), as_of)
+
+
+def demand_change_points_job(spark: SparkSession, root: str, first: str = "2023-01", last: str = "2024-12", penalty: float = 15.0) -> DataFrame:
+    return sales.demand_change_points(load_entities(spark, root), first, last, penalty)

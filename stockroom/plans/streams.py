@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.session import run_dir
+from stockroom.operators import receiving
+from stockroom.session import run_dir, saved
 from stockroom.sources.tables import load_entities, read_table
 from stockroom.streaming import access, events, stock
 
@@ -62,6 +63,16 @@ def daily_demand_stream_job(spark: SparkSession, root: str, out: str | None = No
     return events.daily_demand(spark, f"{target}/demand")
 
 
+def overdue_receipt_stream_job(spark: SparkSession, root: str, as_of: str = "2024-12-31", out: str | None = None) -> DataFrame:
+    """Alerts for purchase orders that passed their arrival date without full
+    receipt. The stream keeps what has come in; the alerts for a day, ``as_of``,
+    follow from it, so they also rise for orders that never get a receipt."""
+    target = (out or run_dir(spark, "overdue_receipt_stream")).rstrip("/")
+    _await([events.start_received_units(spark, root, f"{target}/received", f"{target}/checkpoint")])
+    alerts = receiving.overdue_orders(load_entities(spark, root), events.received_units(spark, f"{target}/received"), as_of)
+    return saved(alerts, "overdue_receipt_alerts")
+
+
 def access_role_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     target = (out or run_dir(spark, "access_role_stream")).rstrip("/")
     accounts = load_entities(spark, root)

@@ -63,6 +63,13 @@ INTERVAL_SCHEMA = T.StructType([
 ])
 
 
+RECEIVED_SCHEMA = T.StructType([
+    T.StructField("PurchaseOrderItem_ID", T.LongType()),
+    T.StructField("ReceivedDate", T.DateType()),
+    T.StructField("Units", T.LongType()),
+])
+
+
 def hourly_sales(spark: SparkSession, out: str) -> DataFrame:
     return newest_rows(spark, f"{out}/hours", HOURLY_SALES_SCHEMA, ["Window_Start"])
 
@@ -226,6 +233,30 @@ def start_sessions(spark: SparkSession, root: str, out: str, checkpoint: str, av
     return w.start()
 
 
+def received_units(spark: SparkSession, out: str) -> DataFrame:
+    """Units that came in per order line and day, from all goods receipts so far."""
+    # A replayed micro-batch stores equal sums again.
+    parts = appended_rows(spark, out, RECEIVED_SCHEMA).distinct()
+    return parts.groupBy("PurchaseOrderItem_ID", "ReceivedDate").agg(F.sum("Units").alias("Units"))
+
+
+def start_received_units(spark: SparkSession, root: str, out: str, checkpoint: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep what :func:`received_units` reads. Each receipt counts once, returns
+    subtract, and receipts without a quantity or date are left out."""
+    s = table_stream(spark, root, "purchase_receipt", max_files_per_trigger).dropDuplicates(["ID"])
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        known = batch.where("QuantityReceived is not null and ReceivedDate is not null")
+        sums = known.groupBy("PurchaseOrderItem_ID", "ReceivedDate").agg(F.sum("QuantityReceived").alias("Units"))
+        append_batch(out, sums, batch_id)
+
+    w = s.writeStream.outputMode("append").foreachBatch(keep).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
 HOURLY_SALES_SQL = """
 SELECT date_trunc('hour', SoldAt) AS Window_Start, date_trunc('hour', SoldAt) + INTERVAL 1 HOUR AS Window_End,
        CAST(COUNT(*) AS BIGINT) AS Receipts, CAST(SUM(Amount) AS DECIMAL(20,2)) AS Sales

@@ -1,8 +1,10 @@
 """Till and receiving jobs on rows made up for the tests, with results worked out by hand."""
 
+import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from stockroom.operators import receiving, sales
@@ -142,3 +144,38 @@ def test_share_still_undelivered(spark, tmp_path):
     # Ages: 4 and 5 days delivered; 30 and 3 days still open.
     found = analytics.supplier_delivery_survival_job(spark, write_tables(t, tmp_path))
     assert [tuple(r) for r in found.orderBy("Days").collect()] == [(1, 4, 3, 1, pytest.approx(2 / 3)), (1, 5, 2, 1, pytest.approx(1 / 3))]
+
+
+@pytest.mark.parametrize("penalty", [0.0, 2.0, 15.0])
+def test_cheapest_cut_of_all(penalty):
+    draw = np.random.default_rng(1)
+    units = np.vstack([draw.integers(0, high, (40, 7)) for high in (2, 4, 60)])
+    level = lambda part: -2 * sum(part) * math.log(sum(part) / len(part)) if sum(part) else 0.0
+    for row, starts in zip(units.tolist(), sales.best_cuts(units, penalty).tolist()):
+        cuts = [c for n in range(7) for c in combinations(range(1, 7), n)]
+        price = lambda c: round(sum(level(row[i:j]) for i, j in zip((0, *c), (*c, 7))) + penalty * len(c), 7)
+        assert [i for i in range(1, 7) if starts[i]] == list(min(cuts, key=lambda c: (price(c), len(c), c)))
+
+
+def test_level_of_monthly_sales(spark):
+    sold = [(2023, m, 2) for m in range(1, 13)] + [(2024, m, 40) for m in range(3, 13)] + [(2022, 12, 500)]
+    t = golden_tables(
+        spark, sale_receipt=[(i, ts(f"{y}-{m:02}-28 12:00:00"), None) for i, (y, m, _) in enumerate(sold)],
+        sale_line=[(i, n, None, 7, i) for i, (_, _, n) in enumerate(sold)] + [(99, 3, None, 8, 5), (100, -3, None, 9, 5)],
+    )
+    assert rows(sales.demand_change_points(t)) == [
+        (7, day("2023-01-01"), day("2024-02-01"), 24, 24 / 14), (7, day("2024-03-01"), day("2024-12-01"), 400, 40.0),
+        (8, day("2023-01-01"), day("2024-12-01"), 3, 3 / 24),
+    ]
+
+
+def test_orders_past_their_date(spark):
+    t = golden_tables(
+        spark, purchase_order=[(i, None, day("2024-03-10"), "Ordered", 5, 1) for i in (1, 2, 3, 4)],
+        purchase_order_item=[(11, 4, None, 1, 1), (12, 2, None, 1, 1), (21, 3, None, 1, 2), (31, 1, None, 1, 3)],
+    )
+    received = spark.createDataFrame([
+        (11, day("2024-03-09"), 3), (12, day("2024-03-10"), 2), (12, day("2024-03-11"), -1), (11, day("2024-03-12"), 1),
+        (12, day("2024-03-15"), 1), (12, day("2024-03-16"), -2), (31, day("2024-03-01"), 1)], "PurchaseOrderItem_ID long, ReceivedDate date, Units long")
+    assert rows(receiving.overdue_orders(t, received, "2024-12-31")) == [
+        (1, 5, day("2024-03-10"), 1, 1, day("2024-03-15")), (2, 5, day("2024-03-10"), 1, 3, None)]

@@ -90,8 +90,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, rejected_word
     and ``ratio`` (mean log ratio, negative for addresses like rejected ones)
     for every row of ``pages``.
 
-    The models learn from all addresses: rejected are those that a rule blocks
-    or whose host has one of ``rejected_words``, the others are accepted. A NULL
+    The models learn from four fifths of the addresses, picked by a hash: rejected
+    are those that a rule blocks or whose host has one of ``rejected_words``, the
+    others are accepted. The limit is set on the rest, so that of accepted addresses
+    the models have not seen a share of ``accepted_lost`` is blocked. A NULL
     or empty address has no ratio and is allowed. Other columns are ignored.
     """
     pages = pages.select("page_id", F.col("url").cast("string"))
@@ -104,22 +106,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, rejected_word
         urls.select(
             F.monotonically_increasing_id().alias("url_id"), "url",
             (F.coalesce(decided["verdict"] == "block", F.lit(False)) | (decided.isNull() & worded)).alias("rejected"),
+            (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held"),
         ),
         "urls",
     )
     padded = F.concat(F.lit(START), F.lower("url"))
     grams = urls.select(
-        "url_id", "rejected", padded.alias("padded"), F.explode(F.sequence(F.lit(1), F.char_length("url"))).alias("at")
-    ).select("url_id", "rejected", F.col("padded").substr(F.col("at"), F.lit(ORDER)).alias("gram"))
+        "url_id", "rejected", "held", padded.alias("padded"), F.explode(F.sequence(F.lit(1), F.char_length("url"))).alias("at")
+    ).select("url_id", "rejected", "held", F.col("padded").substr(F.col("at"), F.lit(ORDER)).alias("gram"))
+    learned = lambda kind: F.count_if(kind & ~F.col("held"))
     counts = saved(
-        grams.groupBy("gram").agg(F.count_if(~F.col("rejected")).alias("accepted"), F.count_if("rejected").alias("rejected")), "urls"
+        grams.groupBy("gram").agg(learned(~F.col("rejected")).alias("accepted"), learned(F.col("rejected")).alias("rejected")), "urls"
     )
     ratios = saved(
-        grams.join(character_ratios(counts), "gram").groupBy("url_id", "rejected").agg(F.avg("ratio").alias("ratio"))
-        .join(urls.select("url_id", "url"), "url_id").select("url", "rejected", "ratio"),
+        grams.join(character_ratios(counts), "gram").groupBy("url_id", "rejected", "held").agg(F.avg("ratio").alias("ratio"))
+        .join(urls.select("url_id", "url"), "url_id").select("url", "rejected", "held", "ratio"),
         "urls",
     )
-    limit = ratios.where(~F.col("rejected")).agg(F.percentile_approx("ratio", accepted_lost, 1000)).first()[0]
+    limit = ratios.where(~F.col("rejected") & F.col("held")).agg(F.percentile_approx("ratio", accepted_lost, 1000)).first()[0]
     spelt = F.when(F.col("ratio") < F.lit(min(0.0, limit or 0.0)), "block").otherwise("allow")
     return (
         pages.join(ratios.select("url", "ratio"), "url", "left")

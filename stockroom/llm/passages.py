@@ -13,6 +13,9 @@
 5. The words along each chain are aligned, also beyond its ends, and cut into
    stretches in which at least four of five words agree. Those of 50 words or more
    are the result.
+6. Matches that leave no word between them on both sides show an exact copy. Each
+   one of 50 words or more that no aligned stretch holds is added as it is, so no
+   exact passage depends on how its surroundings were aligned.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +42,7 @@ MISMATCH_COST = 4  # balances four matches, so agreement stays at four fifths or
 MARGIN = 60  # words aligned beyond each end of a chain
 
 CHAINS = "doc_id bigint, other_id bigint, chains array<array<struct<at:int,other:int,words:int>>>"
+COPIES = "copies array<struct<at:int,other:int,words:int>>"
 PASSAGES = "doc_id bigint, start int, stop int, other_id bigint, other_start int, other_stop int, matched int"
 
 
@@ -181,6 +185,20 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _numbered(piece, words, first, words.numbers_at(first, PASSAGE_WORDS))
 
 
+def exact_copies(group: np.ndarray, at: np.ndarray, other: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Copies of ``PASSAGE_WORDS`` words or more that matches of equal words make up
+    where they touch or overlap: group (pair of texts), both positions and words."""
+    order = np.lexsort((at, at - other, group))
+    group, at, other, stop = group[order], at[order], other[order], (at + words)[order]
+    turns = np.append(True, (np.diff(group) != 0) | (np.diff(at - other) != 0))
+    line = np.cumsum(turns) << 40  # the furthest word reached starts anew on each line
+    reach = np.maximum.accumulate(line + stop)
+    first = np.flatnonzero(np.append(True, (line + at)[1:] > reach[:-1]))
+    length = (reach - line)[np.append(first[1:], len(at)) - 1] - at[first]
+    first, length = first[length >= PASSAGE_WORDS], length[length >= PASSAGE_WORDS]
+    return group[first], at[first], other[first], length
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in _whole_groups(batches, "doc_id", "other_id"):
         doc, other = table["doc_id"].to_numpy(), table["other_id"].to_numpy()
@@ -197,7 +215,14 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in zip(*runs)], ["at", "other", "words"])
         for lengths in (sizes, counts):
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), lists)
-        yield pa.RecordBatch.from_arrays([pa.array(doc[bounds[:-1]]), pa.array(other[bounds[:-1]]), lists], ["doc_id", "other_id", "chains"])
+        groups = len(bounds) - 1
+        group = np.repeat(np.arange(groups), np.diff(bounds))
+        held, *copies = exact_copies(group, *(table[n].to_numpy()[: bounds[-1]].astype(np.int64) for n in ("at", "other", "words")))
+        ends = np.append(0, np.cumsum(np.bincount(held, minlength=groups))).astype(np.int32)
+        copies = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in copies], ["at", "other", "words"]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[bounds[:-1]]), pa.array(other[bounds[:-1]]), lists, copies], ["doc_id", "other_id", "chains", "copies"]
+        )
 
 
 PARTS = pa.schema([
@@ -350,11 +375,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         _open_runs, "text_id bigint, spans array<struct<low:int,high:int>>"
     )
     runs = spans.join(texts, "text_id").withColumnRenamed("text_id", "doc_id").mapInArrow(_whole_runs, PLACES)
-    matches = matches.union(_first_matches(saved(runs, "passages"))[0])
-    chains = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at").mapInArrow(_chain, CHAINS)
-    chains = saved(chains, "passages")
+    whole = _first_matches(saved(runs, "passages"))[0]
+    matches = matches.withColumn("words", F.lit(SEED_WORDS)).union(whole.withColumn("words", F.lit(PASSAGE_WORDS)))
+    found = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at").mapInArrow(_chain, f"{CHAINS}, {COPIES}")
+    found = saved(found, "passages")
+    chains = found.drop("copies")
     held = chains.join(texts, F.col("other_id") == F.col("text_id")).mapInArrow(_take_other, CHAINS + ", parts array<struct<from:int,words:binary>>")
-    return held.join(texts, F.col("doc_id") == F.col("text_id")).mapInArrow(_align, PASSAGES).distinct()
+    aligned = held.join(texts, F.col("doc_id") == F.col("text_id")).mapInArrow(_align, PASSAGES).distinct()
+    copies = found.select("doc_id", "other_id", F.explode("copies").alias("c")).select(
+        "doc_id", F.col("c.at").alias("start"), (F.col("c.at") + F.col("c.words")).alias("stop"),
+        "other_id", F.col("c.other").alias("other_start"), (F.col("c.other") + F.col("c.words")).alias("other_stop"), F.col("c.words").alias("matched"),
+    )
+    return _with_copies(aligned, copies)
+
+
+def _with_copies(aligned: DataFrame, copies: DataFrame) -> DataFrame:
+    """``aligned`` passages and those ``copies`` that lie in no passage listed before them."""
+    both = aligned.withColumn("copy", F.lit(False)).union(copies.withColumn("copy", F.lit(True)))
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("stop"), "copy", "other_id", "other_start").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max("stop").over(before), F.lit(0))
+    return both.withColumn("reach", reach).where("not copy or stop > reach").drop("copy", "reach")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:

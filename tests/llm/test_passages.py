@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from stockroom.llm.passages import align, repeated_passages, repeated_passages_job, stretches, without_repeats
+from stockroom.llm.passages import align, exact_copies, repeated_passages, repeated_passages_job, stretches, without_repeats
 
 
 def words(text):
@@ -128,5 +128,26 @@ def test_on_extracts(spark, data_dir, folder):
     docs = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
     found = covered(repeated_passages_job(spark, root).collect())
     expected = repeated_runs(docs)
-    missed = [(doc, i) for doc, i in expected if not set(range(i, i + 50)) <= found.get(doc, set())]
-    assert len(missed) <= 0.01 * len(expected)
+    assert not [(doc, i) for doc, i in expected if not set(range(i, i + 50)) <= found.get(doc, set())]
+
+
+def test_copies_made_of_touching_matches():
+    group = np.array([0, 0, 0, 0, 1, 1, 1])
+    at = np.array([0, 40, 3, 99, 10, 60, 111])
+    other = np.array([5, 45, 80, 104, 0, 50, 101])
+    words = np.array([50, 50, 50, 6, 50, 50, 6])
+    # The match at 99 begins after word 89, the last one that those before it reach, and is too short alone.
+    assert list(zip(*(c.tolist() for c in exact_copies(group, at, other, words)))) == [(0, 3, 80, 50), (0, 0, 5, 90), (1, 10, 0, 100)]
+
+
+def test_copies_beside_several_places_of_the_same_words(spark):
+    """Overlapping passages of texts that say the same lines again and again."""
+    rng = random.Random(6)
+    lines = [random_words(rng, n) for n in (7, 19, 31)]
+    docs = [sum((rng.choice(lines) for _ in range(30)), random_words(rng, 20)) for _ in range(40)]
+    rows = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    spans = {}
+    for r in repeated_passages(rows).collect():
+        spans.setdefault(r.doc_id, []).append((r.start, r.stop))
+    expected = repeated_runs([(i, " ".join(d)) for i, d in enumerate(docs)])
+    assert expected and all(any(a <= i and i + 50 <= b for a, b in spans.get(doc, [])) for doc, i in expected)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import date_literal, distinct_by_id, utc_date
+from stockroom.functions.common import as_date, date_literal, distinct_by_id, utc_date
 from stockroom.functions.sequence import running_sum
 from stockroom.session import saved
 
@@ -267,3 +267,54 @@ def demand_change_points(t: Mapping[str, DataFrame], first: str = "2023-01", las
         "Product_ID", F.add_months(start, F.col("begin")).alias("From_Month"), F.add_months(start, F.col("end") - 1).alias("To_Month"),
         "Units", (F.col("Units") / (F.col("end") - F.col("begin"))).alias("Level"),
     )
+
+
+def replay(units: np.ndarray, low: int, refill: int, lead_days: int) -> tuple[np.ndarray, ...]:
+    """Run a reorder rule over rows of daily demand, all rows at once: units lost,
+    orders placed, days that end without stock and mean stock at the end of the day.
+
+    Each row starts with ``refill`` units. Orders arrive first, then stock meets the
+    demand, then stock and units on order are filled up to ``refill`` if below ``low``.
+    """
+    n, days = units.shape
+    stock, coming = np.full(n, refill), np.zeros(n, np.int64)
+    arriving = np.zeros((lead_days, n), np.int64)  # a place for each day until an order comes in
+    lost, orders, empty, held = (np.zeros(n, np.int64) for _ in range(4))
+    for day in range(days):
+        arrived = arriving[day % lead_days]
+        stock, coming = stock + arrived, coming - arrived
+        met = np.minimum(stock, units[:, day])
+        stock, lost = stock - met, lost + units[:, day] - met
+        ordered = np.where(stock + coming < low, refill - stock - coming, 0)
+        arriving[day % lead_days] = ordered
+        coming, orders = coming + ordered, orders + (ordered > 0)
+        empty, held = empty + (stock == 0), held + stock
+    return lost, orders, empty, held / days
+
+
+def reorder_rule_backtest(t: Mapping[str, DataFrame], low: int = 10, refill: int = 20, lead_days: int = 14,
+                          first: str = "2023-01-01", last: str = "2024-12-31") -> DataFrame:
+    """What each product would have lost had it been reordered by one rule.
+
+    Sales shrink to one row per product and day, then to one list per product, as
+    long as the period at most. ``lead_days`` is one or more and ``low`` no higher
+    than ``refill``. Products without demand in the period have no row.
+    """
+    if lead_days < 1 or low > refill:
+        raise ValueError("lead_days must be positive and low no higher than refill")
+    start, days = date_literal(first), (as_date(last) - as_date(first)).days + 1
+    daily = _sold(t).where(F.col("Quantity") > 0).where(F.col("Day").between(start, date_literal(last))).groupBy(
+        "Product_ID", F.date_diff("Day", start).alias("day")
+    ).agg(F.sum("Quantity").alias("units"))
+    products = daily.groupBy("Product_ID").agg(F.collect_list("day").alias("days"), F.collect_list("units").alias("units"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = np.zeros((batch.num_rows, days), np.int64)
+            row = np.repeat(np.arange(batch.num_rows), batch.column("days").value_lengths().to_numpy())
+            units[row, batch.column("days").flatten().to_numpy()] = batch.column("units").flatten().to_numpy()
+            results = (units.sum(axis=1), *replay(units, low, refill, lead_days))
+            yield pa.RecordBatch.from_arrays([batch.column("Product_ID"), *map(pa.array, results)], names)
+
+    names = ["Product_ID", "Demand", "Lost_Units", "Orders", "Empty_Days", "Average_Stock"]
+    return products.mapInArrow(run, ", ".join(f"{n} {'double' if n == 'Average_Stock' else 'bigint'}" for n in names))

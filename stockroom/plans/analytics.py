@@ -264,3 +264,8 @@ def supplier_delivery_survival_job(spark: SparkSession, root: str, as_of: str =
 
 def demand_change_points_job(spark: SparkSession, root: str, first: str = "2023-01", last: str = "2024-12", penalty: float = 15.0) -> DataFrame:
     return sales.demand_change_points(load_entities(spark, root), first, last, penalty)
+
+
+def reorder_rule_backtest_job(spark: SparkSession, root: str, low: int = LOW_STOCK, refill: int = 20, lead_days: int = 14,
+                              first: str = "2023-01-01", last: str = YEAR_END) -> DataFrame:
+    return sales.reorder_rule_backtest(load_entities(spark, root), low, refill, lead_days, first, last)

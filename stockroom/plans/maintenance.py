@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import maintenance, receiving, resolution
+from stockroom.operators import erasure, maintenance, receiving, resolution
 from stockroom.schema import ORDER_CANCELLED, SCHEMAS
 from stockroom.session import run_concurrently, run_dir
 from stockroom.sources.tables import load_entities
@@ -171,3 +171,30 @@ def close_received_orders_job(spark: SparkSession, root: str, out: str | None =
     return spark.read.schema(orders.schema).parquet(f"{target}/purchase_order").select(
         "ID", "Status", "ArrivalDate", "Closed", "Short_Lines", "Over_Lines"
     )
+
+
+def erase_accounts_job(spark: SparkSession, root: str, ids: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Erase the personal data of the accounts in ``ids`` (by default every Viewer).
+
+    Writes new ``app_user`` and ``access_log`` tables under ``out``. Accounts keep
+    their ID and role, so their purchase orders stay valid; logins keep their time.
+    Fails if the written log still holds an erased address. Returns each account
+    with its new e-mail, its orders and the logins that named it. A second run on
+    the output changes nothing.
+    """
+    target = (out or run_dir(spark, "erase_accounts")).rstrip("/")
+    t = load_entities(spark, root)
+    users, log = t["app_user"], t["access_log"]
+    ids = users.where(F.col("Role") == F.lit("Viewer")).select("ID") if ids is None else ids
+    addresses = erasure.account_addresses(users, ids)
+    outputs = {"app_user": erasure.erase_users(users, ids), "access_log": erasure.erase_logins(log, addresses)}
+    run_concurrently([partial(df.write.mode("errorifexists").parquet, f"{target}/{name}") for name, df in outputs.items()])
+    written = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{target}/access_log")
+    if not erasure.logins_by_account(written, addresses).isEmpty():
+        raise RuntimeError(f"erased e-mail addresses are left in {target}/access_log")
+    orders = t["purchase_order"].groupBy(F.col("User_ID").alias("Account_ID")).agg(F.count(F.lit(1)).alias("Orders"))
+    erased = users.join(ids, "ID", "left_semi").select(F.col("ID").alias("Account_ID")).distinct()
+    return erased.join(orders, "Account_ID", "left").join(erasure.logins_by_account(log, addresses), "Account_ID", "left").select(
+        F.col("Account_ID").alias("ID"), erasure.erased_email(F.col("Account_ID")).alias("Email"),
+        F.coalesce("Orders", F.lit(0)).alias("Orders"), F.coalesce("Login_Rows", F.lit(0)).alias("Login_Rows"),
+    )

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.operators import dashboard, quality
+from stockroom.operators import dashboard, history, ledger, quality
 from stockroom.operators.reports import LOW_STOCK, VIEWS
 from stockroom.plans.dashboard import EXAMPLE_DAY
 from stockroom.schema import LOAD_LEVELS, ORDER_PENDING, SCHEMAS
-from stockroom.session import run_concurrently, run_dir
+from stockroom.session import run_concurrently, run_dir, saved
 from stockroom.sources.catalog import ensure_database, publish_tables, register_views
 from stockroom.sources.layout import write_index_layouts
 from stockroom.sources.tables import load_entities, read_table, tables_from
@@ -59,6 +60,58 @@ def load_entity_snapshot_job(spark: SparkSession, root: str, out: str | None = N
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+def load_event_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the event extracts to history tables, each row once.
+
+    Rows go to ``<table>/Accepted=true/Month=...`` under ``out`` (the history), or to
+    ``Accepted=false`` (the quarantine) with the references they break. Rows that
+    ``out`` holds from an earlier load are left out, so loading the same extracts
+    again changes nothing; a rejected row whose parent has come since is accepted.
+    Returns how many rows of these extracts were accepted and rejected per month.
+    """
+    target = (out or run_dir(spark, "load_event_history")).rstrip("/")
+    t = load_entities(spark, root)
+
+    def load(table: str) -> DataFrame:
+        judged = history.judged_events(t, table)
+        report = saved(judged.groupBy(F.lit(table).alias("Table_Name"), "Month").agg(
+            F.count_if("Accepted").alias("Loaded"), F.count_if(~F.col("Accepted")).alias("Rejected")
+        ), "load_event_history_report")
+        new, path = judged, f"{target}/{table}"
+        try:
+            months = [r.Month for r in report.where("Month is not null").select("Month").collect()]
+            stored = spark.read.schema(judged.schema).parquet(path).where(F.col("Month").isNull() | F.col("Month").isin(months))
+            known = stored.groupBy(F.col("ID").alias("_ID")).agg(F.max("Accepted").alias("_loaded"))
+            new = judged.join(known, (F.col("ID") == F.col("_ID")) & (F.col("_loaded") | ~F.col("Accepted")), "left_anti")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+        # Few files per month, however unevenly the rows are spread over the months.
+        new.hint("rebalance", "Accepted", "Month").write.mode("append").partitionBy("Accepted", "Month").parquet(path)
+        return report
+
+    return reduce(lambda a, b: a.unionByName(b), run_concurrently([partial(load, table) for table in history.EVENT_REFERENCES]))
+
+
+def stock_ledger_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the daily stock ledger and what it shows to be missing.
+
+    Under ``out``: ``ledger``, ``quarantine`` (goods receipts and till lines that
+    cannot be booked, with the reason) and ``negative`` (products whose balance is
+    ever below zero, with the first such day). Returns the ledger.
+    """
+    target = (out or run_dir(spark, "stock_ledger")).rstrip("/")
+    t = load_entities(spark, root)
+    movements = ledger.stock_movements(t)
+    days = ledger.stock_ledger(movements, t["stock"])
+    outputs = {"ledger": days, "quarantine": movements.where("Problem is not null")}
+    run_concurrently([partial(df.write.mode("errorifexists").parquet, f"{target}/{name}") for name, df in outputs.items()])
+    days = spark.read.schema(days.schema).parquet(f"{target}/ledger")
+    negative = days.where("Balance < 0").groupBy("Product_ID").agg(F.min("Day").alias("First_Day"))
+    negative.write.mode("errorifexists").parquet(f"{target}/negative")
+    return days
+
+
 def publish_report_tables_job(spark: SparkSession, root: str, database: str = "stockroom_reports",
                               location: str | None = None) -> DataFrame:
     """Save the six report views as tables of ``database`` and count their rows.

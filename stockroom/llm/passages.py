@@ -344,9 +344,10 @@ def _first_matches(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Places of numbers that several documents have, matched with places in the
     first of these documents; and the places in that document itself."""
     # Most numbers occur once; only they and their document are shuffled to find that out.
+    # Plain numbers are grouped by hashing; a struct would have them all sorted.
     shared = found.groupBy("number").agg(
-        F.min(F.struct("doc_id", "places")).alias("first"), F.max("doc_id").alias("last")
-    ).where("first.doc_id < last").select("number", F.col("first.doc_id").alias("other_id"), F.col("first.places").alias("known"))
+        F.min("doc_id").alias("other_id"), F.min_by("places", "doc_id").alias("known"), F.max("doc_id").alias("last")
+    ).where("other_id < last").drop("last")
     met = saved(found.drop("places").join(shared, "number"), "passages")
     own = met.where("doc_id = other_id")
     # Each place is matched. Where the first document has several, they take turns.

@@ -16,17 +16,20 @@ four steps, none of which pairs up a whole group of copies:
    joins large groups with one comparison per member. Only pairs still in
    different groups are looked at further. Two that were compared with the same
    document can be linked only if they share enough shingles that it lacks; a
-   bitmap of those settles most pairs.
+   bitmap of those settles most pairs. Long lists, as pages with the same
+   boilerplate make them, are split by the documents' rarest shingles first:
+   a linked pair has one of those in common.
 4. Every link is confirmed on full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.components import connected_components
@@ -42,6 +45,7 @@ SIMILARITY_PERCENT = 85
 _LANES = COORDINATES // 8  # eight coordinates of 8 bits in each 64-bit lane
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _LOWEST_BITS = 0x0101010101010101
+LONG_LIST = 50  # documents; longer lists are split before their documents are paired
 _BITS = 1024  # of the bitmap of shingles that the central document lacks
 
 
@@ -157,6 +161,46 @@ def _may_link(p: str, q: str, percent: int) -> Column:
     return F.coalesce(F.col(f"{p}.centre") != F.col(f"{q}.centre"), F.lit(True)) | enough | (needed > 4 * _BITS)
 
 
+def _pairs_by_rare_shingles(documents: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``p``, ``q`` of different components that may be linked.
+
+    Put each set's shingles in order, the rarest first. Of a linked pair's n + m
+    shingles at least ``percent`` / (100 + ``percent``) are common, so the first
+    common one has at least as many places from it to the end of either set. In the
+    smaller set that leaves few places, and what only one document has takes up
+    the first of them. Documents of a shingle's main component are paired only with others.
+    """
+    posted = documents.select("doc_id").join(sets, "doc_id").select(
+        "doc_id", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    shared = posted.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    # Shingles of one document alone come first, so places are counted from the end.
+    from_end = Window.partitionBy("doc_id").orderBy(F.desc("documents"), "shingle")
+    placed = posted.join(shared, "shingle").withColumn("left", F.row_number().over(from_end)).where(
+        100 * F.col("left") >= percent * F.col("n")
+    )
+    placed = saved(placed.select("doc_id", "n", "shingle", "left").join(documents, "doc_id"), "near_duplicates")
+    main = (
+        placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+        .where("components > 1").select("shingle", "main")
+    )
+    least = percent * (F.col("p.n") + F.col("q.n"))
+    smaller = placed.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).join(main, "shingle")
+    larger = placed.join(main, "shingle")
+    fits = (
+        (F.col("p.shingle") == F.col("q.shingle"))
+        & (F.col("p.component") != F.col("q.component"))
+        & (F.col("p.n") <= F.col("q.n"))
+        & ((100 + percent) * F.least("p.left", "q.left") >= least)
+    )
+    other = F.col("component") != F.col("main")
+    return (
+        smaller.where(other).alias("p").join(larger.alias("q"), fits),
+        smaller.where(~other).alias("p").join(larger.where(other).alias("q"), fits),
+    )
+
+
 def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
                     matches: int = MATCHES) -> DataFrame:
     """Groups of near-duplicate documents, one row per row of ``docs``:
@@ -232,26 +276,28 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int =
     grouped = merged.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    open_lists = grouped.groupBy("list").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    open_lists = grouped.groupBy("list").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("length")
+    ).where("lo < hi")
     # A central document itself shares everything with itself and has nothing that it lacks.
     centres = met.groupBy(F.col("b").alias("doc_id")).agg(F.max("other").alias("own")).select(
         "doc_id", F.col("doc_id").alias("centre"), F.col("own").alias("common"), "own", *(F.lit(0).cast("bigint").alias(b) for b in bitmap)
     )
     compared = met.select(F.col("a").alias("doc_id"), F.col("b").alias("centre"), "common", "own", *bitmap)
     compared = compared.union(centres.join(compared, "doc_id", "left_anti"))
-    grouped = saved(grouped.join(open_lists.select("list"), "list").join(compared, "doc_id", "left"), "near_duplicates")
-    rest = (
-        grouped.alias("p")
-        .join(
-            grouped.alias("q"),
-            (F.col("p.list") == F.col("q.list"))
-            & (F.col("p.component") < F.col("q.component"))
-            & (_matches("p", "q") >= matches)
-            & _may_link("p", "q", percent),
-        )
-        .select(F.col("p.doc_id").alias("a"), F.col("q.doc_id").alias("b"))
-        .distinct()
+    grouped = saved(grouped.join(open_lists.select("list", "length"), "list").join(compared, "doc_id", "left"), "near_duplicates")
+    short = grouped.where(F.col("length") <= LONG_LIST)
+    crowded = grouped.where(F.col("length") > LONG_LIST).select("doc_id", "component", *lanes).dropDuplicates(["doc_id"])
+    met_again = short.alias("p").join(
+        short.alias("q"),
+        (F.col("p.list") == F.col("q.list")) & (F.col("p.component") < F.col("q.component")) & _may_link("p", "q", percent),
     )
+    rest = reduce(DataFrame.union, (
+        pairs.where(_matches("p", "q") >= matches).select(
+            F.least("p.doc_id", "q.doc_id").alias("a"), F.greatest("p.doc_id", "q.doc_id").alias("b")
+        )
+        for pairs in (met_again, *_pairs_by_rare_shingles(crowded, sets, percent))
+    )).distinct()
     common = F.size(F.array_intersect("x", "y"))
     confirmed = _with_sets(rest, sets).where(100 * common >= percent * (F.size("x") + F.size("y") - common))
     links = links.union(confirmed.select("a", "b"))

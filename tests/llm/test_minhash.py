@@ -59,6 +59,26 @@ def test_groups_equal_all_pairs(spark):
     assert found(near_duplicates(df.repartition(3))) == brute_force(docs)
 
 
+def test_pages_with_the_same_boilerplate(spark):
+    """Made-up pages: 4 of 5 words are shared by all, some pages are copies but for a word."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    frame, section, docs = [word() for _ in range(240)], [word() for _ in range(12)], []
+    for i in range(220):
+        own = [word() for _ in range(rng.randrange(40, 80))]
+        docs.append(frame + (section if i % 3 else []) + own)
+        if i % 5 == 0:
+            for _ in range(rng.randrange(1, 4)):
+                copy = list(docs[-1])
+                copy[rng.randrange(len(copy))] = word()
+                docs.append(copy[: len(copy) - rng.randrange(12)])
+    rng.shuffle(docs)
+    docs = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    rows = found(near_duplicates(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)))
+    assert rows == brute_force(docs)
+    assert 200 < sum(kept for *_, kept in rows.values()) < len(docs)
+
+
 def test_full_bitmaps_rule_nothing_out(spark):
     def side(name, missing):
         bits = ", ".join(f"{missing if i == 0 else -1}L as new{i}" for i in range(_BITS // 64))

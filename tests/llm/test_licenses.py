@@ -86,6 +86,8 @@ def test_every_alternative_alone(spark):
 def test_wording_without_title(spark):
     texts = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files": "mit",
+        "You can redistribute it and/or modify it under the same terms as Perl itself.": "perl",
+        "The Software shall be used for Good, not Evil.": "json",
         "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
     }
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -94,7 +96,7 @@ def test_wording_without_title(spark):
 
 def test_every_rule_has_its_keyword():
     rules = signatures()
-    assert len(rules) > 200
+    assert len({*NAMES, *WORDINGS}) > 200
     assert all(re.compile(r.pattern) and r.keyword for r in rules)
 
 

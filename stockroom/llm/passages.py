@@ -225,53 +225,58 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-PARTS = pa.schema([
-    ("doc_id", pa.int64()), ("other_id", pa.int64()),
-    ("chains", pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("other", pa.int32()), ("words", pa.int32())])))),
-    ("parts", pa.list_(pa.struct([("from", pa.int32()), ("words", pa.binary())]))),
-])
-
-
-def _words_by_row(piece: pa.RecordBatch) -> Iterator[tuple[dict, np.ndarray]]:
-    """Each row without its text, and the text's words as 16-bit numbers."""
+def _word_numbers(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts as 16-bit numbers, and each row's first and last one. Rows of one text share them."""
     _, first, text = np.unique(piece.column("text_id").to_numpy(), return_index=True, return_inverse=True)
     words = find_words(piece.column("text").take(pa.array(first)))
-    numbers = (words.number >> np.uint64(48)).astype(np.uint16)
-    for row, i in zip(piece.drop_columns(["text", "text_id"]).to_pylist(), text.tolist()):
-        yield row, numbers[words.bounds[i] : words.bounds[i + 1]]
+    return (words.number >> np.uint64(48)).astype(np.uint16), words.bounds[text], words.bounds[text + 1]
 
 
 def _take_other(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each chain the words of the other text around it."""
     for piece in slices(batches, "text"):
-        rows = []
-        for row, words in _words_by_row(piece):
-            parts = []
-            for runs in row["chains"]:
-                start = max(0, runs[0]["other"] - MARGIN)
-                stop = max(r["other"] + r["words"] for r in runs) + MARGIN
-                parts.append({"from": start, "words": words[start:stop].tobytes()})
-            rows.append(row | {"parts": parts})
-        yield pa.RecordBatch.from_pylist(rows, PARTS)
+        numbers, begin, end = _word_numbers(piece)
+        chains = piece.column("chains").flatten()
+        runs, counts = chains.flatten(), piece.column("chains").value_lengths().to_numpy()
+        first = np.append(0, np.cumsum(chains.value_lengths().to_numpy()))[:-1]
+        place, size = runs.field("other").to_numpy(), runs.field("words").to_numpy()
+        begin, end = np.repeat(begin, counts), np.repeat(end, counts)
+        start = np.maximum(place[first] - MARGIN, 0)
+        stop = np.minimum(begin + np.maximum.reduceat(place + size, first) + MARGIN, end)
+        words = [numbers[low:high].tobytes() for low, high in zip((begin + start).tolist(), stop.tolist())]
+        parts = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(words, pa.binary())], ["from", "words"])
+        parts = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), parts)
+        yield pa.RecordBatch.from_arrays([*(piece.column(n) for n in ("doc_id", "other_id", "chains")), parts], ["doc_id", "other_id", "chains", "parts"])
+
+
+def matching_blocks(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Equal stretches of two word lists, in order: both positions and words. Of
+    words that only one list has, the first after a common one keeps the rest apart."""
+    common = set(a) & set(b)
+    if common:
+        i, j = ([k for k, word in enumerate(x) if word in common or k and x[k - 1] in common] for x in (a, b))
+        between = SequenceMatcher(None, [a[k] for k in i], [b[k] for k in j], autojunk=False)
+        for first, other, size in between.get_matching_blocks()[:-1]:
+            yield i[first], j[other], size
 
 
 def align(own: np.ndarray, other: np.ndarray, runs: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of word positions along a chain and beyond its ends, and whether
     the words are equal. Words that one text has more face nothing (-1)."""
-    left, right = [], []
+    left: list[int] = []
+    right: list[int] = []
 
     def pair(p: int, q: int, a: int, b: int) -> None:
         """Pair ``a`` words from p with ``b`` words from q one by one."""
-        more = abs(a - b)
-        left.append(np.append(np.arange(p, p + a), np.full(more if a < b else 0, -1)))
-        right.append(np.append(np.arange(q, q + b), np.full(more if b < a else 0, -1)))
+        left.extend(range(p, p + a))
+        right.extend(range(q, q + b))
+        (left if a < b else right).extend([-1] * abs(a - b))
 
     def bridge(start: int, place: int) -> None:
         """Pair what lies between the words paired so far and a place further on."""
         p0, q0 = p, q
         if start - p != place - q or (own[p:start] != other[q:place]).sum() > 1:
-            between = SequenceMatcher(None, own[p:start].tolist(), other[q:place].tolist(), autojunk=False)
-            for i, j, size in between.get_matching_blocks()[:-1]:
+            for i, j, size in matching_blocks(own[p:start].tolist(), other[q:place].tolist()):
                 pair(p0, q0, p + i - p0, q + j - q0)
                 p0, q0 = p + i + size, q + j + size
                 pair(p0 - size, q0 - size, size, size)
@@ -290,8 +295,8 @@ def align(own: np.ndarray, other: np.ndarray, runs: list[tuple[int, int, int]])
         p, q = start + n, place + n
     rest = min(len(own) - p, len(other) - q, MARGIN)
     bridge(p + rest, q + rest)
-    left, right = np.concatenate(left), np.concatenate(right)
-    return left, right, (left >= 0) & (right >= 0) & (own[left] == other[right])
+    pairs = np.array([left, right], np.int32)
+    return *pairs, (pairs >= 0).all(axis=0) & (own[pairs[0]] == other[pairs[1]])
 
 
 def stretches(equal: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -318,7 +323,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     present = np.zeros(1 << 16, bool)
     for piece in slices(batches, "text"):
         found = []
-        for row, own in _words_by_row(piece):
+        numbers, begin, end = _word_numbers(piece)
+        for row, low, high in zip(piece.drop_columns(["text", "text_id"]).to_pylist(), begin.tolist(), end.tolist()):
+            own = numbers[low:high]
             known = np.zeros(len(own) if len(row["chains"]) > 1 else 0, bool)
             for runs, part in zip(row["chains"], row["parts"]):  # best chains first
                 other, skipped = np.frombuffer(part["words"], np.uint16), part["from"]

@@ -1,11 +1,12 @@
 """Repeated passages: every repeated run of 50 words is found, clean texts are not."""
 
 import random
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
 
-from stockroom.llm.passages import align, exact_copies, repeated_passages, repeated_passages_job, stretches, without_repeats
+from stockroom.llm.passages import align, exact_copies, matching_blocks, repeated_passages, repeated_passages_job, stretches, without_repeats
 
 
 def words(text):
@@ -151,3 +152,12 @@ def test_copies_beside_several_places_of_the_same_words(spark):
         spans.setdefault(r.doc_id, []).append((r.start, r.stop))
     expected = repeated_runs([(i, " ".join(d)) for i, d in enumerate(docs)])
     assert expected and all(any(a <= i and i + 50 <= b for a, b in spans.get(doc, [])) for doc, i in expected)
+
+
+def test_matching_blocks_of_whole_lists():
+    """Leaving out words that only one list has changes nothing."""
+    rng = random.Random(4)
+    for _ in range(3000):
+        a, b = ([rng.randrange(low, low + rng.choice((3, 8, 40))) for _ in range(rng.randrange(40))] for low in (0, rng.randrange(6)))
+        whole = SequenceMatcher(None, a, b, autojunk=False).get_matching_blocks()[:-1]
+        assert list(matching_blocks(a, b)) == [tuple(block) for block in whole]

@@ -159,6 +159,16 @@ def dealt(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def known_ids(ids: DataFrame, alias: str) -> DataFrame:
+    """The distinct non-NULL values of a one-column table as ``alias``, to join references with.
+
+    Each task keeps its share of them in a hash table and lets the references
+    pass by, so these are never sorted or held, however many name the same row.
+    """
+    values = ids.select(F.col(ids.columns[0]).alias(alias)).where(F.col(alias).isNotNull())
+    return dealt(values, alias).distinct().hint("shuffle_hash")
+
+
 def distinct_by_id(df: DataFrame, key: str = "ID") -> DataFrame:
     """Drop repeated copies of a row, for tables whose rows equal in key are copies."""
     return df.dropDuplicates([key])

@@ -10,8 +10,8 @@ row's ID as text, or ``Product_ID,Supplier_ID`` for the link table.
 
 Scale notes: per-row rules are evaluated in one pass per table. Key and
 uniqueness checks group first (map-side combined) and only join the few
-offending keys back; foreign keys are anti-joins against the distinct parent
-keys, which Spark broadcasts when they are small and shuffles otherwise.
+offending keys back; foreign keys are looked up
+in hash tables of the distinct parent keys, one share of them per task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import ci_ai, row_key
+from stockroom.functions.common import ci_ai, known_ids, row_key
 from stockroom.functions.feed import int32_text_valid, int32_text_value
 from stockroom.schema import (
     BYTE_LIMITS,
@@ -167,8 +167,7 @@ def check_unique(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphans(child: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no parent ID."""
-    pid = parent_ids.select(F.col(parent_ids.columns[0]).alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
-    return child.where(F.col(column).isNotNull()).join(pid, F.col(column) == F.col("_pid"), "left_anti")
+    return child.where(F.col(column).isNotNull()).join(known_ids(parent_ids, "_pid"), F.col(column) == F.col("_pid"), "left_anti")
 
 
 def _foreign_key_parts(t: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -283,8 +282,7 @@ def admit_batch(t: Mapping[str, DataFrame], table: str, batch: DataFrame) -> Dat
     fk_flags = []
     for i, fk in enumerate([fk for fk in FOREIGN_KEYS if fk.child == table]):
         alias = f"_f{i}"
-        parent = t[fk.parent].select(F.col("ID").alias(alias)).where(F.col(alias).isNotNull()).distinct()
-        j = j.join(parent, F.col(fk.column) == F.col(alias), "left")
+        j = j.join(known_ids(t[fk.parent].select("ID"), alias), F.col(fk.column) == F.col(alias), "left")
         fk_flags.append(F.col(fk.column).isNotNull() & F.col(alias).isNull())
 
     def any_of(flags: list[Column]) -> Column:
@@ -324,8 +322,8 @@ def admit_stock_batch(t: Mapping[str, DataFrame], batch: DataFrame) -> DataFrame
         .groupBy("ID")
         .agg(F.sum("in_batch").alias("batch_rows"), F.max("taken").alias("taken"))
     )
-    products = t["product"].select(F.col("ID").alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    vendors = t["vendor"].select(F.col("ID").alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    products = known_ids(t["product"].select("ID"), "_p")
+    vendors = known_ids(t["vendor"].select("ID"), "_v")
     j = (
         b.join(id_use, "ID", "left")
         .join(products, F.col("Product_ID") == F.col("_p"), "left")
@@ -379,9 +377,7 @@ def judge_table(table: str, df: DataFrame, accepted_parent_ids: Mapping[str, Dat
     fk_flags = []
     for i, fk in enumerate([fk for fk in FOREIGN_KEYS if fk.child == table]):
         alias = f"_f{i}"
-        ids = accepted_parent_ids[fk.parent]
-        parent = ids.select(F.col(ids.columns[0]).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-        j = j.join(parent, F.col(fk.column) == F.col(alias), "left")
+        j = j.join(known_ids(accepted_parent_ids[fk.parent], alias), F.col(fk.column) == F.col(alias), "left")
         fk_flags.append(F.col(fk.column).isNotNull() & F.col(alias).isNull())
 
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])

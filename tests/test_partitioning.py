@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators import allocation, maintenance, resolution
+from stockroom.operators import allocation, maintenance, quality, resolution
 from stockroom.plans import analytics
 from stockroom.sources.tables import load_entities
+from tests.fixtures import day, golden_tables
 
 
 def _rows(df):
@@ -53,3 +54,23 @@ def test_same_rows_for_any_partition_count(spark, data_dir, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
     assert results[0]
+
+
+SPREAD = {
+    "orphans": lambda t: quality.orphans(t["purchase_order_item"], "Product_ID", t["product"].select("ID")),
+}
+
+
+@pytest.mark.parametrize("name", list(SPREAD))
+def test_rows_stay_spread_over_all_tasks(spark, name):
+    """Partitions that are small when compressed are not merged: in memory their rows are not small."""
+    t = golden_tables(spark, purchase_receipt=[(1, 2, day("2024-01-02"), 1)])
+    assert SPREAD[name](t).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_references_are_looked_up_without_sorting(spark):
+    """However many rows name the best seller, no task sorts or holds them."""
+    t = golden_tables(spark)
+    plan = quality.check_foreign_keys(t)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 9
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

@@ -8,9 +8,9 @@ Every ``check_*`` operator returns ``Table_Name, Rule, Row_Key``: one row per
 offending row and rule (repeated input rows give one row). ``Row_Key`` is the
 row's ID as text, or ``Product_ID,Supplier_ID`` for the link table.
 
-Scale notes: per-row rules are evaluated in one pass per table. Key and
-uniqueness checks group first (map-side combined) and only join the few
-offending keys back; foreign keys are looked up
+Scale notes: per-row rules are evaluated in one pass per table. Keys are
+dealt to all tasks and counted there; uniqueness checks group first (map-side
+combined) and only join the few offending keys back; foreign keys are looked up
 in hash tables of the distinct parent keys, one share of them per task.
 """
 
@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import ci_ai, known_ids, row_key
+from stockroom.functions.common import ci_ai, dealt, known_ids, row_key
 from stockroom.functions.feed import int32_text_valid, int32_text_value
 from stockroom.schema import (
     BYTE_LIMITS,
@@ -117,7 +117,8 @@ def check_enums(t: Mapping[str, DataFrame]) -> DataFrame:
 def key_clashes(table: str, df: DataFrame) -> DataFrame:
     """Row keys that are NULL or held by more than one row of ``df``."""
     key = list(PRIMARY_KEYS[table])
-    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    # Nearly every key is held once, so counting them per input file first would save nothing.
+    counted = dealt(df.select(*key), *key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     return counted.where(null_key | (F.col("n") > 1)).select(*key)
 

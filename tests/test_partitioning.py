@@ -58,6 +58,7 @@ def test_same_rows_for_any_partition_count(spark, data_dir, name):
 
 SPREAD = {
     "orphans": lambda t: quality.orphans(t["purchase_order_item"], "Product_ID", t["product"].select("ID")),
+    "key_clashes": lambda t: quality.key_clashes("purchase_order_item", t["purchase_order_item"]),
 }
 
 

@@ -170,5 +170,9 @@ def known_ids(ids: DataFrame, alias: str) -> DataFrame:
 
 
 def distinct_by_id(df: DataFrame, key: str = "ID") -> DataFrame:
-    """Drop repeated copies of a row, for tables whose rows equal in key are copies."""
-    return df.dropDuplicates([key])
+    """Drop repeated copies of a row, for tables whose rows equal in key are copies.
+
+    Copies are few, so rows are dealt by key first: looking for copies in each
+    input file would hold nearly all of its rows in memory and drop hardly any.
+    """
+    return dealt(df, key).dropDuplicates([key])

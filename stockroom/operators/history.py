@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import distinct_by_id, utc_date
+from stockroom.functions.common import dealt, distinct_by_id, utc_date
+from stockroom.operators.quality import orphans
 
 # References of each event table: column and the table whose ID it names.
 EVENT_REFERENCES: dict[str, dict[str, str]] = {
@@ -22,17 +24,25 @@ EVENT_TIMES = {"sale_receipt": "SoldAt", "purchase_receipt": "ReceivedDate", "ac
 
 def judged_events(t: Mapping[str, DataFrame], table: str) -> DataFrame:
     """Rows of an event table, each once, with ``Broken`` (names of the columns
-    whose value no parent row has), ``Accepted`` (none is broken) and ``Month``."""
+    whose value no parent row has), ``Accepted`` (none is broken) and ``Month``.
+
+    Broken references are found apart and joined by the row's own ID, so rows
+    without a reference, or with the same one, do not meet in one task.
+    """
     rows = distinct_by_id(t[table])
-    columns, broken = rows.columns, []
-    for column, parent in EVENT_REFERENCES[table].items():
-        found = [F.lit(True).alias(f"_{column}")]
-        if parent == "sale_receipt":
-            found.append(F.min("SoldAt").alias("_SoldAt"))
-        parents = t[parent].where("ID is not null").groupBy(F.col("ID").alias(column)).agg(*found)
-        rows = rows.join(parents, column, "left")
-        broken.append(F.when(F.col(column).isNotNull() & F.col(f"_{column}").isNull(), F.lit(column)))
-    names = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    columns, references = rows.columns, EVENT_REFERENCES[table]
+    names = F.array().cast("array<string>")
+    if references:
+        broken = reduce(DataFrame.unionAll, [
+            orphans(t[table].select("ID", column), column, t[parent].select("ID")).select("ID", F.lit(column).alias("_column"))
+            for column, parent in references.items()
+        ])
+        flags = [F.bool_or(F.col("_column") == column).alias(f"_{column}") for column in references]
+        rows = rows.join(broken.groupBy("ID").agg(*flags), "ID", "left")
+        names = F.array_compact(F.array(*[F.when(F.col(f"_{column}"), F.lit(column)) for column in references]))
+    if table not in EVENT_TIMES:
+        receipts = dealt(t["sale_receipt"].select(F.col("ID").alias("SaleReceipt_ID"), "SoldAt"), "SaleReceipt_ID")
+        rows = rows.join(receipts.groupBy("SaleReceipt_ID").agg(F.min("SoldAt").alias("_SoldAt")), "SaleReceipt_ID", "left")
     month = F.trunc(utc_date(EVENT_TIMES.get(table, "_SoldAt")), "month")
     return rows.withColumn("Broken", names).select(*columns, "Broken", (F.size("Broken") == 0).alias("Accepted"), month.alias("Month"))
 

@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockroom.operators import allocation, maintenance, quality, resolution
+from stockroom.functions.common import distinct_by_id
+from stockroom.operators import allocation, history, maintenance, quality, resolution
 from stockroom.plans import analytics
 from stockroom.sources.tables import load_entities
 from tests.fixtures import day, golden_tables
@@ -59,6 +60,8 @@ def test_same_rows_for_any_partition_count(spark, data_dir, name):
 SPREAD = {
     "orphans": lambda t: quality.orphans(t["purchase_order_item"], "Product_ID", t["product"].select("ID")),
     "key_clashes": lambda t: quality.key_clashes("purchase_order_item", t["purchase_order_item"]),
+    "distinct_by_id": lambda t: distinct_by_id(t["activity_log"]),
+    "judged_events": lambda t: history.judged_events(t, "activity_log"),
 }
 
 

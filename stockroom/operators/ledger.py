@@ -11,15 +11,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.common import distinct_by_id, utc_date
+from stockroom.functions.common import dealt, distinct_by_id, utc_date
 
 
 def stock_movements(t: Mapping[str, DataFrame]) -> DataFrame:
     """Each goods receipt and till line once: ``Table_Name``, ``ID``, ``Product_ID``,
     ``Day``, ``Received``, ``Sold`` and ``Problem``, which says why it cannot be
     booked (NULL if it can)."""
-    lines = t["purchase_order_item"].select(F.col("ID").alias("PurchaseOrderItem_ID"), "Product_ID", F.lit(True).alias("known"))
-    receipts = t["sale_receipt"].groupBy(F.col("ID").alias("SaleReceipt_ID")).agg(F.min(utc_date("SoldAt")).alias("Day"), F.lit(True).alias("known"))
+    lines = dealt(t["purchase_order_item"].select(F.col("ID").alias("PurchaseOrderItem_ID"), "Product_ID", F.lit(True).alias("known")), "PurchaseOrderItem_ID")
+    sold = dealt(t["sale_receipt"].select(F.col("ID").alias("SaleReceipt_ID"), utc_date("SoldAt").alias("Day")), "SaleReceipt_ID")
+    receipts = sold.groupBy("SaleReceipt_ID").agg(F.min("Day").alias("Day"), F.lit(True).alias("known"))
 
     def problem(missing: str, quantity: str) -> Column:
         return (
@@ -49,7 +50,8 @@ def stock_ledger(movements: DataFrame, stock: DataFrame) -> DataFrame:
     from it by taking back what was booked later, so a missing booking shows as a
     negative balance.
     """
-    days = movements.where("Problem is null").groupBy("Product_ID", "Day").agg(F.sum("Received").alias("Received"), F.sum("Sold").alias("Sold"))
+    booked = dealt(movements.where("Problem is null").select("Product_ID", "Day", "Received", "Sold"), "Product_ID", "Day")
+    days = dealt(booked.groupBy("Product_ID", "Day").agg(F.sum("Received").alias("Received"), F.sum("Sold").alias("Sold")), "Product_ID")
     on_hand = distinct_by_id(stock).groupBy("Product_ID").agg(F.sum("Quantity").alias("On_Hand"))
     later = Window.partitionBy("Product_ID").orderBy("Day").rowsBetween(1, Window.unboundedFollowing)
     booked_later = F.coalesce(F.sum(F.col("Received") - F.col("Sold")).over(later), F.lit(0))

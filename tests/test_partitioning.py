@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import distinct_by_id
-from stockroom.operators import allocation, history, maintenance, quality, resolution
+from stockroom.operators import allocation, history, ledger, maintenance, quality, resolution
 from stockroom.plans import analytics
 from stockroom.sources.tables import load_entities
 from tests.fixtures import day, golden_tables
@@ -62,6 +62,7 @@ SPREAD = {
     "key_clashes": lambda t: quality.key_clashes("purchase_order_item", t["purchase_order_item"]),
     "distinct_by_id": lambda t: distinct_by_id(t["activity_log"]),
     "judged_events": lambda t: history.judged_events(t, "activity_log"),
+    "stock_ledger": lambda t: ledger.stock_ledger(ledger.stock_movements(t), t["stock"]),
 }
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockroom.functions.common import distinct_by_id
-from stockroom.operators import allocation, history, ledger, maintenance, quality, resolution
+from stockroom.operators import allocation, history, ledger, lookups, maintenance, quality, resolution
 from stockroom.plans import analytics
 from stockroom.sources.tables import load_entities
 from tests.fixtures import day, golden_tables
@@ -79,3 +79,25 @@ def test_references_are_looked_up_without_sorting(spark):
     plan = quality.check_foreign_keys(t)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ShuffledHashJoin") == 9
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def _best_seller(spark):
+    """60 requests for one product, held by 40 suppliers and by one whose stock is not known."""
+    stock = [(n, n, None, 600, n) for n in range(1, 41)] + [(99, None, None, 600, 99)]
+    requests = spark.range(1, 61).selectExpr("id AS Demand_ID", "600L AS Product_ID", "int(id) AS Requested")
+    return lookups.suppliers_with_stock(golden_tables(spark, stock=stock), requests, block_side=4)
+
+
+def test_all_tasks_pair_the_best_sellers_requests_with_its_suppliers(spark):
+    rows = _best_seller(spark).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.Demand_ID, r.Supplier_ID, r.Available) for r in rows) == [
+        (d, s, s) for d in range(1, 41) for s in range(d, 41)
+    ]
+    assert len({r.task for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stock_is_summed_once_for_blocks_and_pairs(spark):
+    pairs = _best_seller(spark)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "Supplier_ID" in line for line in plan.splitlines())
